@@ -43,6 +43,13 @@ class RedoTargets:
     suffixes: Sequence[str] = DEFAULT_SUFFIXES
 
 
+def list_runs_to_redo(journal_lines: DataFrame, output: str) -> DataFrame:
+    """Write the failed and unfinished runs to ``<output>/to_redo``, replacing the last list, and return them."""
+    runs = unfinished_tasks(parse_journal(journal_lines))
+    runs.write.parquet(f"{output}/to_redo", "overwrite")
+    return runs.sparkSession.read.schema(runs.schema).parquet(f"{output}/to_redo")
+
+
 def redo_unfinished(journal_lines: DataFrame, targets: RedoTargets, output: str, journal: Journal) -> DataFrame:
     """Redo every open run that ``<output>/ledger`` does not list yet, and return that ledger.
 
