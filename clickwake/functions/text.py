@@ -24,6 +24,11 @@ def after_prefix(text: Column, prefix: str) -> Column:
     return F.when(text.startswith(prefix), F.substr(text, F.lit(len(prefix) + 1)))
 
 
+def unescape_path(path: Column) -> Column:
+    """A file's name or path as written, given the percent-encoded form in which Spark reports it."""
+    return F.when(path.contains("%"), F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))).otherwise(path)
+
+
 def render(values: Column) -> Column:
     """An array of strings as the console shows it: ``[a, b, null]``."""
     return F.concat(F.lit("["), F.array_join(values, ", ", "null"), F.lit("]"))

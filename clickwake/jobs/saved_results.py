@@ -11,6 +11,7 @@ from clickwake.operators.recency import CACHE_SIZE, cache_hits, recent_searches
 from clickwake.operators.search import Criteria, search
 from clickwake.schemas import CLICK_COLUMNS, CLICK_SCHEMA
 from clickwake.sources import files
+from clickwake.sources.scratch import materialize
 from clickwake.sources.tables import empty_table
 from clickwake.sources.versions import Versions
 
@@ -92,5 +93,5 @@ def answer_requests(log: DataFrame, searches: DataFrame, history: DataFrame, cap
     """
     requests = history.join(searches, "search_id", "left_semi")
     requested = searches.join(history.select("search_id").distinct(), "search_id", "left_semi")
-    totals = count_hits_per_search(log, requested)
+    totals = materialize(count_hits_per_search(log, requested))
     return cache_hits(requests, capacity).join(totals, "search_id").select("seq", "search_id", "from_cache", "total")

@@ -41,7 +41,7 @@ def search_raw_files(
     journal.info(SEARCH_INPUT + condition)
     with journal.task(tasks.RAW_SEARCH):
         criteria = Criteria.from_condition(condition)
-        lines = read_log_files(spark, input_folder)
+        lines = read_log_files(spark, input_folder).where(criteria.may_match(F.col("line")))
         # Text cannot be read column by column, so the hits are kept rather than searched for twice.
         hits = search(raw_clicks(lines), criteria).select("rendered").persist()
         try:

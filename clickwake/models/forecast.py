@@ -26,7 +26,8 @@ def backtest_hourly_traffic(log: DataFrame, days: int = 3) -> DataFrame:
         .withColumn("weight", F.pow(0.5, F.col("age") / HALF_LIFE_DAYS))
     )
     test_hours = (
-        first_test_day.select("day", F.explode(F.sequence(F.lit(0), F.lit(24 * days - 1))).alias("hour"))
+        where_present(first_test_day, "day")
+        .select("day", F.explode(F.sequence(F.lit(0), F.lit(24 * days - 1))).alias("hour"))
         .select(
             F.date_add("day", (F.col("hour") / 24).cast("int")).alias("log_date"),
             (F.col("hour") % 24).alias("hour_of_day"),

@@ -1,8 +1,7 @@
 """How likely a user is automated, learned from labelled users with a random forest."""
 
-from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,9 +47,10 @@ def score_robots(log: DataFrame, labels: DataFrame, seed: int = 1) -> DataFrame:
         return users.select("u_id", F.lit(robot_share).alias("robot_score"), "cnt")
 
     assembler = VectorAssembler(inputCols=users.drop("u_id").columns, outputCol="features")
-    forest = RandomForestClassifier(numTrees=40, maxDepth=5, minInstancesPerNode=3, seed=seed)
+    # Regression on labels of 0 and 1 predicts the share of robots among similar users.
+    forest = RandomForestRegressor(numTrees=40, maxDepth=5, minInstancesPerNode=3, seed=seed)
     scored = forest.fit(assembler.transform(examples)).transform(assembler.transform(users))
-    return scored.select("u_id", vector_to_array("probability")[1].alias("robot_score"), "cnt")
+    return scored.select("u_id", F.col("prediction").alias("robot_score"), "cnt")
 
 
 def held_out_auc(scores: DataFrame, labels: DataFrame) -> DataFrame:

@@ -61,9 +61,11 @@ def _described_queries(log: DataFrame, labels: DataFrame) -> DataFrame:
         .agg(F.count("click").alias("cnt"), F.collect_set("host").alias("hosts"))
     )
     host_tokens = F.transform("hosts", lambda bucket: F.concat(F.lit("host "), bucket))
-    tokens = F.concat(_character_pairs(F.col("query_word")), host_tokens)
+    tokens = F.concat(_text_tokens(F.col("query_word")), host_tokens)
     return queries.select("query_word", "cnt", tokens.alias("tokens"))
 
 
-def _character_pairs(query: Column) -> Column:
-    return F.regexp_extract_all(F.lower(query), F.lit(r"(?=([\p{L}\p{N}]{2}))"), 1)
+def _text_tokens(query: Column) -> Column:
+    """All adjacent pairs of letters or digits, and every Chinese character alone."""
+    patterns = (r"(?=([\p{L}\p{N}]{2}))", r"(\p{IsHan})")
+    return F.concat(*(F.regexp_extract_all(F.lower(query), F.lit(pattern), 1) for pattern in patterns))

@@ -4,12 +4,12 @@ A table of searches has a ``search_id`` and the criteria columns, which mean wha
 :class:`clickwake.operators.search.Criteria`. The log is matched where it lies and is never shuffled for it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType
@@ -20,8 +20,9 @@ from clickwake.functions.urls import DEFAULT_SUFFIXES
 from clickwake.operators.columns import row_count, where_present, with_site
 from clickwake.operators.ordering import first_rows_per_key, top_with_share
 from clickwake.operators.search import PAGE_SIZE, page_counts
-from clickwake.operators.search_index import PeriodIndex, TermIndex, matching_ids
+from clickwake.operators.search_index import Leaders, PeriodIndex, TermIndex, find_hits, ids_per_row
 from clickwake.schemas import CLICK_FIELDS
+from clickwake.sources.scratch import materialize
 
 # The searches that one task holds in memory. A larger table takes one more pass per this many searches.
 SEARCHES_PER_PASS = 4096
@@ -41,28 +42,25 @@ def normalized_searches(searches: DataFrame) -> DataFrame:
 
 def match_searches(log: DataFrame, searches: DataFrame) -> DataFrame:
     """One row per search and matching click: ``search_id`` and the click's columns. The log may be a stream."""
-    id_type = searches.schema["search_id"].dataType
-    passes = [
-        log.select(F.explode(_matching_ids(group, id_type)).alias("search_id"), "*")
-        for group in batched(normalized_searches(searches).toLocalIterator(), SEARCHES_PER_PASS)
-    ]
-    if not passes:
-        return log.select(F.explode(F.array().cast(ArrayType(id_type))).alias("search_id"), "*")
-    return reduce(DataFrame.unionByName, passes)
+    return _in_passes(searches, lambda group: group.hits(log))
 
 
 def first_hits_per_search(
     log: DataFrame, searches: DataFrame, n: int = PAGE_SIZE, order: Sequence[str] = (*CLICK_FIELDS, "row_id")
 ) -> DataFrame:
-    """The first ``n`` hits of every search with their position ``pos``."""
-    hits = match_searches(log.withColumn("lane", F.spark_partition_id() % _LANES), searches)
-    finalists = first_rows_per_key(hits, ["search_id", "lane"], order, n)
-    return first_rows_per_key(finalists, ["search_id"], order, n).select("search_id", "pos", *log.columns)
+    """The first ``n`` hits of every search with their position ``pos``. The order must begin with a text."""
+
+    def first_hits(group: _SearchGroup) -> DataFrame:
+        hits = group.leading_hits(log, order[0], n).withColumn("lane", F.spark_partition_id() % _LANES)
+        finalists = first_rows_per_key(hits, ["search_id", "lane"], order, n)
+        return first_rows_per_key(finalists, ["search_id"], order, n).select("search_id", "pos", *log.columns)
+
+    return _in_passes(searches, first_hits)
 
 
 def count_hits_per_search(log: DataFrame, searches: DataFrame, n: int = PAGE_SIZE) -> DataFrame:
     """For every search its ``total`` of hits, how many are ``shown`` and whether the list is ``truncated``."""
-    counts = match_searches(log, searches).groupBy("search_id").agg(row_count())
+    counts = _in_passes(searches, lambda group: group.hits(log).groupBy("search_id").agg(row_count()))
     every_search = searches.select("search_id").join(counts, "search_id", "left")
     return every_search.select("search_id", *page_counts(F.zeroifnull("cnt"), n))
 
@@ -71,9 +69,8 @@ def top_sites_per_search(
     log: DataFrame, searches: DataFrame, suffixes: Sequence[str] = DEFAULT_SUFFIXES, n: int = 5
 ) -> DataFrame:
     """The ``n`` sites that each search's hits visit most, with their share of all its hits."""
-    hits = match_searches(with_site(where_present(log, "url"), suffixes), searches)
-    counts = hits.groupBy("search_id", "site").agg(row_count())
-    return top_with_share(counts, ["search_id"], "site", n)
+    visits = with_site(where_present(log, "url"), suffixes)
+    return _in_passes(searches, lambda group: top_with_share(group.hits(visits), ["search_id"], "site", n))
 
 
 def equivalent_searches(searches: DataFrame, history: DataFrame) -> DataFrame:
@@ -92,15 +89,52 @@ def equivalent_searches(searches: DataFrame, history: DataFrame) -> DataFrame:
     return keyed.join(groups, "criteria").drop("criteria")
 
 
-def _matching_ids(searches: Sequence[Row], id_type: DataType) -> Column:
-    ids = pa.array([search.search_id for search in searches], to_arrow_type(id_type))
-    indexes = [
-        PeriodIndex([(search.start_time, search.end_time) for search in searches]),
-        *(TermIndex([search[name] for search in searches]) for name in TERM_FIELDS),
-    ]
+class _SearchGroup:
+    """The searches of one pass, indexed so that a click is compared with all of them at once."""
+
+    _FIELDS = ("visit_time", *TERM_FIELDS.values())
+
+    def __init__(self, searches: Sequence[Row], id_type: DataType) -> None:
+        self._list_type = ArrayType(id_type)
+        self._ids = pa.array([search.search_id for search in searches], to_arrow_type(id_type))
+        self._indexes = [
+            PeriodIndex([(search.start_time, search.end_time) for search in searches]),
+            *(TermIndex([search[name] for search in searches]) for name in TERM_FIELDS),
+        ]
+
+    def hits(self, log: DataFrame) -> DataFrame:
+        """Every hit."""
+        ids, indexes = self._ids, self._indexes
 
-    @F.arrow_udf(ArrayType(id_type))
-    def matching_searches(*columns: pa.Array) -> pa.Array:
-        return matching_ids(ids, indexes, columns)
+        @F.arrow_udf(self._list_type)
+        def matching_searches(*fields: pa.Array) -> pa.Array:
+            rows, searches = find_hits(indexes, fields)
+            return ids_per_row(ids.take(searches), rows, len(fields[0]))
 
-    return matching_searches("visit_time", *TERM_FIELDS.values())
+        return log.select(F.explode(matching_searches(*self._FIELDS)).alias("search_id"), "*")
+
+    def leading_hits(self, log: DataFrame, sort_key: str, n: int) -> DataFrame:
+        """The hits but for those that a task has seen ``n`` others precede, which spares sorting them all."""
+        ids, indexes = self._ids, self._indexes
+
+        @F.arrow_udf(self._list_type)
+        def leading_searches(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+            leaders = Leaders(len(ids), n)
+            for keys, *fields in batches:
+                rows, searches = find_hits(indexes, fields)
+                leading = leaders.admit(keys, rows, searches)
+                yield ids_per_row(ids.take(searches[leading]), rows[leading], len(keys))
+
+        leading_ids = leading_searches.asNondeterministic()(sort_key, *self._FIELDS)
+        return log.select(F.explode(leading_ids).alias("search_id"), "*")
+
+
+def _in_passes(searches: DataFrame, run_pass: Callable[[_SearchGroup], DataFrame]) -> DataFrame:
+    """Unite the results of all groups of searches. A pass is written out before the next group is indexed."""
+    id_type = searches.schema["search_id"].dataType
+    results: list[DataFrame] = []
+    for group in batched(normalized_searches(searches).toLocalIterator(), SEARCHES_PER_PASS):
+        if results and not results[-1].isStreaming:
+            results[-1] = materialize(results[-1])
+        results.append(run_pass(_SearchGroup(group, id_type)))
+    return reduce(DataFrame.unionByName, results or [run_pass(_SearchGroup([], id_type))])

@@ -5,11 +5,10 @@ of its neighbour with the smallest hash, and nodes of one name merge. The graph
 per step whatever its diameter, so long chains need a logarithmic number of steps and the total work is linear.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickwake.operators import skew
 from clickwake.operators.skew import Salting
 from clickwake.sources.scratch import materialize
 
@@ -22,12 +21,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     steps = []
     edges = _simplified(edges)
     labels = edges.select(F.col("a").alias("node"), F.col("b").alias("label")).limit(0)
-    for step in count():
-        if edges.isEmpty():
-            break
+    while edge_count := edges.count():
         # Keeping an order for a second step lets a hub, now named after its least neighbour, absorb the rest.
-        renames = materialize(_renames(edges, order_seed=step // 2))
-        salting = Salting.from_sizes(renames, "node", "degree")
+        renames = materialize(_renames(edges, order_seed=len(steps) // 2))
+        may_have_hubs = edge_count > skew.ROWS_PER_PIECE
+        salting = Salting.from_sizes(renames, "node", "degree") if may_have_hubs else Salting()
         steps.append((renames, salting))
         for end in ("a", "b"):
             edges = _renamed(edges, end, renames, salting)

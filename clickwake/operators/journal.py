@@ -44,15 +44,14 @@ def task_runs(events: DataFrame) -> DataFrame:
     The next entry of the same task in the same journal decides a start: ``finished`` after an end,
     ``failed`` after a failure, otherwise ``unfinished``. A failure without a start is a run of its own.
     """
-    entries = _with_chunk(task_entries(events))
-    linked = with_neighbours(entries, ["kind", "ts", "message"], ["file_name", "task"], ["chunk"], ["line_no"])
-    is_start = F.col("kind") == "start"
-    is_lone_failure = (F.col("kind") == "fail") & ~F.col("previous.kind").eqNullSafe("start")
-    closing = F.when(~is_start, F.struct("kind", "ts", "message")).when(
-        F.col("next.kind") != "start", F.col("next")
-    )
+    entry = F.struct("kind", "ts", "message").alias("entry")
+    entries = _with_chunk(task_entries(events).select("file_name", "line_no", "task", entry))
+    linked = with_neighbours(entries, "entry", ["file_name", "task"], ["chunk"], ["line_no"])
+    is_start = F.col("entry.kind") == "start"
+    is_lone_failure = (F.col("entry.kind") == "fail") & ~F.col("previous.kind").eqNullSafe("start")
+    closing = F.when(~is_start, F.col("entry")).when(F.col("next.kind") != "start", F.col("next"))
     status = F.when(closing["kind"] == "end", "finished").when(closing["kind"] == "fail", "failed")
-    started_at = F.when(is_start, F.col("ts"))
+    started_at = F.when(is_start, F.col("entry.ts"))
     return linked.where(is_start | is_lone_failure).select(
         "file_name",
         "line_no",
@@ -102,15 +101,15 @@ def search_audit(events: DataFrame) -> DataFrame:
     """
     message = F.col("message")
     digits = F.coalesce(after_prefix(message, CACHE_HIT), after_prefix(message, MATCHES))
-    dialogue = events.where(F.col("kind") == "info").select(
+    total = F.when(digits.rlike(r"\A[0-9]{1,18}\z"), digits.try_cast("bigint"))
+    messages = events.where(F.col("kind") == "info").select(
         "file_name",
         "line_no",
         after_prefix(message, SEARCH_INPUT).alias("typed_input"),
-        F.when(digits.rlike(r"\A[0-9]{1,18}\z"), digits.try_cast("bigint")).alias("total"),
-        message.startswith(CACHE_HIT).alias("from_cache"),
+        F.struct(total.alias("total"), message.startswith(CACHE_HIT).alias("from_cache")).alias("answer"),
     )
-    dialogue = dialogue.where(F.col("typed_input").isNotNull() | F.col("total").isNotNull())
-    linked = with_neighbours(_with_chunk(dialogue), ["total", "from_cache"], ["file_name"], ["chunk"], ["line_no"])
+    dialogue = messages.where(F.col("typed_input").isNotNull() | F.col("answer.total").isNotNull())
+    linked = with_neighbours(_with_chunk(dialogue), "answer", ["file_name"], ["chunk"], ["line_no"])
     answered = F.col("next.total").isNotNull()
     return (
         where_present(linked, "typed_input")

@@ -10,6 +10,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickwake.operators.columns import row_count
+
 Order = Sequence[Column | str]
 
 
@@ -27,26 +29,26 @@ def first_rows_per_key(rows: DataFrame, keys: Sequence[str], order: Order, n: in
     return rows.withColumn("pos", position).where(F.col("pos") <= n)
 
 
-def top_with_share(counts: DataFrame, keys: Sequence[str], item: str, n: int) -> DataFrame:
-    """Each key's ``n`` items with the greatest ``cnt``, ties by item, and their share of the key's total.
+def top_with_share(rows: DataFrame, keys: Sequence[str], item: str, n: int, **aggregates: Column) -> DataFrame:
+    """Each key's ``n`` most frequent items, ties by item, with their ``cnt`` and ``share`` of the key's rows.
 
-    The totals are joined after the cut, when no key has more than ``n`` rows. Keys must not be null.
+    The key's total is counted in the same scan and travels through the ranking as an extra first row.
     """
-    totals = counts.groupBy(*keys).agg(F.sum("cnt").alias("key_total"))
-    top = first_rows_per_key(counts, keys, [F.desc("cnt"), item], n).join(totals, list(keys))
-    others = [name for name in counts.columns if name not in (*keys, item, "cnt")]
-    return top.select(*keys, "pos", item, "cnt", (F.col("cnt") / F.col("key_total")).alias("share"), *others)
+    counts = rows.groupingSets([[*keys, item], keys], *keys, item).agg(
+        F.grouping(item).alias("is_total"), row_count(), *(value.alias(name) for name, value in aggregates.items())
+    )
+    top = first_rows_per_key(counts, keys, [F.desc("is_total"), F.desc("cnt"), item], n + 1)
+    share = F.col("cnt") / F.max("cnt").over(Window.partitionBy(*keys))
+    ranked = top.withColumns({"pos": F.col("pos") - 1, "share": share}).where("pos > 0")
+    return ranked.select(*keys, "pos", item, "cnt", "share", *aggregates)
 
 
-def with_neighbours(
-    rows: DataFrame, values: Sequence[str], keys: Sequence[str], chunks: Sequence[str], order: Order
-) -> DataFrame:
-    """Add ``previous`` and ``next``: structs of ``values`` from the adjacent rows of the key, or null.
+def with_neighbours(rows: DataFrame, value: str, keys: Sequence[str], chunks: Sequence[str], order: Order) -> DataFrame:
+    """Add ``previous`` and ``next``: the never-null column ``value`` of the key's adjacent rows, if there are any.
 
     ``chunks`` are nested, coarsest first. Only the first and last row of a chunk go on to the next level.
     """
-    value = F.struct(*values)
-    unknown = F.when(F.lit(False), value)
+    unknown = F.lit(None).cast(rows.schema[value].dataType)
     pending = rows.withColumns({"previous": unknown, "next": unknown})
     on_border = F.col("previous").isNull() | F.col("next").isNull()
     settled = []

@@ -26,12 +26,8 @@ def top_queries_per_hour(log: DataFrame, n: int = 10) -> DataFrame:
 
 def top_urls_per_query(log: DataFrame, n: int = 3) -> DataFrame:
     """Each query's ``n`` most clicked results, with their share of its clicks and their best rank."""
-    counts = (
-        where_present(log, "query_word", "url")
-        .groupBy("query_word", "url")
-        .agg(row_count(), F.min("result_rank").alias("best_rank"))
-    )
-    return top_with_share(counts, ["query_word"], "url", n)
+    clicks = where_present(log, "query_word", "url")
+    return top_with_share(clicks, ["query_word"], "url", n, best_rank=F.min("result_rank"))
 
 
 def trending_queries(log: DataFrame, n: int = 20) -> DataFrame:

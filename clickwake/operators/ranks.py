@@ -19,7 +19,7 @@ def ordinary_clicks(log: DataFrame) -> DataFrame:
 
 def count_by_rank(log: DataFrame) -> DataFrame:
     """Clicks per rank, with the share of that rank and of all ranks up to it."""
-    counts = where_present(log, "result_rank").groupBy("result_rank").agg(row_count())
+    counts = materialize(where_present(log, "result_rank").groupBy("result_rank").agg(row_count()))
     # Nothing limits the ranks in a log; split in halves, 32 bits give at most 65,536 rows to either level.
     chunked = counts.withColumn("chunk", F.shiftright("result_rank", 16))
     running = with_running_sum(chunked, "so_far", F.col("cnt"), [], "chunk", "result_rank")

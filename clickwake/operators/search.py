@@ -78,14 +78,23 @@ class Criteria:
             *_between("result_rank", self.min_rank, self.max_rank),
             *_between("ordinal", self.min_ordinal, self.max_ordinal),
         ]
-        fold = F.lower if self.ignore_case else lambda text: text
         for name, field in TERM_FIELDS.items():
-            text, terms = fold(F.col(field)), [fold(F.lit(term)) for term in getattr(self, name)]
-            if terms:
-                exact = self.exact_users and name == "user_ids"
+            if terms := self._terms(name):
+                text, exact = self._fold(F.col(field)), self.exact_users and name == "user_ids"
                 constraints.append(text.isin(terms) if exact else _contains_any(text, terms))
         return reduce(and_, constraints, F.lit(True))
 
+    def may_match(self, line: Column) -> Column:
+        """A test that every raw line with a matching click passes. It is far cheaper than splitting the line."""
+        term_lists = filter(None, map(self._terms, TERM_FIELDS))
+        return reduce(and_, (_contains_any(self._fold(line), terms) for terms in term_lists), F.lit(True))
+
+    def _terms(self, name: str) -> list[Column]:
+        return [self._fold(F.lit(term)) for term in getattr(self, name)]
+
+    def _fold(self, text: Column) -> Column:
+        return F.lower(text) if self.ignore_case else text
+
 
 def search(log: DataFrame, criteria: Criteria) -> DataFrame:
     """Every click that matches, unchanged."""

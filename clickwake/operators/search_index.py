@@ -6,12 +6,12 @@ rows of bits, so combining the fields is a bitwise AND.
 """
 
 import sys
-from collections import defaultdict
 from collections.abc import Sequence
 from itertools import chain
 
 import ahocorasick
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 
@@ -23,17 +23,16 @@ class TermIndex:
     """Which searches a text satisfies, given each search's terms for that field."""
 
     def __init__(self, term_lists: Sequence[Sequence[str]]) -> None:
-        owners = defaultdict(list)
+        numbers = {term: number for number, term in enumerate(set(chain.from_iterable(term_lists)))}
+        self._unconstrained = np.packbits(np.array([not terms for terms in term_lists], bool))
+        self._owners = np.zeros((len(numbers), len(self._unconstrained)), np.uint8)
         for search, terms in enumerate(term_lists):
-            for term in terms:
-                owners[term.encode()].append(search)
-        self._unconstrained = np.packbits([not terms for terms in term_lists])
-        self._owners = np.array([np.packbits(np.isin(range(len(term_lists)), own)) for own in owners.values()])
-        self._lengths = np.array([len(term) for term in owners])
+            self._owners[[numbers[term] for term in terms], search // 8] |= 0x80 >> search % 8
+        self._lengths = np.array([len(term.encode()) for term in numbers])
         self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for number, term in enumerate(owners):
+        for term, number in numbers.items():
             # One character per byte: matching is bytewise, like Spark's, and survives invalid UTF-8.
-            self._automaton.add_word(term.decode("latin-1"), number)
+            self._automaton.add_word(term.encode().decode("latin-1"), number)
         self._automaton.make_automaton()
 
     def satisfied(self, column: pa.Array) -> np.ndarray:
@@ -63,7 +62,7 @@ class PeriodIndex:
         first = [zone_of.get(start, 0) for start, _ in periods]
         last = [zone_of.get(end, len(zones)) for _, end in periods]
         self._by_zone = np.packbits((zones >= first) & (zones <= last), axis=1)
-        self._unconstrained = np.packbits([period == (None, None) for period in periods])
+        self._unconstrained = np.packbits(np.array([period == (None, None) for period in periods], bool))
 
     def satisfied(self, column: pa.Array) -> np.ndarray:
         """One row of bits per value."""
@@ -74,14 +73,34 @@ class PeriodIndex:
         return bits
 
 
-def matching_ids(
-    ids: pa.Array, indexes: Sequence[TermIndex | PeriodIndex], columns: Sequence[pa.Array]
-) -> pa.Array:
-    """For each row, the list of the ids whose searches every column satisfies."""
+class Leaders:
+    """The ``n`` least sort keys that each search has met so far, cut to eight bytes.
+
+    A hit whose cut key is greater than all of them has ``n`` hits before it, whatever follows in the key.
+    """
+
+    def __init__(self, searches: int, n: int) -> None:
+        self._least = np.full((searches, n), np.iinfo(np.uint64).max)
+
+    def admit(self, sort_key: pa.Array, rows: np.ndarray, searches: np.ndarray) -> np.ndarray:
+        """Take note of some hits and tell which of them can still be among the first ``n``."""
+        texts, text_of_row = _distinct_bytes(sort_key)
+        keys = texts.astype("S8").view(">u8").astype(np.uint64)[text_of_row[rows]]
+        better = np.flatnonzero(keys < self._least[searches, -1])
+        for search, hits in pd.Series(keys[better]).groupby(searches[better]):
+            self._least[search] = np.sort(np.concatenate([self._least[search], hits]))[: self._least.shape[1]]
+        return keys <= self._least[searches, -1]
+
+
+def find_hits(indexes: Sequence[TermIndex | PeriodIndex], columns: Sequence[pa.Array]) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of the row and of the search for every hit, in row order."""
     bits = np.bitwise_and.reduce([index.satisfied(column) for index, column in zip(indexes, columns)])
-    rows, searches = np.divmod(np.flatnonzero(np.unpackbits(bits).view(bool)), 8 * bits.shape[1])
-    offsets = np.searchsorted(rows, np.arange(len(bits) + 1)).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, ids.take(searches))
+    return np.divmod(np.flatnonzero(np.unpackbits(bits).view(bool)), 8 * bits.shape[1])
+
+
+def ids_per_row(ids: pa.Array, rows: np.ndarray, row_count: int) -> pa.Array:
+    """The ids of hits, which are in row order, as one list per row."""
+    return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(row_count + 1)).astype(np.int32), ids)
 
 
 def _distinct_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -69,7 +69,7 @@ def user_sessions(log: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
 def query_reformulations(log: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """How often, and by how many users, one query is followed by a different one within a session."""
     clicks = _slotted_clicks(where_present(log, "query_word"), HOUR).select(
-        "u_id", "slot", "moment", "ordinal", "row_id", "query_word"
+        "u_id", "slot", "moment", "ordinal", "row_id", F.struct("moment", "query_word").alias("click")
     )
     # An hour with too many clicks for one task is cut further, along the order of its clicks.
     hours = clicks.withColumn("user_hour", F.struct("u_id", "slot"))
@@ -80,10 +80,12 @@ def query_reformulations(log: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
         clicks = hours.select(*clicks.columns, F.when(crowding.is_hot("user_hour"), sliver).alias("sliver"))
         chunks.append("sliver")
 
-    linked = with_neighbours(clicks, ["moment", "query_word"], ["u_id"], chunks, ["moment", "ordinal", "row_id"])
-    moves = linked.where(
-        (F.col("next.query_word") != F.col("query_word")) & (F.col("next.moment") - F.col("moment") <= gap)
-    ).select("u_id", F.col("query_word").alias("from_query"), F.col("next.query_word").alias("to_query"))
+    linked = with_neighbours(clicks, "click", ["u_id"], chunks, ["moment", "ordinal", "row_id"])
+    moves = (
+        linked.where(F.col("next.moment") - F.col("moment") <= gap)
+        .select("u_id", F.col("click.query_word").alias("from_query"), F.col("next.query_word").alias("to_query"))
+        .where(F.col("from_query") != F.col("to_query"))
+    )
     counts = moves.groupBy("from_query", "to_query").agg(row_count(), F.count_distinct("u_id").alias("users"))
     return with_share(materialize(counts), share="from_query")
 

@@ -60,7 +60,8 @@ def approx_heavy_queries(log: DataFrame, one_in: int = 1000) -> DataFrame:
         .groupBy((F.spark_partition_id() % _MERGE_LANES).alias("lane"))
         .agg(row_count(), F.expr(f"approx_top_k_accumulate(query_word, {tracked})").alias("sketch"))
     )
-    merged = lanes.agg(
+    # Grouping by a constant keeps tasks without input out of the merge, which fails on an empty sketch.
+    merged = lanes.groupBy(F.lit("all")).agg(
         F.sum("cnt").alias("total"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch")
     )
     candidates = merged.select("total", F.inline(F.expr(f"approx_top_k_estimate(sketch, {2 * one_in})")))

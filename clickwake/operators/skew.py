@@ -19,8 +19,8 @@ MAX_HOT_KEYS = 10_000
 class Salting:
     """The hashes of the hot keys, and the number of pieces that each of them is cut into."""
 
-    hot_hashes: tuple[int, ...]
-    pieces: int
+    hot_hashes: tuple[int, ...] = ()
+    pieces: int = 1
 
     @classmethod
     def measure(cls, rows: DataFrame, key: str) -> Self:

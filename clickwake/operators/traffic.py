@@ -66,8 +66,8 @@ def first_keys(report: DataFrame, n: int = PAGE_SIZE) -> DataFrame:
 def busiest_per_day(log: DataFrame, suffixes: Sequence[str] = DEFAULT_SUFFIXES, n: int = PAGE_SIZE) -> DataFrame:
     """Each day's ``n`` busiest queries and ``n`` busiest sites, with their shares of the day's traffic."""
     keys = {QUERY_METRIC: F.col("query_word"), SITE_METRIC: F.col("site")}
-    counts = where_present(keyed_counts(with_site(log, suffixes), keys, ["log_date"]), "report_key")
-    return top_with_share(counts, ["log_date", "metric"], "report_key", n)
+    keyed = where_present(_stacked(with_site(log, suffixes), keys, ["log_date"]), "report_key")
+    return top_with_share(keyed, ["log_date", "metric"], "report_key", n)
 
 
 def distinct_counts(log: DataFrame, suffixes: Sequence[str] = DEFAULT_SUFFIXES) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickwake.functions.journal_entries import ENDED, ERROR_SEPARATOR, FAILED, INFO, STARTED
+from clickwake.functions.text import unescape_path
 from clickwake.operators.ordering import with_running_sum
 from clickwake.schemas import TABLES
 from clickwake.sources import files
@@ -84,7 +85,7 @@ def read_journal_files(spark: SparkSession, folder: str) -> DataFrame:
     depth = file_system.makeQualified(location).depth()
     below_folder = rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{{depth}}}/(.*?)(?:(?<=\.journal)/[^/]+)?\z"
     lines = spark.read.text(folder, recursiveFileLookup=True).select(
-        F.regexp_extract("_metadata.file_path", below_folder, 1).alias("file_name"),
+        unescape_path(F.regexp_extract("_metadata.file_path", below_folder, 1)).alias("file_name"),
         F.struct("_metadata.file_name", "_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("line"),

@@ -7,6 +7,7 @@ in several parts may be folders ``log_date=2024-03-17/file_name=<file>/`` instea
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickwake.functions.text import unescape_path
 from clickwake.sources import files
 
 
@@ -45,8 +46,9 @@ def _dated(scan: DataFrame, folder: str) -> DataFrame:
 
 
 def _file_name(scan: DataFrame) -> Column:
-    source = "file_name" if "file_name" in scan.columns else "_metadata.file_name"
-    return F.col(source).cast("string").alias("file_name")
+    if "file_name" in scan.columns:
+        return F.col("file_name").cast("string")
+    return unescape_path(F.col("_metadata.file_name")).alias("file_name")
 
 
 def _require_folder(spark: SparkSession, folder: str) -> None:

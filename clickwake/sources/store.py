@@ -102,9 +102,9 @@ class ClickStore:
 
     def replace(self, rows: DataFrame) -> LoadSummary:
         """Make these rows the whole content of the store."""
-        summary = self._write(rows, "by day", "overwrite", partitionOverwriteMode="static")
+        self._require_own_folder()
         files.write_text(self.spark, self._layout_file, "by day")
-        return summary
+        return self._write(rows, "by day", "overwrite", partitionOverwriteMode="static")
 
     def replace_days(self, rows: DataFrame) -> LoadSummary:
         """Replace the days that occur in the rows. A day that brings only rejects keeps its clicks."""
@@ -147,7 +147,12 @@ class ClickStore:
         names = files.list_names(self.spark, f"{self._rows_folder}/section={section}")
         return {date.fromisoformat(name.removeprefix("log_date=")) for name in names}
 
+    def _require_own_folder(self) -> None:
+        if self.exists() and not files.exists(self.spark, self._layout_file):
+            raise ValueError(f"{self._rows_folder} exists but does not belong to a click store")
+
     def _require_layout(self, layout: str) -> None:
+        self._require_own_folder()
         if not files.exists(self.spark, self._layout_file):
             files.write_text(self.spark, self._layout_file, layout)
         elif (actual := files.read_text(self.spark, self._layout_file)) != layout:
