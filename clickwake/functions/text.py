@@ -42,4 +42,4 @@ def query_rank_key(query: Column, rank: Column) -> Column:
 def query_terms(query: Column) -> Column:
     """The distinct lower-case terms of a logged query such as ``[Spark+SQL]``."""
     bare = F.lower(F.regexp_replace(query, r"\A\[|\]\z", ""))
-    return F.array_distinct(F.array_remove(F.split(bare, r"[+\s　]"), ""))
+    return F.array_distinct(F.array_remove(F.split(bare, r"[+\s\u3000]"), ""))

@@ -2,13 +2,15 @@
 
 from collections.abc import Iterator, Sequence
 from itertools import batched
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from clickwake.jobs import tasks
 from clickwake.operators.journal import parse_journal
-from clickwake.operators.parsing import parse_lines
+from clickwake.operators.parsing import new_row_id, parse_lines, split_rejects
+from clickwake.schemas import CLICK_COLUMNS
 from clickwake.sources.journal import Journal, read_journal_files
 from clickwake.sources.raw_logs import list_log_files, read_log_files
 from clickwake.sources.store import ClickStore, LoadSummary
@@ -30,6 +32,26 @@ def load_append(input_folder: str, store: ClickStore, journal: Journal, rule: st
     return store.clicks()
 
 
+def load_catalog_table(
+    lines: DataFrame,
+    table: str,
+    mode: Literal["overwrite", "append", "ignore"],
+    journal: Journal,
+    rule: str = "collapsed",
+    table_format: str = "parquet",
+    **options: str,
+) -> DataFrame:
+    """Load a catalog table instead of a store, in any format that the session has a connector for.
+
+    ``ignore`` leaves an existing table alone. Such a table has no quarantine, so the rejected lines are returned.
+    """
+    clicks, rejects = split_rejects(parse_lines(lines, rule))
+    with journal.task(f"{tasks.LOAD} {table}"):
+        keyed = clicks.withColumn("row_id", new_row_id()).select(*CLICK_COLUMNS)
+        keyed.write.saveAsTable(table, table_format, mode, "log_date", **options)
+    return rejects
+
+
 def load_validated(lines: DataFrame, store: ClickStore, journal: Journal, rule: str = "collapsed") -> DataFrame:
     """Replace the store's content with the lines that pass a strict check, and return the quarantine.
 

@@ -68,7 +68,8 @@ def run_commands(commands: DataFrame, log: DataFrame, journal: Journal) -> DataF
     journal.write(_opening_entries(invalid))
     journal.failed(*map(_task_name, invalid), error=f"a condition has at most {CONDITION_SLOTS} slots")
 
-    outcomes = [script.where("status != 'ok'").select("command_id", "status", F.lit(None).cast("bigint").alias("total"))]
+    not_run = script.where("status != 'ok'").select("command_id", "status")
+    outcomes = [not_run.withColumn("total", F.lit(None).cast("bigint"))]
     for job in dict.fromkeys(item.job for item in MENU.values()):
         choices = [choice for choice, item in MENU.items() if item.job is job]
         chosen = [command for command in listed if command.status == "ok" and command.menu_choice in choices]

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from clickwake.operators.columns import row_count, where_present
 from clickwake.sources.keyed_table import KeyedTable
+from clickwake.sources.scratch import materialize
 
 _KEYS = ["log_date", "query_word"]
 
@@ -21,7 +22,8 @@ def merge_query_counts(clicks: DataFrame, batch: str, path: str) -> DataFrame:
     )
     table = KeyedTable.open_or_create(clicks.sparkSession, path, counts.schema, _KEYS)
     if not table.has_applied(batch):
-        days = clicks.agg(F.collect_set("log_date")).first()[0]
+        counts = materialize(counts)
+        days = counts.agg(F.collect_set("log_date")).first()[0]
         known = table.read().where(F.col("log_date").isin(days))
         merged = counts.alias("new").join(known.alias("old"), _KEYS, "left").select(
             *_KEYS,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from clickwake.functions.conditions import parse_condition, parse_period
 from clickwake.functions.journal_entries import PERIOD_INPUT, SEARCH_INPUT
 from clickwake.functions.urls import DEFAULT_SUFFIXES
-from clickwake.jobs import load, reports, tasks
+from clickwake.jobs import load, merge, reports, tasks
 from clickwake.operators.batch_search import count_hits_per_search, first_hits_per_search, match_searches
 from clickwake.operators.journal import parse_journal, unfinished_tasks, with_typed_input
 from clickwake.operators.parsing import raw_clicks
@@ -58,7 +58,7 @@ def redo_unfinished(journal_lines: DataFrame, targets: RedoTargets, output: str,
     run together. Results go to a new folder below ``<output>/results``.
 
     ``outcome`` is ``redone``, ``no_input``, ``invalid_input`` or ``unknown_task``. ``total`` is the number of
-    rows loaded, matches found or report entries counted; for a traffic report it is the number of searches.
+    clicks in the store after a load, of a search's matches, of a period's searches or of a report's entries.
     """
     spark = journal_lines.sparkSession
     ledger = f"{output}/ledger"
@@ -117,28 +117,39 @@ class _Attempt:
     journal: Journal
 
     def jobs(self) -> dict[str, Callable[[DataFrame], DataFrame]]:
-        spark, delivery = self.targets.store.spark, self.targets.input_folder
+        store, delivery, journal = self.targets.store, self.targets.input_folder, self.journal
+        report_arguments = (store.spark, delivery, self.folder, journal)
         return {
-            tasks.LOAD: _once(lambda: load.load_replace(delivery, self.targets.store, self.journal)),
+            tasks.LOAD: _once(lambda: load.load_replace(delivery, store, journal)),
+            tasks.LOAD_IF_ABSENT: _once(lambda: self._merge(merge.load_if_absent)),
+            tasks.RELOAD_DAYS: _once(lambda: self._merge(merge.reload_days)),
+            tasks.LOAD_MISSING_ROWS: _once(lambda: self._merge(merge.load_missing_rows)),
+            # An append without an end entry may have committed, so it is completed rather than repeated.
+            tasks.APPEND: _once(lambda: self._merge(merge.load_missing_rows)),
             tasks.STORED_SEARCH: self._stored_searches,
             tasks.RAW_SEARCH: self._raw_searches,
             tasks.TRAFFIC_REPORT: self._traffic_reports,
-            tasks.USER_REPORT: _once(lambda: reports.user_frequency_report(spark, delivery, self.folder, self.journal)),
-            tasks.RANK_REPORT: _once(lambda: reports.access_behaviour_report(spark, delivery, self.folder, self.journal)),
-            tasks.EXPORT: _once(lambda: reports.export_query_counts(self._stored_clicks(), self.folder, self.journal)),
+            tasks.USER_REPORT: _once(lambda: reports.user_frequency_report(*report_arguments)),
+            tasks.RANK_REPORT: _once(lambda: reports.access_behaviour_report(*report_arguments)),
+            tasks.PUBLISH: _once(lambda: reports.publish_daily_reports(*report_arguments, self.targets.suffixes)),
+            tasks.EXPORT: _once(lambda: reports.export_query_counts(self._stored_clicks(), self.folder, journal)),
         }
 
     def _stored_clicks(self) -> DataFrame:
         return self.targets.store.clicks() if self.targets.log is None else self.targets.log
 
-    def _raw_clicks(self) -> DataFrame:
-        return raw_clicks(read_log_files(self.targets.store.spark, self.targets.input_folder))
+    def _lines(self) -> DataFrame:
+        return read_log_files(self.targets.store.spark, self.targets.input_folder)
+
+    def _merge(self, job: Callable[[DataFrame, ClickStore, Journal], DataFrame]) -> DataFrame:
+        job(self._lines(), self.targets.store, self.journal)
+        return self.targets.store.clicks()
 
     def _stored_searches(self, inputs: DataFrame) -> DataFrame:
         return self._searches(tasks.STORED_SEARCH, self._stored_clicks(), inputs)
 
     def _raw_searches(self, inputs: DataFrame) -> DataFrame:
-        return self._searches(tasks.RAW_SEARCH, self._raw_clicks(), inputs, order=["rendered"])
+        return self._searches(tasks.RAW_SEARCH, raw_clicks(self._lines()), inputs, order=["rendered"])
 
     def _searches(self, name: str, clicks: DataFrame, inputs: DataFrame, **paging: Sequence[str]) -> DataFrame:
         searches = _as_searches(inputs, parse_condition)
@@ -151,7 +162,7 @@ class _Attempt:
     def _traffic_reports(self, inputs: DataFrame) -> DataFrame:
         periods = _as_searches(inputs.fillna("").distinct(), parse_period)
         with self.journal.task(f"redo {tasks.TRAFFIC_REPORT}"):
-            clicks = match_searches(self._raw_clicks(), periods).withColumnRenamed("search_id", "period")
+            clicks = match_searches(raw_clicks(self._lines()), periods).withColumnRenamed("search_id", "period")
             counts = traffic_counts(clicks, self.targets.suffixes, "first_match", by=["period"])
             totals = export_json(counts, self.folder, "traffic").where(F.col("metric") == TOTAL_METRIC)
         reported = inputs.join(totals, F.coalesce("typed_input", F.lit("")) == F.col("period"), "left")

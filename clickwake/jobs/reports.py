@@ -116,5 +116,6 @@ def _show_first(counts: DataFrame, key: str, path: str, journal: Journal, n: int
 
 
 def _replace_days(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.option("partitionOverwriteMode", "dynamic").parquet(folder, "overwrite", "log_date")
+    writer = rows.hint("rebalance", "log_date").write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(folder, mode="overwrite", partitionBy="log_date")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)

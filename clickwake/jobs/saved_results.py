@@ -64,7 +64,9 @@ class SavedResults:
             return {}
         # Folders are numbered because a search id may be any text.
         number = F.array_position(F.lit(list(search_ids)), F.col("search_id")).alias("search")
-        folder = self._versions.write(hits.select("search_id", *CLICK_COLUMNS, number), "search")
+        # Rebalancing gathers a narrow search's hits in one file and spreads a broad one's over many.
+        numbered = hits.select("search_id", *CLICK_COLUMNS, number).hint("rebalance", "search")
+        folder = self._versions.write(numbered, "search")
         written = files.list_names(self._spark, self._versions.location(folder))
         names = {search_id: f"search={place}" for place, search_id in enumerate(search_ids, start=1)}
         return {search_id: f"{folder}/{name}" if name in written else None for search_id, name in names.items()}

@@ -33,7 +33,8 @@ def debiased_relevance(log: DataFrame, prior_clicks: float = 2.0) -> DataFrame:
     its ``examination``. ``expected_clicks`` shares the query's clicks among its results by examination.
     ``relevance`` is 1 for an average result of the query; ``prior_clicks`` pulls rarely clicked ones towards 1.
     """
-    cells = materialize(linked_clicks(ordinary_clicks(log)).groupBy("query_word", "url", "result_rank").agg(row_count()))
+    clicks = linked_clicks(ordinary_clicks(log))
+    cells = materialize(clicks.groupBy("query_word", "url", "result_rank").agg(row_count()))
     # A click at a rank that is rarely looked at stands for many showings, so ranks are weighted inversely.
     showings = F.sum(F.col("cnt") * F.pow("result_rank", examination_exponent(cells)))
     results = cells.groupBy("query_word", "url").agg(

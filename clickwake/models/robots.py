@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickwake.functions.clock import minute_of_day
+from clickwake.models.examples import in_fixed_order
 from clickwake.operators.columns import row_count, where_present
 from clickwake.sources.scratch import materialize
 
@@ -42,14 +43,15 @@ def score_robots(log: DataFrame, labels: DataFrame, seed: int = 1) -> DataFrame:
     users = materialize(behaviour_features(log))
     verdicts = where_present(labels, "is_robot").where(~F.col("held_out"))
     examples = materialize(users.join(verdicts.select("u_id", F.col("is_robot").cast("double").alias("label")), "u_id"))
-    robot_share = examples.agg(F.zeroifnull(F.avg("label"))).first()[0]
+    size, robot_share = examples.agg(row_count(), F.zeroifnull(F.avg("label"))).first()
     if robot_share in (0, 1):
         return users.select("u_id", F.lit(robot_share).alias("robot_score"), "cnt")
 
     assembler = VectorAssembler(inputCols=users.drop("u_id").columns, outputCol="features")
     # Regression on labels of 0 and 1 predicts the share of robots among similar users.
     forest = RandomForestRegressor(numTrees=40, maxDepth=5, minInstancesPerNode=3, seed=seed)
-    scored = forest.fit(assembler.transform(examples)).transform(assembler.transform(users))
+    model = forest.fit(assembler.transform(in_fixed_order(examples, size, "u_id")))
+    scored = model.transform(assembler.transform(users))
     return scored.select("u_id", F.col("prediction").alias("robot_score"), "cnt")
 
 

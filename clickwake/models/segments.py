@@ -5,9 +5,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickwake.models.examples import in_fixed_order
 from clickwake.operators.columns import row_count, where_present
 from clickwake.sources.scratch import materialize
 
+_PROFILE = ("cnt", "active_days", "top1_share")
+
 
 def segment_users(log: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
     """Each user's ``segment`` under k-means on standardised ln(clicks), active days and share at rank 1.
@@ -23,15 +26,18 @@ def segment_users(log: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame
             (F.count_if(F.col("result_rank") == 1) / F.count("*")).alias("top1_share"),
         )
     )
-    columns = ["u_id", "segment", "cnt", "active_days", "top1_share"]
     measures = [F.ln("cnt"), F.col("active_days"), F.col("top1_share")]
     moments = users.agg(*(F.struct(F.avg(measure), F.stddev_pop(measure)) for measure in measures)).first()
     varying = [(measure - mean) / spread for measure, (mean, spread) in zip(measures, moments) if spread]
     if not varying:
-        return users.withColumn("segment", F.lit(0)).select(*columns)
+        return users.select("u_id", F.lit(0).alias("segment"), *_PROFILE)
 
-    points = users.withColumn("features", array_to_vector(F.array(*varying)))
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.005).fit(points)
+    features = array_to_vector(F.array(*varying))
+    # Most users have the same three values as many others, so each combination is one weighted point.
+    points = materialize(users.groupBy(*_PROFILE).agg(F.count("*").alias("users")))
+    training = in_fixed_order(points, points.count(), *_PROFILE).withColumn("features", features)
+    model = KMeans(k=segments, weightCol="users", seed=seed, maxIter=50, tol=0.005).fit(training)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     segment_of_cluster = F.lit([sorted(centres).index(centre) for centre in centres])
-    return model.transform(points).withColumn("segment", F.get(segment_of_cluster, "prediction")).select(*columns)
+    clustered = model.transform(users.withColumn("features", features))
+    return clustered.select("u_id", F.get(segment_of_cluster, "prediction").alias("segment"), *_PROFILE)

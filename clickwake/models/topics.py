@@ -33,7 +33,8 @@ def classify_topics(log: DataFrame, labels: DataFrame) -> DataFrame:
         return queries.select("query_word", F.lit(None).cast("string").alias("topic"), "cnt")
 
     votes = training.groupBy("query_word", "topic").agg(F.count("*").alias("votes"))
-    examples = votes.join(queries, "query_word").withColumn("label", F.array_position(F.lit(topics), F.col("topic")) - 1)
+    topic_number = F.array_position(F.lit(topics), F.col("topic")) - 1
+    examples = votes.join(queries, "query_word").withColumn("label", topic_number)
     stages = [
         HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURE_BUCKETS, binary=True),
         NaiveBayes(modelType="complement", weightCol="votes"),

@@ -39,20 +39,22 @@ def cache_hits(requests: DataFrame, capacity: int = CACHE_SIZE) -> DataFrame:
     stretched, stretches = _with_stretch(requests.select("seq", "search_id"))
     last_requests = stretched.groupBy("search_id", "stretch").agg(F.max("seq").alias("seq"))
     # A request stays the latest of its search until the start of the next stretch that repeats the search.
-    latest_until = F.lead("stretch", 1, stretches).over(Window.partitionBy("search_id").orderBy("stretch"))
-    inherited = last_requests.withColumn("until", latest_until).select(
-        "seq", "search_id", F.explode(F.sequence(F.col("stretch") + 1, "until")).alias("stretch")
+    latest_until = F.lead("stretch", 1, stretches - 1).over(Window.partitionBy("search_id").orderBy("stretch"))
+    inherited = (
+        last_requests.withColumn("until", latest_until)
+        .where(F.col("until") > F.col("stretch"))
+        .select("seq", "search_id", F.explode(F.sequence(F.col("stretch") + 1, "until")).alias("stretch"))
     )
     held_at_start = first_rows_per_key(inherited, ["stretch"], [F.desc("seq")], capacity).drop("pos")
 
     def mark_hits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: OrderedDict[tuple[int, str], None] = OrderedDict()
+        held: OrderedDict[str, None] = OrderedDict()
         for batch in batches:
             hits = []
-            for entry in zip(batch["stretch"], batch["search_id"]):
-                hits.append(entry in held)
-                held[entry] = None
-                held.move_to_end(entry)
+            for search_id in batch["search_id"]:
+                hits.append(search_id in held)
+                held[search_id] = None
+                held.move_to_end(search_id)
                 if len(held) > capacity:
                     held.popitem(last=False)
             yield batch.assign(from_cache=hits).loc[batch["own"], ["seq", "search_id", "from_cache"]]
@@ -60,8 +62,8 @@ def cache_hits(requests: DataFrame, capacity: int = CACHE_SIZE) -> DataFrame:
     return (
         stretched.withColumn("own", F.lit(True))
         .unionByName(held_at_start.withColumn("own", F.lit(False)))
-        .repartition("stretch")
-        .sortWithinPartitions("stretch", "seq")
+        .repartitionById(stretches, "stretch")
+        .sortWithinPartitions("seq")
         .mapInPandas(mark_hits, "seq bigint, search_id string, from_cache boolean")
     )
 

@@ -98,14 +98,17 @@ def period_summaries(log: DataFrame, periods: DataFrame, suffixes: Sequence[str]
 def traffic_rollup(log: DataFrame, suffixes: Sequence[str] = DEFAULT_SUFFIXES) -> DataFrame:
     """Clicks and distinct users at the grains ``all``, ``day``, ``hour`` and ``site`` within the hour."""
     levels = ["log_date", "hour_of_day", "site"]
-    clicks = with_site(log, suffixes).withColumn("hour_of_day", hour_of_day(F.col("visit_time")))
+    hour = hour_of_day(F.col("visit_time"))
+    clicks = with_site(log, suffixes).withColumns({"hour_of_day": hour, "is_click": F.lit(True)})
     grain = F.get(F.lit(["site", "hour", "day", "all"]), F.bit_count(F.grouping_id()))
-    groups = clicks.rollup(*levels).agg(grain.alias("grain"), row_count(), F.count_distinct("u_id").alias("users"))
-    # Spark's rollup of no rows has no grand total.
-    total_if_empty = (
-        log.limit(1).agg(row_count()).where("cnt = 0").withColumns({"grain": F.lit("all"), "users": F.lit(0)})
+    # Spark's rollup of no rows has no grand total, so a blank row that counts for nothing is added.
+    blank_row = log.sparkSession.range(1, numPartitions=1).select()
+    groups = (
+        clicks.unionByName(blank_row, allowMissingColumns=True)
+        .rollup(*levels)
+        .agg(grain.alias("grain"), F.count("is_click").alias("cnt"), F.count_distinct("u_id").alias("users"))
     )
-    return groups.unionByName(total_if_empty, allowMissingColumns=True).select("grain", *levels, "cnt", "users")
+    return groups.where("cnt > 0 OR grain = 'all'").select("grain", *levels, "cnt", "users")
 
 
 def traffic_per_minute(log: DataFrame) -> DataFrame:

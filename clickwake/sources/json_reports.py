@@ -13,7 +13,8 @@ def export_json(report: DataFrame, output: str, name: str, *partition_by: str) -
     The files are UTF-8 with one object per line, and they replace an earlier export of the same name.
     """
     folder = f"{output}/{name}"
-    writer = report.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
+    in_few_files = report.hint("rebalance", *partition_by) if partition_by else report
+    writer = in_few_files.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
     writer.json(folder, mode="overwrite", ignoreNullFields=False)
     return report.sparkSession.read.json(folder, report.schema, mode="FAILFAST").select(*report.columns)
 

@@ -18,7 +18,8 @@ MAX_CHANGE_SETS = 16
 class KeyedTable:
     """A batch writes only the rows it changes, and readers take the newest row of each key.
 
-    Filters on key columns reach the Parquet scans, so a job that looks up a few days reads only those.
+    Files are sorted by the first key and filters on keys reach the scans, so a job that looks up a few days
+    reads only those. A batch is identified by a name, or by a number that ascends like that of a stream.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -35,12 +36,13 @@ class KeyedTable:
         """The table at ``path``, which starts empty if there is none yet."""
         versions = Versions(spark, path)
         if not versions.current:
-            versions.publish(schema=schema.jsonValue(), keys=list(keys), change_sets=[], batches=[])
+            versions.publish(schema=schema.jsonValue(), keys=list(keys), change_sets=[], names=[], last_number=-1)
         return cls(spark, path)
 
     def has_applied(self, batch: str | int) -> bool:
         """Whether the table already reflects a batch."""
-        return batch in self._versions.current["batches"]
+        manifest = self._versions.current
+        return batch <= manifest["last_number"] if isinstance(batch, int) else batch in manifest["names"]
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -65,7 +67,10 @@ class KeyedTable:
         return self._versions.write(rows.sortWithinPartitions(self._keys[0]))
 
     def _publish(self, batch: str | int, change_sets: list[str]) -> None:
-        self._versions.publish(change_sets=change_sets, batches=[*self._versions.current["batches"], batch])
+        if isinstance(batch, int):
+            self._versions.publish(change_sets=change_sets, last_number=batch)
+        else:
+            self._versions.publish(change_sets=change_sets, names=[*self._versions.current["names"], batch])
 
     def _start_over(self, batch: str | int, rows: DataFrame, superseded: list[str]) -> None:
         self._publish(batch, [self._write(rows)])

@@ -15,10 +15,10 @@ from clickwake.operators.sessions import SESSION_GAP, session_fragments, with_se
 from clickwake.sources.keyed_table import KeyedTable
 from clickwake.streaming.runtime import start_batches
 
-_SCHEMA = "u_id string, started_at timestamp_ntz, ended_at timestamp_ntz, cnt bigint"
+_SCHEMA = "u_id string, started_at timestamp_ntz, ended_at timestamp_ntz, cnt bigint, end_date date"
 
-# With both ends in the key, looking up the sessions of a period skips the rest of the table.
-_KEYS = ("started_at", "ended_at", "u_id")
+# Parquet scans skip by date but not by a timestamp without zone, so the day of the last click leads the key.
+_KEYS = ("end_date", "u_id", "started_at", "ended_at")
 
 
 def track_sessions(
@@ -41,9 +41,9 @@ def track_sessions(
 
 
 def _sessions_between(sessions: DataFrame, first: int, last: int) -> DataFrame:
-    return sessions.where(
-        (F.col("ended_at") >= moment_timestamp(F.lit(first))) & (F.col("started_at") <= moment_timestamp(F.lit(last)))
-    ).select(
+    since, until = moment_timestamp(F.lit(first)), moment_timestamp(F.lit(last))
+    overlaps = (F.col("ended_at") >= since) & (F.col("started_at") <= until)
+    return sessions.where((F.col("end_date") >= since.cast("date")) & overlaps).select(
         "u_id",
         timestamp_moment(F.col("started_at")).alias("started"),
         timestamp_moment(F.col("ended_at")).alias("ended"),
@@ -71,5 +71,6 @@ def _changes(stored: DataFrame, fragments: DataFrame, gap: int) -> DataFrame:
         moment_timestamp(F.col("span.started")).alias("started_at"),
         moment_timestamp(F.col("span.ended")).alias("ended_at"),
         "cnt",
+        moment_timestamp(F.col("span.ended")).cast("date").alias("end_date"),
         (F.col("span") != F.col("whole")).alias("removed"),
     )

@@ -12,23 +12,23 @@ from tests.samples import arrow_table
 
 _DAYS = [date(2024, 3, 9), date(2024, 3, 10), date(2024, 3, 11), date(2024, 3, 14)]
 _GOOD_TIMES = ["00:00:00", "00:00:20", "01:59:50", "02:00:00", "02:30:00", "03:00:01", "09:00:00", "23:59:40"]
-_BAD_TIMES = [None, "", " ", "9:05:00", "01:30", "24:00:00", "09:00:60", "09：00：00", "10:00:00 "]
+_BAD_TIMES = [None, "", " ", "9:05:00", "01:30", "24:00:00", "09:00:60", "09：00：00", "10:00:00\u2028"]
 _USERS = [None, "", "-", "1", "01", "1 ", "27", "570413926581", "70413926581", "１２", *["555"] * 10]
 _QUERIES = [
-    *(None, "", "[]", "[", "]", "[天气]", "[天气+天气]", "[车票　Zelvo pdf]", "zelvo", "[c++]", "[50%_x]"),
-    *('["a"\\b]', "[café]", "[café]", "[😀]", "[￮]", "[a] ", "[\x00]", "a.com", f"[{'长' * 3000}]"),
+    *(None, "", "[]", "[", "]", "[天气]", "[天气+天气]", "[车票\u3000Zelvo pdf]", "zelvo", "[c++]", "[50%_x]"),
+    *('["a"\\b]', "[café]", "[cafe\u0301]", "[😀]", "[\uffee]", "[a]\u2028", "[\x00]", "a.com", f"[{'长' * 3000}]"),
 ]
 _RANKS = [None, -1, 0, 1, 1, 1, 2, 2, 3, 10, 11, 1000, 1001, 2**31 - 1, -(2**31)]
 _URLS = [
     *(None, "", "/", "a.com", "A.COM/x", "www.a.com.", ".com", "x..com", "com.test", "b.com.test/go?ad=1"),
     *("HTTP://news.B.Com.Test:80/x", "1http://a.com", "www.ccdemo.test", "a.community.example?x=/", "192.0.2.1#f"),
-    *("blog.dorimaq.example/a|b", "例子.test", "a b.com/c", f"www.{'x.' * 1500}example/{'y' * 2000}"),
+    *("blog.dorimaq.example/a|b", "例子.test", "a\u2028b.com/c", f"www.{'x.' * 1500}example/{'y' * 2000}"),
 ]
 _NUMBER_TOKENS = ["1", "1", "2", "07", "+3", "-0", "2147483648", "1.0", "1e1", "x", "１", "", "0" * 30 + "5", "\x011"]
 _TERMS = [None, "", "1", "55", "天气", "气+天", "%_", ".", ".com", "com", "A", "😀", "\x00", "][", " "]
 _TYPED = [
     *("", "+++", "++++", "+++#", "+++#|a", "++#", "02:00:00", "|02:00:00", " | ", "09:00:00|00:00:00"),
-    *("00:00:00|02:30:00|x+5|5||1+天气+com", "00:00:00|02:00:00+++", "天气", "++c++", "　|"),
+    *("00:00:00|02:30:00|x+5|5||1+天气+com", "00:00:00|02:00:00+++", "天气", "++c++", "\u3000|"),
 ]
 _STAMPS = [
     *["2024-03-10 01:59:59", "2024-03-10 02:30:00", "2024-03-10 03:00:01", "2024-02-29 00:00:00"] * 5,
@@ -36,7 +36,7 @@ _STAMPS = [
 ]
 _ENTRIES = [
     *["Task Started: load", "Task Ended: load", "ERROR: Task Failed: load - a - b", "Task Started: scan"] * 3,
-    *("Task Started: ", "Task Started: load ", "task started: load", "Task Ended: 夜间 汇总"),
+    *("Task Started: ", "Task Started: load ", "task started: load", "Task Ended: 夜间\u2028汇总"),
     *("ERROR: Task Failed: scan - ", "ERROR: Task Failed:  - x", "ERROR: Task Failed:  -  - x"),
     *("ERROR: Task Failed: load", "INFO: ", "INFO:", "INFO: Task Ended: load", "INFO: cache miss"),
     *("INFO: cache hit: 007", "INFO: matches: 12", "INFO: matches: -1", f"INFO: matches: {'9' * 19}"),

@@ -38,7 +38,10 @@ def test_the_period_index_agrees_with_text_comparison(periods, times):
         return (start is None or start <= time) and (end is None or time <= end)
 
     assert hits_of(PeriodIndex(periods), times) == {
-        (row, number) for row, time in enumerate(times) for number, period in enumerate(periods) if inside(time, *period)
+        (row, number)
+        for row, time in enumerate(times)
+        for number, period in enumerate(periods)
+        if inside(time, *period)
     }
 
 

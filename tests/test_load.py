@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from clickwake.jobs.load import load_append, load_replace, load_resumably, load_validated
+from clickwake.jobs.load import load_append, load_catalog_table, load_replace, load_resumably, load_validated
 from clickwake.jobs.merge import load_if_absent, load_missing_rows, reload_days
 from clickwake.schemas import CLICK_FIELDS
 from clickwake.sources.journal import Journal
@@ -80,6 +80,16 @@ def test_other_file_formats_round_trip(spark, log, tmp_path, file_format, option
     assert rows_of(store.clicks()) == rows_of(log)
 
 
+def test_a_catalog_table_is_replaced_appended_to_or_left_alone(spark, journal, tmp_path):
+    spark.sql(f"CREATE DATABASE loads LOCATION '{tmp_path}/warehouse'")
+    lines, sizes = log_lines(spark, {DAY: [*NINE_LINES, TORN]}), []
+    for mode in ("overwrite", "append", "ignore", "overwrite"):
+        rejects = load_catalog_table(lines, "loads.clicks", mode, journal)
+        sizes.append(spark.table("loads.clicks").count())
+    assert sizes == [9, 18, 18, 9]
+    assert rows_of(rejects, "line") == [(TORN,)]
+
+
 def test_the_revision_changes_with_a_load_only(store, log):
     store.append(log)
     revision = store.revision()

@@ -20,7 +20,8 @@ from tests.samples import DAY, click_log, rows_of, table
 
 @pytest.mark.parametrize("scale, required", [("sf0.01", 0.7), ("sf0.1", 0.8)])
 def test_topics_agree_with_held_out_labels(spark, data_dirs, tmp_path, scale, required):
-    predicted = dict(rows_of(models.classify_query_topics(spark, data_dirs[scale], str(tmp_path)), "query_word", "topic"))
+    classified = models.classify_query_topics(spark, data_dirs[scale], str(tmp_path))
+    predicted = dict(rows_of(classified, "query_word", "topic"))
     labels = fetch(data_dirs[scale], "SELECT query_word, topic FROM query_labels WHERE held_out AND topic NOTNULL")
     accuracy = sum(predicted[query] == topic for query, topic in labels) / len(labels)
     assert accuracy >= required
@@ -62,10 +63,10 @@ def test_held_out_robots_outscore_held_out_humans(spark, data_dirs, tmp_path):
     assert json.loads((tmp_path / "quality.json").read_text())["auc"] == pytest.approx(auc, abs=0.002)
 
 
-def test_robot_scores_ignore_held_out_labels(spark, data_dirs):
+def test_robot_scores_ignore_held_out_labels_and_row_order(spark, data_dirs):
     log, labels = read_clicks(spark, data_dirs["sf0.01"]), read_table(spark, data_dirs["sf0.01"], "user_labels")
     flipped = labels.withColumn("is_robot", F.col("is_robot") != F.col("held_out"))
-    assert rows_of(score_robots(log, labels)) == rows_of(score_robots(log, flipped))
+    assert rows_of(score_robots(log, labels)) == rows_of(score_robots(log.repartition(7), flipped.repartition(3)))
 
 
 def test_segments_are_tight_and_users_are_nearest_to_their_own(spark, data_dirs):
@@ -101,7 +102,8 @@ def test_the_forecast_beats_a_flat_mean(spark, data_dirs, scale, required):
 def test_the_forecast_knows_weekends_and_does_not_peek(spark):
     monday = date(2024, 3, 4)
     clicks_per_day = {0: 4, 1: 4, 5: 1, 6: 1, 13: 50}
-    log = click_log(spark, [{"log_date": monday + timedelta(day)} for day, n in clicks_per_day.items() for _ in range(n)])
+    days = [monday + timedelta(day) for day, clicks in clicks_per_day.items() for _ in range(clicks)]
+    log = click_log(spark, [{"log_date": day} for day in days])
     busy_hours = rows_of(backtest_hourly_traffic(log).where("forecast > 0 OR actual > 0"))
     assert [(day.day, hour, actual) for day, hour, actual, _ in busy_hours] == [(15, 10, 0), (16, 10, 0), (17, 10, 50)]
     assert [forecast for *_, forecast in busy_hours] == pytest.approx([4, 1, 1])
@@ -111,7 +113,9 @@ def test_the_forecast_knows_weekends_and_does_not_peek(spark):
 def test_rank_decay_of_a_power_law_a_flat_day_and_a_single_point(spark):
     ranks_per_day = [[1, 1, 1, 1, 2, 2, 4, 0, 1001, None], [1, 2, 3], [5, 5]]
     clicks = [
-        {"log_date": DAY + timedelta(day), "result_rank": rank} for day, ranks in enumerate(ranks_per_day) for rank in ranks
+        {"log_date": DAY + timedelta(day), "result_rank": rank}
+        for day, ranks in enumerate(ranks_per_day)
+        for rank in ranks
     ]
     power_law, flat, single = (fit[1:] for fit in rows_of(rank_decay(click_log(spark, clicks))))
     assert power_law == pytest.approx((3, -1, math.log(4), 1))

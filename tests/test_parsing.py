@@ -16,7 +16,7 @@ VERDICTS = {
     "00:00:00\t1\t[a]\t1\t1\tx.com": [(6, None), (6, None), (6, None)],
     "00:00:00\t1\t[a]\t1 1\tx.com": [(6, None), (6, None), (5, "too_few")],
     "00:00:00\t1\t[a b]\t1\t1\tx.com": [(7, "too_many"), (7, "too_many"), (6, None)],
-    "00:00:00\t1\t[a　b]\t1\t1\tx.com": [(6, None), (6, None), (6, None)],
+    "00:00:00\t1\t[a\u3000b]\t1\t1\tx.com": [(6, None), (6, None), (6, None)],
     "00:00:00\t\t1\t[a]\t1\t1\tx.com": [(7, "too_many"), (6, None), (7, "too_many")],
     "\t00:00:00\t1\t[a]\t1\t1\tx.com": [(7, "too_many"), (6, None), (7, "too_many")],
     "00:00:00\t1\t[a]\t1\t1": [(5, "too_few"), (5, "too_few"), (5, "too_few")],
@@ -65,7 +65,7 @@ def test_an_unknown_rule_is_refused(spark):
 
 
 @settings(max_examples=8, deadline=None, database=None)
-@given(st.lists(st.text("a天 \t\x0b\x0c\x00\x1f\x85\xa0 　", max_size=12), min_size=30, max_size=60))
+@given(st.lists(st.text("a天 \t\x0b\x0c\x00\x1f\x85\xa0 \u3000", max_size=12), min_size=30, max_size=60))
 def test_split_rules_agree_with_plain_python(spark, lines):
     splits = lines_table(spark, lines).select("line", *(split(F.col("line")) for split in SPLIT_RULES.values()))
     for line, single, collapsed, tab in splits.collect():

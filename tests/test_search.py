@@ -54,7 +54,7 @@ def test_spellings_of_a_condition_share_a_fingerprint():
 
 
 def test_conditions_mean_the_same_as_an_argument_and_in_a_column(spark):
-    typed = ["", "a", "|b|c", " |\t+1|1||2", "+++#", "+++#|x", "++#", "a|b+c+d+e", "　"]
+    typed = ["", "a", "|b|c", " |\t+1|1||2", "+++#", "+++#|x", "++#", "a|b+c+d+e", "\u3000"]
     parsed = table(spark, "typed string", [(text,) for text in typed]).select("typed", parse_condition(F.col("typed")))
     for text, (valid, *criteria) in parsed.collect():
         assert valid and Criteria(*criteria) == Criteria.from_condition(text)

@@ -116,7 +116,7 @@ def test_a_late_click_joins_two_sessions(spark, tmp_path):
     feed.send([{"visit_time": None}])
     assert len(feed.rows()) == 4
     feed.send([{"visit_time": "02:30:00"}, {"visit_time": "09:00:00"}])
-    assert feed.rows() == [("1", at(2), at(3), 3), ("1", at(9), at(9), 2), ("2", at(10), at(10), 1)]
+    assert feed.rows() == [("1", at(2), at(3), 3, DAY), ("1", at(9), at(9), 2, DAY), ("2", at(10), at(10), 1, DAY)]
 
 
 def test_every_hit_is_recorded_once(spark, tmp_path):
