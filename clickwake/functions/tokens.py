@@ -24,7 +24,7 @@ def split_single(line: Column) -> Column:
 
 def split_collapsed(line: Column) -> Column:
     """Trim spaces and control characters, then split at runs of ASCII white space."""
-    return F.split(F.trim(line, F.lit(_CONTROL_AND_SPACE)), r"\s+")
+    return F.split(F.btrim(line, F.lit(_CONTROL_AND_SPACE)), r"\s+")
 
 
 def split_tab(line: Column) -> Column:

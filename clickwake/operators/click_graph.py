@@ -1,6 +1,7 @@
 """The graph that clicks draw between queries and the results they lead to."""
 
 from collections.abc import Sequence
+from math import ceil
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,8 @@ from clickwake.sources.scratch import materialize
 # Scores are written out after this many iterations, which bounds the plan and what a lost executor costs.
 ITERATIONS_PER_CUT = 3
 
+LINKS_PER_PARTITION = 2_000_000
+
 
 def query_components(log: DataFrame) -> DataFrame:
     """For each query, the group of all queries that commonly clicked results connect it with.
@@ -97,9 +100,10 @@ class _Links:
         self._end = end
         self._salting = Salting.measure(links, end)
         self._keys = self._salting.join_keys(end)
-        partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        scattered = self._salting.scatter(links, end)
-        self._links = scattered.repartition(partitions, *self._keys).sortWithinPartitions(*self._keys)
+        # Cached partitions are not resized at run time, so their number follows the data here.
+        cores = links.sparkSession.sparkContext.defaultParallelism
+        self._partitions = max(ceil(links.count() / LINKS_PER_PARTITION), cores)
+        self._links = self._partitioned(self._salting.scatter(links, end)).sortWithinPartitions(*self._keys)
 
     def __enter__(self) -> Self:
         self._links.persist()
@@ -110,4 +114,8 @@ class _Links:
 
     def join(self, nodes: DataFrame) -> DataFrame:
         """Each link with the columns of the node at this end."""
-        return self._links.join(self._salting.replicate(nodes, self._end).hint("merge"), self._keys)
+        replicated = self._partitioned(self._salting.replicate(nodes, self._end))
+        return self._links.join(replicated.hint("merge"), self._keys)
+
+    def _partitioned(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self._partitions, *self._keys)

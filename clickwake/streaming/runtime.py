@@ -10,8 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clickwake.schemas import TABLES
+from clickwake.session import defaults
 from clickwake.sources.keyed_table import KeyedTable
 
+# Running totals keep a row for every key ever seen, which is more than the default store can hold in memory.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that appear anywhere below a folder, as a stream with the schema of a known table."""
@@ -46,4 +55,5 @@ def start_upserts(totals: DataFrame, keys: Sequence[str], output: str, interval:
         else:
             table.upsert(batch_id, changed)
 
-    return start_batches(totals, apply, output, interval)
+    with defaults(totals.sparkSession, _STATE_ON_DISK):
+        return start_batches(totals, apply, output, interval)

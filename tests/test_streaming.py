@@ -80,6 +80,13 @@ def test_a_late_visit_counts_in_its_own_hour(spark, tmp_path):
     assert feed.rows() == [(datetime(2020, 1, 1, 10), "a.com", 1), (at(2), "a.com", 2)]
 
 
+def test_running_totals_are_kept_on_disk_without_changing_the_session(spark, tmp_path):
+    feed = Feed(spark, tmp_path, track_user_totals)
+    feed.send([{}])
+    assert "RocksDBStateStoreProvider" in Path(feed.output, "checkpoint", "offsets", "0").read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
 def test_lateness_can_be_bounded(spark, tmp_path):
     feed = Feed(spark, tmp_path, track_site_traffic, max_lateness="3 days")
     feed.send([{}])
