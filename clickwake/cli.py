@@ -11,17 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 from clickwake import plans
 from clickwake.functions.tokens import SPLIT_RULES
 from clickwake.functions.urls import DEFAULT_SUFFIXES
-from clickwake.jobs import load, merge, redo, reports, search
+from clickwake.jobs import load, menu, merge, redo, reports, search
 from clickwake.jobs.saved_results import SavedResults
 from clickwake.operators.columns import SITE_RULES
 from clickwake.operators.search import PAGE_SIZE
 from clickwake.operators.traffic import first_keys
+from clickwake.schemas import TABLES
 from clickwake.session import build_session
 from clickwake.sources import files
 from clickwake.sources.journal import Journal, read_journal_files
+from clickwake.sources.keyed_table import KeyedTable
 from clickwake.sources.raw_logs import read_log_files
 from clickwake.sources.store import ClickStore
 from clickwake.streaming.ingest import load_continuously
+from clickwake.streaming.runtime import stream_table
+from clickwake.streaming.searches import track_recent_searches
+from clickwake.streaming.sessions import track_sessions
+from clickwake.streaming.tasks import track_tasks
+from clickwake.streaming.traffic import track_hot_queries, track_site_traffic, track_user_totals
 
 _FOLDER_LOADS = {"replace": load.load_replace, "append": load.load_append, "resume": load.load_resumably}
 _LINE_LOADS = {
@@ -31,12 +38,25 @@ _LINE_LOADS = {
     "missing-rows": merge.load_missing_rows,
 }
 
+# Each streaming job, and the table whose rows it follows.
+_TRACKERS = {
+    "sites": (track_site_traffic, "click_log"),
+    "hot-queries": (track_hot_queries, "click_log"),
+    "users": (track_user_totals, "click_log"),
+    "sessions": (track_sessions, "click_log"),
+    "tasks": (track_tasks, "journal_lines"),
+    "recent-searches": (track_recent_searches, "search_history"),
+}
+
 _ARGUMENTS = {
     "input": {"help": "folder of raw log files, laid out as log_date=yyyy-MM-dd/<file>"},
     "store": {"help": "folder of the click store"},
     "output": {"help": "folder for the results"},
     "condition": {"help": "start|end+users+keywords+urls, with | between alternatives"},
     "period": {"help": "start|end as HH:mm:ss; either may be left out"},
+    "script": {"help": "text file with one command per line: a menu number, then its input if it takes one"},
+    "subject": {"choices": list(_TRACKERS)},
+    "arrivals": {"help": "folder in which new Parquet files appear"},
     "analysis": {"help": "module and function in clickwake.plans, such as traffic.count_by_site"},
     "data_dir": {"help": "folder of Parquet tables"},
     "--journal": {"help": "folder of the task journals", "required": True},
@@ -85,6 +105,8 @@ def _parser() -> argparse.ArgumentParser:
         ("ranks", _ranks, "input output --journal"),
         ("publish", _publish, "input output --suffix --journal"),
         ("export", _export, "store output --journal"),
+        ("script", _script, "store script --journal"),
+        ("track", _track, "subject arrivals output --interval"),
         ("unfinished", _unfinished, "output --journal"),
         ("redo", _redo, "input store output --suffix --journal"),
         ("analyse", _analyse, "analysis data_dir --save"),
@@ -157,6 +179,26 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"exported rows: {reports.export_query_counts(clicks, args.output, Journal(spark, args.journal)).count()}")
 
 
+def _script(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run menu commands on a store: 2 and 3 search, 4 counts a period, 5 users and 6 query-rank pairs."""
+    clicks = _existing_store(spark, args.store).clicks()
+    if not files.exists(spark, args.script):
+        raise FileNotFoundError(f"the script {args.script} does not exist")
+    commands = []
+    for line_no, line in enumerate(files.read_text(spark, args.script).splitlines(), start=1):
+        choice, _, typed = line.partition(" ")
+        commands.append((line_no, next((number for number in menu.MENU if str(number) == choice), None), typed))
+    script = spark.createDataFrame(commands, TABLES["menu_commands"])
+    menu.run_commands(script, clicks, Journal(spark, args.journal)).orderBy("command_id").show(len(commands))
+
+
+def _track(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring a running table up to date with the Parquet files that have arrived since the last time."""
+    job, table = _TRACKERS[args.subject]
+    job(stream_table(spark, args.arrivals, table), args.output, interval=args.interval).awaitTermination()
+    _show(KeyedTable(spark, args.output).read())
+
+
 def _unfinished(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the runs that failed or never ended."""
     _show(redo.list_runs_to_redo(read_journal_files(spark, args.journal), args.output).orderBy("file_name", "line_no"))

@@ -13,7 +13,7 @@ from clickwake.functions.conditions import parse_condition, parse_period
 from clickwake.functions.journal_entries import PERIOD_INPUT, SEARCH_INPUT
 from clickwake.functions.urls import DEFAULT_SUFFIXES
 from clickwake.jobs import load, merge, reports, tasks
-from clickwake.operators.batch_search import count_hits_per_search, first_hits_per_search, match_searches
+from clickwake.operators.batch_search import HIT_ORDER, count_hits_per_search, first_hits_per_search, match_searches
 from clickwake.operators.journal import parse_journal, unfinished_tasks, with_typed_input
 from clickwake.operators.parsing import raw_clicks
 from clickwake.operators.skew import Salting
@@ -33,7 +33,7 @@ _RUN_KEY = ["file_name", "line_no"]
 class RedoTargets:
     """What the journalled tasks worked on, since journals do not record it.
 
-    Loads replace ``store`` with ``input_folder``. Stored searches and exports read ``log``, or the store if
+    Loads go from ``input_folder`` to ``store``. Stored searches and exports read ``log``, or the store if
     there is none; raw searches and reports read ``input_folder``.
     """
 
@@ -146,15 +146,15 @@ class _Attempt:
         return self.targets.store.clicks()
 
     def _stored_searches(self, inputs: DataFrame) -> DataFrame:
-        return self._searches(tasks.STORED_SEARCH, self._stored_clicks(), inputs)
+        return self._searches(tasks.STORED_SEARCH, self._stored_clicks(), inputs, HIT_ORDER)
 
     def _raw_searches(self, inputs: DataFrame) -> DataFrame:
-        return self._searches(tasks.RAW_SEARCH, raw_clicks(self._lines()), inputs, order=["rendered"])
+        return self._searches(tasks.RAW_SEARCH, raw_clicks(self._lines()), inputs, ["rendered"])
 
-    def _searches(self, name: str, clicks: DataFrame, inputs: DataFrame, **paging: Sequence[str]) -> DataFrame:
+    def _searches(self, name: str, clicks: DataFrame, inputs: DataFrame, order: Sequence[str]) -> DataFrame:
         searches = _as_searches(inputs, parse_condition)
         with self.journal.task(f"redo {name}"):
-            pages = first_hits_per_search(clicks, searches, **paging)
+            pages = first_hits_per_search(clicks, searches, order=order)
             pages.withColumnRenamed("search_id", "typed_input").write.parquet(f"{self.folder}/{name}")
             totals = count_hits_per_search(clicks, searches)
             return materialize(totals.select(F.col("search_id").alias("typed_input"), "total"))

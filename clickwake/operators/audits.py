@@ -1,12 +1,12 @@
 """Checks on deliveries and on the stored log. Loads never remove copies, so copies are looked for here."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickwake.functions.clock import is_valid_time
+from clickwake.functions.clock import HOUR, is_valid_time, timestamp_moment
 from clickwake.functions.tokens import SPLIT_RULES, reject_reason
 from clickwake.functions.urls import raw_host_of
-from clickwake.operators.columns import row_count
+from clickwake.operators.columns import row_count, timed_clicks
 from clickwake.operators.skew import Salting
 from clickwake.schemas import RECORD_COLUMNS
 from clickwake.sources.scratch import materialize
@@ -59,6 +59,17 @@ def double_loads(log: DataFrame) -> DataFrame:
     )
 
 
+def load_delays(log: DataFrame) -> DataFrame:
+    """Per day, its timed clicks by the whole hours until they were loaded, and the share loaded by then.
+
+    This tells how long to wait before a day's reports are final, and how much lateness a stream must allow.
+    """
+    hours_late = F.floor((timestamp_moment(F.col("loaded_at")) - F.col("moment")) / HOUR).alias("hours_late")
+    histogram = timed_clicks(log).groupBy("log_date", hours_late).agg(row_count())
+    day = Window.partitionBy("log_date")
+    return histogram.withColumn("loaded_share", F.sum("cnt").over(day.orderBy("hours_late")) / F.sum("cnt").over(day))
+
+
 def resent_files(lines: DataFrame) -> DataFrame:
     """Per file, the first name and the number of the files that hold the same dated lines in any order.
 

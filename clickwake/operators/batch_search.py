@@ -4,14 +4,15 @@ A table of searches has a ``search_id`` and the criteria columns, which mean wha
 :class:`clickwake.operators.search.Criteria`. The log is matched where it lies and is never shuffled for it.
 """
 
+import json
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from itertools import batched
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType
 
 from clickwake.functions.conditions import CRITERIA_COLUMNS, TERM_FIELDS, clean_terms
@@ -20,13 +21,15 @@ from clickwake.functions.urls import DEFAULT_SUFFIXES
 from clickwake.operators.columns import row_count, where_present, with_site
 from clickwake.operators.ordering import first_rows_per_key, top_with_share
 from clickwake.operators.search import PAGE_SIZE, page_counts
-from clickwake.operators.search_index import Leaders, PeriodIndex, TermIndex, find_hits, ids_per_row
+from clickwake.operators.search_index import Leaders, PeriodIndex, TermIndex, find_hits, searches_per_row
 from clickwake.schemas import CLICK_FIELDS
 from clickwake.sources.scratch import materialize
 
 # The searches that one task holds in memory. A larger table takes one more pass per this many searches.
 SEARCHES_PER_PASS = 4096
 
+HIT_ORDER = (*CLICK_FIELDS, "row_id")
+
 # A search that matches everything has its first hits picked in this many tasks before they are merged.
 _LANES = 64
 
@@ -46,7 +49,7 @@ def match_searches(log: DataFrame, searches: DataFrame) -> DataFrame:
 
 
 def first_hits_per_search(
-    log: DataFrame, searches: DataFrame, n: int = PAGE_SIZE, order: Sequence[str] = (*CLICK_FIELDS, "row_id")
+    log: DataFrame, searches: DataFrame, n: int = PAGE_SIZE, order: Sequence[str] = HIT_ORDER
 ) -> DataFrame:
     """The first ``n`` hits of every search with their position ``pos``. The order must begin with a text."""
 
@@ -60,7 +63,7 @@ def first_hits_per_search(
 
 def count_hits_per_search(log: DataFrame, searches: DataFrame, n: int = PAGE_SIZE) -> DataFrame:
     """For every search its ``total`` of hits, how many are ``shown`` and whether the list is ``truncated``."""
-    counts = _in_passes(searches, lambda group: group.hits(log).groupBy("search_id").agg(row_count()))
+    counts = _in_passes(searches, lambda group: group.hit_counts(log))
     every_search = searches.select("search_id").join(counts, "search_id", "left")
     return every_search.select("search_id", *page_counts(F.zeroifnull("cnt"), n))
 
@@ -90,13 +93,16 @@ def equivalent_searches(searches: DataFrame, history: DataFrame) -> DataFrame:
 
 
 class _SearchGroup:
-    """The searches of one pass, indexed so that a click is compared with all of them at once."""
+    """The searches of one pass, indexed so that a click is compared with all of them at once.
+
+    Tasks work with the searches' positions in the group, which become ids again in the JVM.
+    """
 
     _FIELDS = ("visit_time", *TERM_FIELDS.values())
 
     def __init__(self, searches: Sequence[Row], id_type: DataType) -> None:
-        self._list_type = ArrayType(id_type)
-        self._ids = pa.array([search.search_id for search in searches], to_arrow_type(id_type))
+        self._size = len(searches)
+        self._ids = F.from_json(F.lit(json.dumps([search.search_id for search in searches])), ArrayType(id_type))
         self._indexes = [
             PeriodIndex([(search.start_time, search.end_time) for search in searches]),
             *(TermIndex([search[name] for search in searches]) for name in TERM_FIELDS),
@@ -104,29 +110,44 @@ class _SearchGroup:
 
     def hits(self, log: DataFrame) -> DataFrame:
         """Every hit."""
-        ids, indexes = self._ids, self._indexes
+        indexes = self._indexes
 
-        @F.arrow_udf(self._list_type)
+        @F.arrow_udf("array<int>")
         def matching_searches(*fields: pa.Array) -> pa.Array:
-            rows, searches = find_hits(indexes, fields)
-            return ids_per_row(ids.take(searches), rows, len(fields[0]))
+            return searches_per_row(*find_hits(indexes, fields), len(fields[0]))
 
-        return log.select(F.explode(matching_searches(*self._FIELDS)).alias("search_id"), "*")
+        return self._exploded(log, matching_searches(*self._FIELDS))
 
     def leading_hits(self, log: DataFrame, sort_key: str, n: int) -> DataFrame:
-        """The hits but for those that a task has seen ``n`` others precede, which spares sorting them all."""
-        ids, indexes = self._ids, self._indexes
+        """The hits that can be among a search's first ``n``, as far as each task can tell without sorting."""
+        size, indexes = self._size, self._indexes
 
-        @F.arrow_udf(self._list_type)
+        @F.arrow_udf("array<int>")
         def leading_searches(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-            leaders = Leaders(len(ids), n)
+            leaders = Leaders(size, n)
             for keys, *fields in batches:
                 rows, searches = find_hits(indexes, fields)
                 leading = leaders.admit(keys, rows, searches)
-                yield ids_per_row(ids.take(searches[leading]), rows[leading], len(keys))
+                yield searches_per_row(rows[leading], searches[leading], len(keys))
+
+        return self._exploded(log, leading_searches.asNondeterministic()(sort_key, *self._FIELDS))
+
+    def hit_counts(self, log: DataFrame) -> DataFrame:
+        """The ``cnt`` of each search's hits. Tasks count them without making a row of each."""
+        size, indexes = self._size, self._indexes
+
+        def count_hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            counts = np.zeros(size, np.int64)
+            for batch in batches:
+                counts += np.bincount(find_hits(indexes, batch.columns)[1], minlength=size)
+            yield pa.record_batch({"position": np.arange(size, dtype=np.int32), "cnt": counts})
+
+        per_task = log.select(*self._FIELDS).mapInArrow(count_hits, "position int, cnt bigint")
+        return per_task.groupBy(F.get(self._ids, "position").alias("search_id")).agg(F.sum("cnt").alias("cnt"))
 
-        leading_ids = leading_searches.asNondeterministic()(sort_key, *self._FIELDS)
-        return log.select(F.explode(leading_ids).alias("search_id"), "*")
+    def _exploded(self, log: DataFrame, positions: Column) -> DataFrame:
+        hits = log.withColumn("search_id", F.explode(positions))
+        return hits.select(F.get(self._ids, "search_id").alias("search_id"), *log.columns)
 
 
 def _in_passes(searches: DataFrame, run_pass: Callable[[_SearchGroup], DataFrame]) -> DataFrame:

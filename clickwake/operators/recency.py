@@ -1,6 +1,6 @@
 """Which searches were used most recently, and which requests a cache of those would answer."""
 
-from collections import OrderedDict
+from collections import deque
 from collections.abc import Iterator
 
 import pandas as pd
@@ -31,10 +31,29 @@ def recent_searches(history: DataFrame, n: int = CACHE_SIZE, among: DataFrame |
 
 
 def cache_hits(requests: DataFrame, capacity: int = CACHE_SIZE) -> DataFrame:
-    """For each request, whether its search was among the ``capacity`` most recently used just before.
+    """For each request, whether its search was among the ``capacity`` most recently used just before."""
+    return recency_places(requests, capacity).select("seq", "search_id", (F.col("place") > 0).alias("from_cache"))
 
-    The history is cut into stretches of about equal length. What the cache holds when a stretch begins
-    follows from the last request of each search in the earlier stretches, so all of them run in parallel.
+
+def hit_rate_by_cache_size(requests: DataFrame, max_size: int = 100) -> DataFrame:
+    """For every ``cache_size`` up to ``max_size``, how many of the requests such a cache would have answered.
+
+    A cache answers exactly the requests whose place is within its size, so one pass serves all sizes.
+    """
+    places = recency_places(requests, max_size).select("place", F.lit(1).alias("requests"))
+    every_size = requests.sparkSession.range(1, max_size + 1).select(F.col("id").cast("int"), F.lit(0))
+    histogram = places.union(every_size).groupBy("place").agg(F.sum("requests").alias("requests"))
+    hits = F.sum(F.when(F.col("place") > 0, F.col("requests"))).over(Window.orderBy("place"))
+    hit_rate = F.try_divide(hits, F.sum("requests").over(Window.partitionBy()))
+    curve = histogram.select(F.col("place").alias("cache_size"), hits.alias("hits"), hit_rate.alias("hit_rate"))
+    return curve.where("cache_size > 0")
+
+
+def recency_places(requests: DataFrame, capacity: int) -> DataFrame:
+    """For each request, its search's ``place`` among the ``capacity`` most recently used ones, or 0 if none.
+
+    The history is cut into stretches of about equal length. The list with which a stretch begins follows
+    from the last request of each search in the earlier stretches, so all of them run in parallel.
     """
     stretched, stretches = _with_stretch(requests.select("seq", "search_id"))
     last_requests = stretched.groupBy("search_id", "stretch").agg(F.max("seq").alias("seq"))
@@ -47,24 +66,23 @@ def cache_hits(requests: DataFrame, capacity: int = CACHE_SIZE) -> DataFrame:
     )
     held_at_start = first_rows_per_key(inherited, ["stretch"], [F.desc("seq")], capacity).drop("pos")
 
-    def mark_hits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: OrderedDict[str, None] = OrderedDict()
+    def find_places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        recent: deque[str] = deque(maxlen=capacity)
         for batch in batches:
-            hits = []
+            places = []
             for search_id in batch["search_id"]:
-                hits.append(search_id in held)
-                held[search_id] = None
-                held.move_to_end(search_id)
-                if len(held) > capacity:
-                    held.popitem(last=False)
-            yield batch.assign(from_cache=hits).loc[batch["own"], ["seq", "search_id", "from_cache"]]
+                places.append(recent.index(search_id) + 1 if search_id in recent else 0)
+                if places[-1]:
+                    recent.remove(search_id)
+                recent.appendleft(search_id)
+            yield batch.assign(place=places).loc[batch["own"], ["seq", "search_id", "place"]]
 
     return (
         stretched.withColumn("own", F.lit(True))
         .unionByName(held_at_start.withColumn("own", F.lit(False)))
         .repartitionById(stretches, "stretch")
         .sortWithinPartitions("seq")
-        .mapInPandas(mark_hits, "seq bigint, search_id string, from_cache boolean")
+        .mapInPandas(find_places, "seq bigint, search_id string, place int")
     )
 
 

@@ -98,9 +98,10 @@ def find_hits(indexes: Sequence[TermIndex | PeriodIndex], columns: Sequence[pa.A
     return np.divmod(np.flatnonzero(np.unpackbits(bits).view(bool)), 8 * bits.shape[1])
 
 
-def ids_per_row(ids: pa.Array, rows: np.ndarray, row_count: int) -> pa.Array:
-    """The ids of hits, which are in row order, as one list per row."""
-    return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(row_count + 1)).astype(np.int32), ids)
+def searches_per_row(rows: np.ndarray, searches: np.ndarray, batch_size: int) -> pa.Array:
+    """Hits in row order as one list of searches for each row of the batch."""
+    offsets = np.searchsorted(rows, np.arange(batch_size + 1))
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), searches.astype(np.int32))
 
 
 def _distinct_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -11,6 +11,17 @@ from clickwake.plans.sql_parts import CLICK_COLUMNS_SQL, hits_sql, sited_sql
 from clickwake.sources.scratch import new_folder
 from clickwake.sources.tables import read_clicks, read_suffixes, read_table
 
+_PLACES_SQL = """
+requests AS (
+    SELECT seq, search_id, lag(seq) OVER (PARTITION BY search_id ORDER BY seq) AS last_use
+    FROM search_history SEMI JOIN saved_searches USING (search_id)
+),
+places AS (
+    SELECT own.seq, own.search_id, nullif(count(DISTINCT other.search_id), 0) AS place
+    FROM requests AS own LEFT JOIN requests AS other ON other.seq >= own.last_use AND other.seq < own.seq
+    GROUP BY own.seq, own.search_id
+)"""
+
 
 def search_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 100 hits of every saved search."""
@@ -88,14 +99,23 @@ def search_with_cache(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ANSWERED_REQUESTS_SQL = f"""
-WITH requests AS (
-    SELECT seq, search_id, total, lag(seq) OVER (PARTITION BY search_id ORDER BY seq) AS last_use
-    FROM search_history JOIN ({HIT_COUNTS_SQL}) USING (search_id)
-)
-SELECT own.seq, own.search_id, own.last_use IS NOT NULL AND count(DISTINCT other.search_id) < 20 AS from_cache,
-    own.total
-FROM requests AS own LEFT JOIN requests AS other ON other.seq > own.last_use AND other.seq < own.seq
-GROUP BY own.seq, own.search_id, own.last_use, own.total
+WITH {_PLACES_SQL}
+SELECT seq, search_id, coalesce(place <= 20, false) AS from_cache, total
+FROM places JOIN ({HIT_COUNTS_SQL}) USING (search_id)
+"""
+
+
+def cache_size_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hit rate that a cache of 1 to 100 searches would have had, for choosing how many results to keep."""
+    requests = _history(spark, data_dir).join(_searches(spark, data_dir), "search_id", "left_semi")
+    return recency.hit_rate_by_cache_size(requests)
+
+
+CACHE_SIZE_CURVE_SQL = f"""
+WITH {_PLACES_SQL}
+SELECT cache_size::INTEGER AS cache_size, count(place) AS hits,
+    hits / nullif((SELECT count(*) FROM places), 0) AS hit_rate
+FROM range(1, 101) AS sizes(cache_size) LEFT JOIN places ON place <= cache_size GROUP BY cache_size
 """
 
 

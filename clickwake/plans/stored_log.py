@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from clickwake.jobs import query_counts, reports
 from clickwake.operators import audits
 from clickwake.plans.folders import output_with_journal
-from clickwake.plans.sql_parts import VALID_TIME_SQL
+from clickwake.plans.sql_parts import TIMED_SQL, VALID_TIME_SQL
 from clickwake.sources.scratch import new_folder
 from clickwake.sources.tables import read_clicks, read_table
 
@@ -52,6 +52,20 @@ FROM marked GROUP BY loaded_at
 """
 
 
+def load_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each day, how many hours its clicks took to reach the store."""
+    return audits.load_delays(read_table(spark, data_dir, "click_log"))
+
+
+LOAD_DELAYS_SQL = f"""
+WITH {TIMED_SQL},
+delays AS (SELECT log_date, floor(date_diff('second', moment, loaded_at) / 3600)::BIGINT AS hours_late FROM timed)
+SELECT log_date, hours_late, count(*) AS cnt,
+    sum(cnt) OVER (PARTITION BY log_date ORDER BY hours_late) / sum(cnt) OVER (PARTITION BY log_date) AS loaded_share
+FROM delays GROUP BY log_date, hours_late
+"""
+
+
 def export_report_json(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export each day's query counts as JSON lines under ``output``, and return the files read back."""
     output, journal = output_with_journal(spark, output, "export")

@@ -36,6 +36,18 @@ def test_a_store_that_follows_a_folder_can_be_exported(run):
     assert run("export @store @out --journal @j") == "exported rows: 6\n"
 
 
+def test_a_script_reports_every_line(run, tmp_path):
+    run("load @in @store --mode replace --journal @j")
+    (tmp_path / "script").write_text("2 ++天气\n5\nhelp\n", encoding="utf-8")
+    printed = run("script @store @script --journal @j").replace(" ", "")
+    assert "|1|ok|4|\n|2|ok|5|\n|3|skipped|NULL|" in printed
+
+
+def test_a_running_table_follows_arriving_files(run, log, tmp_path):
+    log.write.parquet(str(tmp_path / "arrivals" / "first"))
+    assert "|900|2|2024-03-10|2024-03-10|1|" in run("track users @arrivals @totals").replace(" ", "")
+
+
 def test_searches_and_reports_on_raw_files(run):
     assert run("search-raw @in ++nothing --journal @j") == "total: 0\n"
     assert json.loads(run("users @in @out --journal @j"))["900"] == 2

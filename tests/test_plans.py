@@ -26,6 +26,7 @@ SQL = {
     deliveries.resent_files: deliveries.RESENT_FILES_SQL,
     stored_log.log_quality_profile: stored_log.QUALITY_PROFILE_SQL,
     stored_log.double_load_audit: stored_log.DOUBLE_LOADS_SQL,
+    stored_log.load_delay_profile: stored_log.LOAD_DELAYS_SQL,
     stored_log.export_report_json: stored_log.DAILY_QUERY_COUNTS_SQL,
     stored_log.merge_query_counts: stored_log.MERGED_QUERY_COUNTS_SQL,
     searches.search_stored_log: searches.FIRST_HITS_SQL,
@@ -45,6 +46,7 @@ SQL = {
     saved_searches.equivalent_searches: saved_searches.EQUIVALENT_SEARCHES_SQL,
     saved_searches.recent_searches: saved_searches.RECENT_SEARCHES_SQL,
     saved_searches.search_with_cache: saved_searches.ANSWERED_REQUESTS_SQL,
+    saved_searches.cache_size_curve: saved_searches.CACHE_SIZE_CURVE_SQL,
     saved_searches.refresh_saved_results: saved_searches.SAVED_RESULTS_SQL,
     traffic.total_searches: traffic.TOTAL_SEARCHES_SQL,
     traffic.count_by_query: traffic.QUERY_COUNTS_SQL,
