@@ -111,10 +111,15 @@ def _parser() -> argparse.ArgumentParser:
         ("redo", _redo, "input store output --suffix --journal"),
         ("analyse", _analyse, "analysis data_dir --save"),
     ):
-        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command = commands.add_parser(
+            name, help=run.__doc__, description=run.__doc__, formatter_class=argparse.RawDescriptionHelpFormatter
+        )
         command.set_defaults(run=run)
         for argument in arguments.split():
             command.add_argument(argument, **_ARGUMENTS[argument])
+    commands.choices["analyse"].epilog = "analyses:\n" + "\n".join(
+        f"  {name}\n      {inspect.getdoc(function).splitlines()[0]}" for name, function in analyses().items()
+    )
     return parser
 
 
@@ -216,7 +221,7 @@ def _analyse(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made analysis on a folder of tables."""
     available = analyses()
     if args.analysis not in available:
-        raise ValueError(f"unknown analysis {args.analysis!r}; choose from {', '.join(available)}")
+        raise ValueError(f"unknown analysis {args.analysis!r}; 'clickwake analyse --help' lists them")
     result = available[args.analysis](spark, args.data_dir)
     if args.save:
         result.write.parquet(args.save)

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from math import ceil
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickwake.functions.urls import DEFAULT_SUFFIXES
@@ -73,12 +73,13 @@ def expand_keyword(log: DataFrame, keyword: str, iterations: int = 5, restart: f
     start = has_keyword.cast("double")
     clicks = F.sum("cnt").alias("clicks")
     received = F.sum(F.col("score") * F.col("cnt") / F.col("clicks"))
-    queries = links.groupBy("query_word").agg(clicks, start.alias("score"))
-    with _Links(links, "query_word") as by_query, _Links(links, "url") as by_url:
+    score = ((1 - restart) * received + restart * start).alias("score")
+    # Only queries that the walk has reached have a row. They keep it, as their own URLs pass something back.
+    queries = links.where(has_keyword).select("query_word", start.alias("score")).distinct()
+    with _Links(links, "query_word", clicks) as by_query, _Links(links, "url", clicks) as by_url:
         for iteration in range(1, iterations + 1):
-            urls = by_query.join(queries).groupBy("url").agg(clicks, received.alias("score"))
-            score = ((1 - restart) * received + restart * start).alias("score")
-            queries = by_url.join(urls).groupBy("query_word").agg(clicks, score)
+            urls = by_query.join(queries).groupBy("url").agg(received.alias("score"))
+            queries = by_url.join(urls).groupBy("query_word").agg(score)
             if iteration % ITERATIONS_PER_CUT == 0 or iteration == iterations:
                 queries = materialize(queries)
     starting_queries = queries.agg(F.count_if(has_keyword)).scalar()
@@ -94,9 +95,12 @@ def _scaled(sites: DataFrame) -> DataFrame:
 
 
 class _Links:
-    """Links salted, partitioned and sorted by one end once, so that an iteration shuffles only scores."""
+    """Links salted, partitioned and sorted by one end once, so that an iteration shuffles only scores.
 
-    def __init__(self, links: DataFrame, end: str) -> None:
+    ``total`` is an aggregate over all links of a node that each of those links should carry.
+    """
+
+    def __init__(self, links: DataFrame, end: str, total: Column | None = None) -> None:
         self._end = end
         self._salting = Salting.measure(links, end)
         self._keys = self._salting.join_keys(end)
@@ -104,6 +108,8 @@ class _Links:
         cores = links.sparkSession.sparkContext.defaultParallelism
         self._partitions = max(ceil(links.count() / LINKS_PER_PARTITION), cores)
         self._links = self._partitioned(self._salting.scatter(links, end)).sortWithinPartitions(*self._keys)
+        if total is not None:
+            self._links = self.join(links.groupBy(end).agg(total))
 
     def __enter__(self) -> Self:
         self._links.persist()

@@ -11,7 +11,6 @@ from itertools import chain
 
 import ahocorasick
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 
@@ -87,8 +86,10 @@ class Leaders:
         texts, text_of_row = _distinct_bytes(sort_key)
         keys = texts.astype("S8").view(">u8").astype(np.uint64)[text_of_row[rows]]
         better = np.flatnonzero(keys < self._least[searches, -1])
-        for search, hits in pd.Series(keys[better]).groupby(searches[better]):
-            self._least[search] = np.sort(np.concatenate([self._least[search], hits]))[: self._least.shape[1]]
+        better = better[np.argsort(searches[better])]
+        improved, starts = np.unique(searches[better], return_index=True)
+        for search, new_keys in zip(improved, np.split(keys[better], starts[1:])):
+            self._least[search] = np.sort(np.concatenate([self._least[search], new_keys]))[: self._least.shape[1]]
         return keys <= self._least[searches, -1]
 
 

@@ -38,8 +38,8 @@ def _lines(text: DataFrame) -> DataFrame:
 
 
 def _dated(scan: DataFrame, folder: str) -> DataFrame:
-    if ("log_date", "date") in scan.dtypes:
-        return scan
+    if "log_date" in scan.columns:
+        return scan.withColumn("log_date", F.col("log_date").cast("date"))
     if scan.inputFiles():
         raise ValueError(f"log files must lie in folders named {folder}/log_date=yyyy-MM-dd")
     return scan.withColumn("log_date", F.lit(None).cast("date"))

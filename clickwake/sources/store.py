@@ -101,7 +101,7 @@ class ClickStore:
         return self._write(rows, "by day", "append")
 
     def replace(self, rows: DataFrame) -> LoadSummary:
-        """Make these rows the whole content of the store."""
+        """Make these rows the whole content of the store. If the write fails, the store is left empty."""
         self._require_own_folder()
         files.write_text(self.spark, self._layout_file, "by day")
         return self._write(rows, "by day", "overwrite", partitionOverwriteMode="static")

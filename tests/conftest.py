@@ -14,6 +14,10 @@ from tests import odd_tables, samples
 def spark() -> SparkSession:
     settings = {
         "spark.driver.memory": "4g",
+        # The tests run thousands of tiny tasks, for which large memory pages and the optimising compiler are a loss.
+        "spark.buffer.pageSize": "1m",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "4",
         # Clocks in this zone skip an hour on 2024-03-10, which exposes any use of the session's zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
