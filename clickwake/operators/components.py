@@ -27,13 +27,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
         may_have_hubs = edge_count > skew.ROWS_PER_PIECE
         salting = Salting.from_sizes(renames, "node", "degree") if may_have_hubs else Salting()
         steps.append((renames, salting))
+        # The old names stay until both ends are renamed: they keep the rows distinct, which salting needs.
         for end in ("a", "b"):
-            edges = _renamed(edges, end, renames, salting)
-        edges = _simplified(edges)
+            edges = _with_new_name(edges, end, renames, salting)
+        edges = _simplified(edges.select("new_a", "new_b").toDF("a", "b"))
 
     # A name is taken by at most the node's neighbours and itself, so the same keys are hot on the way back.
     for renames, salting in reversed(steps):
-        labels = _renamed(renames.select("node", "label"), "label", labels, salting)
+        labels = _with_new_name(renames, "label", labels, salting).select("node", F.col("new_label").alias("label"))
     return labels
 
 
@@ -50,7 +51,8 @@ def _renames(edges: DataFrame, order_seed: int) -> DataFrame:
     return ends.groupBy("node").agg(F.min("least")["name"].alias("label"), F.count("*").alias("degree"))
 
 
-def _renamed(rows: DataFrame, column: str, renames: DataFrame, salting: Salting) -> DataFrame:
-    lookup = renames.select(F.col("node").alias(column), F.col("label").alias("new_name"))
-    joined = salting.join(rows, lookup, column, "left")
-    return joined.withColumn(column, F.coalesce("new_name", column)).drop("new_name")
+def _with_new_name(rows: DataFrame, column: str, renames: DataFrame, salting: Salting) -> DataFrame:
+    """Add ``new_<column>``: the label of that node, or its old name if it has none."""
+    new_name = f"new_{column}"
+    joined = salting.join(rows, renames.select("node", "label").toDF(column, new_name), column, "left")
+    return joined.withColumn(new_name, F.coalesce(new_name, column))

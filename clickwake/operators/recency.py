@@ -14,6 +14,9 @@ from clickwake.operators.ordering import first_rows, first_rows_per_key
 # How many searches keep their results.
 CACHE_SIZE = 20
 
+# A history is replayed in one stretch per core, up to this many.
+MAX_STRETCHES = 2000
+
 
 def recent_searches(history: DataFrame, n: int = CACHE_SIZE, among: DataFrame | None = None) -> DataFrame:
     """The ``n`` distinct searches with the greatest ``seq``; a repeat moves a search to the front.
@@ -88,7 +91,7 @@ def recency_places(requests: DataFrame, capacity: int) -> DataFrame:
 
 def _with_stretch(requests: DataFrame) -> tuple[DataFrame, int]:
     """Number consecutive runs of ``seq``, cut at its quantiles so that gaps do not unbalance them."""
-    wanted = max(int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions")), 2)
+    wanted = min(max(requests.sparkSession.sparkContext.defaultParallelism, 2), MAX_STRETCHES)
     quantiles = requests.approxQuantile("seq", [step / wanted for step in range(1, wanted)], 0.1 / wanted)
     splits = [float("-inf"), *sorted(set(quantiles) or {0.0}), float("inf")]
     stretched = Bucketizer(splits=splits, inputCol="seq", outputCol="stretch").transform(requests)

@@ -75,7 +75,7 @@ def query_reformulations(log: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     hours = clicks.withColumn("user_hour", F.struct("u_id", "slot"))
     crowding = Salting.measure(hours, "user_hour")
     chunks = ["slot"]
-    if crowding.hot_hashes:
+    if crowding.hot:
         sliver = F.struct("moment", "ordinal", F.substring("row_id", 1, 2))
         clicks = hours.select(*clicks.columns, F.when(crowding.is_hot("user_hour"), sliver).alias("sliver"))
         chunks.append("sliver")

@@ -1,26 +1,28 @@
 """Many-to-one joins in which a few keys own a large part of the rows."""
 
-from dataclasses import dataclass
-from math import ceil
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
+from itertools import chain
+from math import ceil, log2
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key with more rows than this is spread over several tasks.
+# A key with no more rows than this is never spread over several tasks.
 ROWS_PER_PIECE = 20_000
-MAX_PIECES = 4096
 
-# Only the largest keys need spreading: any key beyond them has under a ten-thousandth of the rows.
-MAX_HOT_KEYS = 10_000
+# The hot keys are cut into about this many pieces at most, all together. That bounds both the list of
+# hot keys and the rows that replication adds, and leaves no key with more than one such piece of the data.
+MAX_PIECES = 8192
 
 
 @dataclass(frozen=True)
 class Salting:
-    """The hashes of the hot keys, and the number of pieces that each of them is cut into."""
+    """The hashes of the hot keys, by the number of pieces that such a key is cut into."""
 
-    hot_hashes: tuple[int, ...] = ()
-    pieces: int = 1
+    hot: Mapping[int, Sequence[int]] = field(default_factory=dict)
 
     @classmethod
     def measure(cls, rows: DataFrame, key: str) -> Self:
@@ -34,27 +36,31 @@ class Salting:
 
     @classmethod
     def _from_hashes(cls, sizes: DataFrame) -> Self:
-        hot = sizes.where(F.col("size") > ROWS_PER_PIECE).orderBy(F.desc("size")).limit(MAX_HOT_KEYS).collect()
-        pieces = min(ceil(hot[0].size / ROWS_PER_PIECE), MAX_PIECES) if hot else 1
-        return cls(tuple(row.hash for row in hot), pieces)
+        largest = sizes.where(F.col("size") > ROWS_PER_PIECE).orderBy(F.desc("size")).limit(MAX_PIECES).collect()
+        piece = max(sum(key.size for key in largest) / MAX_PIECES, ROWS_PER_PIECE)
+        hot = defaultdict(list)
+        for key in largest:
+            if key.size > piece:
+                hot[2 ** ceil(log2(key.size / piece))].append(key.hash)
+        return cls(hot)
 
     def is_hot(self, key: str) -> Column:
         """Whether a row has a hot key. There must be at least one."""
-        return F.expr(f"xxhash64(`{key}`) IN ({', '.join(map(str, self.hot_hashes))})")
+        return _hash_among(key, chain.from_iterable(self.hot.values()))
 
     def join_keys(self, key: str) -> list[str]:
         """The columns on which scattered and replicated rows meet."""
-        return [key, "salt"] if self.hot_hashes else [key]
+        return [key, "salt"] if self.hot else [key]
 
     def scatter(self, rows: DataFrame, key: str) -> DataFrame:
         """Give each row of a hot key one piece. The choice depends on the row alone, so retries agree."""
-        if not self.hot_hashes:
+        if not self.hot:
             return rows
         return rows.withColumn("salt", F.pmod(F.hash(*rows.columns), self._pieces_of(key)))
 
     def replicate(self, lookup: DataFrame, key: str) -> DataFrame:
         """Repeat the row of a hot key for every piece."""
-        if not self.hot_hashes:
+        if not self.hot:
             return lookup
         return lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), self._pieces_of(key) - 1)))
 
@@ -64,7 +70,10 @@ class Salting:
         return scattered.join(replicated, self.join_keys(key), how).drop("salt")
 
     def _pieces_of(self, key: str) -> Column:
-        return F.when(self.is_hot(key), self.pieces).otherwise(1)
+        pieces = F.when(~self.is_hot(key), 1)
+        for number, hashes in self.hot.items():
+            pieces = pieces.when(_hash_among(key, hashes), number)
+        return pieces
 
 
 def with_share(counts: DataFrame, **keys: str) -> DataFrame:
@@ -78,3 +87,7 @@ def with_share(counts: DataFrame, **keys: str) -> DataFrame:
         joined = Salting.measure(counts, key).join(result, totals, key)
         result = joined.select(*result.columns, (F.col("cnt") / F.col(name)).alias(name))
     return result
+
+
+def _hash_among(key: str, hashes: Iterable[int]) -> Column:
+    return F.expr(f"xxhash64(`{key}`) IN ({', '.join(map(str, hashes))})")

@@ -32,7 +32,8 @@ def track_sessions(
         try:
             first, last = fragments.agg(F.min("started"), F.max("ended")).first()
             if first is not None:
-                reachable = _sessions_between(table.read(), first - gap, last + gap)
+                nearby = _sessions_between(table.read(), first - gap, last + gap)
+                reachable = nearby.join(fragments, "u_id", "left_semi")
                 table.upsert(batch_id, _changes(reachable, fragments, gap))
         finally:
             fragments.unpersist()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from clickwake.operators.ordering import with_running_sum
 from clickwake.operators.search import Criteria, search
-from clickwake.operators.skew import Salting
+from clickwake.operators.skew import MAX_PIECES, Salting
 from clickwake.plans import deliveries, estimates, journals, query_stats, saved_searches, searches, traffic
 from clickwake.sources.scratch import materialize, shared_folder
 from tests.samples import DAY, rows_of, table
@@ -85,6 +85,12 @@ def test_salting_spreads_a_hot_key_without_changing_the_join(spark, tiny_pieces)
     assert rows_of(salting.join(rows, lookup, "key", "left")) == rows_of(rows.join(lookup, "key", "left"))
 
 
+def test_replication_is_bounded_however_many_keys_are_large(spark):
+    sizes = spark.range(1, 50_000).select("id", (10**12 / F.col("id")).alias("size"))
+    salting = Salting.from_sizes(sizes, "id", "size")
+    assert 0 < salting.replicate(sizes, "id").count() - sizes.count() <= 2 * MAX_PIECES
+
+
 def test_running_sums_carry_over_chunks_but_not_over_keys(spark):
     rows = table(spark, "key string, chunk int, n int", [(key, n // 3, n) for key in "ab" for n in range(10)])
     running = with_running_sum(rows, "total", F.col("n"), ["key"], "chunk", "n")
