@@ -71,15 +71,7 @@ def query_reformulations(log: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     clicks = _slotted_clicks(where_present(log, "query_word"), HOUR).select(
         "u_id", "slot", "moment", "ordinal", "row_id", F.struct("moment", "query_word").alias("click")
     )
-    # An hour with too many clicks for one task is cut further, along the order of its clicks.
-    hours = clicks.withColumn("user_hour", F.struct("u_id", "slot"))
-    crowding = Salting.measure(hours, "user_hour")
-    chunks = ["slot"]
-    if crowding.hot:
-        sliver = F.struct("moment", "ordinal", F.substring("row_id", 1, 2))
-        clicks = hours.select(*clicks.columns, F.when(crowding.is_hot("user_hour"), sliver).alias("sliver"))
-        chunks.append("sliver")
-
+    clicks, chunks = _cut_crowded_slots(clicks)
     linked = with_neighbours(clicks, "click", ["u_id"], chunks, ["moment", "ordinal", "row_id"])
     moves = (
         linked.where(F.col("next.moment") - F.col("moment") <= gap)
@@ -116,3 +108,22 @@ def click_bursts(log: DataFrame, min_clicks: int = 10, seconds: int = MINUTE) ->
 
 def _slotted_clicks(log: DataFrame, seconds: int) -> DataFrame:
     return timed_clicks(where_present(log, "u_id")).withColumn("slot", slot_start(F.col("moment"), seconds))
+
+
+def _cut_crowded_slots(clicks: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The clicks with the columns that cut each user's into consecutive runs small enough for one task.
+
+    A crowded hour is cut into minutes. A minute that is still crowded, as by copies of one click, is cut into
+    slivers along the rest of the click order. Users without crowded slots pay for neither.
+    """
+    slot = F.col("slot")
+    keyed = clicks.withColumn("user_slot", F.struct("u_id", slot))
+    crowded = Salting.measure(keyed, "user_slot")
+    if crowded.hot:
+        finer_slot = F.when(crowded.is_hot("user_slot"), slot_start(F.col("moment"), MINUTE)).otherwise(slot)
+        keyed = keyed.withColumn("slot", finer_slot).withColumn("user_slot", F.struct("u_id", slot))
+        crowded = Salting.measure(keyed, "user_slot")
+    if not crowded.hot:
+        return keyed.drop("user_slot"), ["slot"]
+    sliver = F.when(crowded.is_hot("user_slot"), F.struct("moment", "ordinal", F.substring("row_id", 1, 2)))
+    return keyed.withColumn("sliver", sliver).drop("user_slot"), ["slot", "sliver"]

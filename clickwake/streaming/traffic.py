@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickwake.functions.clock import moment_timestamp
+from clickwake.functions.clock import HOUR, MINUTE, moment_timestamp
 from clickwake.functions.urls import DEFAULT_SUFFIXES
 from clickwake.operators.columns import row_count, timed_clicks, where_present, with_site
 from clickwake.streaming.runtime import start_upserts
@@ -26,7 +26,7 @@ def track_site_traffic(
     """Keep a table of visits per ``hour_start`` and site."""
     visits = _with_event_time(with_site(where_present(clicks, "url"), suffixes), max_lateness)
     counts = visits.groupBy(F.window("event_time", "1 hour"), "site").agg(row_count())
-    table = counts.select(_window_start().alias("hour_start"), "site", "cnt")
+    table = counts.select(moment_timestamp(_window_start()).alias("hour_start"), "site", "cnt")
     return start_upserts(table, ["hour_start", "site"], output, interval)
 
 
@@ -39,9 +39,18 @@ def track_hot_queries(
 ) -> StreamingQuery:
     """Keep a table of the queries that reach ``min_clicks`` within an hour that starts on a quarter hour."""
     searches = _with_event_time(where_present(clicks, "query_word"), max_lateness)
-    counts = searches.groupBy(F.window("event_time", "60 minutes", "15 minutes"), "query_word").agg(row_count())
+    # The four windows that start in one hour span 105 minutes. Counting them in one row more than halves the state.
+    starts = range(0, HOUR, 15 * MINUTE)
+    offset = F.col("moment") - _window_start()
+    spans = (
+        searches.select(F.window("event_time", "105 minutes", "1 hour"), "query_word", "moment")
+        .groupBy("window", "query_word")
+        .agg(F.array(*(F.count_if(offset.between(start, start + HOUR - 1)) for start in starts)).alias("counts"))
+    )
+    window_start = moment_timestamp(_window_start() + F.col("quarter") * starts.step).alias("window_start")
+    counts = spans.select("*", F.posexplode("counts").alias("quarter", "cnt")).select(window_start, "query_word", "cnt")
     # Counts only grow, so a query never has to be taken out of the table again.
-    hot = counts.where(F.col("cnt") >= min_clicks).select(_window_start().alias("window_start"), "query_word", "cnt")
+    hot = counts.where(F.col("cnt") >= min_clicks)
     return start_upserts(hot, ["window_start", "query_word"], output, interval)
 
 
@@ -67,4 +76,4 @@ def _with_event_time(clicks: DataFrame, max_lateness: str | None) -> DataFrame:
 
 
 def _window_start() -> Column:
-    return moment_timestamp(F.unix_seconds("window.start"))
+    return F.unix_seconds("window.start")

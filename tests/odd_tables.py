@@ -43,8 +43,8 @@ _ENTRIES = [
 ]
 
 
-def odd_rows() -> dict[str, list[tuple]]:
-    generator = random.Random(7)
+def odd_rows(seed: int = 7) -> dict[str, list[tuple]]:
+    generator = random.Random(seed)
     pick = generator.choice
 
     def click() -> tuple:

@@ -37,6 +37,12 @@ def test_moves_within_one_crowded_second_follow_the_row_ids(spark, tiny_pieces):
     assert rows_of(query_reformulations(log), "from_query", "to_query", "cnt") == expected
 
 
+def test_moves_in_a_crowded_hour_cross_its_minutes_and_its_end(spark, tiny_pieces):
+    times = [f"10:{minute}:30" for minute in range(50, 60)] + ["11:29:30", "12:00:00"]
+    log = click_log(spark, [{"visit_time": time, "query_word": "ab"[place % 2]} for place, time in enumerate(times)])
+    assert rows_of(query_reformulations(log)) == [("a", "b", 5, 1, 1.0), ("b", "a", 5, 1, 1.0)]
+
+
 def test_a_burst_may_cross_midnight_but_lasts_under_a_minute(spark):
     def clicks(user, late_time):
         before = [{"u_id": user, "visit_time": "23:59:30"}] * 5

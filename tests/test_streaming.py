@@ -94,12 +94,15 @@ def test_lateness_can_be_bounded(spark, tmp_path):
     assert feed.rows() == [(at(10), "a.com", 2)]
 
 
-def test_a_query_turns_hot_when_a_late_click_fills_its_window(spark, tmp_path):
-    feed = Feed(spark, tmp_path, track_hot_queries)
+@pytest.mark.parametrize("max_lateness, old_windows", [(None, 4), ("1 day", 0)])
+def test_a_query_turns_hot_when_a_late_click_fills_its_window(spark, tmp_path, max_lateness, old_windows):
+    feed = Feed(spark, tmp_path, track_hot_queries, max_lateness=max_lateness)
     feed.send([{"visit_time": "00:29:59"}] * 4)
     assert feed.rows() == []
     feed.send([{"log_date": date(2024, 3, 9), "visit_time": "23:30:00"}])
     assert feed.rows() == [(datetime(2024, 3, 9, 23, 30), "[q]", 5)]
+    feed.send([{"log_date": LONG_AGO}] * 5)
+    assert len(feed.rows()) == 1 + old_windows
 
 
 def test_a_batch_that_is_replayed_after_a_crash_is_not_counted_twice(spark, tmp_path, monkeypatch):
