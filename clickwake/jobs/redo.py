@@ -2,9 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime
 from functools import reduce
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,10 +42,10 @@ class RedoTargets:
 
 
 def list_runs_to_redo(journal_lines: DataFrame, output: str) -> DataFrame:
-    """Write the failed and unfinished runs to ``<output>/to_redo``, replacing the last list, and return them."""
-    runs = unfinished_tasks(parse_journal(journal_lines))
-    runs.write.parquet(f"{output}/to_redo", "overwrite")
-    return runs.sparkSession.read.schema(runs.schema).parquet(f"{output}/to_redo")
+    """Write the failed and unfinished runs to a new folder below ``<output>/to_redo``, and return them."""
+    runs, folder = unfinished_tasks(parse_journal(journal_lines)), f"{output}/to_redo/{files.new_run_name()}"
+    runs.write.parquet(folder)
+    return runs.sparkSession.read.schema(runs.schema).parquet(folder)
 
 
 def redo_unfinished(journal_lines: DataFrame, targets: RedoTargets, output: str, journal: Journal) -> DataFrame:
@@ -62,7 +60,7 @@ def redo_unfinished(journal_lines: DataFrame, targets: RedoTargets, output: str,
     """
     spark = journal_lines.sparkSession
     ledger = f"{output}/ledger"
-    attempt = _Attempt(targets, f"{output}/results/{datetime.now(UTC):%Y%m%d-%H%M%S}-{uuid4().hex[:8]}", journal)
+    attempt = _Attempt(targets, f"{output}/results/{files.new_run_name()}", journal)
 
     runs = _open_runs(parse_journal(journal_lines), list(attempt.jobs()))
     if files.exists(spark, ledger):

@@ -95,7 +95,9 @@ def publish_daily_reports(
             "rank": F.col("result_rank"),
         }
         good = traffic.keyed_counts(with_site(store.clicks().where(delivered), suffixes), keys, ["log_date"])
-        bad = traffic.keyed_counts(store.quarantine().where(delivered), {"rejected": F.lit(None)}, ["log_date"])
+        # A day that was delivered without rejects may still have those of an earlier delivery in quarantine.
+        rejects = store.quarantine().where(F.col("log_date").isin(*summary.rejected_days))
+        bad = traffic.keyed_counts(rejects, {"rejected": F.lit(None)}, ["log_date"])
         return _replace_days(good.union(bad).withColumnRenamed("metric", "report"), f"{output}/reports")
 
 

@@ -1,11 +1,17 @@
 """Small control files on whichever file system a path names: local, HDFS or an object store."""
 
+from datetime import UTC, datetime
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def new_run_name() -> str:
+    """A unique name that sorts by the time it was made."""
+    return f"{datetime.now(UTC):%Y%m%d-%H%M%S}-{uuid4().hex[:8]}"
+
+
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` and ``Path`` of a location, with the session's credentials."""
     context = spark.sparkContext

@@ -3,7 +3,6 @@
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +26,7 @@ class Journal:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.folder = folder
         self._spark = spark
-        self._run = f"{datetime.now(UTC):%Y%m%d-%H%M%S}-{uuid4().hex[:8]}.journal"
+        self._run = f"{files.new_run_name()}.journal"
         self._segments = 0
 
     def write(self, entries: Iterable[str]) -> None:

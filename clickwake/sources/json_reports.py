@@ -13,6 +13,9 @@ def export_json(report: DataFrame, output: str, name: str, *partition_by: str) -
     The files are UTF-8 with one object per line, and they replace an earlier export of the same name.
     """
     folder = f"{output}/{name}"
+    own_names = ("part-", *(f"{column}=" for column in partition_by))
+    if not all(entry.startswith(own_names) for entry in files.list_names(report.sparkSession, folder)):
+        raise ValueError(f"{folder} holds something other than an earlier export")
     in_few_files = report.hint("rebalance", *partition_by) if partition_by else report
     writer = in_few_files.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
     writer.json(folder, mode="overwrite", ignoreNullFields=False)

@@ -5,8 +5,8 @@ Clicks and rejected lines are two partitions of one table::
     <path>/rows/section=clicks/log_date=2024-03-17/
     <path>/rows/section=quarantine/log_date=2024-03-17/
 
-A load therefore reads its input once, needs no shuffle, and commits both outputs together. Files are sorted
-by ``visit_time``, so that a search for a period skips most of their content.
+A load therefore reads its input once, needs no shuffle, and commits both outputs together. Batch loads sort
+their files by ``visit_time``, so that a search for a period skips most of their content.
 """
 
 import hashlib
@@ -27,10 +27,7 @@ from clickwake.sources.tables import empty_table
 _CLICKS = "clicks"
 _QUARANTINE = "quarantine"
 _QUARANTINE_COLUMNS = ("log_date", "file_name", "line_no", "line", "tokens", "reason")
-_SCHEMA = (
-    f"{CLICK_SCHEMA}, file_name string, line_no bigint, line string, tokens int, reason string, "
-    "section string"
-)
+_SCHEMA = f"{CLICK_SCHEMA}, file_name string, line_no bigint, line string, tokens int, reason string, section string"
 
 # The partition columns of each way to fill a store. Spark cannot read a mixture of them.
 _LAYOUTS = {
@@ -93,7 +90,8 @@ class ClickStore:
 
     def days(self) -> set[date]:
         """The days that have clicks, taken from the folder names alone."""
-        return self._days(_CLICKS)
+        names = files.list_names(self.spark, f"{self._rows_folder}/section={_CLICKS}")
+        return {date.fromisoformat(name.removeprefix("log_date=")) for name in names}
 
     def append(self, rows: DataFrame) -> LoadSummary:
         """Add rows without touching those already stored."""
@@ -107,15 +105,9 @@ class ClickStore:
         return self._write(rows, "by day", "overwrite", partitionOverwriteMode="static")
 
     def replace_days(self, rows: DataFrame) -> LoadSummary:
-        """Replace the days that occur in the rows. A day that brings only rejects keeps its clicks."""
+        """Replace the clicks of each day that has new clicks, and the quarantine of each that has new rejects."""
         self._require_layout("by day")
-        summary = self._write(rows, "by day", "overwrite", partitionOverwriteMode="dynamic")
-        # A day that is now free of rejects wrote no quarantine partition to replace its earlier one.
-        for day in (summary.stored_days - summary.rejected_days) & self._days(_QUARANTINE):
-            no_lines = empty_table(self.spark, StructType.fromDDL(_SCHEMA)).drop(*_LAYOUTS["by day"])
-            partition = f"{self._rows_folder}/section={_QUARANTINE}/log_date={day}"
-            no_lines.write.save(partition, self._format, "overwrite", **self._options)
-        return summary
+        return self._write(rows, "by day", "overwrite", partitionOverwriteMode="dynamic")
 
     def add_days(self, rows: DataFrame) -> LoadSummary:
         """Write only the days that have no clicks yet. The other days of a delivery are not even read."""
@@ -130,9 +122,7 @@ class ClickStore:
         """A writer that appends a stream of rows exactly once."""
         self._require_layout("by a stream")
         writer = _stored_rows(rows).writeStream.format(self._format).partitionBy(*_LAYOUTS["by a stream"])
-        return writer.options(
-            path=self._rows_folder, checkpointLocation=f"{self.path}/checkpoint", **self._options
-        )
+        return writer.options(path=self._rows_folder, checkpointLocation=f"{self.path}/checkpoint", **self._options)
 
     def _rows(self) -> DataFrame:
         schema = StructType.fromDDL(_SCHEMA)
@@ -143,10 +133,6 @@ class ClickStore:
     def _section(self, name: str) -> DataFrame:
         return self._rows().where(F.col("section") == name)
 
-    def _days(self, section: str) -> set[date]:
-        names = files.list_names(self.spark, f"{self._rows_folder}/section={section}")
-        return {date.fromisoformat(name.removeprefix("log_date=")) for name in names}
-
     def _require_own_folder(self) -> None:
         if self.exists() and not files.exists(self.spark, self._layout_file):
             raise ValueError(f"{self._rows_folder} exists but does not belong to a click store")
@@ -172,9 +158,7 @@ class ClickStore:
             self._rows_folder, self._format, mode, _LAYOUTS[layout], **self._options, **options
         )
         seen = written.get
-        return LoadSummary(
-            seen["rows"], seen["rejects"], frozenset(seen["days"]), frozenset(seen["reject_days"])
-        )
+        return LoadSummary(seen["rows"], seen["rejects"], frozenset(seen["days"]), frozenset(seen["reject_days"]))
 
 
 def _stored_rows(rows: DataFrame) -> DataFrame:

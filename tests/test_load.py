@@ -170,7 +170,9 @@ def test_only_delivered_days_are_reloaded(spark, store, journal):
         (THIRD_DAY, 1, "added"),
     ]
     assert kept and kept <= data_files(store)
-    assert rows_of(store.quarantine(), "log_date") == [(NEXT_DAY,)]
+    reload_days(lines, store, journal)
+    assert store.clicks().count() == 12
+    assert rows_of(store.quarantine(), "log_date") == [(DAY,), (NEXT_DAY,)]
 
 
 def test_only_missing_copies_are_added(spark, store, journal, tiny_pieces):

@@ -1,6 +1,8 @@
 import json
 from datetime import date
 
+import pytest
+
 from clickwake.jobs import reports
 from clickwake.operators import ranks, traffic
 from tests.samples import DAY, NINE_LINES, click_log, deliver, entries, rows_of
@@ -99,6 +101,15 @@ def test_an_export_survives_odd_text_and_replaces_the_one_before(spark, journal,
     assert sorted(entry["query_word"] for entry in json_lines(day_folder)) == sorted(queries)
 
 
+def test_an_export_never_replaces_other_files(journal, log, tmp_path):
+    foreign = tmp_path / "query_counts" / "notes.txt"
+    foreign.parent.mkdir()
+    foreign.write_text("keep me")
+    with pytest.raises(ValueError, match="other than an earlier export"):
+        reports.export_query_counts(log, str(tmp_path), journal)
+    assert foreign.exists()
+
+
 def test_publishing_again_replaces_the_delivered_days_only(spark, journal, tmp_path):
     output = str(tmp_path / "out")
     deliver(tmp_path / "first", [*NINE_LINES, "torn"])

@@ -1,17 +1,23 @@
 """Properties of the physical plans that decide whether a job scales."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from clickwake.functions.clock import moment_timestamp
 from clickwake.operators.ordering import with_running_sum
+from clickwake.operators.parsing import parse_lines
 from clickwake.operators.search import Criteria, search
 from clickwake.operators.skew import MAX_PIECES, Salting
 from clickwake.plans import deliveries, estimates, journals, query_stats, saved_searches, searches, traffic
+from clickwake.sources.keyed_table import KeyedTable
 from clickwake.sources.scratch import materialize, shared_folder
-from tests.samples import DAY, rows_of, table
+from clickwake.sources.store import ClickStore
+from tests.samples import DAY, NINE_LINES, log_lines, rows_of, table
 
 
 @pytest.fixture
@@ -43,6 +49,23 @@ def test_a_search_of_one_day_reads_only_that_day_of_the_store(store, log, final_
     assert "= clicks" in pruned and f"= {DAY}" in pruned
 
 
+@pytest.mark.parametrize("write", [ClickStore.append, ClickStore.replace_files])
+def test_stored_files_are_sorted_by_time(spark, store, write):
+    write(store, parse_lines(log_lines(spark, {DAY: NINE_LINES[::-1] * 5})))
+    files = list(Path(store.path).rglob("*.parquet"))
+    times = [pq.ParquetFile(file).read()["visit_time"].to_pylist() for file in files]
+    assert files and all(in_file == sorted(in_file) for in_file in times)
+
+
+def test_the_day_of_a_session_reaches_the_scans_of_its_table(spark, tmp_path, final_plan):
+    rows = table(spark, "end_date date, u_id string", [(DAY, "1")])
+    sessions = KeyedTable.open_or_create(spark, str(tmp_path), rows.schema, rows.columns)
+    for batch in range(2):
+        sessions.upsert(batch, rows)
+    _, details = final_plan(sessions.read().where(F.col("end_date") >= moment_timestamp(F.lit(0)).cast("date")))
+    assert details.count("GreaterThanOrEqual(end_date,1970-01-01)") == 2
+
+
 def test_a_line_is_split_once(spark, data_dirs, final_plan):
     _, details = final_plan(deliveries.parse_tab_lines(spark, data_dirs["sf0.001"]))
     assert details.count("split(") == 1
