@@ -99,7 +99,7 @@ def _parser() -> argparse.ArgumentParser:
         ("load", _load, "input store --mode --rule --journal"),
         ("follow", _follow, "input store --interval"),
         ("search", _search, "store condition --cache --journal"),
-        ("search-raw", _search_raw, "input condition --journal"),
+        ("search-raw", _search_raw, "input condition --cache --journal"),
         ("traffic", _traffic, "input period output --site-rule --suffix --journal"),
         ("users", _users, "input output --journal"),
         ("ranks", _ranks, "input output --journal"),
@@ -143,14 +143,15 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _search(spark: SparkSession, args: argparse.Namespace) -> None:
     """Search a store."""
-    store = _existing_store(spark, args.store)
-    cache = SavedResults(spark, args.cache, store.revision()) if args.cache else None
-    _print_hits(search.search_stored_log(store.clicks(), args.condition, Journal(spark, args.journal), cache))
+    store, journal = _existing_store(spark, args.store), Journal(spark, args.journal)
+    caching = {"cache": SavedResults(spark, args.cache), "revision": store.revision()} if args.cache else {}
+    _print_hits(search.search_stored_log(store.clicks(), args.condition, journal, **caching))
 
 
 def _search_raw(spark: SparkSession, args: argparse.Namespace) -> None:
     """Search raw log files without loading them."""
-    _print_hits(search.search_raw_files(spark, args.input, args.condition, Journal(spark, args.journal)))
+    cache = SavedResults(spark, args.cache) if args.cache else None
+    _print_hits(search.search_raw_files(spark, args.input, args.condition, Journal(spark, args.journal), cache))
 
 
 def _traffic(spark: SparkSession, args: argparse.Namespace) -> None:

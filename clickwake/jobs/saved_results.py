@@ -1,6 +1,7 @@
 """Full results of the most recently used searches, kept as typed rows so that repeats need no search."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,6 @@ from pyspark.sql.types import StructType
 
 from clickwake.operators.batch_search import count_hits_per_search, match_searches
 from clickwake.operators.recency import CACHE_SIZE, cache_hits, recent_searches
-from clickwake.operators.search import Criteria, search
 from clickwake.schemas import CLICK_COLUMNS, CLICK_SCHEMA
 from clickwake.sources import files
 from clickwake.sources.scratch import materialize
@@ -16,74 +16,81 @@ from clickwake.sources.tables import empty_table
 from clickwake.sources.versions import Versions
 
 
+class _Entry(NamedTuple):
+    """The revision of the data that a search ran on, and the folder of its hits if it had any."""
+
+    revision: str
+    folder: str | None
+
+
 class SavedResults:
     """A table with one folder per search, and a manifest that lists the searches most recent first.
 
     Kept results are neither searched for nor rewritten, and an update that fails leaves the table as it was.
-    Results saved under another ``log_revision`` count as missing, so a load invalidates them.
+    A ``revision`` is any token that changes with the searched data. Results of another one count as missing.
     """
 
-    def __init__(self, spark: SparkSession, path: str, log_revision: str = "", capacity: int = CACHE_SIZE) -> None:
+    def __init__(self, spark: SparkSession, path: str, capacity: int = CACHE_SIZE) -> None:
         self._spark = spark
         self._versions = Versions(spark, path)
-        self._log_revision = log_revision
         self._capacity = capacity
 
     def read(self) -> DataFrame:
-        """All saved hits by ``search_id``. ``origin`` says whether the last update kept or computed them."""
+        """The saved clicks by ``search_id``. ``origin`` says whether the last update kept or computed them."""
         kept = F.col("search_id").isin(self._versions.current.get("kept", []))
-        hits = self._read(list(self._folders().values()))
+        hits = self._read(self._entries().values(), StructType.fromDDL(f"search_id string, {CLICK_SCHEMA}"))
         return hits.withColumn("origin", F.when(kept, "kept").otherwise("computed"))
 
-    def refresh(self, log: DataFrame, searches: DataFrame, history: DataFrame) -> None:
+    def refresh(self, log: DataFrame, searches: DataFrame, history: DataFrame, revision: str = "") -> None:
         """Hold exactly the searches most recently requested, computing the missing ones in one pass."""
         recent = recent_searches(history, self._capacity, among=searches).collect()
         wanted = [row.search_id for row in sorted(recent, key=lambda row: row.pos)]
-        missing = [search_id for search_id in wanted if search_id not in self._reusable()]
-        hits = match_searches(log, searches.where(F.col("search_id").isin(missing)))
-        self._update(wanted, self._write(hits, missing))
-
-    def fetch(self, log: DataFrame, criteria: Criteria) -> tuple[DataFrame, bool]:
-        """The hits of one search, and whether they were already saved. The search becomes the most recent."""
-        search_id = criteria.fingerprint()
-        reused = search_id in self._reusable()
-        wanted = list(dict.fromkeys([search_id, *self._reusable()]))[: self._capacity]
-        hits = search(log, criteria).withColumn("search_id", F.lit(search_id))
-        self._update(wanted, {} if reused else self._write(hits, [search_id]))
-        return self._read([self._folders()[search_id]]).drop("search_id"), reused
-
-    def _folders(self) -> dict[str, str | None]:
-        """The folder of each saved search; one without hits has none."""
-        return dict(self._versions.current.get("searches", []))
-
-    def _reusable(self) -> dict[str, str | None]:
-        return self._folders() if self._versions.current.get("log_revision") == self._log_revision else {}
-
-    def _write(self, hits: DataFrame, search_ids: Sequence[str]) -> dict[str, str | None]:
-        if not search_ids:
-            return {}
+        missing = [search_id for search_id in wanted if not self._holds(search_id, revision)]
+        hits = match_searches(log.select(*CLICK_COLUMNS), searches.where(F.col("search_id").isin(missing)))
+        self._update(wanted, self._write(hits, missing, revision) if missing else {})
+
+    def fetch(self, search_id: str, hits: DataFrame, revision: str = "") -> tuple[DataFrame, bool]:
+        """One search's saved hits, and whether they were there already. If so, ``hits`` is never computed.
+
+        The hits may have any columns. The search becomes the most recent.
+        """
+        reused = self._holds(search_id, revision)
+        labelled = hits.withColumn("search_id", F.lit(search_id))
+        wanted = list(dict.fromkeys([search_id, *self._entries()]))[: self._capacity]
+        self._update(wanted, {} if reused else self._write(labelled, [search_id], revision))
+        return self._read([self._entries()[search_id]], hits.schema), reused
+
+    def _entries(self) -> dict[str, _Entry]:
+        return {search_id: _Entry(*entry) for search_id, entry in self._versions.current.get("searches", [])}
+
+    def _holds(self, search_id: str, revision: str) -> bool:
+        entry = self._entries().get(search_id)
+        return entry is not None and entry.revision == revision
+
+    def _write(self, hits: DataFrame, search_ids: list[str], revision: str) -> dict[str, _Entry]:
         # Folders are numbered because a search id may be any text.
-        number = F.array_position(F.lit(list(search_ids)), F.col("search_id")).alias("search")
+        numbered = hits.withColumn("search", F.array_position(F.lit(search_ids), F.col("search_id")))
         # Rebalancing gathers a narrow search's hits in one file and spreads a broad one's over many.
-        numbered = hits.select("search_id", *CLICK_COLUMNS, number).hint("rebalance", "search")
-        folder = self._versions.write(numbered, "search")
+        folder = self._versions.write(numbered.hint("rebalance", "search"), "search")
         written = files.list_names(self._spark, self._versions.location(folder))
         names = {search_id: f"search={place}" for place, search_id in enumerate(search_ids, start=1)}
-        return {search_id: f"{folder}/{name}" if name in written else None for search_id, name in names.items()}
+        return {
+            search_id: _Entry(revision, f"{folder}/{name}" if name in written else None)
+            for search_id, name in names.items()
+        }
 
-    def _update(self, wanted: Sequence[str], computed: Mapping[str, str | None]) -> None:
-        before = self._folders()
+    def _update(self, wanted: Sequence[str], computed: Mapping[str, _Entry]) -> None:
+        before = self._entries()
         available = {**before, **computed}
         self._versions.publish(
-            log_revision=self._log_revision,
             searches=[(search_id, available[search_id]) for search_id in wanted],
             kept=[search_id for search_id in wanted if search_id not in computed],
         )
-        self._versions.discard(set(before.values()) - set(self._folders().values()) - {None})
+        dropped = set(before.values()) - set(self._entries().values())
+        self._versions.discard(entry.folder for entry in dropped if entry.folder)
 
-    def _read(self, folders: Sequence[str | None]) -> DataFrame:
-        schema = StructType.fromDDL(f"search_id string, {CLICK_SCHEMA}")
-        paths = [self._versions.location(folder) for folder in folders if folder]
+    def _read(self, entries: Iterable[_Entry], schema: StructType) -> DataFrame:
+        paths = [self._versions.location(entry.folder) for entry in entries if entry.folder]
         return self._spark.read.schema(schema).parquet(*paths) if paths else empty_table(self._spark, schema)
 
 

@@ -10,52 +10,65 @@ from clickwake.operators.ordering import first_rows
 from clickwake.operators.parsing import raw_clicks
 from clickwake.operators.search import PAGE_SIZE, Criteria, first_hits, page_counts, search, with_rendering
 from clickwake.sources.journal import Journal
-from clickwake.sources.raw_logs import read_log_files
+from clickwake.sources.raw_logs import delivery_revision, read_log_files
 from clickwake.sources.scratch import materialize
 
 
 def search_stored_log(
-    log: DataFrame, condition: str, journal: Journal, cache: SavedResults | None = None, n: int = PAGE_SIZE
+    log: DataFrame,
+    condition: str,
+    journal: Journal,
+    cache: SavedResults | None = None,
+    revision: str = "",
+    n: int = PAGE_SIZE,
 ) -> DataFrame:
     """The first ``n`` stored clicks that match, as ``pos``, ``rendered``, ``total`` and ``truncated``.
 
-    With a ``cache``, a recent search with the same criteria is answered without reading the log.
+    With a ``cache``, a recent search with the same criteria and ``revision`` is answered without the log.
     """
     journal.info(SEARCH_INPUT + condition)
     with journal.task(tasks.STORED_SEARCH):
         criteria = Criteria.from_condition(condition)
-        hits, reused = cache.fetch(log, criteria) if cache else (search(log, criteria), False)
-        total = hits.count()
-        page = _page(with_rendering(first_hits(hits, n)), total, n)
-        if reused:
-            journal.info(f"{CACHE_HIT}{total}")
-        else:
-            journal.info(*([CACHE_MISS] if cache else []), *_count_messages(total, n))
-    return page
+        hits, reused = search(log, criteria), None
+        if cache:
+            hits, reused = cache.fetch(f"stored {criteria.fingerprint()}", hits, revision)
+        return _answer(with_rendering(first_hits(hits, n)), hits.count(), n, reused, journal)
 
 
 def search_raw_files(
-    spark: SparkSession, input_folder: str, condition: str, journal: Journal, n: int = PAGE_SIZE
+    spark: SparkSession,
+    input_folder: str,
+    condition: str,
+    journal: Journal,
+    cache: SavedResults | None = None,
+    n: int = PAGE_SIZE,
 ) -> DataFrame:
-    """Like :func:`search_stored_log`, straight on a delivery and in the order of the rendered lines."""
+    """Like :func:`search_stored_log`, straight on a delivery and in the order of the rendered lines.
+
+    Both kinds of search can share a cache. A change to the delivery's files makes their saved results stale.
+    """
     journal.info(SEARCH_INPUT + condition)
     with journal.task(tasks.RAW_SEARCH):
         criteria = Criteria.from_condition(condition)
         lines = read_log_files(spark, input_folder).where(criteria.may_match(F.col("line")))
-        # Text cannot be read column by column, so the hits are kept rather than searched for twice.
-        hits = search(raw_clicks(lines), criteria).select("rendered").persist()
+        hits, reused = search(raw_clicks(lines), criteria).select("rendered"), None
+        if cache:
+            hits, reused = cache.fetch(f"raw {criteria.fingerprint()}", hits, delivery_revision(spark, input_folder))
+        else:
+            # Text cannot be read column by column, so the hits are kept rather than searched for twice.
+            hits.persist()
         try:
-            total = hits.count()
-            page = _page(first_rows(hits, ["rendered"], n), total, n)
+            return _answer(first_rows(hits, ["rendered"], n), hits.count(), n, reused, journal)
         finally:
             hits.unpersist()
-        journal.info(*_count_messages(total, n))
-    return page
-
 
-def _page(first: DataFrame, total: int, n: int) -> DataFrame:
-    return materialize(first.select("pos", "rendered", *page_counts(F.lit(total).cast("bigint"), n)).drop("shown"))
 
-
-def _count_messages(total: int, n: int) -> list[str]:
-    return [f"{MATCHES}{total}", f"{SHOWN}{min(total, n)}"]
+def _answer(first: DataFrame, total: int, n: int, reused: bool | None, journal: Journal) -> DataFrame:
+    """Compute the page and journal its counts. ``reused`` is None if no cache was asked."""
+    counts = page_counts(F.lit(total).cast("bigint"), n)
+    page = materialize(first.select("pos", "rendered", *counts).drop("shown"))
+    if reused:
+        journal.info(f"{CACHE_HIT}{total}")
+    else:
+        journal.info(*([] if reused is None else [CACHE_MISS]), f"{MATCHES}{total}", f"{SHOWN}{min(total, n)}")
+    return page

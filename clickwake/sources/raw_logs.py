@@ -28,11 +28,20 @@ def stream_log_files(spark: SparkSession, folder: str, files_per_batch: int | No
 
 def list_log_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files of a delivery as ``file_name`` and ``log_date``. No file is opened."""
-    _require_folder(spark, folder)
-    listing = _dated(spark.read.format("binaryFile").load(folder), folder)
+    listing = _listing(spark, folder)
     return listing.select(_file_name(listing), "log_date").distinct()
 
 
+def delivery_revision(spark: SparkSession, folder: str) -> str:
+    """A token that changes whenever a file of the delivery is added, removed or rewritten."""
+    return str(_listing(spark, folder).agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+
+
+def _listing(spark: SparkSession, folder: str) -> DataFrame:
+    _require_folder(spark, folder)
+    return _dated(spark.read.format("binaryFile").load(folder), folder)
+
+
 def _lines(text: DataFrame) -> DataFrame:
     return text.select(_file_name(text), "log_date", F.col("value").alias("line"))
 

@@ -4,10 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickwake.jobs.saved_results import SavedResults
-from clickwake.jobs.search import search_stored_log
+from clickwake.jobs.search import search_raw_files, search_stored_log
 from clickwake.operators.recency import cache_hits, recent_searches
-from clickwake.operators.search import Criteria
-from tests.samples import entries, rows_of, table
+from clickwake.operators.search import Criteria, search
+from tests.samples import NINE_LINES, deliver, entries, rows_of, table
 
 
 def history(spark, search_ids):
@@ -78,9 +78,22 @@ def test_a_repeated_search_is_answered_without_the_log(spark, log, journal, tmp_
     assert answers == ["INFO: cache miss", "INFO: cache hit: 5"]
 
 
-def test_the_least_recently_used_search_is_evicted_and_a_load_evicts_all(spark, log, tmp_path):
+def test_raw_searches_share_the_cache_until_a_file_changes(spark, log, journal, tmp_path):
+    cache, delivery = SavedResults(spark, str(tmp_path / "cache")), deliver(tmp_path, NINE_LINES[:5])
+    search_raw_files(spark, delivery, "+900", journal, cache)
+    search_stored_log(log, "+900", journal, cache)
+    again = search_raw_files(spark, delivery, "+900", journal, cache)
+    assert rows_of(again) == [(1, "[00:00:02, 900, [火车票], 3, 1, shop.demo.com.cn/t?id=1]", 1, False)]
+    deliver(tmp_path, NINE_LINES * 2)
+    search_raw_files(spark, delivery, "+900", journal, cache)
+    answers = [entry for entry in entries(journal) if "matches" in entry or "hit" in entry]
+    assert answers == ["INFO: matches: 1", "INFO: matches: 2", "INFO: cache hit: 1", "INFO: matches: 4"]
+
+
+def test_the_least_recently_used_search_is_evicted_and_a_new_revision_is_searched_again(spark, log, tmp_path):
     def reused(keyword, revision="1"):
-        return SavedResults(spark, str(tmp_path), revision, capacity=2).fetch(log, Criteria(keywords=[keyword]))[1]
+        hits = search(log, Criteria(keywords=[keyword]))
+        return SavedResults(spark, str(tmp_path), capacity=2).fetch(keyword, hits, revision)[1]
 
     assert [reused(word) for word in ("none", "火车", "none", "教程", "none", "火车")] == [0, 0, 1, 0, 1, 0]
     assert not reused("火车", revision="2")
