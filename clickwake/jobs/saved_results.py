@@ -102,5 +102,6 @@ def answer_requests(log: DataFrame, searches: DataFrame, history: DataFrame, cap
     """
     requests = history.join(searches, "search_id", "left_semi")
     requested = searches.join(history.select("search_id").distinct(), "search_id", "left_semi")
+    # Once written, the totals have a known size, so Spark can broadcast them instead of shuffling by search.
     totals = materialize(count_hits_per_search(log, requested))
     return cache_hits(requests, capacity).join(totals, "search_id").select("seq", "search_id", "from_cache", "total")

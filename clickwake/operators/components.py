@@ -1,8 +1,8 @@
 """Connected components by random contraction.
 
 After Bögeholz, Brand and Todor, "In-database connected component analysis", 2020: every node takes the name
-of its neighbour with the smallest hash, and nodes of one name merge. The graph shrinks by a constant factor
-per step whatever its diameter, so long chains need a logarithmic number of steps and the total work is linear.
+of its neighbour with the smallest hash, and nodes of one name merge. The number of nodes is expected to
+fall by a constant factor per step whatever the diameter, so even long chains need only a logarithmic number.
 """
 
 from pyspark.sql import DataFrame

@@ -4,7 +4,7 @@ A shared gateway can make one user id own a large part of the log, so no step so
 one task. Windows over a whole user see only summaries of time slots, which the calendar bounds.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickwake.functions.clock import HOUR, MINUTE, moment_timestamp, slot_start
@@ -16,16 +16,18 @@ from clickwake.sources.scratch import materialize
 # A longer pause between two clicks ends a session.
 SESSION_GAP = 30 * MINUTE
 
+_CLICK_ORDER = ("moment", "ordinal", "row_id")
 
-def session_fragments(log: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
-    """Each user's clicks per time ``slot`` as ``started``, ``ended`` and ``cnt``.
+
+def session_fragments(log: DataFrame, gap: int = SESSION_GAP, *aggregates: Column) -> DataFrame:
+    """Each user's clicks per time ``slot`` as ``started``, ``ended``, ``cnt`` and any further aggregates.
 
     A slot is no longer than the gap, so its clicks always belong to one session.
     """
     return (
         _slotted_clicks(log, gap)
         .groupBy("u_id", "slot")
-        .agg(F.min("moment").alias("started"), F.max("moment").alias("ended"), row_count())
+        .agg(F.min("moment").alias("started"), F.max("moment").alias("ended"), row_count(), *aggregates)
     )
 
 
@@ -40,39 +42,37 @@ def with_session_no(spans: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
 
 def user_sessions(log: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """One row per session with its extent, its size, the query that opened it and the URL that closed it."""
-    session_of_slot = with_session_no(session_fragments(log, gap), gap).select("u_id", "slot", "session_no")
-    order = ("moment", "ordinal", "row_id")
-    per_query = (
-        _slotted_clicks(log, gap)
-        .groupBy("u_id", "slot", "query_word")
-        .agg(
-            row_count(),
-            F.min(F.struct(*order)).alias("first"),
-            F.max(F.struct(*order, "url")).alias("last"),
-        )
+    first = F.min(F.struct(*_CLICK_ORDER, "query_word"))["query_word"].alias("first_query")
+    last = F.max(F.struct(*_CLICK_ORDER, "url"))["url"].alias("last_url")
+    slots = _with_user_slot(materialize(with_session_no(session_fragments(log, gap, first, last), gap)))
+    session = ["u_id", "session_no"]
+    extents = slots.groupBy(*session).agg(
+        moment_timestamp(F.min("started")).alias("started_at"),
+        moment_timestamp(F.max("ended")).alias("ended_at"),
+        F.sum("cnt").alias("cnt"),
+        F.min_by("first_query", "slot").alias("first_query"),
+        F.max_by("last_url", "slot").alias("last_url"),
     )
-    first, last = F.min(F.struct("first", "query_word")), F.max("last")
-    return (
-        per_query.join(session_of_slot, ["u_id", "slot"])
-        .groupBy("u_id", "session_no")
-        .agg(
-            moment_timestamp(first["first"]["moment"]).alias("started_at"),
-            moment_timestamp(last["moment"]).alias("ended_at"),
-            F.sum("cnt").alias("cnt"),
-            F.count_distinct("query_word").alias("queries"),
-            first["query_word"].alias("first_query"),
-            last["url"].alias("last_url"),
-        )
+    # Distinct queries do not add up over slots, so they are counted once each slot knows its session.
+    searched = _with_user_slot(_slotted_clicks(log, gap)).select("user_slot", "query_word").distinct()
+    queries = (
+        Salting.from_sizes(slots, "user_slot", "cnt")
+        .join(searched, slots.select("user_slot", *session), "user_slot")
+        .groupBy(*session)
+        .agg(F.count_distinct("query_word").alias("queries"))
+    )
+    return extents.join(queries, session).select(
+        *session, "started_at", "ended_at", "cnt", "queries", "first_query", "last_url"
     )
 
 
 def query_reformulations(log: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """How often, and by how many users, one query is followed by a different one within a session."""
     clicks = _slotted_clicks(where_present(log, "query_word"), HOUR).select(
-        "u_id", "slot", "moment", "ordinal", "row_id", F.struct("moment", "query_word").alias("click")
+        "u_id", "slot", *_CLICK_ORDER, F.struct("moment", "query_word").alias("click")
     )
     clicks, chunks = _cut_crowded_slots(clicks)
-    linked = with_neighbours(clicks, "click", ["u_id"], chunks, ["moment", "ordinal", "row_id"])
+    linked = with_neighbours(clicks, "click", ["u_id"], chunks, _CLICK_ORDER)
     moves = (
         linked.where(F.col("next.moment") - F.col("moment") <= gap)
         .select("u_id", F.col("click.query_word").alias("from_query"), F.col("next.query_word").alias("to_query"))
@@ -110,6 +110,10 @@ def _slotted_clicks(log: DataFrame, seconds: int) -> DataFrame:
     return timed_clicks(where_present(log, "u_id")).withColumn("slot", slot_start(F.col("moment"), seconds))
 
 
+def _with_user_slot(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("user_slot", F.struct("u_id", "slot"))
+
+
 def _cut_crowded_slots(clicks: DataFrame) -> tuple[DataFrame, list[str]]:
     """The clicks with the columns that cut each user's into consecutive runs small enough for one task.
 
@@ -117,11 +121,11 @@ def _cut_crowded_slots(clicks: DataFrame) -> tuple[DataFrame, list[str]]:
     slivers along the rest of the click order. Users without crowded slots pay for neither.
     """
     slot = F.col("slot")
-    keyed = clicks.withColumn("user_slot", F.struct("u_id", slot))
+    keyed = _with_user_slot(clicks)
     crowded = Salting.measure(keyed, "user_slot")
     if crowded.hot:
         finer_slot = F.when(crowded.is_hot("user_slot"), slot_start(F.col("moment"), MINUTE)).otherwise(slot)
-        keyed = keyed.withColumn("slot", finer_slot).withColumn("user_slot", F.struct("u_id", slot))
+        keyed = _with_user_slot(keyed.withColumn("slot", finer_slot))
         crowded = Salting.measure(keyed, "user_slot")
     if not crowded.hot:
         return keyed.drop("user_slot"), ["slot"]

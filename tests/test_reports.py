@@ -5,7 +5,7 @@ import pytest
 
 from clickwake.jobs import reports
 from clickwake.operators import ranks, traffic
-from tests.samples import DAY, NINE_LINES, click_log, deliver, entries, rows_of
+from tests.samples import DAY, NINE_LINES, click_log, deliver, entries, rows_of, table
 
 NEXT_DAY = date(2024, 3, 11)
 
@@ -70,6 +70,14 @@ def test_distinct_counts_and_clicks_per_rank(log):
     ]
 
 
+def test_more_periods_than_fit_one_bit_mask(spark, log):
+    ends = {"00:00:00": (2, 1, 1), "00:00:02": (6, 4, 3), "0": (0, 0, 0)}
+    periods = [(number, None, end) for number, end in enumerate(["00:00:00", *ends] * 17)]
+    schema = "period_id int, start_time string, end_time string"
+    summaries = traffic.period_summaries(log, table(spark, schema, periods))
+    assert rows_of(summaries) == [(number, *ends[end]) for number, _, end in periods]
+
+
 def test_the_first_users_in_text_order_are_shown_as_one_json_object(spark, journal, tmp_path):
     counts = reports.user_frequency_report(spark, deliver(tmp_path, NINE_LINES), str(tmp_path), journal, n=3)
     assert rows_of(counts) == [
