@@ -5,6 +5,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,7 +49,19 @@ _TRACKERS = {
     "recent-searches": (track_recent_searches, "search_history"),
 }
 
-_ARGUMENTS = {
+# The criteria that a typed condition cannot hold. Each option is named after a field of Criteria.
+_FURTHER_CRITERIA = {
+    "--first-day": {"type": date.fromisoformat, "help": "earlier days are not even read"},
+    "--last-day": {"type": date.fromisoformat},
+    "--min-rank": {"type": int},
+    "--max-rank": {"type": int},
+    "--min-ordinal": {"type": int},
+    "--max-ordinal": {"type": int},
+    "--exact-users": {"action": "store_const", "const": True, "help": "user ids must be equal, not contained"},
+    "--ignore-case": {"action": "store_const", "const": True},
+}
+
+_ARGUMENTS = _FURTHER_CRITERIA | {
     "input": {"help": "folder of raw log files, laid out as log_date=yyyy-MM-dd/<file>"},
     "store": {"help": "folder of the click store"},
     "output": {"help": "folder for the results"},
@@ -98,7 +111,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, run, arguments in (
         ("load", _load, "input store --mode --rule --journal"),
         ("follow", _follow, "input store --interval"),
-        ("search", _search, "store condition --cache --journal"),
+        ("search", _search, f"store condition {' '.join(_FURTHER_CRITERIA)} --cache --journal"),
         ("search-raw", _search_raw, "input condition --cache --journal"),
         ("traffic", _traffic, "input period output --site-rule --suffix --journal"),
         ("users", _users, "input output --journal"),
@@ -145,7 +158,9 @@ def _search(spark: SparkSession, args: argparse.Namespace) -> None:
     """Search a store."""
     store, journal = _existing_store(spark, args.store), Journal(spark, args.journal)
     caching = {"cache": SavedResults(spark, args.cache), "revision": store.revision()} if args.cache else {}
-    _print_hits(search.search_stored_log(store.clicks(), args.condition, journal, **caching))
+    fields = [option.removeprefix("--").replace("-", "_") for option in _FURTHER_CRITERIA]
+    further = {name: value for name, value in vars(args).items() if name in fields and value is not None}
+    _print_hits(search.search_stored_log(store.clicks(), args.condition, journal, **caching, **further))
 
 
 def _search_raw(spark: SparkSession, args: argparse.Namespace) -> None:

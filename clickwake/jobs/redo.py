@@ -51,9 +51,9 @@ def list_runs_to_redo(journal_lines: DataFrame, output: str) -> DataFrame:
 def redo_unfinished(journal_lines: DataFrame, targets: RedoTargets, output: str, journal: Journal) -> DataFrame:
     """Redo every open run that ``<output>/ledger`` does not list yet, and return that ledger.
 
-    A search is redone with the condition last typed on its console, and a traffic report with the last period,
-    or else for the whole day. Equal runs share one execution, loads go first, and all searches of one kind are
-    run together. Results go to a new folder below ``<output>/results``.
+    A search is redone with the condition last typed on its console and no further criteria, and a traffic report
+    with the last period, or else for the whole day. Equal runs share one execution, loads go first, and all
+    searches of one kind are run together. Results go to a new folder below ``<output>/results``.
 
     ``outcome`` is ``redone``, ``no_input``, ``invalid_input`` or ``unknown_task``. ``total`` is the number of
     clicks in the store after a load, of a search's matches, of a period's searches or of a report's entries.

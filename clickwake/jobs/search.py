@@ -1,5 +1,8 @@
 """Typed searches as a console runs them: the first hits, the total, and a journal of what was asked."""
 
+from dataclasses import replace
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,14 +24,17 @@ def search_stored_log(
     cache: SavedResults | None = None,
     revision: str = "",
     n: int = PAGE_SIZE,
+    **further: Any,
 ) -> DataFrame:
     """The first ``n`` stored clicks that match, as ``pos``, ``rendered``, ``total`` and ``truncated``.
 
     With a ``cache``, a recent search with the same criteria and ``revision`` is answered without the log.
+    ``further`` sets fields of :class:`Criteria` that a typed condition cannot, such as days and ranks.
     """
     journal.info(SEARCH_INPUT + condition)
     with journal.task(tasks.STORED_SEARCH):
-        criteria = Criteria.from_condition(condition)
+        journal.info(*(f"{name}: {value}" for name, value in further.items()))
+        criteria = replace(Criteria.from_condition(condition), **further)
         hits, reused = search(log, criteria), None
         if cache:
             hits, reused = cache.fetch(f"stored {criteria.fingerprint()}", hits, revision)

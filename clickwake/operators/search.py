@@ -4,6 +4,7 @@ import hashlib
 import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from datetime import date
 from functools import reduce
 from operator import and_
 from typing import Self
@@ -37,6 +38,8 @@ class Criteria:
     max_rank: int | None = None
     min_ordinal: int | None = None
     max_ordinal: int | None = None
+    first_day: date | None = None
+    last_day: date | None = None
     exact_users: bool = False
     ignore_case: bool = False
 
@@ -69,11 +72,12 @@ class Criteria:
 
     def fingerprint(self) -> str:
         """An id shared by all spellings of the same criteria."""
-        return hashlib.sha256(json.dumps(asdict(self), sort_keys=True).encode()).hexdigest()
+        return hashlib.sha256(json.dumps(asdict(self), sort_keys=True, default=str).encode()).hexdigest()
 
     def predicate(self) -> Column:
         """The condition that a matching click meets."""
         constraints = [
+            *_between("log_date", self.first_day, self.last_day),
             *_between("visit_time", self.start_time, self.end_time),
             *_between("result_rank", self.min_rank, self.max_rank),
             *_between("ordinal", self.min_ordinal, self.max_ordinal),
@@ -121,7 +125,7 @@ def match_count(hits: DataFrame, n: int = PAGE_SIZE) -> DataFrame:
     return hits.agg(*page_counts(F.count("*"), n))
 
 
-def _between(field: str, low: str | int | None, high: str | int | None) -> list[Column]:
+def _between(field: str, low: str | int | date | None, high: str | int | date | None) -> list[Column]:
     at_least = [] if low is None else [F.col(field) >= low]
     return at_least + ([] if high is None else [F.col(field) <= high])
 

@@ -26,6 +26,14 @@ def test_a_load_invalidates_cached_searches(run):
     assert run(search).endswith("total: 2\n")
 
 
+def test_a_search_takes_criteria_beyond_its_condition(run):
+    run("load @in @store --mode replace --journal @j")
+    search = "search @store ++SPARK --cache @cache --journal @j"
+    assert run(search) == "total: 0\n"
+    assert run(f"{search} --ignore-case --max-rank 9 --last-day 2024-03-10").endswith("Spark]\ntotal: 1\n")
+    assert run(f"{search} --ignore-case --first-day 2024-03-11") == "total: 0\n"
+
+
 @pytest.mark.parametrize("mode", ["resume", "validate", "if-absent", "reload-days", "missing-rows"])
 def test_the_other_load_modes_fill_an_empty_store(run, mode):
     assert run(f"load @in @store --mode {mode} --journal @j").startswith("clicks in the store: 9\n")

@@ -44,7 +44,7 @@ def test_all_six_constraints_reach_the_scan(spark, data_dirs, final_plan):
 
 def test_a_search_of_one_day_reads_only_that_day_of_the_store(store, log, final_plan):
     store.append(log)
-    _, details = final_plan(search(store.clicks().where(F.col("log_date") == DAY), Criteria("12:00:00")))
+    _, details = final_plan(search(store.clicks(), Criteria("12:00:00", first_day=DAY, last_day=DAY)))
     pruned = re.search("PartitionFilters: (.*)", details)[1]
     assert "= clicks" in pruned and f"= {DAY}" in pruned
 
