@@ -57,7 +57,7 @@ MENU = {
 def run_commands(commands: DataFrame, log: DataFrame, journal: Journal) -> DataFrame:
     """The ``status`` of every command (``ok``, ``invalid`` or ``skipped``) and, if it is ok, its ``total``.
 
-    Commands with the same job share one pass over the log, however many there are.
+    Commands with the same job run together and share their pass over the log.
     """
     script = _checked(commands)
     entries = script.select("command_id", "menu_choice", "typed_input", "status")

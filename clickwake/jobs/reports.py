@@ -104,7 +104,8 @@ def publish_daily_reports(
 def update_site_reach(log: DataFrame, output: str, suffixes: Sequence[str] = DEFAULT_SUFFIXES) -> DataFrame:
     """Store user sketches for the days in ``log``, and return the weekly reach on all days stored so far.
 
-    A daily run passes only the new day: the reach comes from ``<output>/site_sketches`` alone.
+    A daily run passes only the days that changed, each with all its clicks: the reach comes from
+    ``<output>/site_sketches`` alone.
     """
     stored = _replace_days(sketches.daily_site_sketches(log, suffixes), f"{output}/site_sketches")
     return sketches.weekly_site_reach(stored)

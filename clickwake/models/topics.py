@@ -1,7 +1,7 @@
 """Topics of queries, learned from judged queries with naive Bayes.
 
-Chinese queries have no word boundaries, so the text is read as pairs of characters. The sites that a query's
-users click are features too, which places queries whose text says nothing.
+Chinese queries have no word boundaries, so the text is read as characters and pairs of them. The hosts that a
+query's users click are features too, which places queries whose text says nothing.
 """
 
 from pyspark.ml import Pipeline
