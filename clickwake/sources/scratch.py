@@ -5,8 +5,12 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickwake.session import defaults
 from clickwake.sources import files
 
+# Nothing reads the shuffles behind a written table again, so they need not wait for the garbage collector.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session may do without the setting."""
@@ -32,7 +36,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     own_folder = new_folder(spark, "step")
-    rows.write.parquet(own_folder)
+    with defaults(spark, _FREE_SHUFFLES):
+        rows.write.parquet(own_folder)
     file_system, location = files.locate(spark, own_folder)
     file_system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(own_folder)
