@@ -17,18 +17,8 @@ from clickwake.llm.rows import packed, unpacked
 from clickwake.llm.slabs import Slab, per_text, strings
 from clickwake.sources.scratch import materialize
 
-STATISTICS = (
-    "n_words",
-    "word_chars",
-    "n_symbols",
-    "n_dup_lines",
-    "n_repeat_words",
-    "n_lines",
-    "n_capitals",
-    "n_marks",
-    "n_marked_words",
-    "n_doubled_words",
-)
+BASE_STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+STATISTICS = (*BASE_STATISTICS, "n_capitals", "n_marks", "n_marked_words")
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -58,9 +48,8 @@ def with_rule_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
 
     Words end at ASCII white space, and ``word_chars`` counts their code points. Symbols are ``#*$%&|<>``, marks are all
     ASCII punctuation, and a marked word ends in one. Lines end at a line feed and count if they hold a word; a
-    duplicate equals an earlier line. Repeat words lie in a three-word window that the text has twice or more, and a
-    doubled word equals the one before it. The fixed rules fail under :data:`MIN_WORDS` words or over
-    :data:`MAX_REPEAT_PERCENT` percent of repeat words.
+    duplicate equals an earlier line. Repeat words lie in a three-word window that the text has twice or more. The
+    fixed rules fail under :data:`MIN_WORDS` words or over :data:`MAX_REPEAT_PERCENT` percent of repeat words.
 
     A null or empty text has all counts zero and so fails. Each row is measured on its own, however long or repeated.
     """
@@ -77,7 +66,7 @@ def fit_quality_model(
     id_column: str = "doc_id",
     trees: int = 100,
     rows_per_tree: int = 256,
-    contamination: float = 0.03,
+    contamination: float = 0.01,
     max_training_rows: int = 10_000,
     false_rejection_cost: float = 2.0,
     seed: int = 0,
@@ -111,8 +100,7 @@ def fit_quality_model(
 
 def judge_documents(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per input row, with its id, statistics and the verdict of a model fitted to these labels."""
-    measured = with_rule_statistics(docs.select(id_column, text), text).drop(text)
-    measured = materialize(measured)
+    measured = materialize(with_rule_statistics(docs.select(id_column, text), text).drop(text))
     return fit_quality_model(measured, labels, id_column).judge(measured)
 
 
@@ -124,16 +112,16 @@ def keep_good_documents(docs: DataFrame, labels: DataFrame, id_column: str = "do
 
 
 def _features() -> list[Column]:
-    """Rates rather than counts, so that a document is not unusual for being long."""
+    """Rates rather than counts, so that a document is not unusual for being long.
+
+    Repetition is left to the fixed rule: most good documents have none, so the few with some would be isolated at once.
+    """
     rates = [
         ("word_chars", "n_words"),
         ("n_symbols", "n_words"),
-        ("n_dup_lines", "n_lines"),
-        ("n_repeat_words", "n_words"),
         ("n_capitals", "word_chars"),
         ("n_marks", "word_chars"),
         ("n_marked_words", "n_words"),
-        ("n_doubled_words", "n_words"),
     ]
     return [F.col(part) / F.greatest(whole, F.lit(1)) for part, whole in rates]
 
@@ -171,18 +159,15 @@ def _statistics(slab: Slab) -> pa.Array:
     rows = slab.rows_of(starts)
     words = _numbered(strings(slab.data[in_word], ends - starts))
     word_bytes = np.bincount(rows, ends - starts, len(slab)).astype(np.int64)
-    lines, repeated_lines = _lines(slab, starts)
     counts = {
         "n_words": slab.count(starts),
         "word_chars": word_bytes - slab.count(np.flatnonzero(slab.between("\x80", "\xbf"))),
         "n_symbols": slab.count(marks[np.isin(slab.data[marks], list(b"#*$%&|<>"))]),
-        "n_dup_lines": slab.count(repeated_lines),
+        "n_dup_lines": slab.count(_repeated_lines(slab, starts)),
         "n_repeat_words": slab.count(starts[_in_repeated_window(words, rows)]),
-        "n_lines": slab.count(lines),
         "n_capitals": slab.count(np.flatnonzero(capitals)),
         "n_marks": slab.count(marks),
         "n_marked_words": slab.count(starts[is_mark[ends - 1]]),
-        "n_doubled_words": slab.count(starts[1:][(words[1:] == words[:-1]) & (rows[1:] == rows[:-1])]),
     }
     return pa.StructArray.from_arrays([counts[name] for name in STATISTICS], STATISTICS)
 
@@ -192,13 +177,13 @@ def _numbered(pieces: pa.Array) -> np.ndarray:
     return pieces.dictionary_encode().indices.to_numpy().astype(np.int64)
 
 
-def _lines(slab: Slab, word_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The starts of the lines that hold a word, and of those among them that equal an earlier line of their text."""
+def _repeated_lines(slab: Slab, word_starts: np.ndarray) -> np.ndarray:
+    """The starts of the lines that hold a word and equal an earlier line of their text."""
     in_line = slab.data != ord("\n")
     starts, ends = slab.runs(in_line)
     lines = _numbered(strings(slab.data[in_line], ends - starts)) * len(slab) + slab.rows_of(starts)
     has_word = np.searchsorted(word_starts, ends) > np.searchsorted(word_starts, starts)
-    return starts[has_word], starts[has_word & pd.Index(lines).duplicated()]
+    return starts[has_word & pd.Index(lines).duplicated()]
 
 
 def _in_repeated_window(words: np.ndarray, rows: np.ndarray) -> np.ndarray:

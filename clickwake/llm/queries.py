@@ -48,8 +48,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's rule statistics, anomaly score, and whether it is kept."""
     judged = quality.judge_documents(read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "labels"))
-    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return judged.select("doc_id", *counts, "base_failed", "kept", "anomaly_score")
+    return judged.select("doc_id", *quality.BASE_STATISTICS, "base_failed", "kept", "anomaly_score")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
