@@ -28,7 +28,7 @@ GEAR = np.array([xxh32_intdigest(bytes([value])) >> 16 for value in range(256)],
 
 @dataclass(frozen=True)
 class Chunking:
-    """A chunk ends where the hash's top ``mask_bits`` are zero, which gives ``min_size + 2**mask_bits`` bytes on average.
+    """A chunk ends where the hash's top ``mask_bits`` are zero, after ``min_size + 2**mask_bits`` bytes on average.
 
     The defaults leave several whole chunks inside a passage of fifty words.
     """

@@ -45,7 +45,8 @@ class ChainModel:
             log_total, marginals, moves = _forward_backward(scores, transitions, layers)
             value = log_total - scores[truth].sum() - np.vdot(true_moves, transitions)
             errors = np.asfortranarray(marginals - truth)
-            gradient = np.vstack((sum(sum_rows_by(template, errors, len(used)) for template in compact), moves - true_moves))
+            by_feature = sum(sum_rows_by(template, errors, len(used)) for template in compact)
+            gradient = np.vstack((by_feature, moves - true_moves))
             return value + penalty * np.vdot(parameters, parameters) / 2, gradient + penalty * parameters
 
         fitted = minimize(loss, np.zeros((len(used) + TAGS, TAGS)), steps)

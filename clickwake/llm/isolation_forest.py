@@ -9,9 +9,10 @@ import numpy as np
 
 @dataclass(frozen=True)
 class IsolationForest:
-    """Complete binary trees, one per row of each array. Node 1 is the root, and node ``n`` leads to ``2n`` and ``2n + 1``.
+    """Complete binary trees, one per row of each array.
 
-    A node that is not split has an infinite cut and so passes its points down to the left.
+    Node 1 is the root, and node ``n`` leads to ``2n`` and ``2n + 1``. A node that is not split has an infinite cut and
+    so passes its points down to the left.
     """
 
     features: np.ndarray
@@ -37,7 +38,8 @@ class IsolationForest:
                 feature = features[tree, node] = varying[random.integers(varying.size)]
                 values = points[:, feature]
                 cut = cuts[tree, node] = random.uniform(values.min(), values.max())
-                pending += [(2 * node, depth + 1, points[values <= cut]), (2 * node + 1, depth + 1, points[values > cut])]
+                pending.append((2 * node, depth + 1, points[values <= cut]))
+                pending.append((2 * node + 1, depth + 1, points[values > cut]))
         return cls(features, cuts, path_lengths, mean_path_length(largest))
 
     def anomaly_scores(self, points: np.ndarray) -> np.ndarray:

@@ -27,7 +27,7 @@ _FINDINGS = "array<struct<paragraph: int, family: string, probability: double, s
 
 @dataclass(frozen=True)
 class LicenseModel:
-    """Calibrated scores per family, the first of which is unknown, and each template's word pairs as feature numbers."""
+    """Calibrated weights per family, unknown first, and each template's word pairs as feature numbers."""
 
     families: Sequence[str]
     vocabulary: Sequence[str]
@@ -108,7 +108,7 @@ def classify_paragraphs(
             constant(templates, "array<struct<family: string, pairs: array<int>>>"),
             lambda template: template["family"] == F.col("family"),
         ),
-        lambda template: F.try_divide(F.size(F.array_intersect(template["pairs"], "features")), F.size(template["pairs"])),
+        lambda template: _share_held(template["pairs"], F.col("features")),
     )
     similarity = F.zeroifnull(F.array_max(overlaps)).alias("similarity")
     named = scored.withColumn("family", family)
@@ -134,13 +134,13 @@ def scan_licenses(
         "paragraph", "family", "probability", "similarity", (F.col("similarity") >= min_similarity).alias("confirmed")
     )
     is_finding = (F.col("family") != UNKNOWN) & (F.col("probability") >= min_probability)
-    paragraphs = classify_paragraphs(docs, model, id_column, text)
-    findings = paragraphs.groupBy("key").agg(F.sort_array(F.collect_list(F.when(is_finding, finding))).alias("findings"))
+    by_document = classify_paragraphs(docs, model, id_column, text).groupBy("key")
+    findings = by_document.agg(F.sort_array(F.collect_list(F.when(is_finding, finding))).alias("findings"))
     rows = docs.select(document_key(id_column, text).alias("key")).join(findings, "key", "left")
     rows = rows.withColumn("findings", F.coalesce("findings", F.array().cast(_FINDINGS)))
 
     confirmed = F.filter("findings", lambda found: found["confirmed"])
-    ranked = F.transform(confirmed, lambda found: F.struct((-found["probability"]).alias("doubt"), found.alias("found")))
+    ranked = F.transform(confirmed, lambda found: F.struct(-found["probability"], found.alias("found")))
     return rows.select(
         F.col("key.id").alias(id_column),
         F.coalesce(F.array_min(ranked)["found"]["family"], F.lit(UNKNOWN)).alias("license"),
@@ -149,6 +149,10 @@ def scan_licenses(
     )
 
 
+def _share_held(wanted: Column, held: Column) -> Column:
+    return F.try_divide(F.size(F.array_intersect(wanted, held)), F.size(wanted))
+
+
 def _with_ngrams(rows: DataFrame, text: str) -> DataFrame:
     """Replace a text by a row for each ``ngram``: every lower-cased word, and every two in a row."""
     others = [name for name in rows.columns if name != text]
@@ -168,7 +172,7 @@ def _collect_ngrams(examples: DataFrame) -> list[tuple[list[str], str]]:
     ]
 
 
-def _fit_weights(rows: Sequence[Sequence[int]], labels: np.ndarray, shape: tuple[int, int], penalty: float) -> np.ndarray:
+def _fit_weights(rows: list[list[int]], labels: np.ndarray, shape: tuple[int, int], penalty: float) -> np.ndarray:
     features = np.array([feature for row in rows for feature in row], np.intp)
     owners = np.repeat(np.arange(len(rows)), [len(row) for row in rows])
 

@@ -8,7 +8,7 @@ dual. Each document has one source, so its Hessian is diagonal and a Newton step
 Sources, tilts and the histogram of sizes all stay in tables, so there may be any number of sources.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,15 +22,10 @@ from clickwake.sources.scratch import materialize
 TOLERANCE = 1e-6
 MAX_NEWTON_STEPS = 100
 
-# Documents of one source and size are numbered in this many independent runs, so that no task gets all copies of a text.
+# Documents of one source and size are numbered in this many separate runs, so no task gets all copies of a text.
 RUNS_PER_SIZE = 1024
 
 
-def source_sizes(docs: DataFrame, size: Column, source: str = "source") -> DataFrame:
-    """Each ``source``, null included, with the tokens that it holds as ``source_size``."""
-    return materialize(docs.groupBy(F.col(source).alias("source")).agg(F.sum(_tokens(size)).alias("source_size")))
-
-
 def with_cycled_weights(sources: DataFrame, weights: Sequence[float]) -> DataFrame:
     """Deal out the weights in turn, again and again, to the sources in code point order with null last."""
     ordered = packed(sources, place=F.struct(F.isnull("source").alias("unnamed"), "source")).orderBy("place")
@@ -64,7 +59,7 @@ def with_targets(sources: DataFrame, budget_share: float, max_copies: int) -> Da
 
 def balance_sources(
     docs: DataFrame,
-    targets: DataFrame,
+    targets: DataFrame | Callable[[DataFrame], DataFrame],
     size: Column,
     max_copies: int = 2,
     id_column: str = "doc_id",
@@ -72,6 +67,8 @@ def balance_sources(
 ) -> DataFrame:
     """Decide how often to take each document so that every source meets its row ``(source, target)`` of tokens.
 
+    The targets may be given as a function of the table ``(source, source_size)``, which saves a pass over the texts.
+
     Adds ``size``, ``source_size``, ``target``, the tilted ``rate`` and ``copies``, replacing input columns of those
     names. The copies are the rate rounded down or up. Rounding runs systematically from a source's longest document to
     its shortest, so it moves the source's tokens by at most half its longest document. Reruns agree.
@@ -93,6 +90,9 @@ def balance_sources(
     )
     runs = materialize(rows.groupBy("origin", "size", "run").agg(F.count("*").alias("documents")))
     histogram = materialize(runs.groupBy("origin", "size").agg(F.sum("documents").alias("documents")))
+    if callable(targets):
+        by_source = histogram.groupBy(F.col("origin.name").alias("source"))
+        targets = targets(by_source.agg(F.sum(F.col("size") * F.col("documents")).alias("source_size")))
     goals = targets.groupBy(_origin("source").alias("origin")).agg(F.max("target").cast("double").alias("target"))
     rates = _tilted_rates(histogram, goals, max_copies)
 

@@ -1,8 +1,8 @@
 """Packing documents into training sequences by conflict-constrained best-fit decreasing.
 
 After Ding and others, "Fewer truncations improve language modeling", 2024: only a document longer than a sequence is
-cut, and each piece goes into the fullest sequence that has room. Here a sequence must also be compatible. It never holds
-two members of one duplicate cluster, from which a model would learn to copy, and it mixes only a few sources.
+cut, and each piece goes into the fullest sequence that has room. Here a sequence must also be compatible. It never
+holds two members of one duplicate cluster, from which a model would learn to copy, and it mixes only a few sources.
 """
 
 from bisect import bisect_left, insort
@@ -89,8 +89,8 @@ def pack_documents(
     ``n_tokens`` (the piece within its document), ``sequence_id`` and ``offset`` (the piece within its sequence).
 
     ``size`` defaults to the words of the text, and ``cluster`` to equal texts; a row whose cluster is null also falls
-    back on its text. Pieces are dealt by hash, regardless of source and cluster, into pools of about ``pieces_per_pool``
-    that are packed independently, and ties are broken by that hash, so reruns agree.
+    back on its text. Pieces are dealt by hash, regardless of source and cluster, into pools of about
+    ``pieces_per_pool`` that are packed independently, and ties are broken by that hash, so reruns agree.
 
     Null is a source like any other, and ids may be null. A row without tokens is one empty piece with a null sequence.
     Other columns are ignored, whatever their names. No rows give no rows.
@@ -112,8 +112,8 @@ def pack_documents(
         sizes = pool["n_tokens"].to_pylist()
         places = packer.place(zip(sizes, _numbers(pool["source"]), _numbers(pool["cluster"]), strict=True))
         bins, offsets = np.array(list(places), np.int64).T
-        sequence_ids = pa.array(bins * pools + pool["pool"].to_numpy())
-        return pool.drop(["shuffled", "pool"]).append_column("sequence_id", sequence_ids).append_column("offset", [offsets])
+        placed = pool.append_column("sequence_id", [bins * pools + pool["pool"].to_numpy()])
+        return placed.append_column("offset", [offsets]).drop(["shuffled", "pool"])
 
     nowhere = F.lit(None).cast("long")
     empty = pieces.where("n_tokens = 0").withColumns({"sequence_id": nowhere, "offset": nowhere})
@@ -122,9 +122,7 @@ def pack_documents(
     return dealt.groupBy("pool").applyInArrow(pack, empty.schema).unionByName(empty)
 
 
-def sequence_texts(
-    docs: DataFrame, placements: DataFrame, id_column: str = "doc_id", text: str = "text"
-) -> DataFrame:
+def sequence_texts(docs: DataFrame, placements: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """Each sequence of documents packed by their words, as ``(sequence_id, n_tokens, pieces)``.
 
     The pieces, in order, hold their ``offset``, ``id``, ``copy``, ``start`` and ``text``. A piece's text runs from its

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickwake.llm.isolation_forest import IsolationForest
-from clickwake.llm.rows import packed, unpacked
+from clickwake.llm.rows import packed, training_sample, unpacked
 from clickwake.llm.slabs import Slab, per_text, strings
 from clickwake.sources.scratch import materialize
 
@@ -123,12 +123,13 @@ def _features() -> list[Column]:
         ("n_marks", "word_chars"),
         ("n_marked_words", "n_words"),
     ]
-    return [F.col(part) / F.greatest(whole, F.lit(1)) for part, whole in rates]
+    return [(F.col(part) / F.greatest(whole, F.lit(1))).alias(f"{part}_rate") for part, whole in rates]
 
 
 def _sample(examples: DataFrame, rows: int, seed: int) -> np.ndarray:
-    chosen = examples.orderBy(F.xxhash64("id", F.lit(seed)), *STATISTICS).limit(rows).select(_features())
-    return np.array(chosen.collect(), float).reshape(-1, len(chosen.columns))
+    features = _features()
+    chosen = training_sample(examples.select("id", *features), examples.count(), rows, seed)
+    return np.array([row[1:] for row in chosen], float).reshape(-1, len(features))
 
 
 def _anomaly_score(forest: IsolationForest) -> Column:

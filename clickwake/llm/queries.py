@@ -35,7 +35,7 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's shard of eight and slot there, and its shard once a ninth is added, with a checksum of its text."""
+    """Every document's checksum, its shard of eight and slot there, and its shard once a ninth is added."""
     described = read_corpus_table(spark, data_dir).select(
         "doc_id",
         (F.length(utf8("text")).cast("long") + 1).alias("size"),
@@ -61,8 +61,11 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mix_by_words(docs: DataFrame, size: Column) -> DataFrame:
     """Add how many ``copies`` of each document the production mix takes."""
-    sources = mixing.with_cycled_weights(mixing.source_sizes(docs, size), SOURCE_WEIGHTS)
-    return mixing.balance_sources(docs, mixing.with_targets(sources, BUDGET_SHARE, MAX_COPIES), size, MAX_COPIES)
+
+    def targets(sources: DataFrame) -> DataFrame:
+        return mixing.with_targets(mixing.with_cycled_weights(sources, SOURCE_WEIGHTS), BUDGET_SHARE, MAX_COPIES)
+
+    return mixing.balance_sources(docs, targets, size, MAX_COPIES)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +77,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chunk_deduplicated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's text without the passages that occur earlier in the corpus, and the byte ranges that were cut."""
+    """Every document's text without the passages that occur earlier in the corpus, and the ranges cut out."""
     cut = chunk_dedup.remove_repeated_chunks(read_corpus_table(spark, data_dir).select("doc_id", "text"))
     return cut.select("doc_id", *_removal_summary(), "removed", "kept_text")
 

@@ -8,7 +8,7 @@ import json
 from collections.abc import Mapping, Sequence
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -41,6 +41,15 @@ def unpacked(rows: DataFrame, *results: Column | str) -> DataFrame:
     return both.drop(*both.schema[holder].dataType.names).select("*", f"{holder}.*").drop(holder)
 
 
+def training_sample(rows: DataFrame, total: int, size: int, seed: int = 0) -> list[Row]:
+    """A repeatable choice of at most ``size`` distinct rows out of ``total``.
+
+    Only about twice as many ever leave the scan, however many tasks it has.
+    """
+    ticket = F.pmod(F.xxhash64(F.lit(seed), *rows.columns), F.lit(max(total, 1)))
+    return rows.where(ticket < 2 * size).distinct().orderBy(ticket, *rows.columns).limit(size).collect()
+
+
 def constant(value: object, data_type: str) -> Column:
     """Nested lists and dictionaries as one literal, which the plan takes in a single step however large it is."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

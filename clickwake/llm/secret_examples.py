@@ -41,8 +41,9 @@ _STATEMENTS = (
 
 _PROSE = (
     "Please reset your password before Monday, and keep the key under the mat. It is no secret that this token of our "
-    "gratitude was well-deserved; authorization requirements (see RFC 6749) are BASIC knowledge! The password is wrong. "
-    "Internationalization took 12 months, didn't it? Die Schlüsselübergabe est prévue mañana. Key: value pairs follow."
+    "gratitude was well-deserved; authorization requirements (see RFC 6749) are BASIC knowledge! The password is "
+    "wrong. Internationalization took 12 months, didn't it? Die Schlüsselübergabe est prévue mañana. Key: value pairs "
+    "follow."
 )
 
 

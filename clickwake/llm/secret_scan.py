@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickwake.llm.crf import BEGIN, INSIDE, OUTSIDE, ChainModel
-from clickwake.llm.rows import packed, unpacked
+from clickwake.llm.rows import packed, training_sample, unpacked
 from clickwake.llm.secret_examples import Example, made_up_examples
 from clickwake.llm.secret_features import FEATURE_COUNT, tokenize
 from clickwake.llm.slabs import Slab, per_text, strings
@@ -63,21 +63,20 @@ def train_secret_tagger(
     looks like here; those in which a fixed pattern matches are left out. ``made_up`` examples put random credentials
     and look-alikes amid their words. Without usable passages, as with an empty table, built-in prose stands in.
     """
-    shuffled = F.xxhash64(text)
-    start = F.pmod(shuffled, F.greatest(F.length(text) - passage_length, F.lit(0)) + 1).cast("int") + 1
-    passages = docs.where(F.col(text) != "").select(shuffled.alias("order"), F.substring(text, start, passage_length))
-    sample = dict(passages.orderBy("order").limit(max_passages).collect()).values()
-    ordinary = [passage for passage in sample if not any(_matches(passage, kind) for kind in PATTERNS)]
+    start = F.pmod(F.xxhash64(text), F.greatest(F.length(text) - passage_length, F.lit(0)) + 1).cast("int") + 1
+    passages = docs.select(F.explode(F.array(F.substring(text, start, passage_length))).alias("passage"))
+    sample = training_sample(passages.where("passage != ''"), docs.count(), max_passages)
+    ordinary = [passage for (passage,) in sample if not any(_matches(passage, kind) for kind in PATTERNS)]
     return fit_tagger([*((passage, ()) for passage in ordinary), *made_up_examples(made_up, ordinary)])
 
 
 def scan_secrets(docs: DataFrame, tagger: ChainModel, text: str = "text", placeholder: str = "[SECRET]") -> DataFrame:
     """Add the ``secrets`` of each whole text and its ``redacted_text``, replacing input columns of those names.
 
-    A secret has a ``kind``, and a ``start``, ``end`` (exclusive) and ``value_start`` in code points. The matches of each
-    pattern are leftmost and do not overlap, and an assignment needs a value of :data:`MIN_VALUE_LENGTH` characters. The
-    tagger adds the spans that no match contains. Secrets are ordered by start, and ties as in :data:`KINDS`. Redaction
-    replaces each run of overlapping values by the placeholder.
+    A secret has a ``kind``, and a ``start``, ``end`` (exclusive) and ``value_start`` in code points. A pattern's
+    matches are leftmost and do not overlap, and the tagger adds the spans that no match contains. Values need
+    :data:`MIN_VALUE_LENGTH` characters. Secrets are ordered by start, and ties as in :data:`KINDS`. Redaction replaces
+    each run of overlapping values by the placeholder.
 
     Null and empty texts have no secrets and stay as they are. Each row is scanned on its own, however often it is
     repeated and whatever its other columns hold. No rows give no rows.

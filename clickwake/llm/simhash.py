@@ -164,7 +164,8 @@ def _in_cells(points: DataFrame, max_distance: int, segment_bits: int) -> DataFr
     top_bit = count.bitwiseAND(F.bitwise_not(F.shiftrightunsigned(count, 1)))
     cell = F.xxhash64("grid", F.col("point").bitwiseXOR(top_bit).bitwiseAND(F.col("axes")))
     visits = F.col("axis") != 0
-    return moved.where(~visits | (count != 0)).select("fingerprint", "point", cell.alias("cell"), visits.alias("visits"))
+    on_grid = moved.where(~visits | (count != 0))
+    return on_grid.select("fingerprint", "point", cell.alias("cell"), visits.alias("visits"))
 
 
 def _mask(bits: int) -> Column:

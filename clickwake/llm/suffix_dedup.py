@@ -56,7 +56,7 @@ def remove_repeated_strings(
 
 
 def _stretch_places(keyed: DataFrame, length: int) -> DataFrame:
-    """Where each stretch lies, with hashes of its bytes (``digest``) and of those that all its windows hold (``core``)."""
+    """Where each stretch lies, with hashes of its bytes (``digest``) and of what all its windows hold (``core``)."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -63,11 +63,8 @@ def odd_documents() -> list[Document]:
 
 def documents(spark: SparkSession, rows: Sequence[Document], clashing: Sequence[str] = ()) -> DataFrame:
     """A table of documents, with further columns that hold their own names."""
-    records = [
-        {"doc_id": doc_id, "text": text, "lang": source and "en", "source": source, "n_chars": text and len(text) or None}
-        for doc_id, text, source in rows
-    ]
-    table = pa.Table.from_pylist(records, DOCUMENTS)
+    records = [(doc_id, text, source and "en", source, len(text) if text else None) for doc_id, text, source in rows]
+    table = pa.Table.from_struct_array(pa.array(records, pa.struct(DOCUMENTS)))
     for name in clashing:
         table = table.append_column(name, pa.array([name] * len(rows), pa.string()))
     return spark.createDataFrame(table)

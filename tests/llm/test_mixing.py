@@ -14,7 +14,7 @@ from tests.llm import corpus
 def reshared_targets(sizes: dict) -> dict:
     ordered = sorted(sizes, key=lambda source: (source is None, source or ""))
     weights, targets, budget = dict(zip(ordered, cycle((3, 1, 2)))), {}, 1.5 * sum(sizes.values())
-    while full := [source for source in weights if budget * weights[source] / sum(weights.values()) > 2 * sizes[source]]:
+    while full := [name for name in weights if budget * weights[name] / sum(weights.values()) > 2 * sizes[name]]:
         for source in full:
             targets[source] = 2 * sizes[source]
             budget -= targets[source]
@@ -68,7 +68,7 @@ def test_rates_are_tilted_exponentially_and_reruns_agree(spark):
         for doc_id, source in zip(range(1600), cycle([*shares, "unwanted"]))
     ]
     totals = {source: sum(size for _, own, size in rows if own == source) for source in shares}
-    targets = spark.createDataFrame([(name, shares[name] * totals[name]) for name in shares], "source string, target double")
+    targets = spark.createDataFrame([(name, shares[name] * totals[name]) for name in shares], ["source", "target"])
     docs = spark.createDataFrame(rows, "doc_id long, source string, tokens long")
     mixed, again = (mixing.balance_sources(own, targets, F.col("tokens")) for own in (docs, docs.repartition(5)))
     assert corpus.bag(mixed) == corpus.bag(again)

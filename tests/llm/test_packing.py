@@ -68,11 +68,11 @@ def test_odd_rows_can_be_read_back_from_their_sequences(spark, monkeypatch):
     empty = Counter((doc_id, 0) for doc_id, text, _ in rows if not corpus.words_of(text))
     assert corpus.bag(pieces.where("sequence_id IS NULL"), "key.id", "n_tokens") == empty
 
-    texts = sequence_texts(docs, pieces).select(F.inline("pieces")).collect()
+    texts = sequence_texts(docs, pieces).select(F.inline("pieces")).orderBy("start").collect()
     split = [(doc_id, corpus.words_of(text)) for doc_id, text, _ in rows]
     expected = [(doc_id, at, *words[at : at + 100]) for doc_id, words in split for at in range(0, len(words), 100)]
     assert Counter((piece.id, piece.start, *corpus.words_of(piece.text)) for piece in texts) == Counter(expected)
-    assert "".join(text for _, text in sorted((piece.start, piece.text) for piece in texts if piece.id == 8)) == rows[-1][1]
+    assert "".join(piece.text for piece in texts if piece.id == 8) == rows[-1][1]
     assert sorted(piece.copy for piece in texts if piece.id == 7) == [0, 1, 2, 3, 4]
 
 

@@ -45,7 +45,8 @@ def test_every_stage_takes_effect(spark, data_dirs, monkeypatch):
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_accepts_odd_rows(spark, data_dirs, name, stage):
-    docs = corpus.documents(spark, corpus.odd_documents(), [*corpus.CLASHING_NAMES, "kept", "copies", "secrets", "size"])
+    clashing = [*corpus.CLASHING_NAMES, "kept", "copies", "secrets", "size"]
+    docs = corpus.documents(spark, corpus.odd_documents(), clashing)
     result = stage(spark, docs, data_dirs["sf0.001"])
     if name == "best_fit_packing":
         assert dict(result.groupBy("doc_id").sum("n_tokens").collect()) == dict(words_by_id(docs))

@@ -52,11 +52,10 @@ def test_viterbi_finds_the_best_of_all_taggings(seed):
     random = np.random.default_rng(seed)
     model, lengths = ChainModel(np.zeros((TAGS, 1)), random.normal(size=(TAGS, TAGS))), random.integers(0, 7, 30)
     scores = random.normal(-1, 4, (lengths.sum(), TAGS)) * [0, 1, 1]
-    expected = [
-        tag
-        for chain in np.split(scores, np.cumsum(lengths)[:-1])
-        for tag in max(product(range(TAGS), repeat=len(chain)), key=lambda tags: path_score(tags, chain, model.transitions))
-    ]
+    expected = []
+    for chain in np.split(scores, np.cumsum(lengths)[:-1]):
+        taggings = product(range(TAGS), repeat=len(chain))
+        expected += max((path_score(tags, chain, model.transitions), tags) for tags in taggings)[1]
     assert model.decode(scores, lengths).tolist() == expected
 
 
@@ -110,7 +109,7 @@ def test_held_out_precision_and_recall(spark, tagger):
         whole = sum(found.issuperset(range(*span)) for span in spans)
         hits, misses = hits + whole, misses + len(spans) - whole
         tagged = [secret for secret in row.secrets if secret.kind == "tagged"]
-        false_alarms += sum(all(secret.end <= start or end <= secret.start for start, end in spans) for secret in tagged)
+        false_alarms += sum(all(own.end <= start or end <= own.start for start, end in spans) for own in tagged)
     assert misses <= 0.1 * hits and false_alarms <= 0.03 * hits
 
 
@@ -132,5 +131,6 @@ def test_sample_documents_equal_plain_matching(spark, data_dirs):
     for doc_id, text, _ in corpus.sample_documents(data_dirs["sf0.01"]):
         matches = plain_matches(text)
         kinds, listed = Counter(match[0] for match in matches), ",".join("{}:{}:{}".format(*match) for match in matches)
-        expected.append((doc_id, kinds["assign"], kinds["access"], kinds["hex"], sha256(listed.encode()).hexdigest(), listed))
+        digest = sha256(listed.encode()).hexdigest()
+        expected.append((doc_id, kinds["assign"], kinds["access"], kinds["hex"], digest, listed))
     assert corpus.bag(queries.document_secrets(spark, data_dirs["sf0.01"])) == Counter(expected)

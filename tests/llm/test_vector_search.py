@@ -61,7 +61,7 @@ def test_odd_vectors(spark):
     usable = [(0, [0.5, -0.0001]), (1, [1.0]), (2, []), (3, [0.0, 0.0, 7.0]), (-100, [-1.0, 2.0]), (4, [0.5, -0.0001])]
     others = [(5, None), (6, [1.0, None]), (7, [math.nan]), (100, [-math.inf]), (None, [1.0]), (8, [1e30]), usable[1]]
     rows = spark.createDataFrame(usable + others, "vec_id long, embedding array<double>")
-    rows = rows.withColumns({"vector": quantize("embedding"), "tree": F.lit("x"), "id": F.lit("x"), "score": F.lit("x")})
+    rows = rows.withColumns({"vector": quantize("embedding")} | dict.fromkeys(("tree", "id", "score"), F.lit("x")))
     vectors = {vec_id: [math.floor(1024 * x) for x in vector] for vec_id, vector in usable}
     index = build_index(rows, rows_per_tree=1)
     assert corpus.bag(search_index(index, rows, queries_per_block=1)) == brute_force(vectors, vectors, 10)
