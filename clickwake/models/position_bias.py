@@ -8,8 +8,9 @@ from clickwake.operators.ranks import ordinary_clicks
 from clickwake.operators.skew import Salting
 from clickwake.sources.scratch import materialize
 
-# The exponents that are tried: 0 to 3 in steps of 0.05.
-_EXPONENTS = [step / 20 for step in range(61)]
+# Exponents are tried in steps of a twentieth, this many steps to either side of the best one so far.
+_STEPS_PER_UNIT = 20
+_REACH = 30
 
 
 def rank_decay(log: DataFrame) -> DataFrame:
@@ -74,6 +75,13 @@ def examination_exponent(cells: DataFrame) -> float:
     exponent = F.col("exponent")
     exposure = F.aggregate("ranks", F.lit(0.0), lambda total, rank: total + F.pow(rank, -exponent))
     log_likelihood = F.sum(-exponent * F.col("log_ranks") - F.col("votes") * F.ln(exposure))
-    tried = patterns.withColumn("exponent", F.explode(F.lit(_EXPONENTS)))
-    fit = dict(tried.groupBy("exponent").agg(log_likelihood).collect())
-    return max(_EXPONENTS, key=lambda value: fit.get(value, 0.0) - (value - 1) ** 2 / 2)
+    # The likelihood is concave, so a best value that is not at the edge of those tried is the best of all.
+    centre = _REACH
+    while True:
+        steps = {step / _STEPS_PER_UNIT: step for step in range(centre - _REACH, centre + _REACH + 1)}
+        tried = patterns.withColumn("exponent", F.explode(F.lit(list(steps))))
+        fit = dict(tried.groupBy("exponent").agg(log_likelihood).collect())
+        _, best = max((fit.get(value, 0.0) - (value - 1) ** 2 / 2, value) for value in steps)
+        if abs(steps[best] - centre) < _REACH:
+            return best
+        centre = steps[best]

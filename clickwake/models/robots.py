@@ -2,12 +2,13 @@
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickwake.functions.clock import minute_of_day
 from clickwake.models.examples import in_fixed_order
 from clickwake.operators.columns import row_count, where_present
+from clickwake.operators.ordering import with_running_sum
 from clickwake.sources.scratch import materialize
 
 _NIGHT_ENDS_AT_MINUTE = 6 * 60
@@ -58,14 +59,17 @@ def score_robots(log: DataFrame, labels: DataFrame, seed: int = 1) -> DataFrame:
 def held_out_auc(scores: DataFrame, labels: DataFrame) -> DataFrame:
     """One row with the held-out ``robots`` and ``humans``, and how often such a robot outscores such a human.
 
-    Scores are compared to four decimals, which keeps their histogram small; ties count half.
+    Ties count half.
     """
     histogram = (
         scores.join(where_present(labels, "is_robot").where("held_out"), "u_id")
-        .groupBy(F.round("robot_score", 4).alias("score"))
+        .groupBy("robot_score")
         .agg(F.count_if("is_robot").alias("robots"), F.count_if(~F.col("is_robot")).alias("humans"))
     )
-    outscored = F.sum("humans").over(Window.orderBy("score")) - F.col("humans") / 2
+    # Sorting deals the scores into ranges of about equal size, however closely they lie together.
+    ranges = materialize(histogram.orderBy("robot_score").withColumn("range", F.spark_partition_id()))
+    histogram = with_running_sum(ranges, "humans_so_far", F.col("humans"), [], "range", "robot_score")
+    outscored = F.col("humans_so_far") - F.col("humans") / 2
     robots, humans = F.zeroifnull(F.sum("robots")), F.zeroifnull(F.sum("humans"))
     return histogram.withColumn("wins", F.col("robots") * outscored).agg(
         robots.alias("robots"),

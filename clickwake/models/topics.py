@@ -6,19 +6,17 @@ query's users click are features too, which places queries whose text says nothi
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickwake.functions.urls import host_of
 from clickwake.operators.columns import where_present
 from clickwake.sources.scratch import materialize
-from clickwake.sources.tables import collect_settings
 
 # Features are hashed, so the model has FEATURE_BUCKETS weights per topic however large the log is.
 FEATURE_BUCKETS = 1 << 16
 HOST_BUCKETS = 1 << 14
-MAX_TOPICS = 500
 
 
 def classify_topics(log: DataFrame, labels: DataFrame) -> DataFrame:
@@ -28,19 +26,18 @@ def classify_topics(log: DataFrame, labels: DataFrame) -> DataFrame:
     """
     queries = materialize(_described_queries(log, labels))
     training = where_present(labels, "topic").where(~F.col("held_out"))
-    topics = sorted(row.topic for row in collect_settings(training.select("topic").distinct(), MAX_TOPICS, "topics"))
-    if not topics:
+    votes = materialize(training.groupBy("query_word", "topic").agg(F.count("*").alias("votes")))
+    if votes.isEmpty():
         return queries.select("query_word", F.lit(None).cast("string").alias("topic"), "cnt")
 
-    votes = training.groupBy("query_word", "topic").agg(F.count("*").alias("votes"))
-    topic_number = F.array_position(F.lit(topics), F.col("topic")) - 1
-    examples = votes.join(queries, "query_word").withColumn("label", topic_number)
+    numbering = StringIndexer(inputCol="topic", outputCol="label", stringOrderType="alphabetAsc").fit(votes)
     stages = [
         HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURE_BUCKETS, binary=True),
         NaiveBayes(modelType="complement", weightCol="votes"),
+        IndexToString(inputCol="prediction", outputCol="topic", labels=numbering.labels),
     ]
-    predicted = Pipeline(stages=stages).fit(examples).transform(queries)
-    return predicted.select("query_word", F.get(F.lit(topics), F.col("prediction").cast("int")).alias("topic"), "cnt")
+    model = Pipeline(stages=stages).fit(numbering.transform(votes).drop("topic").join(queries, "query_word"))
+    return model.transform(queries).select("query_word", "topic", "cnt")
 
 
 def held_out_accuracy(predictions: DataFrame, labels: DataFrame) -> DataFrame:
