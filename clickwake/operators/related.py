@@ -4,7 +4,8 @@ Pairing all queries that share a URL is quadratic in the popularity of that URL.
 al., "Efficient similarity joins for near duplicate detection", 2008) avoids it without losing a pair: with
 URLs ordered rarest first, two similar queries must meet on a URL that leaves both enough further URLs to
 reach the required overlap. A query's most popular URLs therefore never propose a pair, though they count
-when a pair is verified.
+when a pair is verified. That spares little of a query with a handful of URLs, so two such queries must
+meet on two URLs at once.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,6 +18,9 @@ from clickwake.sources.scratch import materialize
 # The queries of one URL that one task compares with the others.
 QUERIES_PER_BLOCK = 500
 
+# Queries with up to this many URLs meet on pairs of them.
+SHORT_QUERY = 12
+
 # Keeps rounding from making a filter stricter than the threshold it is derived from.
 _SLACK = 1e-9
 
@@ -25,8 +29,8 @@ def related_queries(log: DataFrame, min_similarity: float = 0.25, min_shared: in
     """Every pair of queries with enough ``shared_urls`` and a high enough Jaccard ``similarity``."""
     if not 0 < min_similarity <= 1:
         raise ValueError("min_similarity must be above 0 and at most 1")
-    links = _ordered_links(materialize(linked_clicks(log).select("query_word", "url").distinct()))
-    pairs = _with_overlap(_candidate_pairs(links, min_similarity - _SLACK, min_shared), links)
+    links = ordered_links(log)
+    pairs = _with_overlap(materialize(candidate_pairs(links, min_similarity, min_shared)), links)
     shared = F.col("shared_urls")
     return pairs.select(
         F.least("small", "large").alias("query_a"),
@@ -36,12 +40,13 @@ def related_queries(log: DataFrame, min_similarity: float = 0.25, min_shared: in
     ).where((shared >= min_shared) & (F.col("similarity") >= min_similarity))
 
 
-def _ordered_links(links: DataFrame) -> DataFrame:
+def ordered_links(log: DataFrame) -> DataFrame:
     """The links to shared URLs, with the query's ``size`` and the number of its URLs ``left`` from this on.
 
     URLs are ordered by tier: a class of popularity, then a hash. Counting tiers instead of numbering URLs
     bounds the window of a query however many URLs it has, and can only overstate what is left.
     """
+    links = materialize(linked_clicks(log).select("query_word", "url").distinct())
     popularity = links.groupBy("url").agg(F.count("*").alias("popularity"))
     tier = F.floor(4 * F.log2("popularity")) * 1024 + F.pmod(F.xxhash64("url"), F.lit(1024))
     tiered = materialize(skew.Salting.measure(links, "url").join(links, popularity, "url").withColumn("tier", tier))
@@ -59,30 +64,69 @@ def _ordered_links(links: DataFrame) -> DataFrame:
     return materialize(tiered.where("popularity > 1").join(tiers, ["query_word", "tier"]).drop("tier"))
 
 
-def _candidate_pairs(links: DataFrame, similarity: float, min_shared: int) -> DataFrame:
+def candidate_pairs(links: DataFrame, min_similarity: float, min_shared: int) -> DataFrame:
+    """The pairs of a ``small`` and a ``large`` query, with their sizes, that :func:`ordered_links` cannot rule out."""
+    similarity = min_similarity - _SLACK
+    on_one_url = links.select("query_word", "size", "left", F.xxhash64("url").alias("key"), "popularity")
+    if min_shared < 2:
+        return _meetings(on_one_url, on_one_url, similarity, min_shared).distinct()
+    is_short = F.col("size") <= SHORT_QUERY
+    on_two_urls = _url_pairs(links.where(is_short), similarity)
+    # Whoever is similar to a long query shares several URLs with it, so its last few propose nothing.
+    may_meet_long = on_one_url.where(F.col("left") > similarity * SHORT_QUERY)
+    with_long = _meetings(may_meet_long, on_one_url.where(~is_short), similarity, min_shared)
+    return _meetings(on_two_urls, on_two_urls, similarity, min_shared).union(with_long).distinct()
+
+
+def _url_pairs(links: DataFrame, similarity: float) -> DataFrame:
+    """Each query's pairs of URLs that another has too, and how many are ``left`` if they are the first two shared."""
+    entry = F.struct("left", F.xxhash64("url").alias("hash"))
+    urls = links.groupBy("query_word", "size").agg(F.sort_array(F.collect_list(entry)).alias("urls"))
+    rarer = urls.select("*", F.posexplode("urls").alias("place", "rarer"))
+    pairs = rarer.select("query_word", "size", "rarer", F.explode(F.slice("urls", 1, F.col("place"))).alias("other"))
+    keyed = pairs.select(
+        "query_word",
+        "size",
+        F.least("rarer.left", F.col("other.left") + 1).alias("left"),
+        F.col("rarer.hash").bitwiseXOR(F.col("other.hash")).alias("key"),
+    ).where(F.col("left") >= similarity * F.col("size"))
+    shared = materialize(keyed.groupBy("key").agg(F.count("*").alias("popularity")).where("popularity > 1"))
+    return skew.Salting.from_sizes(shared, "key", "popularity").join(keyed, shared, "key")
+
+
+def _meetings(smaller: DataFrame, larger: DataFrame, similarity: float, min_shared: int) -> DataFrame:
+    """The queries that meet on a ``key`` which leaves both of them enough URLs."""
     # Sets of sizes a and b are similar enough if they overlap in this fraction of a + b.
     overlap_per_url = similarity / (1 + similarity)
-    prefixes = links.where(F.col("left") >= min_shared)
+    left, size = F.col("left"), F.col("size")
     blocks = _pieces(F.col("popularity"), QUERIES_PER_BLOCK)
-    as_small = prefixes.where(F.col("left") >= 2 * overlap_per_url * F.col("size")).select(
-        "url", F.pmod(F.xxhash64("query_word"), blocks).alias("block"), *_in_role("small")
+    as_small = smaller.where((left >= min_shared) & (left >= 2 * overlap_per_url * size)).select(
+        "key", F.pmod(F.xxhash64("query_word"), blocks).alias("block"), *_in_role("small")
     )
-    as_large = prefixes.where(F.col("left") >= similarity * F.col("size")).select(
-        "url", _each_of(blocks).alias("block"), *_in_role("large")
+    as_large = larger.where((left >= min_shared) & (left >= similarity * size)).select(
+        "key", _each_of(blocks).alias("block"), *_in_role("large")
     )
     needed = overlap_per_url * (F.col("small_size") + F.col("large_size"))
     same_size = F.col("small_size") == F.col("large_size")
     in_order = (F.col("small_size") < F.col("large_size")) | (same_size & (F.col("small") < F.col("large")))
     return (
-        as_small.join(as_large.hint("merge"), ["url", "block"])
+        as_small.join(as_large.hint("merge"), ["key", "block"])
         .where((F.least("small_left", "large_left") >= needed) & in_order)
         .select("small", "small_size", "large", "large_size")
-        .distinct()
     )
 
 
 def _with_overlap(pairs: DataFrame, links: DataFrame) -> DataFrame:
-    """Count the URLs of the smaller query that the larger has too. Large queries are cut into pieces."""
+    """Count the URLs of the smaller query that the larger has too.
+
+    A query with many URLs is cut into pieces, and one with many candidates is salted.
+    """
+    salting = skew.Salting.measure(pairs.select(F.explode(F.array("small", "large")).alias("query")), "query")
+
+    def joined(rows: DataFrame, urls: DataFrame, role: str, further_key: str, how: str) -> DataFrame:
+        keys = [*salting.join_keys(role), further_key]
+        return salting.scatter(rows, role).join(salting.replicate(urls, role), keys, how).drop("salt")
+
     pair_pieces = pairs.withColumn("piece", _each_of(_pieces(F.col("small_size"), skew.ROWS_PER_PIECE)))
     urls_of_small = links.select(
         F.col("query_word").alias("small"),
@@ -90,12 +134,9 @@ def _with_overlap(pairs: DataFrame, links: DataFrame) -> DataFrame:
         "url",
     )
     urls_of_large = links.select(F.col("query_word").alias("large"), "url")
-    return (
-        pair_pieces.join(urls_of_small, ["small", "piece"])
-        .join(urls_of_large, ["large", "url"], "left_semi")
-        .groupBy(*pairs.columns)
-        .agg(F.count("*").alias("shared_urls"))
-    )
+    offered = joined(pair_pieces, urls_of_small, "small", "piece", "inner")
+    shared = joined(offered, urls_of_large, "large", "url", "left_semi")
+    return shared.groupBy(*pairs.columns).agg(F.count("*").alias("shared_urls"))
 
 
 def _in_role(role: str) -> list[Column]:

@@ -47,7 +47,8 @@ def test_components_of_the_sample_data(spark, data_dirs):
 
 
 @pytest.mark.parametrize("min_similarity, min_shared", [(0.25, 2), (0.1, 1), (0.6, 3)])
-def test_related_queries_equal_a_comparison_of_all_pairs(spark, tiny_pieces, min_similarity, min_shared):
+def test_related_queries_equal_a_comparison_of_all_pairs(spark, tiny_pieces, monkeypatch, min_similarity, min_shared):
+    monkeypatch.setattr(related, "SHORT_QUERY", 5)
     generator = random.Random(5)
     urls = {
         f"q{number:02d}": {f"u{int(generator.paretovariate(0.5))}" for _ in range(generator.randint(1, 14))}
@@ -66,8 +67,17 @@ def test_related_queries_equal_a_comparison_of_all_pairs(spark, tiny_pieces, min
 
 def test_a_url_that_every_query_clicks_proposes_no_pair(spark):
     links = [(f"q{number}", url) for number in range(400) for url in ("portal", f"page{number // 2}")]
-    ordered = related._ordered_links(table(spark, "query_word string, url string", links))
-    assert related._candidate_pairs(ordered, 0.25, 2).count() == 200
+    ordered = related.ordered_links(table(spark, "query_word string, url string", links))
+    assert related.candidate_pairs(ordered, 0.25, 2).count() == 200
+
+
+def test_two_popular_urls_per_query_propose_only_true_pairs(spark):
+    generator = random.Random(1)
+    popular = {f"q{number}": frozenset(generator.sample(range(20), 2)) for number in range(1000)}
+    links = [(query, str(url)) for query, urls in popular.items() for url in (*urls, query)]
+    ordered = related.ordered_links(table(spark, "query_word string, url string", links))
+    true_pairs = sum(a == b for a, b in combinations(popular.values(), 2))
+    assert related.candidate_pairs(ordered, 0.25, 2).count() == true_pairs
 
 
 def test_one_step_of_the_keyword_walk(spark):
