@@ -1,21 +1,16 @@
-"""Which searches were used most recently, and which requests a cache of those would answer."""
+"""Which searches were used most recently, and how many others came between two uses of one."""
 
-from collections import deque
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clickwake.operators.columns import where_present
-from clickwake.operators.ordering import first_rows, first_rows_per_key
+from clickwake.operators.ordering import first_rows
 
 # How many searches keep their results.
 CACHE_SIZE = 20
 
-# A history is replayed in one stretch per core, up to this many.
-MAX_STRETCHES = 2000
+# A chunk of the history spans two to the power of this many sequence numbers, or as many smaller chunks.
+CHUNK_BITS = 8
 
 
 def recent_searches(history: DataFrame, n: int = CACHE_SIZE, among: DataFrame | None = None) -> DataFrame:
@@ -39,9 +34,9 @@ def cache_hits(requests: DataFrame, capacity: int = CACHE_SIZE) -> DataFrame:
 
 
 def hit_rate_by_cache_size(requests: DataFrame, max_size: int = 100) -> DataFrame:
-    """For every ``cache_size`` up to ``max_size``, how many of the requests such a cache would have answered.
+    """The cumulative distribution of the requests' places, up to ``max_size``.
 
-    A cache answers exactly the requests whose place is within its size, so one pass serves all sizes.
+    Keeping ``cache_size`` results answers exactly the requests whose place is at most that.
     """
     places = recency_places(requests, max_size).select("place", F.lit(1).alias("requests"))
     every_size = requests.sparkSession.range(1, max_size + 1).select(F.col("id").cast("int"), F.lit(0))
@@ -53,46 +48,32 @@ def hit_rate_by_cache_size(requests: DataFrame, max_size: int = 100) -> DataFram
 
 
 def recency_places(requests: DataFrame, capacity: int) -> DataFrame:
-    """For each request, its search's ``place`` among the ``capacity`` most recently used ones, or 0 if none.
+    """For each request, its search's ``place`` among the ``capacity`` most recently used ones, or 0 if none."""
+    first, last = requests.agg(F.zeroifnull(F.min("seq")), F.zeroifnull(F.max("seq"))).first()
+    steps = requests.select("seq", "search_id", F.col("seq").alias("position"), F.array("search_id").alias("used"))
+    place = F.array_position("before", F.col("search_id")).cast("int")
+    return _with_recent_before(steps, capacity, last - first).select("seq", "search_id", place.alias("place"))
 
-    The history is cut into stretches of about equal length. The list with which a stretch begins follows
-    from the last request of each search in the earlier stretches, so all of them run in parallel.
-    """
-    stretched, stretches = _with_stretch(requests.select("seq", "search_id"))
-    last_requests = stretched.groupBy("search_id", "stretch").agg(F.max("seq").alias("seq"))
-    # A request stays the latest of its search until the start of the next stretch that repeats the search.
-    latest_until = F.lead("stretch", 1, stretches - 1).over(Window.partitionBy("search_id").orderBy("stretch"))
-    inherited = (
-        last_requests.withColumn("until", latest_until)
-        .where(F.col("until") > F.col("stretch"))
-        .select("seq", "search_id", F.explode(F.sequence(F.col("stretch") + 1, "until")).alias("stretch"))
-    )
-    held_at_start = first_rows_per_key(inherited, ["stretch"], [F.desc("seq")], capacity).drop("pos")
-
-    def find_places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        recent: deque[str] = deque(maxlen=capacity)
-        for batch in batches:
-            places = []
-            for search_id in batch["search_id"]:
-                places.append(recent.index(search_id) + 1 if search_id in recent else 0)
-                if places[-1]:
-                    recent.remove(search_id)
-                recent.appendleft(search_id)
-            yield batch.assign(place=places).loc[batch["own"], ["seq", "search_id", "place"]]
-
-    return (
-        stretched.withColumn("own", F.lit(True))
-        .unionByName(held_at_start.withColumn("own", F.lit(False)))
-        .repartitionById(stretches, "stretch")
-        .sortWithinPartitions("seq")
-        .mapInPandas(find_places, "seq bigint, search_id string, place int")
-    )
 
+def _with_recent_before(steps: DataFrame, capacity: int, span: int) -> DataFrame:
+    """Add ``before``: the searches most recently ``used`` at the earlier positions, which lie within ``span``.
+
+    A window looks back only within a chunk. What precedes a chunk is the same question with the chunks as steps.
+    """
 
-def _with_stretch(requests: DataFrame) -> tuple[DataFrame, int]:
-    """Number consecutive runs of ``seq``, cut at its quantiles so that gaps do not unbalance them."""
-    wanted = min(max(requests.sparkSession.sparkContext.defaultParallelism, 2), MAX_STRETCHES)
-    quantiles = requests.approxQuantile("seq", [step / wanted for step in range(1, wanted)], 0.1 / wanted)
-    splits = [float("-inf"), *sorted(set(quantiles) or {0.0}), float("inf")]
-    stretched = Bucketizer(splits=splits, inputCol="seq", outputCol="stretch").transform(requests)
-    return stretched.withColumn("stretch", F.col("stretch").cast("int")), len(splits) - 1
+    def most_recent(latest_first: Column) -> Column:
+        return F.slice(F.array_distinct(latest_first), 1, capacity)
+
+    def earlier_in(window: WindowSpec) -> Column:
+        earlier = window.orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
+        return F.flatten(F.reverse(F.collect_list("used").over(earlier)))
+
+    if not span >> CHUNK_BITS:
+        return steps.withColumn("before", most_recent(earlier_in(Window.partitionBy())))
+    chunked = steps.withColumn("chunk", F.shiftright("position", CHUNK_BITS))
+    in_chunk = F.flatten(F.sort_array(F.collect_list(F.struct("position", "used")), asc=False)["used"])
+    chunks = chunked.groupBy("chunk").agg(most_recent(in_chunk)).toDF("position", "used")
+    inherited = _with_recent_before(chunks, capacity, span >> CHUNK_BITS).select("position", "before")
+    joined = chunked.join(inherited.toDF("chunk", "inherited"), "chunk")
+    before = most_recent(F.concat(earlier_in(Window.partitionBy("chunk")), "inherited"))
+    return joined.select(*steps.columns, before.alias("before"))
