@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickwake import plans
 from clickwake.functions.tokens import SPLIT_RULES
 from clickwake.functions.urls import DEFAULT_SUFFIXES
-from clickwake.jobs import load, menu, merge, redo, reports, search
+from clickwake.jobs import load, menu, merge, redo, repair, reports, search
 from clickwake.jobs.saved_results import SavedResults
 from clickwake.operators.columns import SITE_RULES
 from clickwake.operators.search import PAGE_SIZE
@@ -22,8 +22,8 @@ from clickwake.session import build_session
 from clickwake.sources import files
 from clickwake.sources.journal import Journal, read_journal_files
 from clickwake.sources.keyed_table import KeyedTable
-from clickwake.sources.raw_logs import read_log_files
 from clickwake.sources.store import ClickStore
+from clickwake.sources.versions import Versions
 from clickwake.streaming.ingest import load_continuously
 from clickwake.streaming.runtime import stream_table
 from clickwake.streaming.searches import track_recent_searches
@@ -31,8 +31,10 @@ from clickwake.streaming.sessions import track_sessions
 from clickwake.streaming.tasks import track_tasks
 from clickwake.streaming.traffic import track_hot_queries, track_site_traffic, track_user_totals
 
-_FOLDER_LOADS = {"replace": load.load_replace, "append": load.load_append, "resume": load.load_resumably}
-_LINE_LOADS = {
+_LOADS = {
+    "replace": load.load_replace,
+    "append": load.load_append,
+    "resume": load.load_resumably,
     "validate": load.load_validated,
     "if-absent": merge.load_if_absent,
     "reload-days": merge.reload_days,
@@ -50,9 +52,7 @@ _TRACKERS = {
 }
 
 # The criteria that a typed condition cannot hold. Each option is named after a field of Criteria.
-_FURTHER_CRITERIA = {
-    "--first-day": {"type": date.fromisoformat, "help": "earlier days are not even read"},
-    "--last-day": {"type": date.fromisoformat},
+_FIELD_CRITERIA = {
     "--min-rank": {"type": int},
     "--max-rank": {"type": int},
     "--min-ordinal": {"type": int},
@@ -60,9 +60,13 @@ _FURTHER_CRITERIA = {
     "--exact-users": {"action": "store_const", "const": True, "help": "user ids must be equal, not contained"},
     "--ignore-case": {"action": "store_const", "const": True},
 }
+_FURTHER_CRITERIA = _FIELD_CRITERIA | {
+    "--first-day": {"type": date.fromisoformat, "help": "earlier days are not even read"},
+    "--last-day": {"type": date.fromisoformat},
+}
 
 _ARGUMENTS = _FURTHER_CRITERIA | {
-    "input": {"help": "folder of raw log files, laid out as log_date=yyyy-MM-dd/<file>"},
+    "input": {"help": "a raw log file, a folder of them, or a folder laid out as log_date=yyyy-MM-dd/<file>"},
     "store": {"help": "folder of the click store"},
     "output": {"help": "folder for the results"},
     "condition": {"help": "start|end+users+keywords+urls, with | between alternatives"},
@@ -71,9 +75,12 @@ _ARGUMENTS = _FURTHER_CRITERIA | {
     "subject": {"choices": list(_TRACKERS)},
     "arrivals": {"help": "folder in which new Parquet files appear"},
     "analysis": {"help": "module and function in clickwake.plans, such as traffic.count_by_site"},
-    "data_dir": {"help": "folder of Parquet tables"},
+    "data_dir": {"help": "folder of a click store, or of Parquet tables"},
+    "table": {"help": "folder of a click store, a cache or a running table"},
+    "--log-date": {"type": date.fromisoformat, "help": "the day of an input that has no folders per day"},
+    "--arguments": {"help": "Parquet table with the arguments of tasks that did not journal them"},
     "--journal": {"help": "folder of the task journals", "required": True},
-    "--mode": {"choices": [*_FOLDER_LOADS, *_LINE_LOADS], "required": True},
+    "--mode": {"choices": list(_LOADS), "required": True},
     "--rule": {"choices": list(SPLIT_RULES), "help": "how lines are split; each mode has a default"},
     "--interval": {"help": "keep running and look for new files this often, such as '1 minute'"},
     "--cache": {"help": "folder that keeps the results of the 20 most recent searches"},
@@ -109,19 +116,21 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="clickwake", description="Load, search and analyse click logs.")
     commands = parser.add_subparsers(metavar="command", required=True)
     for name, run, arguments in (
-        ("load", _load, "input store --mode --rule --journal"),
+        ("load", _load, "input store --mode --log-date --rule --journal"),
         ("follow", _follow, "input store --interval"),
         ("search", _search, f"store condition {' '.join(_FURTHER_CRITERIA)} --cache --journal"),
-        ("search-raw", _search_raw, "input condition --cache --journal"),
+        ("search-raw", _search_raw, f"input condition {' '.join(_FIELD_CRITERIA)} --cache --journal"),
         ("traffic", _traffic, "input period output --site-rule --suffix --journal"),
         ("users", _users, "input output --journal"),
         ("ranks", _ranks, "input output --journal"),
-        ("publish", _publish, "input output --suffix --journal"),
+        ("publish", _publish, "input output --log-date --suffix --journal"),
         ("export", _export, "store output --journal"),
         ("script", _script, "store script --journal"),
         ("track", _track, "subject arrivals output --interval"),
         ("unfinished", _unfinished, "output --journal"),
-        ("redo", _redo, "input store output --suffix --journal"),
+        ("redo", _redo, "input store output --arguments --suffix --journal"),
+        ("repair", _repair, "store --journal"),
+        ("expired", _expired, "table"),
         ("analyse", _analyse, "analysis data_dir --save"),
     ):
         command = commands.add_parser(
@@ -140,10 +149,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load raw log files into a store."""
     store, journal = ClickStore(spark, args.store), Journal(spark, args.journal)
     rule = {"rule": args.rule} if args.rule else {}
-    if args.mode in _FOLDER_LOADS:
-        _FOLDER_LOADS[args.mode](args.input, store, journal, **rule)
-    else:
-        _LINE_LOADS[args.mode](read_log_files(spark, args.input), store, journal, **rule)
+    _LOADS[args.mode](args.input, store, journal, log_date=args.log_date, **rule)
     _print_store(store)
 
 
@@ -157,16 +163,14 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
 def _search(spark: SparkSession, args: argparse.Namespace) -> None:
     """Search a store."""
     store, journal = _existing_store(spark, args.store), Journal(spark, args.journal)
-    caching = {"cache": SavedResults(spark, args.cache), "revision": store.revision()} if args.cache else {}
-    fields = [option.removeprefix("--").replace("-", "_") for option in _FURTHER_CRITERIA]
-    further = {name: value for name, value in vars(args).items() if name in fields and value is not None}
-    _print_hits(search.search_stored_log(store.clicks(), args.condition, journal, **caching, **further))
+    cache = SavedResults(spark, args.cache) if args.cache else None
+    _print_hits(search.search_stored_log(store, args.condition, journal, cache, **_further_criteria(args)))
 
 
 def _search_raw(spark: SparkSession, args: argparse.Namespace) -> None:
     """Search raw log files without loading them."""
-    cache = SavedResults(spark, args.cache) if args.cache else None
-    _print_hits(search.search_raw_files(spark, args.input, args.condition, Journal(spark, args.journal), cache))
+    journal, cache = Journal(spark, args.journal), SavedResults(spark, args.cache) if args.cache else None
+    _print_hits(search.search_raw_files(spark, args.input, args.condition, journal, cache, **_further_criteria(args)))
 
 
 def _traffic(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -190,14 +194,15 @@ def _ranks(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Validate raw log files and publish the daily reports."""
-    published = reports.publish_daily_reports(spark, args.input, args.output, Journal(spark, args.journal), args.suffix)
+    journal = Journal(spark, args.journal)
+    published = reports.publish_daily_reports(spark, args.input, args.output, journal, args.suffix, args.log_date)
     _show(published.where("report_key IS NULL").drop("report_key").orderBy("log_date", "report", ascending=False))
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export a store's daily query counts as JSON lines."""
-    clicks = _existing_store(spark, args.store).clicks()
-    print(f"exported rows: {reports.export_query_counts(clicks, args.output, Journal(spark, args.journal)).count()}")
+    store = _existing_store(spark, args.store)
+    print(f"exported rows: {reports.export_query_counts(store, args.output, Journal(spark, args.journal)).count()}")
 
 
 def _script(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -226,15 +231,30 @@ def _unfinished(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _redo(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run failed and unfinished tasks again. An unfinished replacing load replaces the store."""
+    """Run failed and unfinished tasks again. The input and store serve only tasks that did not journal their own."""
     targets = redo.RedoTargets(args.input, ClickStore(spark, args.store), suffixes=args.suffix)
+    arguments = spark.read.schema(TABLES["task_arguments"]).parquet(args.arguments) if args.arguments else None
     journal_lines = read_journal_files(spark, args.journal)
-    ledger = redo.redo_unfinished(journal_lines, targets, args.output, Journal(spark, args.journal))
-    _show(ledger.orderBy("file_name", "line_no", ascending=False))
+    outcomes = redo.redo_unfinished(journal_lines, targets, args.output, Journal(spark, args.journal), arguments)
+    _show(outcomes.orderBy("file_name", "line_no", ascending=False))
+
+
+def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take out of a store the clicks that repeated loads added."""
+    store = _existing_store(spark, args.store)
+    repair.repair_double_loads(store, Journal(spark, args.journal))
+    _print_store(store)
+    print(f"clicks removed by repairs: {store.removed().count()}")
+
+
+def _expired(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List what earlier runs wrote for a table and it no longer uses, for the storage's own tools to delete."""
+    for path in Versions(spark, args.table).expired():
+        print(path)
 
 
 def _analyse(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a ready-made analysis on a folder of tables."""
+    """Run a ready-made analysis on a store or a folder of tables."""
     available = analyses()
     if args.analysis not in available:
         raise ValueError(f"unknown analysis {args.analysis!r}; 'clickwake analyse --help' lists them")
@@ -245,6 +265,11 @@ def _analyse(spark: SparkSession, args: argparse.Namespace) -> None:
         _show(result)
 
 
+def _further_criteria(args: argparse.Namespace) -> dict[str, object]:
+    fields = [option.removeprefix("--").replace("-", "_") for option in _FURTHER_CRITERIA]
+    return {name: value for name, value in vars(args).items() if name in fields and value is not None}
+
+
 def _existing_store(spark: SparkSession, path: str) -> ClickStore:
     store = ClickStore(spark, path)
     if not store.exists():

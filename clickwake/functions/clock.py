@@ -4,6 +4,8 @@ Logs carry wall-clock times without a zone. A *moment* is such a time as seconds
 so no result depends on the session's time zone or on daylight saving.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -49,6 +51,11 @@ def timestamp_moment(timestamp: Column) -> Column:
     return (timestamp - _epoch()).cast("bigint")
 
 
+def wall_clock(time: datetime) -> Column:
+    """A constant timestamp without zone that reads like the given time."""
+    return F.lit(time.replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
+
+
 def _epoch() -> Column:
     return F.lit("1970-01-01").cast("timestamp_ntz")
 

@@ -40,6 +40,20 @@ def parse_condition(typed: Column) -> Column:
     return _criteria(F.size(slots) <= CONDITION_SLOTS, period, term_slots)
 
 
+def within_bounds() -> Column:
+    """Whether a row's ``visit_time`` lies between its own ``start_time`` and ``end_time``. A null bound is open."""
+    time, start, end = F.col("visit_time"), F.col("start_time"), F.col("end_time")
+    return (start.isNull() | (time >= start)) & (end.isNull() | (time <= end))
+
+
+def meets_criteria() -> Column:
+    """Whether the click in a row meets the parsed criteria columns of the same row."""
+    met = within_bounds()
+    for terms, field in TERM_FIELDS.items():
+        met &= (F.size(terms) == 0) | F.expr(f"exists({terms}, term -> contains({field}, term))")
+    return met
+
+
 def _criteria(valid: Column, period: Column, term_slots: list[Column]) -> Column:
     bounds = [blank_to_null(F.get(F.split(period, r"\|"), index)) for index in range(2)]
     terms = [clean_terms(F.split(slot, r"\|")) for slot in term_slots]

@@ -14,6 +14,7 @@ INFO = "INFO: "
 ERROR_SEPARATOR = " - "
 
 # Beginnings of the information messages that record a task's input and outcome.
+ARGUMENTS = "arguments: "
 SEARCH_INPUT = "search input: "
 PERIOD_INPUT = "period: "
 CACHE_HIT = "cache hit: "

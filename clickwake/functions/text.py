@@ -39,7 +39,11 @@ def query_rank_key(query: Column, rank: Column) -> Column:
     return F.concat(query, F.lit("=>"), rank.cast("string"))
 
 
+def bare_query(query: Column) -> Column:
+    """A logged query such as ``[Spark+SQL]`` in lower case and without its brackets."""
+    return F.lower(F.regexp_replace(query, r"\A\[|\]\z", ""))
+
+
 def query_terms(query: Column) -> Column:
-    """The distinct lower-case terms of a logged query such as ``[Spark+SQL]``."""
-    bare = F.lower(F.regexp_replace(query, r"\A\[|\]\z", ""))
-    return F.array_distinct(F.array_remove(F.split(bare, r"[+\s\u3000]"), ""))
+    """The distinct lower-case terms of a logged query."""
+    return F.array_distinct(F.array_remove(F.split(bare_query(query), r"[+\s\u3000]"), ""))

@@ -1,34 +1,55 @@
-"""Loads of raw log files into the click store. No load removes copies: identical lines are separate clicks."""
+"""Loads of raw log files into the click store. No load removes copies: identical lines are separate clicks.
+
+A load's ``source`` is the path of a delivery, which needs a ``log_date`` unless it has a folder per day, or a table of
+dated lines. Every load journals its arguments, so that one from a path can be redone exactly.
+"""
 
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from datetime import date, datetime
 from itertools import batched
-from typing import Literal
+from typing import Any, Literal
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from clickwake.functions.clock import wall_clock
 from clickwake.jobs import tasks
 from clickwake.operators.journal import parse_journal
 from clickwake.operators.parsing import new_row_id, parse_lines, split_rejects
 from clickwake.schemas import CLICK_COLUMNS
+from clickwake.sources import files
 from clickwake.sources.journal import Journal, read_journal_files
 from clickwake.sources.raw_logs import list_log_files, read_log_files
 from clickwake.sources.store import ClickStore, LoadSummary
 
+Source = str | DataFrame
+
 
-def load_replace(input_folder: str, store: ClickStore, journal: Journal, rule: str = "single") -> DataFrame:
+def load_replace(
+    source: Source, store: ClickStore, journal: Journal, rule: str = "single", log_date: date | None = None
+) -> DataFrame:
     """Make a delivery the whole content of the store, under fresh row keys, and return the stored clicks."""
-    with journal.task(tasks.LOAD):
-        lines = read_log_files(store.spark, input_folder)
+    with journalled_load(tasks.LOAD, source, store, journal, rule, log_date) as lines:
         report_load(store.replace(parse_lines(lines, rule)), journal)
     return store.clicks()
 
 
-def load_append(input_folder: str, store: ClickStore, journal: Journal, rule: str = "collapsed") -> DataFrame:
-    """Add a delivery to the store and return all stored clicks. Appending it again doubles its rows."""
-    with journal.task(tasks.APPEND):
-        lines = read_log_files(store.spark, input_folder)
-        report_load(store.append(parse_lines(lines, rule)), journal)
+def load_append(
+    source: Source,
+    store: ClickStore,
+    journal: Journal,
+    rule: str = "collapsed",
+    log_date: date | None = None,
+    loaded_at: datetime | None = None,
+) -> DataFrame:
+    """Add a delivery to the store and return all stored clicks. Appending it again doubles its rows.
+
+    The rows are stamped with the current time, or with ``loaded_at`` where several calls make up one scheduled load.
+    """
+    with journalled_load(tasks.APPEND, source, store, journal, rule, log_date, loaded_at=loaded_at) as lines:
+        stamped = lines.withColumn("loaded_at", wall_clock(loaded_at)) if loaded_at else lines
+        report_load(store.append(parse_lines(stamped, rule)), journal)
     return store.clicks()
 
 
@@ -52,32 +73,41 @@ def load_catalog_table(
     return rejects
 
 
-def load_validated(lines: DataFrame, store: ClickStore, journal: Journal, rule: str = "collapsed") -> DataFrame:
+def load_validated(
+    source: Source, store: ClickStore, journal: Journal, rule: str = "collapsed", log_date: date | None = None
+) -> DataFrame:
     """Replace the store's content with the lines that pass a strict check, and return the quarantine.
 
     The job fails unless the written clicks and rejects add up to the input.
     """
-    with journal.task(tasks.VALIDATE):
+    with journalled_load(tasks.VALIDATE, source, store, journal, rule, log_date) as lines:
         report_load(store.replace(parse_lines(lines, rule, strict=True)), journal)
-        written, received = store.size(), lines.count()
+        written, received = store.clicks().count() + store.quarantine().count(), lines.count()
         if written != received:
             raise RuntimeError(f"{received} lines were received, but {written} were stored or quarantined")
     return store.quarantine()
 
 
 def load_resumably(
-    input_folder: str, store: ClickStore, journal: Journal, rule: str = "collapsed", files_per_wave: int = 2000
+    source: str,
+    store: ClickStore,
+    journal: Journal,
+    rule: str = "collapsed",
+    log_date: date | None = None,
+    files_per_wave: int = 2000,
 ) -> DataFrame:
-    """Load the files whose task has no end entry in the journal's folder, and return counts per file.
+    """Load the files whose task has no end entry in the journal's folder, and return the store's counts per file.
 
     Files are loaded in waves of one Spark job each, so an interruption costs at most one wave. Every file
     owns its partitions, so loading it again discards what an interrupted attempt wrote. The journal's folder
     must not be shared with the resumable loads of another store.
     """
-    lines = read_log_files(store.spark, input_folder)
-    for wave in batched(_unfinished_files(input_folder, store, journal), files_per_wave):
-        with journal.task(*(file.task for file in wave)):
-            report_load(store.replace_files(parse_lines(_lines_of(wave, lines), rule)), journal)
+    progress = files.absolute(store.spark, journal.folder)
+    with journalled_load(tasks.RESUME, source, store, journal, rule, log_date, progress=progress) as lines:
+        delivered = list_log_files(store.spark, source, log_date)
+        for wave in batched(_unfinished_files(delivered, journal), files_per_wave):
+            with journal.task(*(file.task for file in wave)):
+                report_load(store.replace_files(parse_lines(_lines_of(wave, lines), rule)), journal)
 
     stored = store.clicks("file_name").select("file_name", "u_id", F.lit(True).alias("stored"))
     rejected = store.quarantine().select("file_name", F.lit(None), F.lit(False))
@@ -92,15 +122,32 @@ def load_resumably(
     )
 
 
+@contextmanager
+def journalled_load(
+    task: str, source: Source, store: ClickStore, journal: Journal, rule: str, log_date: date | None, **more: Any
+) -> Iterator[DataFrame]:
+    """Journal a load's arguments, its start and its end or failure, and provide its lines."""
+    is_path = isinstance(source, str)
+    path = files.absolute(store.spark, source) if is_path else None
+    arguments = store_arguments(store) | {"revision": store.revision(), "rule": rule, "log_date": log_date}
+    with journal.call(task, source=path, **arguments, **more):
+        yield read_log_files(store.spark, source, log_date) if is_path else source
+
+
+def store_arguments(store: ClickStore) -> dict[str, str]:
+    """How a journal names a store. Its options are left out, since they may hold credentials."""
+    return {"store": files.absolute(store.spark, store.path), "file_format": store.file_format}
+
+
 def report_load(summary: LoadSummary, journal: Journal) -> None:
     """Journal how many rows a load stored and how many lines it put in quarantine."""
     journal.info(f"stored rows: {summary.stored_rows}", f"rejected lines: {summary.rejected_lines}")
 
 
-def _unfinished_files(input_folder: str, store: ClickStore, journal: Journal) -> Iterator[Row]:
-    delivered = list_log_files(store.spark, input_folder).withColumn("task", _file_task())
-    ended = parse_journal(read_journal_files(store.spark, journal.folder)).where(F.col("kind") == "end")
-    return delivered.join(ended.select("task").distinct(), "task", "left_anti").orderBy("task").toLocalIterator()
+def _unfinished_files(delivered: DataFrame, journal: Journal) -> Iterator[Row]:
+    ended = parse_journal(read_journal_files(delivered.sparkSession, journal.folder)).where(F.col("kind") == "end")
+    pending = delivered.withColumn("task", _file_task()).join(ended.select("task").distinct(), "task", "left_anti")
+    return pending.orderBy("task").toLocalIterator()
 
 
 def _lines_of(wave: Sequence[Row], lines: DataFrame) -> DataFrame:
@@ -113,4 +160,4 @@ def _lines_of(wave: Sequence[Row], lines: DataFrame) -> DataFrame:
 
 
 def _file_task() -> Column:
-    return F.concat(F.lit("load file "), F.col("log_date"), F.lit("/"), F.col("file_name"))
+    return F.concat(F.lit(tasks.LOAD_FILE), F.col("log_date"), F.lit("/"), F.col("file_name"))

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -12,12 +13,13 @@ from clickwake.functions.journal_entries import INFO, PERIOD_INPUT, SEARCH_INPUT
 from clickwake.jobs import tasks
 from clickwake.operators.batch_search import count_hits_per_search
 from clickwake.operators.ranks import count_by_query_rank
+from clickwake.operators.traffic import period_totals
 from clickwake.operators.users import count_by_user
 from clickwake.sources.journal import Journal
 from clickwake.sources.scratch import materialize
-from clickwake.sources.tables import collect_settings
 
-MAX_COMMANDS = 100_000
+# The commands that are journalled and run together. A longer script takes several such waves.
+COMMANDS_PER_WAVE = 4096
 
 
 @dataclass(frozen=True)
@@ -37,6 +39,11 @@ def _matching_clicks(log: DataFrame, commands: DataFrame) -> DataFrame:
     return count_hits_per_search(log, searches).select(F.col("search_id").alias("command_id"), "total")
 
 
+def _clicks_in_periods(log: DataFrame, commands: DataFrame) -> DataFrame:
+    periods = commands.select(F.col("command_id").alias("period_id"), "criteria.start_time", "criteria.end_time")
+    return period_totals(log, periods).withColumnRenamed("period_id", "command_id")
+
+
 def _users(log: DataFrame, commands: DataFrame) -> DataFrame:
     return commands.select("command_id", count_by_user(log).groupBy().count().scalar().alias("total"))
 
@@ -48,7 +55,7 @@ def _query_ranks(log: DataFrame, commands: DataFrame) -> DataFrame:
 MENU = {
     2: MenuItem(tasks.STORED_SEARCH, SEARCH_INPUT, _matching_clicks),
     3: MenuItem(tasks.RAW_SEARCH, SEARCH_INPUT, _matching_clicks),
-    4: MenuItem(tasks.TRAFFIC_REPORT, PERIOD_INPUT, _matching_clicks),
+    4: MenuItem(tasks.TRAFFIC_REPORT, PERIOD_INPUT, _clicks_in_periods),
     5: MenuItem(tasks.USER_REPORT, None, _users),
     6: MenuItem(tasks.RANK_REPORT, None, _query_ranks),
 }
@@ -60,24 +67,11 @@ def run_commands(commands: DataFrame, log: DataFrame, journal: Journal) -> DataF
     Commands with the same job run together and share their pass over the log.
     """
     script = _checked(commands)
-    entries = script.select("command_id", "menu_choice", "typed_input", "status")
-    listed = sorted(collect_settings(entries, MAX_COMMANDS, "commands"), key=lambda command: command.command_id)
-
-    journal.info(*(f"skipped command {command.command_id}" for command in listed if command.status == "skipped"))
-    invalid = [command for command in listed if command.status == "invalid"]
-    journal.write(_opening_entries(invalid))
-    journal.failed(*map(_task_name, invalid), error=f"a condition has at most {CONDITION_SLOTS} slots")
-
+    entries = script.select("command_id", "menu_choice", "typed_input", "status").orderBy("command_id")
     not_run = script.where("status != 'ok'").select("command_id", "status")
     outcomes = [not_run.withColumn("total", F.lit(None).cast("bigint"))]
-    for job in dict.fromkeys(item.job for item in MENU.values()):
-        choices = [choice for choice, item in MENU.items() if item.job is job]
-        chosen = [command for command in listed if command.status == "ok" and command.menu_choice in choices]
-        if chosen:
-            journal.write(_opening_entries(chosen))
-            with journal.outcome(*map(_task_name, chosen)):
-                totals = job(log, script.where((F.col("status") == "ok") & F.col("menu_choice").isin(choices)))
-                outcomes.append(materialize(totals).withColumn("status", F.lit("ok")))
+    for wave in batched(entries.toLocalIterator(), COMMANDS_PER_WAVE):
+        outcomes += _run_wave(wave, script, log, journal)
     return reduce(DataFrame.unionByName, outcomes)
 
 
@@ -89,6 +83,25 @@ def report_periods(commands: DataFrame) -> DataFrame:
     return reports.select(F.col("command_id").alias("period_id"), *bounds)
 
 
+def _run_wave(wave: Sequence[Row], script: DataFrame, log: DataFrame, journal: Journal) -> list[DataFrame]:
+    journal.info(*(f"skipped command {command.command_id}" for command in wave if command.status == "skipped"))
+    invalid = [command for command in wave if command.status == "invalid"]
+    journal.write(_opening_entries(invalid))
+    journal.failed(*map(_task_name, invalid), error=f"a condition has at most {CONDITION_SLOTS} slots")
+
+    valid = script.where("status = 'ok'").where(F.col("command_id").between(wave[0].command_id, wave[-1].command_id))
+    outcomes = []
+    for job in dict.fromkeys(item.job for item in MENU.values()):
+        choices = [choice for choice, item in MENU.items() if item.job is job]
+        chosen = [command for command in wave if command.status == "ok" and command.menu_choice in choices]
+        if chosen:
+            journal.write(_opening_entries(chosen))
+            with journal.outcome(*map(_task_name, chosen)):
+                totals = job(log, valid.where(F.col("menu_choice").isin(choices)))
+                outcomes.append(materialize(totals).withColumn("status", F.lit("ok")))
+    return outcomes
+
+
 def _checked(commands: DataFrame) -> DataFrame:
     choice, typed = F.col("menu_choice"), F.col("typed_input")
     criteria = F.when(choice.isin(_choices_taking(SEARCH_INPUT)), parse_condition(typed)).otherwise(parse_period(typed))

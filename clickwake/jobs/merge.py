@@ -1,10 +1,13 @@
 """Loads that reconcile a delivery with what the store already holds. Each is harmless to repeat."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickwake.jobs import tasks
-from clickwake.jobs.load import report_load
+from clickwake.jobs.load import Source, journalled_load, report_load
 from clickwake.operators.audits import day_summaries
 from clickwake.operators.parsing import parse_lines
 from clickwake.schemas import RECORD_COLUMNS
@@ -16,32 +19,47 @@ from clickwake.sources.store import ClickStore
 COPIES_PER_PIECE = 10_000
 
 
-def load_if_absent(lines: DataFrame, store: ClickStore, journal: Journal, rule: str = "collapsed") -> DataFrame:
+def load_if_absent(
+    source: Source, store: ClickStore, journal: Journal, rule: str = "collapsed", log_date: date | None = None
+) -> DataFrame:
     """Load only the days that the store lacks. Returns control totals per day, and which were ``created``."""
-    with journal.task(tasks.LOAD_IF_ABSENT):
+    with journalled_load(tasks.LOAD_IF_ABSENT, source, store, journal, rule, log_date) as lines:
         summary = store.add_days(parse_lines(lines, rule))
         report_load(summary, journal)
     return day_summaries(store.clicks()).withColumn("created", F.col("log_date").isin(*summary.stored_days))
 
 
-def reload_days(lines: DataFrame, store: ClickStore, journal: Journal, rule: str = "collapsed") -> DataFrame:
-    """Replace or add the delivered days. Returns control totals per day, with the ``action`` taken on it."""
-    with journal.task(tasks.RELOAD_DAYS):
+def reload_days(
+    source: Source,
+    store: ClickStore,
+    journal: Journal,
+    rule: str = "collapsed",
+    log_date: date | None = None,
+    keep_days: Collection[date] = (),
+) -> DataFrame:
+    """Replace or add the delivered days, other than ``keep_days``, together with their quarantine.
+
+    Returns control totals per day, with the ``action`` taken on it.
+    """
+    keep_days = sorted(keep_days)
+    with journalled_load(tasks.RELOAD_DAYS, source, store, journal, rule, log_date, keep_days=keep_days) as lines:
         days_before = store.days()
-        summary = store.replace_days(parse_lines(lines, rule))
+        summary = store.replace_days(parse_lines(lines.where(~F.col("log_date").isin(*keep_days)), rule))
         report_load(summary, journal)
     day = F.col("log_date")
     action = F.when(~day.isin(*summary.stored_days), "kept").when(day.isin(*days_before), "replaced")
     return day_summaries(store.clicks()).withColumn("action", action.otherwise("added"))
 
 
-def load_missing_rows(lines: DataFrame, store: ClickStore, journal: Journal, rule: str = "collapsed") -> DataFrame:
+def load_missing_rows(
+    source: Source, store: ClickStore, journal: Journal, rule: str = "collapsed", log_date: date | None = None
+) -> DataFrame:
     """Top up each delivered record to the number of copies delivered, changing no stored row.
 
     Returns the records with their numbers ``delivered``, ``stored_before`` and ``stored_after``. Rejected
     lines are only counted, since the load being completed may have quarantined them already.
     """
-    with journal.task(tasks.LOAD_MISSING_ROWS):
+    with journalled_load(tasks.LOAD_MISSING_ROWS, source, store, journal, rule, log_date) as lines:
         # As a struct, a record joins with null equal to null. All rejected lines share the null record.
         record = F.when(F.col("reason").isNull(), F.struct(*RECORD_COLUMNS)).alias("record")
         delivered = materialize(parse_lines(lines, rule).groupBy(record).agg(F.count("*").alias("delivered")))

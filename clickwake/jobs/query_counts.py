@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from clickwake.operators.columns import row_count, where_present
 from clickwake.sources.keyed_table import KeyedTable
-from clickwake.sources.scratch import materialize
 
 _KEYS = ["log_date", "query_word"]
 
@@ -13,23 +12,14 @@ _KEYS = ["log_date", "query_word"]
 def merge_query_counts(clicks: DataFrame, batch: str, path: str) -> DataFrame:
     """Add a named batch of newly loaded clicks to the table at ``path``, and return the table.
 
-    Late clicks update their own day. A batch whose name the table has recorded is skipped.
+    Late clicks update their own day, and no other day is read. A batch whose name the table has recorded is skipped.
     """
     counts = (
         where_present(clicks, "query_word")
         .groupBy(*_KEYS)
         .agg(row_count(), F.max("loaded_at").alias("last_loaded_at"), F.lit(1).alias("batches"))
     )
-    table = KeyedTable.open_or_create(clicks.sparkSession, path, counts.schema, _KEYS)
-    if not table.has_applied(batch):
-        counts = materialize(counts)
-        days = counts.agg(F.collect_set("log_date")).first()[0]
-        known = table.read().where(F.col("log_date").isin(days))
-        merged = counts.alias("new").join(known.alias("old"), _KEYS, "left").select(
-            *_KEYS,
-            (F.col("new.cnt") + F.zeroifnull("old.cnt")).alias("cnt"),
-            F.greatest("new.last_loaded_at", "old.last_loaded_at").alias("last_loaded_at"),
-            (F.col("new.batches") + F.zeroifnull("old.batches")).alias("batches"),
-        )
-        table.upsert(batch, merged)
+    totals = {"cnt": F.sum("cnt"), "last_loaded_at": F.max("last_loaded_at"), "batches": F.sum("batches").cast("int")}
+    table = KeyedTable.open_or_create(clicks.sparkSession, path, counts.schema)
+    table.merge(batch, counts, F.col("log_date"), _KEYS, totals)
     return table.read()

@@ -1,45 +1,48 @@
 """Run again the loads, searches and reports that the journals show as failed or unfinished."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from clickwake.functions.conditions import parse_condition, parse_period
-from clickwake.functions.journal_entries import PERIOD_INPUT, SEARCH_INPUT
+from clickwake.functions.journal_entries import ARGUMENTS, PERIOD_INPUT, SEARCH_INPUT
 from clickwake.functions.urls import DEFAULT_SUFFIXES
-from clickwake.jobs import load, merge, reports, tasks
-from clickwake.operators.batch_search import HIT_ORDER, count_hits_per_search, first_hits_per_search, match_searches
-from clickwake.operators.journal import parse_journal, unfinished_tasks, with_typed_input
-from clickwake.operators.parsing import raw_clicks
+from clickwake.jobs import tasks
+from clickwake.jobs.console_tasks import RUN_KEY, ConsoleTasks
+from clickwake.jobs.replay import Replay
+from clickwake.operators.journal import parse_journal, task_runs, unfinished_tasks, with_typed_input
 from clickwake.operators.skew import Salting
-from clickwake.operators.traffic import TOTAL_METRIC, traffic_counts
+from clickwake.schemas import empty_table
 from clickwake.sources import files
 from clickwake.sources.journal import Journal
-from clickwake.sources.json_reports import export_json
-from clickwake.sources.raw_logs import read_log_files
 from clickwake.sources.scratch import materialize
 from clickwake.sources.store import ClickStore
 
-_SEARCHES = (tasks.STORED_SEARCH, tasks.RAW_SEARCH)
-_RUN_KEY = ["file_name", "line_no"]
+_LEDGER = (
+    "file_name string, line_no bigint, task string, status string, typed_input string, outcome string, total bigint, "
+    "work string"
+)
+_SETTLED = ("redone", "superseded")
 
 
 @dataclass(frozen=True)
 class RedoTargets:
-    """What the journalled tasks worked on, since journals do not record it.
+    """What the tasks read that have not journalled it themselves.
 
-    Loads go from ``input_folder`` to ``store``. Stored searches and exports read ``log``, or the store if
-    there is none; raw searches and reports read ``input_folder``.
+    Their stored searches read ``log``, or the store if there is none, and their files lie in the delivery ``source``.
     """
 
-    input_folder: str
+    source: str
     store: ClickStore
     log: DataFrame | None = None
     suffixes: Sequence[str] = DEFAULT_SUFFIXES
 
+    def clicks(self) -> DataFrame:
+        """The stored log as it is now."""
+        return self.store.clicks() if self.log is None else self.log
+
 
 def list_runs_to_redo(journal_lines: DataFrame, output: str) -> DataFrame:
     """Write the failed and unfinished runs to a new folder below ``<output>/to_redo``, and return them."""
@@ -48,130 +51,53 @@ def list_runs_to_redo(journal_lines: DataFrame, output: str) -> DataFrame:
     return runs.sparkSession.read.schema(runs.schema).parquet(folder)
 
 
-def redo_unfinished(journal_lines: DataFrame, targets: RedoTargets, output: str, journal: Journal) -> DataFrame:
-    """Redo every open run that ``<output>/ledger`` does not list yet, and return that ledger.
+def redo_unfinished(
+    journal_lines: DataFrame, targets: RedoTargets, output: str, journal: Journal, arguments: DataFrame | None = None
+) -> DataFrame:
+    """Redo every open run that ``<output>/ledger`` has not settled yet, and return the ``outcome`` of all open runs.
 
-    A search is redone with the condition last typed on its console and no further criteria, and a traffic report
-    with the last period, or else for the whole day. Equal runs share one execution, loads go first, and all
-    searches of one kind are run together. Results go to a new folder below ``<output>/results``.
+    This library's own jobs journal their arguments and are replayed with exactly those (:class:`Replay`). The tasks of
+    other consoles are run in bulk (:class:`ConsoleTasks`) with their rows in the table ``arguments``. Without that
+    table, searches and reports take the input last typed on their console, and no load is guessed at.
 
-    ``outcome`` is ``redone``, ``no_input``, ``invalid_input`` or ``unknown_task``. ``total`` is the number of
-    clicks in the store after a load, of a search's matches, of a period's searches or of a report's entries.
+    A run is settled once it is ``redone``, or ``superseded`` because redoing it would undo a later load. With
+    ``no_input``, ``invalid_input``, ``missing_input``, ``unknown_task`` or ``failed_again`` it stays open.
+    Equal runs share one execution, whose results lie below ``<output>/results`` under the id ``work``. ``total`` is the
+    number of clicks after a load, of a search's matches, of a period's searches or of a report's entries.
     """
     spark = journal_lines.sparkSession
-    ledger = f"{output}/ledger"
-    attempt = _Attempt(targets, f"{output}/results/{files.new_run_name()}", journal)
-
-    runs = _open_runs(parse_journal(journal_lines), list(attempt.jobs()))
-    if files.exists(spark, ledger):
-        runs = runs.join(spark.read.schema(runs.select(_RUN_KEY).schema).parquet(ledger), _RUN_KEY, "left_anti")
-    runs = materialize(runs)
-
-    work = runs.where("outcome = 'redone'").select("work.*").distinct()
-    pending_jobs = work.agg(F.collect_set("job")).first()[0]
-    totals = [work.limit(0).withColumn("total", F.lit(None).cast("bigint"))]
-    for name, job in attempt.jobs().items():
-        if name in pending_jobs:
-            inputs = work.where(F.col("job") == name).select("typed_input")
-            totals.append(job(inputs).withColumn("job", F.lit(name)))
-    by_work = reduce(DataFrame.unionByName, totals).select(F.struct("job", "typed_input").alias("work"), "total")
-
-    outcomes = Salting.measure(runs, "work").join(runs, by_work, "work", "left")
-    outcomes = outcomes.select(*_RUN_KEY, "task", "status", "work.typed_input", "outcome", "total")
-    outcomes.write.parquet(ledger, "append")
-    return spark.read.schema(outcomes.schema).parquet(ledger)
-
-
-def _open_runs(events: DataFrame, known_jobs: list[str]) -> DataFrame:
-    """The runs to redo, each with the ``work`` it stands for and the ``outcome`` it will have."""
-    job, typed = F.col("job"), F.col("typed_input")
-    is_search = job.isin(*_SEARCHES)
-    runs = (
-        unfinished_tasks(events)
-        .select(*_RUN_KEY, "task", "status")
-        .withColumn("job", F.regexp_replace("task", rf"{tasks.COMMAND_MARK}-?[0-9]+\z", ""))
-        .withColumn(
-            "input_prefix",
-            F.when(is_search, SEARCH_INPUT).when(job == tasks.TRAFFIC_REPORT, PERIOD_INPUT).otherwise(""),
-        )
-    )
-    outcome = (
-        F.when(~job.isin(known_jobs), "unknown_task")
-        .when(is_search & typed.isNull(), "no_input")
-        .when(is_search & ~parse_condition(typed)["valid"], "invalid_input")
-        .otherwise("redone")
-    )
-    return with_typed_input(materialize(runs), events, [SEARCH_INPUT, PERIOD_INPUT]).select(
-        *_RUN_KEY, "task", "status", F.struct(job, typed).alias("work"), outcome.alias("outcome")
-    )
-
-
-@dataclass(frozen=True)
-class _Attempt:
-    """The jobs of one redo. Each takes its distinct ``typed_input`` values and adds a ``total`` to them."""
-
-    targets: RedoTargets
-    folder: str
-    journal: Journal
-
-    def jobs(self) -> dict[str, Callable[[DataFrame], DataFrame]]:
-        store, delivery, journal = self.targets.store, self.targets.input_folder, self.journal
-        report_arguments = (store.spark, delivery, self.folder, journal)
-        return {
-            tasks.LOAD: _once(lambda: load.load_replace(delivery, store, journal)),
-            tasks.LOAD_IF_ABSENT: _once(lambda: self._merge(merge.load_if_absent)),
-            tasks.RELOAD_DAYS: _once(lambda: self._merge(merge.reload_days)),
-            tasks.LOAD_MISSING_ROWS: _once(lambda: self._merge(merge.load_missing_rows)),
-            # An append without an end entry may have committed, so it is completed rather than repeated.
-            tasks.APPEND: _once(lambda: self._merge(merge.load_missing_rows)),
-            tasks.STORED_SEARCH: self._stored_searches,
-            tasks.RAW_SEARCH: self._raw_searches,
-            tasks.TRAFFIC_REPORT: self._traffic_reports,
-            tasks.USER_REPORT: _once(lambda: reports.user_frequency_report(*report_arguments)),
-            tasks.RANK_REPORT: _once(lambda: reports.access_behaviour_report(*report_arguments)),
-            tasks.PUBLISH: _once(lambda: reports.publish_daily_reports(*report_arguments, self.targets.suffixes)),
-            tasks.EXPORT: _once(lambda: reports.export_query_counts(self._stored_clicks(), self.folder, journal)),
-        }
-
-    def _stored_clicks(self) -> DataFrame:
-        return self.targets.store.clicks() if self.targets.log is None else self.targets.log
-
-    def _lines(self) -> DataFrame:
-        return read_log_files(self.targets.store.spark, self.targets.input_folder)
-
-    def _merge(self, job: Callable[[DataFrame, ClickStore, Journal], DataFrame]) -> DataFrame:
-        job(self._lines(), self.targets.store, self.journal)
-        return self.targets.store.clicks()
-
-    def _stored_searches(self, inputs: DataFrame) -> DataFrame:
-        return self._searches(tasks.STORED_SEARCH, self._stored_clicks(), inputs, HIT_ORDER)
-
-    def _raw_searches(self, inputs: DataFrame) -> DataFrame:
-        return self._searches(tasks.RAW_SEARCH, raw_clicks(self._lines()), inputs, ["rendered"])
-
-    def _searches(self, name: str, clicks: DataFrame, inputs: DataFrame, order: Sequence[str]) -> DataFrame:
-        searches = _as_searches(inputs, parse_condition)
-        with self.journal.task(f"redo {name}"):
-            pages = first_hits_per_search(clicks, searches, order=order)
-            pages.withColumnRenamed("search_id", "typed_input").write.parquet(f"{self.folder}/{name}")
-            totals = count_hits_per_search(clicks, searches)
-            return materialize(totals.select(F.col("search_id").alias("typed_input"), "total"))
-
-    def _traffic_reports(self, inputs: DataFrame) -> DataFrame:
-        periods = _as_searches(inputs.fillna("").distinct(), parse_period)
-        with self.journal.task(f"redo {tasks.TRAFFIC_REPORT}"):
-            clicks = match_searches(raw_clicks(self._lines()), periods).withColumnRenamed("search_id", "period")
-            counts = traffic_counts(clicks, self.targets.suffixes, "first_match", by=["period"])
-            totals = export_json(counts, self.folder, "traffic").where(F.col("metric") == TOTAL_METRIC)
-        reported = inputs.join(totals, F.coalesce("typed_input", F.lit("")) == F.col("period"), "left")
-        return reported.select("typed_input", F.zeroifnull("cnt").alias("total"))
-
-
-def _once(run: Callable[[], DataFrame]) -> Callable[[DataFrame], DataFrame]:
-    """A job without typed input, whose total is the size of its result."""
-    return lambda inputs: inputs.withColumn("total", F.lit(run().count()))
-
-
-def _as_searches(inputs: DataFrame, parse: Callable[[Column], Column]) -> DataFrame:
-    typed = F.col("typed_input")
-    return inputs.select(typed.alias("search_id"), F.inline(F.array(parse(typed))))
+    ledger, schema = f"{output}/ledger", StructType.fromDDL(_LEDGER)
+    results = f"{output}/results/{files.new_run_name()}"
+    settled = spark.read.schema(schema).parquet(ledger) if files.exists(spark, ledger) else empty_table(spark, schema)
+
+    is_input = F.col("message").rlike(rf"\A({ARGUMENTS}|{SEARCH_INPUT}|{PERIOD_INPUT})")
+    events = materialize(parse_journal(journal_lines).where(F.col("task").isNotNull() | is_input))
+    runs = materialize(task_runs(events).join(settled.select(*RUN_KEY, "outcome"), RUN_KEY, "left"))
+    done = runs.where("status = 'finished' OR outcome = 'redone'")
+    pending = materialize(_with_call(runs.where("status != 'finished' AND outcome IS NULL"), events))
+
+    replayed = _replayed(pending.where("call IS NOT NULL"), Replay(spark, targets.clicks, results, journal))
+    consoles = ConsoleTasks(targets.source, targets.clicks(), targets.suffixes, output, results, journal)
+    others = pending.where("call IS NULL").select(*RUN_KEY, "task", "status")
+    in_bulk = consoles.redo(others, done, consoles.typed_arguments(others, events) if arguments is None else arguments)
+
+    outcomes = materialize(replayed.select(schema.names).union(in_bulk.select(schema.names)))
+    is_settled = F.col("outcome").isin(*_SETTLED)
+    outcomes.where(is_settled).write.parquet(ledger, "append")
+    return spark.read.schema(schema).parquet(ledger).union(outcomes.where(~is_settled))
+
+
+def _with_call(runs: DataFrame, events: DataFrame) -> DataFrame:
+    """Add ``call``: the arguments that the run's job journalled, if any. A file's job is the resumable load."""
+    asking = runs.select(*RUN_KEY, "task", "status", "started_at", F.lit(ARGUMENTS).alias("input_prefix"))
+    job = F.when(F.col("task").startswith(tasks.LOAD_FILE), tasks.RESUME).otherwise(F.col("task"))
+    call = F.when(F.get_json_object("typed_input", "$.task") == job, F.col("typed_input"))
+    return with_typed_input(asking, events, [ARGUMENTS]).withColumn("call", call).drop("typed_input", "input_prefix")
+
+
+def _replayed(runs: DataFrame, replay: Replay) -> DataFrame:
+    """Each distinct call is a job of its own, started from here in the order in which they were last made."""
+    latest = runs.groupBy("call").agg(F.max(F.struct("started_at", *RUN_KEY)).alias("made"))
+    outcomes = replay.run([row.call for row in latest.orderBy("made").collect()])
+    typed_input = F.coalesce(*(F.get_json_object("call", f"$.{name}") for name in ("condition", "period")))
+    return Salting.measure(runs, "call").join(runs, outcomes, "call").withColumn("typed_input", typed_input)

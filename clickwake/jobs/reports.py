@@ -1,6 +1,7 @@
 """Reports that are written for other tools to pick up."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,22 +10,24 @@ from clickwake.functions.journal_entries import PERIOD_INPUT
 from clickwake.functions.text import query_rank_key
 from clickwake.functions.urls import DEFAULT_SUFFIXES
 from clickwake.jobs import tasks
-from clickwake.jobs.load import report_load
-from clickwake.operators import sketches, traffic
+from clickwake.jobs.load import journalled_load, report_load, store_arguments
+from clickwake.operators import queries, sketches, traffic
 from clickwake.operators.columns import row_count, with_site
 from clickwake.operators.parsing import parse_lines, raw_clicks
 from clickwake.operators.search import PAGE_SIZE, Criteria, search
 from clickwake.operators.users import count_by_user
+from clickwake.sources import files
 from clickwake.sources.journal import Journal
 from clickwake.sources.json_reports import export_first_counts, export_json
-from clickwake.sources.raw_logs import read_log_files
+from clickwake.sources.keyed_table import KeyedTable
+from clickwake.sources.raw_logs import read_lines
 from clickwake.sources.scratch import materialize
 from clickwake.sources.store import ClickStore
 
 
 def traffic_report(
     spark: SparkSession,
-    input_folder: str,
+    source: str,
     period: str,
     output: str,
     journal: Journal,
@@ -36,8 +39,9 @@ def traffic_report(
     The complete report goes to ``<output>/traffic`` as JSON lines and is returned as read back from there.
     """
     journal.info(PERIOD_INPUT + period)
-    with journal.task(tasks.TRAFFIC_REPORT):
-        clicks = search(raw_clicks(read_log_files(spark, input_folder)), Criteria.from_period(period))
+    settings = {"period": period, "suffixes": suffixes, "site_rule": site_rule}
+    with journal.call(tasks.TRAFFIC_REPORT, source=files.absolute(spark, source), **settings):
+        clicks = search(raw_clicks(read_lines(spark, source)), Criteria.from_period(period))
         report = export_json(traffic.traffic_counts(clicks, suffixes, site_rule), output, "traffic")
         metric = F.col("metric")
         total, queries, sites = report.agg(
@@ -50,43 +54,62 @@ def traffic_report(
 
 
 def user_frequency_report(
-    spark: SparkSession, input_folder: str, output: str, journal: Journal, n: int = PAGE_SIZE
+    spark: SparkSession, source: str, output: str, journal: Journal, n: int = PAGE_SIZE
 ) -> DataFrame:
     """Count each user's searches in a delivery. The ``shown`` first ``n`` go to ``<output>/users.json``."""
-    with journal.task(tasks.USER_REPORT):
-        counts = count_by_user(raw_clicks(read_log_files(spark, input_folder)))
+    with journal.call(tasks.USER_REPORT, source=files.absolute(spark, source)):
+        counts = count_by_user(raw_clicks(read_lines(spark, source)))
         return _show_first(counts, "u_id", f"{output}/users.json", journal, n)
 
 
 def access_behaviour_report(
-    spark: SparkSession, input_folder: str, output: str, journal: Journal, n: int = PAGE_SIZE
+    spark: SparkSession, source: str, output: str, journal: Journal, n: int = PAGE_SIZE
 ) -> DataFrame:
     """Count a delivery's clicks per ``query=>rank``. The ``shown`` first ``n`` go to ``<output>/ranks.json``."""
-    with journal.task(tasks.RANK_REPORT):
+    with journal.call(tasks.RANK_REPORT, source=files.absolute(spark, source)):
         key = query_rank_key(F.col("query_word"), F.col("result_rank")).alias("report_key")
-        counts = raw_clicks(read_log_files(spark, input_folder)).groupBy(key).agg(row_count())
+        counts = raw_clicks(read_lines(spark, source)).groupBy(key).agg(row_count())
         return _show_first(counts, "report_key", f"{output}/ranks.json", journal, n)
 
 
-def export_query_counts(log: DataFrame, output: str, journal: Journal) -> DataFrame:
+def export_query_counts(log: DataFrame | ClickStore, output: str, journal: Journal) -> DataFrame:
     """Export each day's complete query counts to ``<output>/query_counts`` and return the files read back."""
-    with journal.task(tasks.EXPORT):
-        return export_json(traffic.count_by_query(log, ["log_date"]), output, "query_counts", "log_date")
+    is_store = isinstance(log, ClickStore)
+    with journal.call(tasks.EXPORT, **(store_arguments(log) if is_store else {})):
+        counts = traffic.count_by_query(log.clicks() if is_store else log, ["log_date"])
+        return export_json(counts, output, "query_counts", "log_date")
+
+
+def publish_completions(log: DataFrame, output: str) -> DataFrame:
+    """Build the lookup table ``<output>/completions`` anew and return it. Readers see the earlier one until then."""
+    completions = queries.query_completions(log)
+    table = KeyedTable.open_or_create(log.sparkSession, f"{output}/completions", completions.schema)
+    table.replace(files.new_run_name(), completions)
+    return table.read()
 
 
 def publish_daily_reports(
-    spark: SparkSession, input_folder: str, output: str, journal: Journal, suffixes: Sequence[str] = DEFAULT_SUFFIXES
+    spark: SparkSession,
+    source: str,
+    output: str,
+    journal: Journal,
+    suffixes: Sequence[str] = DEFAULT_SUFFIXES,
+    log_date: date | None = None,
+    keep_days: Collection[date] = (),
 ) -> DataFrame:
     """Validate a delivery into ``<output>/store`` and publish its days' reports to ``<output>/reports``.
 
     The reports count good lines in ``total`` and by ``query``, ``user``, ``site`` and ``rank``, and the
-    ``rejected`` lines. Delivered days are replaced and others left alone. Returns all published reports.
+    ``rejected`` lines. A delivered day replaces all that was known of it, even if it has no good line, and other days
+    are left alone. ``keep_days`` are reported from what the store already holds. Returns all published reports.
     """
     store = ClickStore(spark, f"{output}/store")
-    with journal.task(tasks.PUBLISH):
-        summary = store.replace_days(parse_lines(read_log_files(spark, input_folder), strict=True))
+    settings = {"output": files.absolute(spark, output), "suffixes": suffixes, "keep_days": sorted(keep_days)}
+    with journalled_load(tasks.PUBLISH, source, store, journal, "collapsed", log_date, **settings) as lines:
+        wanted = lines.where(~F.col("log_date").isin(*keep_days))
+        summary = store.replace_days(parse_lines(wanted, strict=True), even_if_all_rejected=True)
         report_load(summary, journal)
-        delivered = F.col("log_date").isin(*(summary.stored_days | summary.rejected_days))
+        delivered = F.col("log_date").isin(*summary.stored_days, *summary.rejected_days, *keep_days)
         keys = {
             "total": F.lit(None),
             "query": F.col("query_word"),
@@ -95,9 +118,7 @@ def publish_daily_reports(
             "rank": F.col("result_rank"),
         }
         good = traffic.keyed_counts(with_site(store.clicks().where(delivered), suffixes), keys, ["log_date"])
-        # A day that was delivered without rejects may still have those of an earlier delivery in quarantine.
-        rejects = store.quarantine().where(F.col("log_date").isin(*summary.rejected_days))
-        bad = traffic.keyed_counts(rejects, {"rejected": F.lit(None)}, ["log_date"])
+        bad = traffic.keyed_counts(store.quarantine().where(delivered), {"rejected": F.lit(None)}, ["log_date"])
         return _replace_days(good.union(bad).withColumnRenamed("metric", "report"), f"{output}/reports")
 
 

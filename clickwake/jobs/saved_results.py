@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clickwake.operators.batch_search import count_hits_per_search, match_searches
+from clickwake.functions.conditions import CRITERIA_COLUMNS
+from clickwake.operators.batch_search import count_hits_per_search
 from clickwake.operators.recency import CACHE_SIZE, cache_hits, recent_searches
+from clickwake.operators.search import Criteria, search_several
 from clickwake.schemas import CLICK_COLUMNS, CLICK_SCHEMA
-from clickwake.sources import files
 from clickwake.sources.scratch import materialize
-from clickwake.sources.tables import empty_table
-from clickwake.sources.versions import Versions
+from clickwake.sources.versions import Versions, partition_value
 
 
 class _Entry(NamedTuple):
@@ -38,16 +38,22 @@ class SavedResults:
     def read(self) -> DataFrame:
         """The saved clicks by ``search_id``. ``origin`` says whether the last update kept or computed them."""
         kept = F.col("search_id").isin(self._versions.current.get("kept", []))
-        hits = self._read(self._entries().values(), StructType.fromDDL(f"search_id string, {CLICK_SCHEMA}"))
+        hits = self._versions.read(self._versions.folders, StructType.fromDDL(f"search_id string, {CLICK_SCHEMA}"))
         return hits.withColumn("origin", F.when(kept, "kept").otherwise("computed"))
 
     def refresh(self, log: DataFrame, searches: DataFrame, history: DataFrame, revision: str = "") -> None:
         """Hold exactly the searches most recently requested, computing the missing ones in one pass."""
-        recent = recent_searches(history, self._capacity, among=searches).collect()
-        wanted = [row.search_id for row in sorted(recent, key=lambda row: row.pos)]
-        missing = [search_id for search_id in wanted if not self._holds(search_id, revision)]
-        hits = match_searches(log.select(*CLICK_COLUMNS), searches.where(F.col("search_id").isin(missing)))
-        self._update(wanted, self._write(hits, missing, revision) if missing else {})
+        recent = recent_searches(history, self._capacity, among=searches).join(searches, "search_id").collect()
+        wanted = sorted(recent, key=lambda row: row.pos)
+        missing = {
+            row.search_id: Criteria(**{name: row[name] for name in CRITERIA_COLUMNS})
+            for row in wanted
+            if not self._holds(row.search_id, revision)
+        }
+        computed = {}
+        if missing:
+            computed = self._write(search_several(log.select(*CLICK_COLUMNS), missing), list(missing), revision)
+        self._update([row.search_id for row in wanted], computed)
 
     def fetch(self, search_id: str, hits: DataFrame, revision: str = "") -> tuple[DataFrame, bool]:
         """One search's saved hits, and whether they were there already. If so, ``hits`` is never computed.
@@ -58,7 +64,7 @@ class SavedResults:
         labelled = hits.withColumn("search_id", F.lit(search_id))
         wanted = list(dict.fromkeys([search_id, *self._entries()]))[: self._capacity]
         self._update(wanted, {} if reused else self._write(labelled, [search_id], revision))
-        return self._read([self._entries()[search_id]], hits.schema), reused
+        return self._versions.read(_folders([self._entries()[search_id]]), hits.schema), reused
 
     def _entries(self) -> dict[str, _Entry]:
         return {search_id: _Entry(*entry) for search_id, entry in self._versions.current.get("searches", [])}
@@ -71,27 +77,21 @@ class SavedResults:
         # Folders are numbered because a search id may be any text.
         numbered = hits.withColumn("search", F.array_position(F.lit(search_ids), F.col("search_id")))
         # Rebalancing gathers a narrow search's hits in one file and spreads a broad one's over many.
-        folder = self._versions.write(numbered.hint("rebalance", "search"), "search")
-        written = files.list_names(self._spark, self._versions.location(folder))
-        names = {search_id: f"search={place}" for place, search_id in enumerate(search_ids, start=1)}
-        return {
-            search_id: _Entry(revision, f"{folder}/{name}" if name in written else None)
-            for search_id, name in names.items()
-        }
+        written = self._versions.write(numbered.hint("rebalance", "search"), ["search"])
+        folders = {int(partition_value(folder, "search")): folder for folder in written}
+        return {search_id: _Entry(revision, folders.get(place)) for place, search_id in enumerate(search_ids, start=1)}
 
     def _update(self, wanted: Sequence[str], computed: Mapping[str, _Entry]) -> None:
-        before = self._entries()
-        available = {**before, **computed}
+        available = {**self._entries(), **computed}
         self._versions.publish(
+            _folders(available[search_id] for search_id in wanted),
             searches=[(search_id, available[search_id]) for search_id in wanted],
             kept=[search_id for search_id in wanted if search_id not in computed],
         )
-        dropped = set(before.values()) - set(self._entries().values())
-        self._versions.discard(entry.folder for entry in dropped if entry.folder)
 
-    def _read(self, entries: Iterable[_Entry], schema: StructType) -> DataFrame:
-        paths = [self._versions.location(entry.folder) for entry in entries if entry.folder]
-        return self._spark.read.schema(schema).parquet(*paths) if paths else empty_table(self._spark, schema)
+
+def _folders(entries: Iterable[_Entry]) -> list[str]:
+    return [entry.folder for entry in entries if entry.folder]
 
 
 def answer_requests(log: DataFrame, searches: DataFrame, history: DataFrame, capacity: int = CACHE_SIZE) -> DataFrame:

@@ -1,25 +1,32 @@
-"""Typed searches as a console runs them: the first hits, the total, and a journal of what was asked."""
+"""Typed searches as a console runs them: the first hits, the total, and a journal of what was asked.
 
-from dataclasses import replace
+A search takes :class:`Criteria`, or a typed condition and, as ``further`` arguments, the fields that it cannot hold.
+"""
+
+from collections.abc import Sequence
+from dataclasses import asdict, replace
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from clickwake.functions.journal_entries import CACHE_HIT, CACHE_MISS, MATCHES, SEARCH_INPUT, SHOWN
 from clickwake.jobs import tasks
+from clickwake.jobs.load import store_arguments
 from clickwake.jobs.saved_results import SavedResults
-from clickwake.operators.ordering import first_rows
-from clickwake.operators.parsing import raw_clicks
-from clickwake.operators.search import PAGE_SIZE, Criteria, first_hits, page_counts, search, with_rendering
+from clickwake.operators.search import PAGE_SIZE, Criteria, page_counts, search, search_lines, with_rendering
+from clickwake.schemas import CLICK_FIELDS
+from clickwake.sources import files
 from clickwake.sources.journal import Journal
-from clickwake.sources.raw_logs import delivery_revision, read_log_files
+from clickwake.sources.raw_logs import delivery_revision, read_lines
 from clickwake.sources.scratch import materialize
+from clickwake.sources.store import ClickStore
 
 
 def search_stored_log(
-    log: DataFrame,
-    condition: str,
+    log: DataFrame | ClickStore,
+    condition: str | Criteria,
     journal: Journal,
     cache: SavedResults | None = None,
     revision: str = "",
@@ -28,53 +35,75 @@ def search_stored_log(
 ) -> DataFrame:
     """The first ``n`` stored clicks that match, as ``pos``, ``rendered``, ``total`` and ``truncated``.
 
-    With a ``cache``, a recent search with the same criteria and ``revision`` is answered without the log.
-    ``further`` sets fields of :class:`Criteria` that a typed condition cannot, such as days and ranks.
+    With a ``cache``, a recent search with the same criteria and ``revision`` is answered without the log. A store
+    knows its own revision.
     """
-    journal.info(SEARCH_INPUT + condition)
-    with journal.task(tasks.STORED_SEARCH):
-        journal.info(*(f"{name}: {value}" for name, value in further.items()))
-        criteria = replace(Criteria.from_condition(condition), **further)
-        hits, reused = search(log, criteria), None
+    is_store = isinstance(log, ClickStore)
+    request = _request(condition, further, journal)
+    with journal.call(tasks.STORED_SEARCH, **(store_arguments(log) if is_store else {}), **request):
+        criteria = requested_criteria(**request)
+        hits, reused = search(log.clicks() if is_store else log, criteria), None
         if cache:
+            revision = log.revision() if is_store else revision
             hits, reused = cache.fetch(f"stored {criteria.fingerprint()}", hits, revision)
-        return _answer(with_rendering(first_hits(hits, n)), hits.count(), n, reused, journal)
+        return _answer(hits, CLICK_FIELDS, n, reused, journal)
 
 
 def search_raw_files(
     spark: SparkSession,
-    input_folder: str,
-    condition: str,
+    source: str,
+    condition: str | Criteria,
     journal: Journal,
     cache: SavedResults | None = None,
     n: int = PAGE_SIZE,
+    **further: Any,
 ) -> DataFrame:
-    """Like :func:`search_stored_log`, straight on a delivery and in the order of the rendered lines.
+    """Like :func:`search_stored_log`, straight on a file or folder and in the order of the rendered lines.
 
     Both kinds of search can share a cache. A change to the delivery's files makes their saved results stale.
     """
-    journal.info(SEARCH_INPUT + condition)
-    with journal.task(tasks.RAW_SEARCH):
-        criteria = Criteria.from_condition(condition)
-        lines = read_log_files(spark, input_folder).where(criteria.may_match(F.col("line")))
-        hits, reused = search(raw_clicks(lines), criteria).select("rendered"), None
+    request = _request(condition, further, journal)
+    with journal.call(tasks.RAW_SEARCH, source=files.absolute(spark, source), **request):
+        criteria = requested_criteria(**request)
+        hits, reused = search_lines(read_lines(spark, source), criteria).select("rendered"), None
         if cache:
-            hits, reused = cache.fetch(f"raw {criteria.fingerprint()}", hits, delivery_revision(spark, input_folder))
-        else:
-            # Text cannot be read column by column, so the hits are kept rather than searched for twice.
-            hits.persist()
-        try:
-            return _answer(first_rows(hits, ["rendered"], n), hits.count(), n, reused, journal)
-        finally:
-            hits.unpersist()
-
-
-def _answer(first: DataFrame, total: int, n: int, reused: bool | None, journal: Journal) -> DataFrame:
-    """Compute the page and journal its counts. ``reused`` is None if no cache was asked."""
-    counts = page_counts(F.lit(total).cast("bigint"), n)
-    page = materialize(first.select("pos", "rendered", *counts).drop("shown"))
+            hits, reused = cache.fetch(f"raw {criteria.fingerprint()}", hits, delivery_revision(spark, source))
+        return _answer(hits, ["rendered"], n, reused, journal)
+
+
+def extract_from_raw_files(
+    spark: SparkSession, source: str, condition: str | Criteria, journal: Journal, n: int = PAGE_SIZE, **further: Any
+) -> tuple[DataFrame, DataFrame]:
+    """All matching lines as their six typed fields, and the page of :func:`search_raw_files`, from one pass."""
+    request = _request(condition, further, journal)
+    with journal.call(tasks.RAW_SEARCH, source=files.absolute(spark, source), **request):
+        hits = materialize(search_lines(read_lines(spark, source), requested_criteria(**request)))
+        return hits.select(*CLICK_FIELDS), _answer(hits.select("rendered"), ["rendered"], n, None, journal)
+
+
+def requested_criteria(condition: str, further: dict[str, Any]) -> Criteria:
+    """The criteria of a typed condition with further fields set."""
+    return replace(Criteria.from_condition(condition), **further)
+
+
+def _request(condition: str | Criteria, further: dict[str, Any], journal: Journal) -> dict[str, Any]:
+    """What was asked, in a form that can be journalled before it is known to be valid."""
+    if isinstance(condition, Criteria):
+        return {"condition": "", "further": asdict(condition) | further}
+    journal.info(SEARCH_INPUT + condition)
+    return {"condition": condition, "further": further}
+
+
+def _answer(hits: DataFrame, order: Sequence[str], n: int, reused: bool | None, journal: Journal) -> DataFrame:
+    """Pick the page and count the hits in one scan, and journal the counts. ``reused`` is None without a cache."""
+    counted = Observation()
+    first = hits.observe(counted, F.count("*").alias("total")).orderBy(*order).limit(n)
+    shown = [hit.rendered for hit in (first if "rendered" in first.columns else with_rendering(first)).collect()]
+    total = len(shown) if len(shown) < n else counted.get["total"]
     if reused:
         journal.info(f"{CACHE_HIT}{total}")
     else:
-        journal.info(*([] if reused is None else [CACHE_MISS]), f"{MATCHES}{total}", f"{SHOWN}{min(total, n)}")
-    return page
+        journal.info(*([] if reused is None else [CACHE_MISS]), f"{MATCHES}{total}", f"{SHOWN}{len(shown)}")
+    page = pa.table({"pos": pa.array(range(1, len(shown) + 1), pa.int32()), "rendered": pa.array(shown, pa.string())})
+    counts = page_counts(F.lit(total).cast("bigint"), n)
+    return hits.sparkSession.createDataFrame(page).select("*", *counts).drop("shown")

@@ -6,6 +6,8 @@ LOAD_IF_ABSENT = "load_if_absent"
 RELOAD_DAYS = "reload_days"
 LOAD_MISSING_ROWS = "load_missing_rows"
 VALIDATE = "validate"
+RESUME = "resume"
+REPAIR = "repair"
 STORED_SEARCH = "scan"
 RAW_SEARCH = "raw_search"
 TRAFFIC_REPORT = "traffic_report"
@@ -14,5 +16,8 @@ RANK_REPORT = "rank_report"
 EXPORT = "export json"
 PUBLISH = "publish"
 
+# A resumable load also journals each of its files as a task: "load file 2024-03-17/a.log".
+LOAD_FILE = "load file "
+
 # Commands of a script run together, so each has its id appended to the name: "scan #12".
 COMMAND_MARK = " #"

@@ -41,28 +41,31 @@ def double_loads(log: DataFrame) -> DataFrame:
 
     Copies within a record's first load are genuine repeated clicks.
     """
-    copies = log.groupBy(*RECORD_COLUMNS, "loaded_at").agg(row_count())
-    first_loads = (
-        copies.groupBy(*RECORD_COLUMNS)
-        .agg(F.min("loaded_at").alias("loaded_at"), F.min_by("cnt", "loaded_at").alias("cnt"))
-        .groupBy("loaded_at")
-        .agg(F.sum("cnt").alias("new_rows"), F.count("*").alias("new_records"))
+    is_new = F.col("already_stored") == 0
+    loads = _copies_per_load(log).groupBy("loaded_at")
+    return loads.agg(
+        F.sum("cnt").alias("cnt"),
+        F.sum("already_stored").alias("already_stored"),
+        F.count_if(is_new).alias("new_records"),
+        (F.sum("already_stored") / F.sum("cnt")).alias("repeated_share"),
     )
-    loads = log.groupBy("loaded_at").agg(row_count()).join(first_loads, "loaded_at", "left").fillna(0)
-    already_stored = F.col("cnt") - F.col("new_rows")
-    return loads.select(
-        "loaded_at",
-        "cnt",
-        already_stored.alias("already_stored"),
-        "new_records",
-        (already_stored / F.col("cnt")).alias("repeated_share"),
+
+
+def daily_loads(log: DataFrame) -> DataFrame:
+    """Per day and load, the rows, users and queries that it brought, and how many rows were ``already_stored``."""
+    loads = _copies_per_load(log).groupBy("log_date", "loaded_at")
+    return loads.agg(
+        F.sum("cnt").alias("cnt"),
+        F.count_distinct("u_id").alias("users"),
+        F.count_distinct("query_word").alias("queries"),
+        F.sum("already_stored").alias("already_stored"),
     )
 
 
 def load_delays(log: DataFrame) -> DataFrame:
     """Per day, its timed clicks by the whole hours until they were loaded, and the share loaded by then.
 
-    This tells how long to wait before a day's reports are final, and how much lateness a stream must allow.
+    This tells how long to wait before a day's reports are final.
     """
     hours_late = F.floor((timestamp_moment(F.col("loaded_at")) - F.col("moment")) / HOUR).alias("hours_late")
     histogram = timed_clicks(log).groupBy("log_date", hours_late).agg(row_count())
@@ -96,6 +99,13 @@ def split_rule_outcomes(lines: DataFrame) -> DataFrame:
     return tried.groupBy("file_name", "split_rule", outcome).agg(row_count())
 
 
+def _copies_per_load(log: DataFrame) -> DataFrame:
+    """A row per record and load. Copies are counted first, so the window sees no more rows than there are loads."""
+    copies = log.groupBy(*RECORD_COLUMNS, "loaded_at").agg(row_count())
+    first_load = F.min("loaded_at").over(Window.partitionBy(*RECORD_COLUMNS))
+    return copies.withColumn("already_stored", F.when(F.col("loaded_at") > first_load, F.col("cnt")).otherwise(0))
+
+
 def _field_formats() -> dict[str, Column]:
     query = F.col("query_word")
     return {

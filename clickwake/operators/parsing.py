@@ -28,7 +28,7 @@ def split_rejects(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return parsed.where(is_click).drop("line", "tokens", "reason"), parsed.where(~is_click).drop(*CLICK_FIELDS)
 
 
-def raw_clicks(lines: DataFrame) -> DataFrame:
+def raw_clicks(lines: DataFrame, *kept_columns: str) -> DataFrame:
     """The six fields as written, for searches and reports that run on files without loading them.
 
     Lines with under six tokens are skipped. ``rendered`` shows all of a line's tokens.
@@ -36,7 +36,7 @@ def raw_clicks(lines: DataFrame) -> DataFrame:
     tokens = F.col("split")
     fields = [field_token(tokens, name).alias(name) for name in CLICK_FIELDS]
     complete = _with_split(lines, "single").where(reject_reason(tokens, strict=False).isNull())
-    return complete.select(*fields, render(tokens).alias("rendered"))
+    return complete.select(*kept_columns, *fields, render(tokens).alias("rendered"))
 
 
 def new_row_id() -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickwake.functions.clock import hour_of_day, is_valid_time
-from clickwake.functions.text import query_terms
+from clickwake.functions.text import bare_query, query_terms
 from clickwake.operators.columns import row_count, where_present
 from clickwake.operators.ordering import first_rows_per_key, top_with_share
 from clickwake.operators.traffic import count_by_query
@@ -57,6 +57,23 @@ def query_term_counts(log: DataFrame) -> DataFrame:
     )
 
 
+def query_completions(log: DataFrame, n: int = 10, min_users: int = 2) -> DataFrame:
+    """For every ``typed_text`` that begins a query, the ``n`` completions that the most users searched, ignoring case.
+
+    Queries of fewer than ``min_users`` are never offered, so that nobody's own search is shown to others.
+    """
+    offered = (
+        where_present(log, "query_word", "u_id")
+        .groupBy(bare_query(F.col("query_word")).alias("completion"))
+        .agg(F.count_distinct("u_id").alias("users"), row_count())
+        .where((F.col("users") >= min_users) & (F.col("completion") != ""))
+    )
+    lengths = offered.withColumn("typed", F.explode(F.sequence(F.lit(1), F.length("completion"))))
+    prefixes = lengths.withColumn("typed_text", F.left("completion", "typed"))
+    top = first_rows_per_key(prefixes, ["typed_text"], [F.desc("users"), F.desc("cnt"), "completion"], n)
+    return top.select("typed_text", "pos", *offered.columns)
+
+
 def query_click_quality(log: DataFrame) -> DataFrame:
     """Per query, how high in the results its clicks land and the entropy of their spread over URLs."""
     rank = F.col("result_rank")

@@ -2,7 +2,7 @@
 
 import hashlib
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
 from functools import reduce
@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickwake.functions.conditions import CONDITION_SLOTS, NO_URLS, TERM_FIELDS
-from clickwake.functions.text import ASCII_SPACE, render
-from clickwake.operators.ordering import first_rows
+from clickwake.functions.text import ASCII_SPACE, render, strict_int
+from clickwake.functions.tokens import NUMERIC_FIELDS
+from clickwake.operators.parsing import raw_clicks
 from clickwake.schemas import CLICK_FIELDS
 
 # How many hits or report entries are shown.
@@ -105,9 +106,19 @@ def search(log: DataFrame, criteria: Criteria) -> DataFrame:
     return log.where(criteria.predicate())
 
 
-def first_hits(hits: DataFrame, n: int = PAGE_SIZE) -> DataFrame:
-    """The first ``n`` hits in the order of their six fields, with their position ``pos``."""
-    return first_rows(hits, CLICK_FIELDS, n)
+def search_lines(lines: DataFrame, criteria: Criteria) -> DataFrame:
+    """Every raw line that matches, as its six fields and ``rendered``. A malformed number is null and in no range."""
+    if criteria.first_day or criteria.last_day:
+        raise ValueError("raw lines hold no date; search the folders of the days that you want")
+    clicks = raw_clicks(lines.where(criteria.may_match(F.col("line"))))
+    return search(clicks.withColumns({name: strict_int(F.col(name)) for name in NUMERIC_FIELDS}), criteria)
+
+
+def search_several(log: DataFrame, searches: Mapping[str, Criteria]) -> DataFrame:
+    """One row per search and matching click, with its ``search_id``, for a few searches and in one filtered scan."""
+    predicates = {search_id: criteria.predicate() for search_id, criteria in searches.items()}
+    matching = F.array_compact(F.array(*(F.when(predicate, search_id) for search_id, predicate in predicates.items())))
+    return log.where(_any(list(predicates.values()))).select(F.explode(matching).alias("search_id"), "*")
 
 
 def with_rendering(clicks: DataFrame) -> DataFrame:
@@ -131,8 +142,12 @@ def _between(field: str, low: str | int | date | None, high: str | int | date |
 
 
 def _contains_any(text: Column, terms: Sequence[Column]) -> Column:
+    return _any([text.contains(term) for term in terms])
+
+
+def _any(conditions: Sequence[Column]) -> Column:
     """A balanced tree of alternatives; a chain of thousands would overflow the planner's stack."""
-    if len(terms) == 1:
-        return text.contains(terms[0])
-    middle = len(terms) // 2
-    return _contains_any(text, terms[:middle]) | _contains_any(text, terms[middle:])
+    if len(conditions) == 1:
+        return conditions[0]
+    middle = len(conditions) // 2
+    return _any(conditions[:middle]) | _any(conditions[middle:])

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from clickwake.functions.clock import DAY, MINUTE, hour_of_day, minute_of_day
+from clickwake.functions.conditions import within_bounds
 from clickwake.functions.urls import DEFAULT_SUFFIXES, first_match_site_of
 from clickwake.operators.columns import row_count, where_present, with_column_once, with_site
 from clickwake.operators.ordering import first_rows_per_key, top_with_share
@@ -47,15 +48,18 @@ def count_by_site(log: DataFrame, suffixes: Sequence[str] = DEFAULT_SUFFIXES, ru
 def traffic_counts(
     log: DataFrame, suffixes: Sequence[str] = DEFAULT_SUFFIXES, rule: str = "suffix", by: Sequence[str] = ()
 ) -> DataFrame:
-    """The three metrics of the traffic report. Without ``by`` the total is there even if it is 0."""
+    """The three metrics of the traffic report. Without ``by`` the total is there even if it is 0.
+
+    A click without a query or without a URL counts in the total but under no query or site.
+    """
     no_key = F.lit(None).cast("string")
     keys = {TOTAL_METRIC: no_key, QUERY_METRIC: F.col("query_word"), SITE_METRIC: F.col("site")}
-    sited = with_site(log, suffixes, rule)
-    if by:
-        return keyed_counts(sited, keys, by)
-    zero = log.sparkSession.range(1, numPartitions=1).select(F.lit(TOTAL_METRIC), no_key, F.lit(0))
-    weighted = _stacked(sited, keys).withColumn("cnt", F.lit(1)).union(zero)
-    return weighted.groupBy("metric", "report_key").agg(F.sum("cnt").alias("cnt"))
+    is_counted = F.col("report_key").isNotNull() | (F.col("metric") == TOTAL_METRIC)
+    weighted = _stacked(with_site(log, suffixes, rule), keys, by).where(is_counted).withColumn("cnt", F.lit(1))
+    if not by:
+        zero = log.sparkSession.range(1, numPartitions=1).select(F.lit(TOTAL_METRIC), no_key, F.lit(0))
+        weighted = weighted.union(zero)
+    return weighted.groupBy(*by, "metric", "report_key").agg(F.sum("cnt").alias("cnt"))
 
 
 def first_keys(report: DataFrame, n: int = PAGE_SIZE) -> DataFrame:
@@ -81,6 +85,17 @@ def distinct_counts(log: DataFrame, suffixes: Sequence[str] = DEFAULT_SUFFIXES)
     )
 
 
+def period_totals(log: DataFrame, periods: DataFrame) -> DataFrame:
+    """The ``total`` of searches in each of up to some thousand ``(period_id, start_time, end_time)``; null is open.
+
+    The log is first counted by time of day, so the periods cost the same however large it is.
+    """
+    listed = periods.agg(F.collect_list(F.struct("period_id", "start_time", "end_time"))).scalar()
+    times = log.groupBy("visit_time").agg(row_count()).select("*", F.inline(listed))
+    counts = times.where(within_bounds()).select("period_id", "cnt").union(periods.select("period_id", F.lit(0)))
+    return counts.groupBy("period_id").agg(F.sum("cnt").alias("total"))
+
+
 def period_summaries(log: DataFrame, periods: DataFrame, suffixes: Sequence[str] = DEFAULT_SUFFIXES) -> DataFrame:
     """The ``total`` of searches and the distinct ``queries`` and ``sites`` of many overlapping periods.
 

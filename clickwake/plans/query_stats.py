@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickwake.jobs import reports
 from clickwake.operators import queries
 from clickwake.plans.sql_parts import TIMED_SQL
+from clickwake.sources.scratch import new_folder
 from clickwake.sources.tables import read_clicks
 
 
@@ -92,3 +94,22 @@ SELECT query_word, count(*) AS cnt, avg((result_rank = 1)::INTEGER) AS top1_shar
     avg(log2(rarity)) AS url_entropy
 FROM clicks GROUP BY query_word
 """
+
+
+def suggest_query_completions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write and return the table that completes a partly typed query with the ten searched by the most users."""
+    return reports.publish_completions(read_clicks(spark, data_dir), output or new_folder(spark, "completions"))
+
+
+COMPLETIONS_SQL = r"""
+WITH offered AS (
+    SELECT lower(regexp_replace(query_word, '^\[|\]$', '', 'g')) AS completion, count(DISTINCT u_id) AS users,
+        count(*) AS cnt
+    FROM click_log WHERE query_word IS NOT NULL AND u_id IS NOT NULL GROUP BY ALL HAVING users >= 2
+),
+prefixes AS (SELECT *, left(completion, unnest(generate_series(1, length(completion)))) AS typed_text FROM offered)
+SELECT typed_text,
+    row_number() OVER (PARTITION BY typed_text ORDER BY users DESC, cnt DESC, completion)::INTEGER AS pos,
+    completion, users, cnt
+FROM prefixes QUALIFY pos <= 10
+"""

@@ -52,6 +52,23 @@ FROM marked GROUP BY loaded_at
 """
 
 
+def daily_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each day and load, its clicks, users and queries, and how many of the clicks the store already held."""
+    return audits.daily_loads(read_table(spark, data_dir, "click_log"))
+
+
+DAILY_LOADS_SQL = """
+SELECT log_date, loaded_at, count(*) AS cnt, count(DISTINCT u_id) AS users, count(DISTINCT query_word) AS queries,
+    count(*) FILTER (loaded_at > first_load) AS already_stored
+FROM (
+    SELECT *, min(loaded_at) OVER (PARTITION BY log_date, visit_time, u_id, query_word, result_rank, ordinal, url)
+        AS first_load
+    FROM click_log
+)
+GROUP BY log_date, loaded_at
+"""
+
+
 def load_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each day, how many hours its clicks took to reach the store."""
     return audits.load_delays(read_table(spark, data_dir, "click_log"))

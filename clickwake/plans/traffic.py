@@ -53,8 +53,8 @@ WITH {sited_sql()},
 clicks AS (SELECT * FROM sited WHERE {_OFFICE_HOURS_SQL}),
 report AS (
     SELECT 'search' AS metric, NULL AS report_key, count(*) AS cnt FROM clicks
-    UNION ALL SELECT 'searchCount', query_word, count(*) FROM clicks GROUP BY query_word
-    UNION ALL SELECT 'visitCount', site, count(*) FROM clicks GROUP BY site
+    UNION ALL SELECT 'searchCount', query_word, count(*) FROM clicks WHERE query_word IS NOT NULL GROUP BY query_word
+    UNION ALL SELECT 'visitCount', site, count(*) FROM clicks WHERE url IS NOT NULL GROUP BY site
 )
 SELECT metric, row_number() OVER (PARTITION BY metric ORDER BY report_key NULLS FIRST)::INTEGER AS pos,
     report_key, cnt

@@ -1,5 +1,9 @@
 """Column layouts of the tables that the library reads."""
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
 # The six fields of a log line, in line order.
 CLICK_FIELDS = ("visit_time", "u_id", "query_word", "result_rank", "ordinal", "url")
 
@@ -17,6 +21,9 @@ TABLES = {
     "click_log": f"{CLICK_SCHEMA}, loaded_at timestamp_ntz",
     "log_lines": "file_name string, line_no bigint, log_date date, line string",
     "journal_lines": "file_name string, line_no bigint, line string",
+    "task_arguments": (
+        "file_name string, line_no bigint, typed_input string, input_files array<string>, replaces boolean"
+    ),
     "saved_searches": (
         "search_id string, start_time string, end_time string, "
         "user_ids array<string>, keywords array<string>, urls array<string>"
@@ -27,3 +34,9 @@ TABLES = {
     "query_labels": "label_id bigint, query_word string, topic string, held_out boolean",
     "user_labels": "u_id string, is_robot boolean, held_out boolean",
 }
+
+
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table without rows that the planner knows to be empty."""
+    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(0).select(*columns).limit(0)

@@ -1,19 +1,20 @@
 """Task journals on shared storage: writing the entries of a run, and reading journals back in line order."""
 
+import json
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clickwake.functions.journal_entries import ENDED, ERROR_SEPARATOR, FAILED, INFO, STARTED
+from clickwake.functions.journal_entries import ARGUMENTS, ENDED, ERROR_SEPARATOR, FAILED, INFO, STARTED
 from clickwake.functions.text import unescape_path
 from clickwake.operators.ordering import with_running_sum
-from clickwake.schemas import TABLES
+from clickwake.schemas import TABLES, empty_table
 from clickwake.sources import files
-from clickwake.sources.tables import empty_table
 
 
 class Journal:
@@ -71,6 +72,14 @@ class Journal:
         with self.outcome(*tasks):
             yield
 
+    @contextmanager
+    def call(self, task: str, **arguments: Any) -> Iterator[None]:
+        """Like :meth:`task`, with the arguments that it takes to run the task again recorded just before its start."""
+        recorded = json.dumps({"task": task} | arguments, ensure_ascii=False, default=str)
+        self.write([INFO + ARGUMENTS + recorded, STARTED + task])
+        with self.outcome(task):
+            yield
+
 
 def read_journal_files(spark: SparkSession, folder: str) -> DataFrame:
     """The journals under a folder as ``file_name``, ``line_no`` and ``line``.

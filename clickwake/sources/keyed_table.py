@@ -1,93 +1,100 @@
-"""A Parquet table with one row per key that batches update, each at most once."""
+"""A partitioned Parquet table with one row per key that batches update, each at most once."""
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Collection, Mapping, Sequence
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clickwake.sources.tables import empty_table
-from clickwake.sources.versions import Versions
+from clickwake.sources.versions import Versions, partition_value
 
-# Change sets that may pile up before they are folded into one.
-MAX_CHANGE_SETS = 16
+# The hash buckets of a new table whose rows belong to no day.
+BUCKETS = 16
+
+Batch = str | int
 
 
 class KeyedTable:
-    """A batch writes only the rows it changes, and readers take the newest row of each key.
+    """A batch rewrites only the *parts* that it touches, such as days or hash buckets, and a read is a plain scan.
 
-    Files are sorted by the first key and filters on keys reach the scans, so a job that looks up a few days
-    reads only those. A batch is identified by a name, or by a number that ascends like that of a stream.
+    A batch is identified by a name, or by a number that ascends like that of a stream. What only later batches need is
+    stored but not shown: columns whose names begin with an underscore, and rows that are not ``listed``.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
         self._versions = Versions(spark, path)
-        if not self._versions.current:
+        if "schema" not in self._versions.current:
             raise FileNotFoundError(f"there is no table at {path}")
         self._schema = StructType.fromJson(self._versions.current["schema"])
-        self._keys = self._versions.current["keys"]
-        self._superseded: list[str] = []
 
     @classmethod
-    def open_or_create(cls, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]) -> Self:
-        """The table at ``path``, which starts empty if there is none yet."""
+    def open_or_create(cls, spark: SparkSession, path: str, schema: StructType, buckets: int = 1) -> Self:
+        """The table at ``path``, which starts empty if there is none yet. It keeps the ``buckets`` it was made with."""
         versions = Versions(spark, path)
         if not versions.current:
-            versions.publish(schema=schema.jsonValue(), keys=list(keys), change_sets=[], names=[], last_number=-1)
+            versions.publish([], schema=schema.jsonValue(), buckets=buckets, names=[], last_number=-1)
         return cls(spark, path)
 
-    def has_applied(self, batch: str | int) -> bool:
+    def bucket_of(self, key: str) -> Column:
+        """A part for rows that belong to no day."""
+        return F.pmod(F.xxhash64(key), F.lit(self._versions.current["buckets"]))
+
+    def has_applied(self, batch: Batch) -> bool:
         """Whether the table already reflects a batch."""
         manifest = self._versions.current
         return batch <= manifest["last_number"] if isinstance(batch, int) else batch in manifest["names"]
 
+    def parts(self) -> set[str]:
+        """The parts that have rows."""
+        return {partition_value(folder, "part") for folder in self._versions.folders}
+
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._newest(self._versions.current["change_sets"])
-
-    def upsert(self, batch: str | int, rows: DataFrame) -> None:
-        """Insert or update rows by key. A row with a true ``removed`` column takes its key out instead."""
+        listed = [folder for folder in self._versions.folders if partition_value(folder, "listed") == "true"]
+        shown = [name for name in self._schema.names if not name.startswith("_")]
+        return self._versions.read(listed, self._schema).select(shown)
+
+    def read_parts(self, parts: Collection[str]) -> DataFrame:
+        """Everything stored in some parts."""
+        folders = [folder for folder in self._versions.folders if partition_value(folder, "part") in parts]
+        return self._versions.read(folders, self._schema)
+
+    def merge(
+        self,
+        batch: Batch,
+        changes: DataFrame,
+        part: Column,
+        keys: Sequence[str],
+        totals: Mapping[str, Column],
+        listed: Column | bool = True,
+    ) -> None:
+        """Combine a batch with the stored rows of its keys by the aggregates ``totals``. The keys decide the part."""
         if self.has_applied(batch):
             return
-        change_sets = [*self._versions.current["change_sets"], self._write(rows)]
-        if len(change_sets) <= MAX_CHANGE_SETS:
-            self._publish(batch, change_sets)
-        else:
-            self._start_over(batch, self._newest(change_sets), change_sets)
-
-    def replace(self, batch: str | int, rows: DataFrame) -> None:
+        changes.persist()
+        try:
+            touched = set(changes.agg(F.collect_set(part.cast("string"))).first()[0])
+            both = self.read_parts(touched).unionByName(changes)
+            merged = both.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
+            self.rewrite(batch, touched, merged, part, listed)
+        finally:
+            changes.unpersist()
+
+    def replace(self, batch: Batch, rows: DataFrame) -> None:
         """Make these rows the whole table."""
-        if not self.has_applied(batch):
-            self._start_over(batch, rows, self._versions.current["change_sets"])
-
-    def _write(self, rows: DataFrame) -> str:
-        return self._versions.write(rows.sortWithinPartitions(self._keys[0]))
-
-    def _publish(self, batch: str | int, change_sets: list[str]) -> None:
-        if isinstance(batch, int):
-            self._versions.publish(change_sets=change_sets, last_number=batch)
-        else:
-            self._versions.publish(change_sets=change_sets, names=[*self._versions.current["names"], batch])
-
-    def _start_over(self, batch: str | int, rows: DataFrame, superseded: list[str]) -> None:
-        self._publish(batch, [self._write(rows)])
-        # Queries may still be reading the generation just superseded, so only the one before it is freed.
-        self._versions.discard(self._superseded)
-        self._superseded = superseded
-
-    def _newest(self, change_sets: list[str]) -> DataFrame:
-        if not change_sets:
-            return empty_table(self._spark, self._schema)
-        reader = self._spark.read.schema(StructType([*self._schema]).add("removed", "boolean"))
-        scans = [
-            reader.parquet(self._versions.location(folder)).withColumn("change_no", F.lit(number))
-            for number, folder in enumerate(change_sets)
-        ]
-        rows = reduce(DataFrame.unionByName, scans)
-        if len(scans) > 1:
-            newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("change_no"))
-            rows = rows.withColumn("age", F.row_number().over(newest_first)).where(F.col("age") == 1)
-        return rows.where(~F.col("removed").eqNullSafe(True)).select(*self._schema.names)
+        self.rewrite(batch, self.parts(), rows, F.lit(0))
+
+    def rewrite(
+        self, batch: Batch, parts: Collection[str], rows: DataFrame, part: Column, listed: Column | bool = True
+    ) -> None:
+        """Put these rows in the place of some parts. The files of all other parts stay as they are."""
+        if self.has_applied(batch):
+            return
+        placed = rows.select(*self._schema.names, part.alias("part"), F.lit(listed).alias("listed"))
+        # Rebalancing gathers a small part in one file and spreads a large one over many.
+        written = self._versions.write(placed.hint("rebalance", "part"), ["part", "listed"])
+        kept = [folder for folder in self._versions.folders if partition_value(folder, "part") not in parts]
+        names = self._versions.current["names"]
+        applied = {"last_number": batch} if isinstance(batch, int) else {"names": [*names, batch]}
+        self._versions.publish(kept + written, spare_readers=True, **applied)

@@ -1,9 +1,12 @@
 """Delivered log files: headerless UTF-8 text, one click per line.
 
-A line holds no date, so a delivery folder is laid out as ``log_date=2024-03-17/<file>``. Logs that arrive
-in several parts may be folders ``log_date=2024-03-17/file_name=<file>/`` instead of single files.
+A delivery is a single file, a flat folder of files, or a folder laid out as ``log_date=2024-03-17/<file>``. Logs that
+arrive in several parts may be folders ``log_date=2024-03-17/file_name=<file>/`` instead of single files. A line holds
+no date, so jobs that need one take it from those folder names or from their caller.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,55 +14,73 @@ from clickwake.functions.text import unescape_path
 from clickwake.sources import files
 
 
-def read_log_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of any delivery as ``file_name`` and ``line``."""
+    scan = _scan(spark, path, "text")
+    return scan.select(_file_name(scan), F.col("value").alias("line"))
+
+
+def read_log_files(spark: SparkSession, path: str, log_date: date | None = None) -> DataFrame:
     """The lines of a delivery as ``file_name``, ``log_date`` and ``line``."""
-    _require_folder(spark, folder)
-    return _lines(_dated(spark.read.text(folder), folder))
+    return _dated_lines(_dated(_scan(spark, path, "text"), path, log_date))
 
 
 def stream_log_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Like :func:`read_log_files`, as a stream of the files that appear in the folder."""
-    _require_folder(spark, folder)
+    """Like :func:`read_log_files`, as a stream of the files that appear in a folder's days."""
+    _require(spark, folder)
     reader = spark.readStream.schema("value string, log_date date")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _lines(reader.text(folder))
+    return _dated_lines(reader.text(folder))
 
 
-def list_log_files(spark: SparkSession, folder: str) -> DataFrame:
+def list_log_files(spark: SparkSession, path: str, log_date: date | None = None) -> DataFrame:
     """The files of a delivery as ``file_name`` and ``log_date``. No file is opened."""
-    listing = _listing(spark, folder)
+    listing = _dated(_scan(spark, path, "binaryFile"), path, log_date)
     return listing.select(_file_name(listing), "log_date").distinct()
 
 
-def delivery_revision(spark: SparkSession, folder: str) -> str:
+def list_file_names(spark: SparkSession, path: str) -> DataFrame:
+    """The distinct ``file_name`` values of any delivery. No file is opened."""
+    listing = _scan(spark, path, "binaryFile")
+    return listing.select(_file_name(listing)).distinct()
+
+
+def delivery_revision(spark: SparkSession, path: str) -> str:
     """A token that changes whenever a file of the delivery is added, removed or rewritten."""
-    return str(_listing(spark, folder).agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+    listing = _scan(spark, path, "binaryFile")
+    return str(listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
 
 
-def _listing(spark: SparkSession, folder: str) -> DataFrame:
-    _require_folder(spark, folder)
-    return _dated(spark.read.format("binaryFile").load(folder), folder)
+def _scan(spark: SparkSession, path: str, file_format: str) -> DataFrame:
+    _require(spark, path)
+    scan = spark.read.load(path, file_format)
+    if dict(scan.dtypes).get("file_name", "string") == "string":
+        return scan
+    # Spark has taken the folder names for numbers or dates, which would make one file of 007 and 7.
+    return spark.read.load(path, file_format, scan.withColumn("file_name", F.col("file_name").cast("string")).schema)
 
 
-def _lines(text: DataFrame) -> DataFrame:
+def _dated_lines(text: DataFrame) -> DataFrame:
     return text.select(_file_name(text), "log_date", F.col("value").alias("line"))
 
 
-def _dated(scan: DataFrame, folder: str) -> DataFrame:
+def _dated(scan: DataFrame, path: str, log_date: date | None) -> DataFrame:
     if "log_date" in scan.columns:
+        if log_date:
+            raise ValueError(f"{path} has folders per day, so it takes no log date")
         return scan.withColumn("log_date", F.col("log_date").cast("date"))
-    if scan.inputFiles():
-        raise ValueError(f"log files must lie in folders named {folder}/log_date=yyyy-MM-dd")
-    return scan.withColumn("log_date", F.lit(None).cast("date"))
+    if not log_date and scan.inputFiles():
+        raise ValueError(f"give a log date, or put the files in folders named {path}/log_date=yyyy-MM-dd")
+    return scan.withColumn("log_date", F.lit(log_date).cast("date"))
 
 
 def _file_name(scan: DataFrame) -> Column:
     if "file_name" in scan.columns:
-        return F.col("file_name").cast("string")
+        return F.col("file_name")
     return unescape_path(F.col("_metadata.file_name")).alias("file_name")
 
 
-def _require_folder(spark: SparkSession, folder: str) -> None:
-    if not files.exists(spark, folder):
-        raise FileNotFoundError(f"the input folder {folder} does not exist")
+def _require(spark: SparkSession, path: str) -> None:
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"the input {path} does not exist")

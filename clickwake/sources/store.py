@@ -1,40 +1,38 @@
 """The click store: typed clicks by day, next to the raw lines that were rejected.
 
-Clicks and rejected lines are two partitions of one table::
+Every load, of whatever kind, writes partition folders of its own and then lists them in a manifest::
 
-    <path>/rows/section=clicks/log_date=2024-03-17/
-    <path>/rows/section=quarantine/log_date=2024-03-17/
+    <path>/data/write=<load>/section=clicks/log_date=2024-03-17/part=all/
+    <path>/data/write=<load>/section=quarantine/log_date=2024-03-17/part=all/
 
-A load therefore reads its input once, needs no shuffle, and commits both outputs together. Batch loads sort
-their files by ``visit_time``, so that a search for a period skips most of their content.
+A load therefore reads its input once, needs no shuffle, and takes effect wholly or not at all. Files are sorted by
+``visit_time``, so that a search for a period skips most of their content.
 """
 
-import hashlib
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
-from datetime import date
+from datetime import UTC, date, datetime
+from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from clickwake.functions.clock import wall_clock
 from clickwake.operators.parsing import new_row_id
-from clickwake.schemas import CLICK_COLUMNS, CLICK_FIELDS, CLICK_SCHEMA
+from clickwake.schemas import CLICK_COLUMNS, CLICK_FIELDS, TABLES
 from clickwake.sources import files
-from clickwake.sources.tables import empty_table
+from clickwake.sources.versions import Versions, partition_value, version_of
 
 _CLICKS = "clicks"
 _QUARANTINE = "quarantine"
+_REMOVED = "removed"
+_LAYOUT = ("section", "log_date", "part")
 _QUARANTINE_COLUMNS = ("log_date", "file_name", "line_no", "line", "tokens", "reason")
-_SCHEMA = f"{CLICK_SCHEMA}, file_name string, line_no bigint, line string, tokens int, reason string, section string"
+_SCHEMA = f"{TABLES['click_log']}, file_name string, line_no bigint, line string, tokens int, reason string"
 
-# The partition columns of each way to fill a store. Spark cannot read a mixture of them.
-_LAYOUTS = {
-    "by day": ("section", "log_date"),
-    "by file": ("section", "log_date", "file_name"),
-    "by a stream": ("section", "log_date"),
-}
+# What the store knows of a click besides its key, day and six fields.
+ORIGIN_COLUMNS = ("loaded_at", "file_name", "line_no")
 
 
 @dataclass(frozen=True)
@@ -43,15 +41,25 @@ class LoadSummary:
 
     stored_rows: int
     rejected_lines: int
+    removed_rows: int
     stored_days: frozenset[date]
     rejected_days: frozenset[date]
 
 
+@dataclass(frozen=True)
+class StoreChanges:
+    """How many loads took effect, whether one of them replaced the whole content, and which days they wrote."""
+
+    loads: int
+    replaced: bool
+    days: frozenset[date]
+
+
 class ClickStore:
     """A store in a folder, in Parquet unless another file format is given.
 
-    The writers take plain clicks, or parsed lines whose ``reason`` tells clicks from rejects. Clicks that
-    come without a ``row_id`` column get fresh keys.
+    The writers take plain clicks, or parsed lines whose ``reason`` tells clicks from rejects. Rows that come without a
+    ``row_id`` or ``loaded_at`` column get fresh keys and the current time in UTC.
     """
 
     def __init__(
@@ -63,112 +71,137 @@ class ClickStore:
     ) -> None:
         self.spark = spark
         self.path = path
-        self._rows_folder = f"{path}/rows"
-        self._layout_file = f"{path}/layout.txt"
-        self._format = file_format
-        self._options = dict(options or {})
+        self.file_format = file_format
+        self._options = {**(options or {}), "format": file_format}
 
     def exists(self) -> bool:
         """Whether anything was ever loaded."""
-        return files.exists(self.spark, self._rows_folder)
+        return files.exists(self.spark, f"{self.path}/manifests")
 
     def clicks(self, *more_columns: str) -> DataFrame:
-        """The stored clicks. Their origin, ``file_name`` and ``line_no``, is available on request."""
+        """The stored clicks, with any of the :data:`ORIGIN_COLUMNS` on request."""
         return self._section(_CLICKS).select(*CLICK_COLUMNS, *more_columns)
 
     def quarantine(self) -> DataFrame:
         """The rejected lines as received, with their number of tokens and the reason."""
         return self._section(_QUARANTINE).select(*_QUARANTINE_COLUMNS)
 
-    def size(self) -> int:
-        """The number of stored clicks and quarantined lines together."""
-        return self._rows().count()
+    def removed(self) -> DataFrame:
+        """The clicks that repairs have taken out, with their origin."""
+        return self._section(_REMOVED).select(*CLICK_COLUMNS, *ORIGIN_COLUMNS)
 
     def revision(self) -> str:
-        """A token that changes whenever a load changes the store."""
-        return hashlib.sha256("\n".join(sorted(self._rows().inputFiles())).encode()).hexdigest()
+        """A token that every load changes."""
+        versions = self._versions()
+        return f"{versions.number}-{versions.current.get('token', '')}"
+
+    def changes_since(self, revision: str) -> StoreChanges:
+        """What has happened to the store since it had that revision."""
+        versions, then = self._versions(), int(revision.partition("-")[0])
+        days = frozenset(_day(folder) for folder in versions.folders if version_of(folder) > then)
+        return StoreChanges(versions.number - then, versions.current.get("replaced_in", 0) > then, days)
 
-    def days(self) -> set[date]:
-        """The days that have clicks, taken from the folder names alone."""
-        names = files.list_names(self.spark, f"{self._rows_folder}/section={_CLICKS}")
-        return {date.fromisoformat(name.removeprefix("log_date=")) for name in names}
+    def days(self) -> frozenset[date]:
+        """The days that have clicks, taken from the manifest alone."""
+        return _days(self._versions().folders, _CLICKS)
 
     def append(self, rows: DataFrame) -> LoadSummary:
         """Add rows without touching those already stored."""
-        self._require_layout("by day")
-        return self._write(rows, "by day", "append")
+        return self._write(rows, lambda old, new: old)
+
+    def append_batch(self, rows: DataFrame, number: int) -> None:
+        """Append a batch of the store's stream, unless it was appended before a restart."""
+        if number > self._versions().current.get("last_batch", -1):
+            self._write(rows, lambda old, new: old, last_batch=number)
 
     def replace(self, rows: DataFrame) -> LoadSummary:
-        """Make these rows the whole content of the store. If the write fails, the store is left empty."""
-        self._require_own_folder()
-        files.write_text(self.spark, self._layout_file, "by day")
-        return self._write(rows, "by day", "overwrite", partitionOverwriteMode="static")
+        """Make these rows the whole content of the store."""
+        return self._write(rows, lambda old, new: [], replaced_in=self._versions().number + 1)
 
-    def replace_days(self, rows: DataFrame) -> LoadSummary:
-        """Replace the clicks of each day that has new clicks, and the quarantine of each that has new rejects."""
-        self._require_layout("by day")
-        return self._write(rows, "by day", "overwrite", partitionOverwriteMode="dynamic")
+    def replace_days(self, rows: DataFrame, even_if_all_rejected: bool = False) -> LoadSummary:
+        """Replace the clicks and the quarantine of each delivered day.
+
+        Unless told otherwise, a day whose lines were all rejected keeps its clicks.
+        """
+
+        def kept(old: list[str], new: list[str]) -> list[str]:
+            delivered = _days(new, _CLICKS) | _days(new, _QUARANTINE)
+            replaced = {_CLICKS: delivered if even_if_all_rejected else _days(new, _CLICKS), _QUARANTINE: delivered}
+            return [folder for folder in old if _day(folder) not in replaced.get(_section(folder), ())]
+
+        return self._write(rows, kept)
 
     def add_days(self, rows: DataFrame) -> LoadSummary:
         """Write only the days that have no clicks yet. The other days of a delivery are not even read."""
         return self.replace_days(rows.where(~F.col("log_date").isin(*self.days())))
 
     def replace_files(self, rows: DataFrame) -> LoadSummary:
-        """Replace whatever was stored from the files that these rows came from."""
-        self._require_layout("by file")
-        return self._write(rows, "by file", "overwrite", partitionOverwriteMode="dynamic")
-
-    def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
-        """A writer that appends a stream of rows exactly once."""
-        self._require_layout("by a stream")
-        writer = _stored_rows(rows).writeStream.format(self._format).partitionBy(*_LAYOUTS["by a stream"])
-        return writer.options(path=self._rows_folder, checkpointLocation=f"{self.path}/checkpoint", **self._options)
-
-    def _rows(self) -> DataFrame:
-        schema = StructType.fromDDL(_SCHEMA)
-        if not self.exists():
-            return empty_table(self.spark, schema)
-        return self.spark.read.load(self._rows_folder, self._format, schema, **self._options)
+        """Replace whatever an earlier call stored from the files that these rows came from."""
 
-    def _section(self, name: str) -> DataFrame:
-        return self._rows().where(F.col("section") == name)
+        def kept(old: list[str], new: list[str]) -> list[str]:
+            delivered = {(_day(folder), partition_value(folder, "part")) for folder in new}
+            return [folder for folder in old if (_day(folder), partition_value(folder, "part")) not in delivered]
+
+        return self._write(rows, kept, part=F.concat(F.lit("file-"), F.md5("file_name")))
+
+    def set_aside(self, clicks: DataFrame, removed: Column) -> LoadSummary:
+        """Given all clicks of some days, move those that meet a condition to :meth:`removed`."""
 
-    def _require_own_folder(self) -> None:
-        if self.exists() and not files.exists(self.spark, self._layout_file):
-            raise ValueError(f"{self._rows_folder} exists but does not belong to a click store")
+        def kept(old: list[str], new: list[str]) -> list[str]:
+            rewritten = set(map(_day, new))
+            return [folder for folder in old if _section(folder) != _CLICKS or _day(folder) not in rewritten]
 
-    def _require_layout(self, layout: str) -> None:
-        self._require_own_folder()
-        if not files.exists(self.spark, self._layout_file):
-            files.write_text(self.spark, self._layout_file, layout)
-        elif (actual := files.read_text(self.spark, self._layout_file)) != layout:
-            raise ValueError(f"the store {self.path} is loaded {actual} and cannot also be loaded {layout}")
+        return self._write(clicks, kept, removed=removed)
 
-    def _write(self, rows: DataFrame, layout: str, mode: str, **options: str) -> LoadSummary:
-        is_click = F.col("section") == _CLICKS
+    def _versions(self) -> Versions:
+        return Versions(self.spark, self.path)
+
+    def _section(self, name: str) -> DataFrame:
+        versions = self._versions()
+        folders = [folder for folder in versions.folders if _section(folder) == name]
+        return versions.read(folders, StructType.fromDDL(_SCHEMA), **self._options)
+
+    def _write(
+        self,
+        rows: DataFrame,
+        kept: Callable[[list[str], list[str]], list[str]],
+        part: Column | str = "all",
+        removed: Column | bool = False,
+        **notes: Any,
+    ) -> LoadSummary:
+        """Write the rows and publish them together with the earlier folders that ``kept`` chooses."""
+        versions = self._versions()
+        if not versions.current and set(files.list_names(self.spark, self.path)) - {"data", "manifests", "checkpoint"}:
+            raise ValueError(f"what {self.path} holds does not belong to a click store")
         written = Observation()
-        observed = _stored_rows(rows).observe(
-            written,
-            F.count_if(is_click).alias("rows"),
-            F.count_if(~is_click).alias("rejects"),
-            F.collect_set(F.when(is_click, F.col("log_date"))).alias("days"),
-            F.collect_set(F.when(~is_click, F.col("log_date"))).alias("reject_days"),
-        )
-        observed.sortWithinPartitions(*_LAYOUTS[layout], "visit_time").write.save(
-            self._rows_folder, self._format, mode, _LAYOUTS[layout], **self._options, **options
-        )
-        seen = written.get
-        return LoadSummary(seen["rows"], seen["rejects"], frozenset(seen["days"]), frozenset(seen["reject_days"]))
-
-
-def _stored_rows(rows: DataFrame) -> DataFrame:
-    """Give rows the store's schema, leaving empty the columns that belong to the other section."""
-    schema = StructType.fromDDL(_SCHEMA)
-    defaults = {field.name: F.lit(None).cast(field.dataType) for field in schema} | {"row_id": new_row_id()}
-    complete = rows.withColumns({name: value for name, value in defaults.items() if name not in rows.columns})
-    is_click = F.col("reason").isNull()
-    return complete.withColumns(
-        {"section": F.when(is_click, _CLICKS).otherwise(_QUARANTINE)}
-        | {name: F.when(is_click, F.col(name)) for name in ("row_id", *CLICK_FIELDS)}
-        | {name: F.when(~is_click, F.col(name)) for name in ("line", "tokens")}
-    ).select(*schema.names)
+        counts = [F.count_if(F.col("section") == name).alias(name) for name in (_CLICKS, _QUARANTINE, _REMOVED)]
+        placed = _stored_rows(rows, F.lit(part), F.lit(removed)).observe(written, *counts)
+        new = versions.write(placed.sortWithinPartitions(*_LAYOUT, "visit_time"), _LAYOUT, **self._options)
+        versions.publish(kept(versions.folders, new) + new, **notes)
+        sizes = written.get.values() if new else [0] * len(counts)
+        return LoadSummary(*sizes, _days(new, _CLICKS), _days(new, _QUARANTINE))
+
+
+def _section(folder: str) -> str:
+    return partition_value(folder, "section")
+
+
+def _day(folder: str) -> date:
+    return date.fromisoformat(partition_value(folder, "log_date"))
+
+
+def _days(folders: Iterable[str], section: str) -> frozenset[date]:
+    return frozenset(_day(folder) for folder in folders if _section(folder) == section)
+
+
+def _stored_rows(rows: DataFrame, part: Column, removed: Column) -> DataFrame:
+    """Give rows the store's schema, leaving empty the columns that belong to another section."""
+    values = {field.name: F.lit(None).cast(field.dataType) for field in StructType.fromDDL(_SCHEMA)}
+    values |= {"row_id": new_row_id(), "loaded_at": wall_clock(datetime.now(UTC))}
+    values |= {name: F.col(name) for name in rows.columns if name in values}
+    is_click = values["reason"].isNull()
+    values |= {name: F.when(is_click, values[name]) for name in ("row_id", *CLICK_FIELDS)}
+    values |= {name: F.when(~is_click, values[name]) for name in ("line", "tokens")}
+    values |= {"section": F.when(~is_click, _QUARANTINE).when(removed, _REMOVED).otherwise(_CLICKS), "part": part}
+    values["log_date"] = F.coalesce(values["log_date"], F.raise_error("a row without log_date cannot be stored"))
+    return rows.select(*(value.alias(name) for name, value in values.items()))

@@ -1,17 +1,16 @@
-"""The Parquet tables of a data folder."""
+"""The tables of a data folder. A click store serves as such a folder for every analysis of the click log."""
 
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
 
+from clickwake.functions.urls import DEFAULT_SUFFIXES
 from clickwake.schemas import CLICK_COLUMNS, TABLES
-
-# Suffixes become literals of the plan. The whole public suffix list is about a tenth of this.
-MAX_SUFFIXES = 100_000
+from clickwake.sources.store import ClickStore
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan ``<data_dir>/<name>.parquet`` with the table's declared schema."""
+    """Scan ``<data_dir>/<name>.parquet`` with the table's declared schema, or the clicks of a store."""
+    if name == "click_log" and (store := ClickStore(spark, data_dir)).exists():
+        return store.clicks("loaded_at")
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -21,20 +20,7 @@ def read_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_suffixes(spark: SparkSession, data_dir: str) -> list[str]:
-    """The host endings that define a site."""
-    rows = collect_settings(read_table(spark, data_dir, "site_suffixes"), MAX_SUFFIXES, "site suffixes")
-    return sorted(row.suffix for row in rows)
-
-
-def collect_settings(table: DataFrame, limit: int, what: str) -> list[Row]:
-    """All rows of a hand-maintained table. One that is implausibly large is refused rather than cut."""
-    rows = table.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"expected at most {limit} {what}")
-    return rows
-
-
-def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
-    """A table without rows that the planner knows to be empty."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0).select(*columns).limit(0)
+    """The host endings that define a site, a list that does not grow with the log. A store uses the built-in ones."""
+    if ClickStore(spark, data_dir).exists():
+        return sorted(DEFAULT_SUFFIXES)
+    return sorted(row.suffix for row in read_table(spark, data_dir, "site_suffixes").collect())

@@ -1,17 +1,23 @@
-"""All-or-nothing updates of a table that is spread over several Parquet folders."""
+"""All-or-nothing updates of a table that Spark writes as partition folders."""
 
 import json
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from clickwake.schemas import empty_table
 from clickwake.sources import files
 
+# By table, the folders and manifests that this process has written. It deletes nothing else.
+_written_in_this_run: defaultdict[str, set[str]] = defaultdict(set)
+
 
 class Versions:
-    """Numbered manifests, of which the last says what the table consists of.
+    """Numbered manifests, of which the last lists the folders that the table consists of.
 
     An update writes new folders first and its manifest last, so one that fails changes nothing for readers.
     A table has one writer at a time; a second one fails when it publishes.
@@ -20,40 +26,91 @@ class Versions:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._path = path
-        self._written_here: set[str] = set()
-        names = files.list_names(spark, f"{path}/manifests")
-        self._number = int(names[-1].removesuffix(".json")) if names else 0
-        self.current: dict[str, Any] = (
-            json.loads(files.read_text(spark, self._manifest_file(self._number))) if names else {}
-        )
-
-    def location(self, folder: str) -> str:
-        """The full path of a data folder."""
-        return f"{self._path}/data/{folder}"
+        self.number = self._last_number()
+        self.current = self._manifest(self.number)
+
+    @property
+    def folders(self) -> list[str]:
+        """The folders of the current version."""
+        return self.current.get("folders", [])
 
-    def write(self, rows: DataFrame, *partition_by: str) -> str:
-        """Write rows to a new data folder and return its name. Nobody reads it until it is published."""
-        folder = uuid4().hex
-        rows.write.partitionBy(*partition_by).parquet(self.location(folder))
-        self._written_here.add(folder)
-        return folder
+    def write(self, rows: DataFrame, partition_by: Sequence[str], **options: str) -> list[str]:
+        """Write rows to new partition folders and return their names. Nobody reads them until they are published."""
+        batch = f"write={self.number + 1}-{uuid4().hex}"
+        rows.write.format("parquet").save(self._location(batch), partitionBy=list(partition_by), **options)
+        folders = self._leaves(batch, len(partition_by))
+        _written_in_this_run[self._path].update(map(self._location, [batch, *folders]))
+        return folders
 
-    def publish(self, **changes: Any) -> None:
-        """Make a new manifest current: the present one with some entries changed."""
-        manifest = self.current | changes
-        files.publish_text(self._spark, self._manifest_file(self._number + 1), json.dumps(manifest))
-        self._number += 1
-        self.current = manifest
+    def read(self, folders: Iterable[str], schema: StructType, **options: str) -> DataFrame:
+        """One plain scan of the given folders."""
+        paths = list(map(self._location, folders))
+        if not paths:
+            return empty_table(self._spark, schema)
+        reader = self._spark.read.format("parquet").option("basePath", f"{self._path}/data")
+        return reader.load(paths, schema=schema, **options).select(*schema.names)
 
-    def discard(self, folders: Iterable[str]) -> None:
-        """Free superseded folders or partitions, but only those that this very object wrote.
+    def publish(self, folders: Iterable[str], spare_readers: bool = False, **notes: Any) -> None:
+        """Make these folders the table, change some of the manifest's notes, and free what this run no longer needs.
 
-        Whatever earlier runs left behind is for the storage's retention policy to expire.
+        ``spare_readers`` keeps the version before for queries that are still reading it.
         """
-        for folder in folders:
-            if folder.partition("/")[0] in self._written_here:
-                file_system, own_folder = files.locate(self._spark, self.location(folder))
-                file_system.delete(own_folder, True)
+        manifest = self.current | notes | {"folders": list(folders), "token": uuid4().hex}
+        if self._last_number() != self.number:
+            raise FileExistsError(f"another writer has changed {self._path}")
+        files.publish_text(self._spark, self._manifest_file(self.number + 1), json.dumps(manifest))
+        spared = self._paths_in_use() if spare_readers else set()
+        self.number, self.current = self.number + 1, manifest
+
+        written, needed = _written_in_this_run[self._path], self._paths_in_use() | spared
+        written.add(self._manifest_file(self.number))
+        for own_path in written - needed - _parents(needed):
+            file_system, location = files.locate(self._spark, own_path)
+            file_system.delete(location, True)
+            written.remove(own_path)
+
+    def expired(self) -> list[str]:
+        """The folders and manifests that the table no longer uses. They can go whenever no job is using the table."""
+        in_use = self._paths_in_use()
+        above = _parents(in_use)
+        unused, pending = [], [f"{self._path}/data", f"{self._path}/manifests"] if self.current else []
+        for parent in pending:
+            for child in (f"{parent}/{name}" for name in files.list_names(self._spark, parent)):
+                if child not in in_use:
+                    (pending if child in above else unused).append(child)
+        return sorted(unused)
+
+    def _paths_in_use(self) -> set[str]:
+        return {self._manifest_file(self.number), *map(self._location, self.folders)}
+
+    def _leaves(self, batch: str, depth: int) -> list[str]:
+        file_system, pattern = files.locate(self._spark, self._location(batch) + "/*=*" * depth)
+        found = (status.getPath().toString() for status in file_system.globStatus(pattern))
+        return [path[path.rindex(batch) :] for path in found]
+
+    def _last_number(self) -> int:
+        names = files.list_names(self._spark, f"{self._path}/manifests")
+        return int(names[-1].removesuffix(".json")) if names else 0
+
+    def _manifest(self, number: int) -> dict[str, Any]:
+        return json.loads(files.read_text(self._spark, self._manifest_file(number))) if number else {}
 
     def _manifest_file(self, number: int) -> str:
         return f"{self._path}/manifests/{number:012d}.json"
+
+    def _location(self, folder: str) -> str:
+        return f"{self._path}/data/{folder}"
+
+
+def partition_value(folder: str, column: str) -> str:
+    """The value that all rows of a folder have in one of its partition columns."""
+    return dict(name.split("=") for name in folder.split("/"))[column]
+
+
+def version_of(folder: str) -> int:
+    """The number of the version for which a folder was written."""
+    return int(partition_value(folder, "write").partition("-")[0])
+
+
+def _parents(paths: Iterable[str]) -> set[str]:
+    return {path.rsplit("/", levels)[0] for path in paths for levels in range(1, path.count("/"))}

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clickwake.operators.parsing import parse_lines
 from clickwake.sources.raw_logs import stream_log_files
 from clickwake.sources.store import ClickStore
-from clickwake.streaming.runtime import start
+from clickwake.streaming.runtime import start_batches
 
 
 def load_continuously(
@@ -13,4 +13,4 @@ def load_continuously(
 ) -> StreamingQuery:
     """Validate log files as they arrive. Every line is stored or quarantined exactly once, across restarts."""
     lines = stream_log_files(store.spark, input_folder, files_per_batch)
-    return start(store.stream_writer(parse_lines(lines, strict=True)), interval)
+    return start_batches(parse_lines(lines, strict=True), store.append_batch, store.path, interval)

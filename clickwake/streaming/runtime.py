@@ -1,25 +1,15 @@
-"""What all streaming jobs share: file sources with a declared schema, triggers and the keyed sink.
+"""What all streaming jobs share: file sources with a declared schema, triggers and the handling of batches.
 
 Every job keeps its checkpoint in its output folder, so starting it again resumes it. With an ``interval``
 such as ``"1 minute"`` it runs until it is stopped; without one it works off what has arrived and ends.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clickwake.schemas import TABLES
-from clickwake.session import defaults
-from clickwake.sources.keyed_table import KeyedTable
-
-# Running totals keep a row for every key ever seen, which is more than the default store can hold in memory.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -39,21 +29,6 @@ def start(writer: DataStreamWriter, interval: str | None) -> StreamingQuery:
 def start_batches(
     stream: DataFrame, apply: Callable[[DataFrame, int], None], output: str, interval: str | None
 ) -> StreamingQuery:
-    """Start a query that hands the new or changed rows of each batch, and the batch's id, to ``apply``."""
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{output}/checkpoint")
+    """Start a query that hands the rows of each batch, and the batch's number, to ``apply``."""
+    writer = stream.writeStream.option("checkpointLocation", f"{output}/checkpoint")
     return start(writer.foreachBatch(apply), interval)
-
-
-def start_upserts(totals: DataFrame, keys: Sequence[str], output: str, interval: str | None) -> StreamingQuery:
-    """Keep the :class:`KeyedTable` at ``output`` equal to a streaming aggregation."""
-    table = KeyedTable.open_or_create(totals.sparkSession, output, totals.schema, keys)
-
-    def apply(changed: DataFrame, batch_id: int) -> None:
-        if table.has_applied(batch_id):
-            # The table has this batch already, but Spark rebuilds its own state only if the batch is run.
-            changed.write.format("noop").mode("append").save()
-        else:
-            table.upsert(batch_id, changed)
-
-    with defaults(totals.sparkSession, _STATE_ON_DISK):
-        return start_batches(totals, apply, output, interval)

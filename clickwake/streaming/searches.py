@@ -42,7 +42,7 @@ def track_recent_searches(
     The list is all the state there is: a search that dropped out can only return through a newer request.
     """
     schema = StructType.fromDDL(_RECENT_SCHEMA)
-    table = KeyedTable.open_or_create(requests.sparkSession, output, schema, ["pos"])
+    table = KeyedTable.open_or_create(requests.sparkSession, output, schema)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         latest = (

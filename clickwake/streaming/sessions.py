@@ -2,10 +2,11 @@
 
 Spark's session windows cannot reopen a session once it has been written, and they gather a user's clicks in
 one task. Here the sessions table itself is the state: a batch is reduced to fragments, which are merged with
-the stored sessions that they can reach.
+the stored sessions that they can reach. The table has a part for each pair of first and last day, so a late
+click reads only the sessions around its own day.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -16,62 +17,52 @@ from clickwake.sources.keyed_table import KeyedTable
 from clickwake.streaming.runtime import start_batches
 
 _SCHEMA = "u_id string, started_at timestamp_ntz, ended_at timestamp_ntz, cnt bigint, end_date date"
-
-# Parquet scans skip by date but not by a timestamp without zone, so the day of the last click leads the key.
-_KEYS = ("end_date", "u_id", "started_at", "ended_at")
+_UNTIL = "_"
 
 
 def track_sessions(
     clicks: DataFrame, output: str, gap: int = SESSION_GAP, interval: str | None = None
 ) -> StreamingQuery:
     """Keep one row per session, open ones included. A late click extends or joins sessions, however late."""
-    table = KeyedTable.open_or_create(clicks.sparkSession, output, StructType.fromDDL(_SCHEMA), _KEYS)
+    table = KeyedTable.open_or_create(clicks.sparkSession, output, StructType.fromDDL(_SCHEMA))
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
+    def apply(batch: DataFrame, number: int) -> None:
         fragments = session_fragments(batch, gap).drop("slot").persist()
         try:
-            first, last = fragments.agg(F.min("started"), F.max("ended")).first()
-            if first is not None:
-                nearby = _sessions_between(table.read(), first - gap, last + gap)
-                reachable = nearby.join(fragments, "u_id", "left_semi")
-                table.upsert(batch_id, _changes(reachable, fragments, gap))
+            reach = F.explode(F.sequence(_day(F.col("started") - gap), _day(F.col("ended") + gap))).alias("day")
+            days = fragments.select(reach).agg(F.collect_set(F.col("day").cast("string"))).first()[0]
+            nearby = {part for part in table.parts() if _spans_any(part, days)}
+            sessions = _merged(table.read_parts(nearby), fragments, gap)
+            table.rewrite(number, nearby, sessions, F.concat_ws(_UNTIL, F.to_date("started_at"), "end_date"))
         finally:
             fragments.unpersist()
 
     return start_batches(clicks.select("u_id", "log_date", "visit_time"), apply, output, interval)
 
 
-def _sessions_between(sessions: DataFrame, first: int, last: int) -> DataFrame:
-    since, until = moment_timestamp(F.lit(first)), moment_timestamp(F.lit(last))
-    overlaps = (F.col("ended_at") >= since) & (F.col("started_at") <= until)
-    return sessions.where((F.col("end_date") >= since.cast("date")) & overlaps).select(
+def _spans_any(part: str, days: list[str]) -> bool:
+    first, last = part.split(_UNTIL)
+    return any(first <= day <= last for day in days)
+
+
+def _merged(sessions: DataFrame, fragments: DataFrame, gap: int) -> DataFrame:
+    stored = sessions.select(
         "u_id",
         timestamp_moment(F.col("started_at")).alias("started"),
         timestamp_moment(F.col("ended_at")).alias("ended"),
         "cnt",
     )
-
-
-def _changes(stored: DataFrame, fragments: DataFrame, gap: int) -> DataFrame:
-    """The sessions that gained clicks, and removals of the stored sessions that they supersede."""
-    spans = stored.withColumn("stored", F.lit(True)).unionByName(fragments.withColumn("stored", F.lit(False)))
-    touched = (
-        with_session_no(spans, gap)
+    return (
+        with_session_no(stored.unionByName(fragments), gap)
         .groupBy("u_id", "session_no")
         .agg(
-            F.struct(F.min("started").alias("started"), F.max("ended").alias("ended")).alias("whole"),
+            moment_timestamp(F.min("started")).alias("started_at"),
+            moment_timestamp(F.max("ended")).alias("ended_at"),
             F.sum("cnt").alias("cnt"),
-            F.bool_and("stored").alias("unchanged"),
-            # Stored sessions lie more than the gap apart, so the calendar bounds this list.
-            F.collect_list(F.when(F.col("stored"), F.struct("started", "ended"))).alias("absorbed"),
+            _day(F.max("ended")).alias("end_date"),
         )
-        .where(~F.col("unchanged"))
-    )
-    return touched.withColumn("span", F.explode(F.array_union(F.array("whole"), "absorbed"))).select(
-        "u_id",
-        moment_timestamp(F.col("span.started")).alias("started_at"),
-        moment_timestamp(F.col("span.ended")).alias("ended_at"),
-        "cnt",
-        moment_timestamp(F.col("span.ended")).cast("date").alias("end_date"),
-        (F.col("span") != F.col("whole")).alias("removed"),
     )
+
+
+def _day(moment: Column) -> Column:
+    return moment_timestamp(moment).cast("date")

@@ -5,26 +5,40 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickwake.operators.journal import parse_journal, task_entries
-from clickwake.streaming.runtime import start_upserts
+from clickwake.sources.keyed_table import BUCKETS, KeyedTable
+from clickwake.streaming.runtime import start_batches
 
+_KEYS = ["file_name", "task"]
 
-def track_tasks(journal_lines: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
+
+def track_tasks(
+    journal_lines: DataFrame, output: str, buckets: int = BUCKETS, interval: str | None = None
+) -> StreamingQuery:
     """Keep one row per journal and task: ``running``, ``finished`` or ``failed``, and how often it ran.
 
-    The entry with the greatest line number decides the state, in whatever order the lines arrive.
+    The entry with the greatest line number decides the state, in whatever order the lines arrive. A batch rewrites
+    only the hash buckets of the journals that grew.
     """
     kind = F.col("kind")
-    last_kind = F.max_by(kind, "line_no")
-    state = F.when(last_kind == "start", "running").when(last_kind == "end", "finished").otherwise("failed")
-    states = (
-        task_entries(parse_journal(journal_lines))
-        .groupBy("file_name", "task")
-        .agg(
-            state.alias("state"),
-            F.max("line_no").alias("last_line_no"),
-            F.max_by("ts", "line_no").alias("last_at"),
-            F.count_if(kind == "start").alias("starts"),
-            F.count_if(kind == "fail").alias("failures"),
-        )
+    entries = task_entries(parse_journal(journal_lines)).select(
+        *_KEYS,
+        F.when(kind == "start", "running").when(kind == "end", "finished").otherwise("failed").alias("state"),
+        F.col("line_no").alias("last_line_no"),
+        F.col("ts").alias("last_at"),
+        (kind == "start").cast("bigint").alias("starts"),
+        (kind == "fail").cast("bigint").alias("failures"),
     )
-    return start_upserts(states, ["file_name", "task"], output, interval)
+    totals = {
+        "state": F.max_by("state", "last_line_no"),
+        "last_line_no": F.max("last_line_no"),
+        "last_at": F.max_by("last_at", "last_line_no"),
+        "starts": F.sum("starts"),
+        "failures": F.sum("failures"),
+    }
+
+    def apply(batch: DataFrame, number: int) -> None:
+        changes = batch.groupBy(*_KEYS).agg(*(total.alias(name) for name, total in totals.items()))
+        table.merge(number, changes, table.bucket_of("file_name"), _KEYS, totals)
+
+    table = KeyedTable.open_or_create(entries.sparkSession, output, entries.schema, buckets)
+    return start_batches(entries, apply, output, interval)

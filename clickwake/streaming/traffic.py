@@ -1,79 +1,88 @@
-"""Running counts on the click stream.
+"""Running counts on the click stream. A click counts however late it arrives.
 
-By default a click counts however late it arrives, so Spark keeps every window. ``max_lateness``, such as
-``"4 days"``, lets it forget older windows at the price of ignoring clicks that are later still.
+Each batch is counted on its own and added to the table, so the stream itself holds no state.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickwake.functions.clock import HOUR, MINUTE, moment_timestamp
+from clickwake.functions.clock import HOUR, MINUTE, moment_timestamp, slot_start
 from clickwake.functions.urls import DEFAULT_SUFFIXES
 from clickwake.operators.columns import row_count, timed_clicks, where_present, with_site
-from clickwake.streaming.runtime import start_upserts
+from clickwake.sources.keyed_table import BUCKETS, KeyedTable
+from clickwake.streaming.runtime import start_batches
+
+_QUARTER_HOUR = 15 * MINUTE
 
 
 def track_site_traffic(
-    clicks: DataFrame,
-    output: str,
-    suffixes: Sequence[str] = DEFAULT_SUFFIXES,
-    max_lateness: str | None = None,
-    interval: str | None = None,
+    clicks: DataFrame, output: str, suffixes: Sequence[str] = DEFAULT_SUFFIXES, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep a table of visits per ``hour_start`` and site."""
-    visits = _with_event_time(with_site(where_present(clicks, "url"), suffixes), max_lateness)
-    counts = visits.groupBy(F.window("event_time", "1 hour"), "site").agg(row_count())
-    table = counts.select(moment_timestamp(_window_start()).alias("hour_start"), "site", "cnt")
-    return start_upserts(table, ["hour_start", "site"], output, interval)
+    """Keep a table of visits per ``hour_start`` and site. A batch rewrites only its own days."""
+
+    def count(batch: DataFrame) -> DataFrame:
+        visits = timed_clicks(with_site(where_present(batch, "url"), suffixes))
+        counts = visits.groupBy(slot_start(F.col("moment"), HOUR).alias("hour"), "site").agg(row_count())
+        return counts.select(moment_timestamp(F.col("hour")).alias("hour_start"), "site", "cnt")
+
+    def apply(batch: DataFrame, number: int) -> None:
+        table.merge(number, count(batch), F.to_date("hour_start"), ["hour_start", "site"], {"cnt": F.sum("cnt")})
+
+    table = KeyedTable.open_or_create(clicks.sparkSession, output, count(clicks).schema)
+    return start_batches(clicks.select("log_date", "visit_time", "url"), apply, output, interval)
 
 
 def track_hot_queries(
-    clicks: DataFrame,
-    output: str,
-    min_clicks: int = 5,
-    max_lateness: str | None = None,
-    interval: str | None = None,
+    clicks: DataFrame, output: str, min_clicks: int = 5, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep a table of the queries that reach ``min_clicks`` within an hour that starts on a quarter hour."""
-    searches = _with_event_time(where_present(clicks, "query_word"), max_lateness)
-    # The four windows that start in one hour span 105 minutes. Counting them in one row more than halves the state.
-    starts = range(0, HOUR, 15 * MINUTE)
-    offset = F.col("moment") - _window_start()
-    spans = (
-        searches.select(F.window("event_time", "105 minutes", "1 hour"), "query_word", "moment")
-        .groupBy("window", "query_word")
-        .agg(F.array(*(F.count_if(offset.between(start, start + HOUR - 1)) for start in starts)).alias("counts"))
-    )
-    window_start = moment_timestamp(_window_start() + F.col("quarter") * starts.step).alias("window_start")
-    counts = spans.select("*", F.posexplode("counts").alias("quarter", "cnt")).select(window_start, "query_word", "cnt")
-    # Counts only grow, so a query never has to be taken out of the table again.
-    hot = counts.where(F.col("cnt") >= min_clicks)
-    return start_upserts(hot, ["window_start", "query_word"], output, interval)
-
-
-def track_user_totals(clicks: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
-    """Keep one row per user with the number of clicks and the first, last and number of active days."""
-    totals = (
-        where_present(clicks, "u_id")
-        .groupBy("u_id")
-        .agg(
-            row_count(),
-            F.min("log_date").alias("first_date"),
-            F.max("log_date").alias("last_date"),
-            # The set holds calendar days, so it stays small however much the user clicks.
-            F.size(F.collect_set("log_date")).alias("active_days"),
-        )
-    )
-    return start_upserts(totals, ["u_id"], output, interval)
-
-
-def _with_event_time(clicks: DataFrame, max_lateness: str | None) -> DataFrame:
-    timed = timed_clicks(clicks).withColumn("event_time", F.timestamp_seconds("moment"))
-    return timed.withWatermark("event_time", max_lateness) if max_lateness else timed
-
-
-def _window_start() -> Column:
-    return F.unix_seconds("window.start")
+    """Keep a table of the queries that reach ``min_clicks`` within an hour that starts on a quarter hour.
+
+    The counts of the other queries are stored beside it, for the late clicks that may yet make them hot.
+    """
+    keys = ["window_start", "query_word"]
+
+    def count(batch: DataFrame) -> DataFrame:
+        quarter = slot_start(F.col("moment"), _QUARTER_HOUR).alias("quarter")
+        quarters = timed_clicks(where_present(batch, "query_word")).groupBy(quarter, "query_word").agg(row_count())
+        starts = F.sequence(F.col("quarter") - (HOUR - _QUARTER_HOUR), "quarter", F.lit(_QUARTER_HOUR))
+        windows = quarters.withColumn("start", F.explode(starts))
+        return windows.select(moment_timestamp(F.col("start")).alias("window_start"), "query_word", "cnt")
+
+    def apply(batch: DataFrame, number: int) -> None:
+        is_hot = F.col("cnt") >= min_clicks
+        table.merge(number, count(batch), F.to_date("window_start"), keys, {"cnt": F.sum("cnt")}, listed=is_hot)
+
+    table = KeyedTable.open_or_create(clicks.sparkSession, output, count(clicks).schema)
+    return start_batches(clicks.select("log_date", "visit_time", "query_word"), apply, output, interval)
+
+
+def track_user_totals(
+    clicks: DataFrame, output: str, buckets: int = BUCKETS, interval: str | None = None
+) -> StreamingQuery:
+    """Keep one row per user with the number of clicks and the first, last and number of active days.
+
+    A batch rewrites the hash buckets of its users, so a table far larger than a batch needs many ``buckets``.
+    """
+    # The sets hold calendar days, so they stay small however much a user clicks.
+    days = F.array_distinct(F.flatten(F.collect_list("_days")))
+    totals = {
+        "cnt": F.sum("cnt"),
+        "first_date": F.min("first_date"),
+        "last_date": F.max("last_date"),
+        "active_days": F.size(days),
+        "_days": days,
+    }
+
+    def count(batch: DataFrame) -> DataFrame:
+        users = where_present(batch, "u_id").groupBy("u_id").agg(row_count(), F.collect_set("log_date").alias("_days"))
+        span = F.array_min("_days").alias("first_date"), F.array_max("_days").alias("last_date")
+        return users.select("u_id", "cnt", *span, F.size("_days").alias("active_days"), "_days")
+
+    def apply(batch: DataFrame, number: int) -> None:
+        table.merge(number, count(batch), table.bucket_of("u_id"), ["u_id"], totals)
+
+    table = KeyedTable.open_or_create(clicks.sparkSession, output, count(clicks).schema, buckets)
+    return start_batches(clicks.select("log_date", "u_id"), apply, output, interval)

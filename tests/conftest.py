@@ -61,4 +61,6 @@ def tiny_pieces(monkeypatch: pytest.MonkeyPatch) -> None:
     monkeypatch.setattr("clickwake.operators.journal.LINES_PER_CHUNK", 7)
     monkeypatch.setattr("clickwake.operators.batch_search.SEARCHES_PER_PASS", 25)
     monkeypatch.setattr("clickwake.operators.traffic.PERIODS_PER_PASS", 5)
+    monkeypatch.setattr("clickwake.operators.recency.CHUNK_BITS", 5)
     monkeypatch.setattr("clickwake.jobs.merge.COPIES_PER_PIECE", 2)
+    monkeypatch.setattr("clickwake.jobs.menu.COMMANDS_PER_WAVE", 40)

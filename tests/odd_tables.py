@@ -65,6 +65,9 @@ def odd_rows(seed: int = 7) -> dict[str, list[tuple]]:
         entry = pick([pick(_ENTRIES)] * 5 + [f"INFO: search input: {pick(_TYPED)}"])
         return pick([f"[{pick(_STAMPS)}] {entry}"] * 15 + ["", f" [{pick(_STAMPS)}] {entry}", "\tat a.b(C:1)"])
 
+    def input_files() -> list[str | None] | None:
+        return pick([None, *(generator.choices([*lines, *lines, None, "A.LOG"], k=size) for size in (0, 1, 1, 2, 3))])
+
     def moment() -> datetime:
         return datetime(2024, 3, pick([10, 11, 15]), pick([0, 2]))
 
@@ -92,6 +95,11 @@ def odd_rows(seed: int = 7) -> dict[str, list[tuple]]:
             for no in range(40)
         ],
         "user_labels": [(user, pick([None, True, False]), pick([False, False, True])) for user in _USERS[1:11]],
+        "task_arguments": [
+            (name, no, pick([None, *_TYPED]), input_files(), pick([None, False, False, True]))
+            for name in ("a", "b")
+            for no in range(1, 290)
+        ],
     }
 
 

@@ -79,9 +79,10 @@ def deliver(folder: Path, lines: Sequence[str], name: str = "clicks.log", day: d
 
 
 def entries(journal: Journal) -> list[str]:
-    """Everything written to a journal's folder, in order and without the timestamps."""
+    """Everything written to a journal's folder, in order and without the timestamps and recorded arguments."""
     segments = sorted(Path(journal.folder).glob("*/[0-9]*.txt"), key=lambda path: (path.stat().st_mtime_ns, path))
-    return [line.partition("] ")[2] for segment in segments for line in segment.read_text("utf-8").splitlines()]
+    written = [line.partition("] ")[2] for segment in segments for line in segment.read_text("utf-8").splitlines()]
+    return [entry for entry in written if not entry.startswith("INFO: arguments: ")]
 
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:

@@ -39,6 +39,19 @@ def test_the_other_load_modes_fill_an_empty_store(run, mode):
     assert run(f"load @in @store --mode {mode} --journal @j").startswith("clicks in the store: 9\n")
 
 
+def test_a_plain_file_is_searched_loaded_twice_audited_and_repaired(run, tmp_path):
+    (tmp_path / "day.log").write_text("\n".join(NINE_LINES), encoding="utf-8")
+    assert run("search-raw @day.log ++天气 --min-rank 2 --max-ordinal 1 --journal @j").endswith("/b]\ntotal: 1\n")
+    assert json.loads(run("users @day.log @out --journal @j"))["42"] == 2
+    for _ in range(2):
+        run("load @day.log @store --mode append --log-date 2024-03-10 --journal @j")
+    audit = run("analyse stored_log.double_load_audit @store").replace(" ", "")
+    assert "|9|0|8|0.0|" in audit and "|9|9|0|1.0|" in audit
+    assert "|demo.com.cn|4|" in run("analyse traffic.traffic_report_top @store").replace(" ", "")
+    assert run("repair @store --journal @j").endswith("9\nlines in quarantine: 0\nclicks removed by repairs: 9\n")
+    assert run("expired @store") == ""
+
+
 def test_a_store_that_follows_a_folder_can_be_exported(run):
     run("follow @in @store")
     assert run("export @store @out --journal @j") == "exported rows: 6\n"
@@ -64,11 +77,12 @@ def test_searches_and_reports_on_raw_files(run):
     assert "rejected" in run("publish @in @out --journal @j")
 
 
-def test_a_failed_command_is_listed_and_redone(run, capsys):
+def test_a_failed_command_is_listed_and_redone(run, capsys, tmp_path):
     with pytest.raises(SystemExit) as stop:
         run("users @nowhere @out --journal @j")
     assert stop.value.code == 2 and "does not exist" in capsys.readouterr().err
     assert "user_report" in run("unfinished @out --journal @j")
+    (tmp_path / "nowhere").write_text(NINE_LINES[0], encoding="utf-8")
     assert "redone" in run("redo @in @store @out --journal @j")
 
 

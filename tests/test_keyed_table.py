@@ -8,43 +8,51 @@ from clickwake.jobs.query_counts import merge_query_counts
 from clickwake.sources.keyed_table import KeyedTable
 from tests.samples import DAY, click_rows, rows_of, table
 
-SCHEMA = "key string, value int"
+SCHEMA = "key string, value bigint"
 
 
 @pytest.fixture
 def keyed(spark, tmp_path):
-    return KeyedTable.open_or_create(spark, str(tmp_path), StructType.fromDDL(SCHEMA), ["key"])
+    return KeyedTable.open_or_create(spark, str(tmp_path), StructType.fromDDL(SCHEMA), buckets=64)
 
 
-def test_the_newest_row_of_a_key_wins_and_a_batch_counts_once(spark, keyed, tmp_path):
-    keyed.upsert("first", table(spark, SCHEMA, [("a", 1), ("b", 1), (None, 1)]))
-    keyed.upsert("second", table(spark, f"{SCHEMA}, removed boolean", [(None, 2, False), ("b", 0, True)]))
+def add(keyed, batch, rows):
+    keyed.merge(batch, rows, keyed.bucket_of("key"), ["key"], {"value": F.sum("value")}, listed=F.col("value") != 0)
+
+
+def test_rows_of_a_key_are_combined_and_a_batch_counts_once(spark, keyed, tmp_path):
+    add(keyed, "first", table(spark, SCHEMA, [("a", 1), ("b", 1), (None, 1)]))
+    add(keyed, "second", table(spark, SCHEMA, [(None, 1), ("b", -1)]))
     reopened = KeyedTable(spark, str(tmp_path))
-    reopened.upsert("first", table(spark, SCHEMA, [("a", 9)]))
+    add(reopened, "first", table(spark, SCHEMA, [("a", 9)]))
     assert rows_of(reopened.read()) == [(None, 2), ("a", 1)]
 
 
-def test_change_sets_are_folded_and_freed(spark, keyed, tmp_path, monkeypatch):
-    monkeypatch.setattr("clickwake.sources.keyed_table.MAX_CHANGE_SETS", 2)
-    for batch in range(7):
-        keyed.upsert(batch, table(spark, SCHEMA, [("latest", batch), (str(batch), batch)]))
-    assert dict(rows_of(keyed.read())) == {"latest": 6} | {str(batch): batch for batch in range(7)}
-    assert len(list((tmp_path / "data").iterdir())) == 4
+def test_forty_batches_touch_only_their_own_part_and_leave_nothing_behind(spark, keyed, tmp_path, capsys):
+    add(keyed, 0, table(spark, SCHEMA, [("quiet", 7)]))
+    quiet_files = set(tmp_path.rglob("*.parquet"))
+    for batch in range(1, 41):
+        add(keyed, batch, spark.sql("SELECT 'busy' AS key, 1L AS value"))
+    assert rows_of(keyed.read()) == [("busy", 40), ("quiet", 7)]
+    assert quiet_files < set(tmp_path.rglob("*.parquet")) and len(list(tmp_path.rglob("*.parquet"))) == 3
+    assert len(list(tmp_path.glob("manifests/[0-9]*"))) == 2 and len(list(tmp_path.glob("data/*"))) == 3
+    keyed.read().explain()
+    assert "Exchange" not in capsys.readouterr().out
 
 
 def test_a_failed_batch_changes_nothing_and_can_be_retried(spark, keyed):
     rows = table(spark, SCHEMA, [("a", 1)])
     with pytest.raises(Exception, match="broken"):
-        keyed.upsert(0, rows.withColumn("value", F.raise_error("broken").cast("int")))
+        add(keyed, 0, rows.withColumn("value", F.raise_error("broken").cast("bigint")))
     assert rows_of(keyed.read()) == []
-    keyed.upsert(0, rows)
+    add(keyed, 0, rows)
     assert rows_of(keyed.read()) == [("a", 1)]
 
 
 def test_a_second_writer_is_noticed(spark, keyed, tmp_path):
-    KeyedTable(spark, str(tmp_path)).upsert("theirs", table(spark, SCHEMA, [("a", 1)]))
+    add(KeyedTable(spark, str(tmp_path)), "theirs", table(spark, SCHEMA, [("a", 1)]))
     with pytest.raises(FileExistsError):
-        keyed.upsert("ours", table(spark, SCHEMA, [("a", 2)]))
+        add(keyed, "ours", table(spark, SCHEMA, [("a", 2)]))
 
 
 def test_query_counts_take_late_rows_and_ignore_a_repeated_batch(spark, tmp_path):

@@ -1,14 +1,18 @@
 import re
-from datetime import date
+from datetime import date, datetime
+from hashlib import md5
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickwake.jobs.load import load_append, load_catalog_table, load_replace, load_resumably, load_validated
 from clickwake.jobs.merge import load_if_absent, load_missing_rows, reload_days
+from clickwake.jobs.repair import repair_double_loads
 from clickwake.schemas import CLICK_FIELDS
 from clickwake.sources.journal import Journal
 from clickwake.sources.store import ClickStore
+from clickwake.streaming.ingest import load_continuously
 from tests.samples import DAY, NINE_LINES, NINE_RECORDS, deliver, entries, log_lines, rows_of
 
 NEXT_DAY = date(2024, 3, 11)
@@ -64,6 +68,25 @@ def test_files_without_a_day_are_refused(store, journal, tmp_path):
         load_append(str(tmp_path / "flat"), store, journal)
 
 
+def test_a_plain_file_or_flat_folder_is_loaded_under_a_given_day(store, journal, tmp_path):
+    (tmp_path / "flat").mkdir()
+    (tmp_path / "flat" / "clicks.log").write_text(NINE_LINES[0], encoding="utf-8")
+    stamp = datetime(2024, 3, 10, 2, 30)
+    load_append(str(tmp_path / "flat" / "clicks.log"), store, journal, log_date=DAY, loaded_at=stamp)
+    load_resumably(str(tmp_path / "flat"), store, journal, log_date=NEXT_DAY)
+    (day, first_load), (next_day, second_load) = rows_of(store.clicks("loaded_at"), "log_date", "loaded_at")
+    assert (day, next_day, first_load) == (DAY, NEXT_DAY, stamp) and second_load > stamp
+    with pytest.raises(ValueError, match="takes no log date"):
+        load_append(deliver(tmp_path, NINE_LINES), store, journal, log_date=NEXT_DAY)
+
+
+def test_a_failed_replace_leaves_the_store_as_it_was(store, log):
+    store.append(log)
+    with pytest.raises(Exception, match="broken"):
+        store.replace(log.withColumn("url", F.raise_error("broken").cast("string")))
+    assert rows_of(store.clicks()) == rows_of(log)
+
+
 def test_a_folder_that_is_not_a_store_is_never_replaced(store, log):
     foreign = Path(store.path) / "rows" / "notes.txt"
     foreign.parent.mkdir(parents=True)
@@ -125,7 +148,7 @@ def test_a_resumed_load_stores_each_line_once(spark, store, journal, tmp_path, f
     dying.fatal_file = fatal_file
     with pytest.raises(KeyboardInterrupt):
         load_resumably(delivery, store, dying, files_per_wave=1)
-    half_loaded = data_files(store, f"file_name={fatal_file}")
+    half_loaded = data_files(store, f"part=file-{md5(fatal_file.encode()).hexdigest()}")
     finished = data_files(store) - half_loaded
 
     counts = load_resumably(delivery, store, journal)
@@ -144,8 +167,23 @@ def test_a_finished_resumable_load_only_takes_new_files(spark, store, journal, t
     deliver(tmp_path, NINE_LINES[:2], day=NEXT_DAY)
     assert rows_of(load_resumably(delivery, store, Journal(spark, journal.folder))) == [("clicks.log", 11, 0, 5)]
     assert loaded < data_files(store)
-    with pytest.raises(ValueError, match="is loaded by file"):
-        load_append(delivery, store, journal)
+
+
+def test_file_names_that_look_like_numbers_stay_apart(store, journal, tmp_path):
+    for name, lines in (("007", NINE_LINES[:2]), ("7", NINE_LINES[:1])):
+        folder = tmp_path / "in" / f"log_date={DAY}" / f"file_name={name}"
+        folder.mkdir(parents=True)
+        (folder / "part").write_text("\n".join(lines), encoding="utf-8")
+    assert rows_of(load_resumably(str(tmp_path / "in"), store, journal)) == [("007", 2, 0, 2), ("7", 1, 0, 1)]
+
+
+def test_one_store_takes_every_kind_of_load(spark, store, journal, tmp_path):
+    delivery, sizes = deliver(tmp_path, [*NINE_LINES, TORN]), []
+    load_continuously(delivery, store).awaitTermination()
+    for load in (load_resumably, load_append, load_missing_rows, load_if_absent, reload_days):
+        load(delivery, store, journal)
+        sizes.append((store.clicks().count(), store.quarantine().count()))
+    assert sizes == [(18, 2), (27, 3), (27, 3), (27, 3), (9, 1)]
 
 
 def test_only_absent_days_are_loaded(spark, store, journal, log):
@@ -162,7 +200,7 @@ def test_only_absent_days_are_loaded(spark, store, journal, log):
 
 def test_only_delivered_days_are_reloaded(spark, store, journal):
     reload_days(log_lines(spark, {DAY: [*NINE_LINES, TORN], NEXT_DAY: NINE_LINES}), store, journal)
-    kept = data_files(store, f"section=clicks/log_date={NEXT_DAY}")
+    kept = data_files(store, f"section=clicks/log_date={NEXT_DAY}/*")
     lines = log_lines(spark, {DAY: NINE_LINES[:2], NEXT_DAY: [TORN], THIRD_DAY: NINE_LINES[:1]})
     assert rows_of(reload_days(lines, store, journal), "log_date", "cnt", "action") == [
         (DAY, 2, "replaced"),
@@ -172,7 +210,7 @@ def test_only_delivered_days_are_reloaded(spark, store, journal):
     assert kept and kept <= data_files(store)
     reload_days(lines, store, journal)
     assert store.clicks().count() == 12
-    assert rows_of(store.quarantine(), "log_date") == [(DAY,), (NEXT_DAY,)]
+    assert rows_of(store.quarantine(), "log_date") == [(NEXT_DAY,)]
 
 
 def test_only_missing_copies_are_added(spark, store, journal, tiny_pieces):
@@ -187,3 +225,19 @@ def test_only_missing_copies_are_added(spark, store, journal, tiny_pieces):
     assert before < after and len(after) == 16
     load_missing_rows(lines, store, journal)
     assert set(rows_of(store.clicks())) == after
+
+
+def test_a_repair_removes_what_a_second_load_added_and_nothing_else(spark, store, journal, tiny_pieces):
+    unranked, late = "10:00:00 1 [q] x 1 a.com", "11:00:00 2 [late] 1 1 a.com"
+    first, second = datetime(2024, 3, 12), datetime(2024, 3, 13)
+    load_append(log_lines(spark, {DAY: [*NINE_LINES, unranked], NEXT_DAY: NINE_LINES}), store, journal, loaded_at=first)
+    genuine, untouched = rows_of(store.clicks("loaded_at")), data_files(store, f"log_date={NEXT_DAY}/*")
+    load_append(log_lines(spark, {DAY: [*NINE_LINES, unranked, late, TORN]}), store, journal, loaded_at=second)
+
+    repaired = repair_double_loads(store, journal)
+    assert rows_of(repaired.where("u_id != '2'")) == genuine and repaired.count() == len(genuine) + 1
+    assert rows_of(store.removed(), "loaded_at") == [(second,)] * 10 and "INFO: removed rows: 10" in entries(journal)
+    assert untouched and untouched <= data_files(store) and store.quarantine().count() == 1
+    revision = store.revision()
+    repair_double_loads(store, journal)
+    assert store.revision() == revision

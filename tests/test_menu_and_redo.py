@@ -1,11 +1,32 @@
+from datetime import date
+
 import pytest
 
+from clickwake.jobs.load import load_append, load_replace, load_resumably, load_validated
 from clickwake.jobs.menu import run_commands
+from clickwake.jobs.merge import reload_days
 from clickwake.jobs.redo import RedoTargets, redo_unfinished
 from clickwake.jobs.reports import traffic_report
+from clickwake.jobs.search import search_raw_files
 from clickwake.operators.journal import parse_journal, task_runs
 from clickwake.sources.journal import Journal, read_journal_files
-from tests.samples import NINE_LINES, deliver, entries, journal_lines, rows_of, table
+from clickwake.sources.keyed_table import KeyedTable
+from tests.samples import DAY, NINE_LINES, deliver, entries, journal_lines, rows_of, table
+
+NEXT_DAY = date(2024, 3, 11)
+
+
+@pytest.fixture
+def redo(spark, store, journal, tmp_path):
+    """Redoes the journal's open runs, while pointing at a delivery that none of them was given."""
+
+    def run():
+        targets = RedoTargets(deliver(tmp_path / "unrelated", NINE_LINES[:1]), store)
+        lines = read_journal_files(spark, journal.folder)
+        outcomes = redo_unfinished(lines, targets, str(tmp_path / "out"), Journal(spark, journal.folder))
+        return rows_of(outcomes, "task", "outcome", "total")
+
+    return run
 
 
 def test_an_invalid_command_does_not_stop_the_others(spark, log, journal):
@@ -32,7 +53,7 @@ def test_an_invalid_command_does_not_stop_the_others(spark, log, journal):
     assert {"INFO: search input: ++++", "INFO: period: |00:00:01+++"} <= set(entries(journal))
 
 
-def test_open_runs_are_redone_once_with_the_input_typed_before_them(spark, store, journal, tmp_path, tiny_pieces):
+def test_open_runs_are_redone_once_with_the_input_typed_before_them(spark, log, store, journal, tmp_path, tiny_pieces):
     console = [
         "Task Started: scan",
         "INFO: search input: ++天气",
@@ -52,6 +73,7 @@ def test_open_runs_are_redone_once_with_the_input_typed_before_them(spark, store
         "ERROR: Task Failed: load - disk full",
     ]
     lines = journal_lines(spark, [f"[2024-03-10 10:00:00] {entry}" for entry in console])
+    store.append(log)
     targets, output = RedoTargets(deliver(tmp_path, NINE_LINES), store), tmp_path / "out"
     expected = [
         (1, None, "no_input", None),
@@ -62,23 +84,83 @@ def test_open_runs_are_redone_once_with_the_input_typed_before_them(spark, store
         (30, "00:00:00|00:00:01", "redone", 4),
         (31, None, "redone", 5),
         (34, None, "unknown_task", None),
-        (35, None, "redone", 9),
+        (35, None, "no_input", None),
     ]
     columns = ("line_no", "typed_input", "outcome", "total")
     assert rows_of(redo_unfinished(lines, targets, str(output), journal), *columns) == expected
     (results,) = (output / "results").iterdir()
     assert spark.read.parquet(str(results / "scan")).count() == 4
-    assert (results / "users.json").exists() and not (results / "ranks.json").exists()
+    assert (results / "user_report").exists() and not (results / "rank_report").exists()
 
     journalled = entries(journal)
     assert rows_of(redo_unfinished(lines, targets, str(output), journal), *columns) == expected
     assert entries(journal) == journalled
 
 
-def test_a_job_that_failed_is_redone_from_its_own_journal(spark, store, journal, tmp_path):
+def test_console_tasks_are_redone_with_their_recorded_arguments(spark, log, store, journal, tmp_path):
+    deliver(tmp_path, NINE_LINES[:4], "a.log")
+    targets = RedoTargets(deliver(tmp_path, NINE_LINES[4:], "b.log"), store, log)
+    runs = {
+        ("one", 1): ("load", None, ["a.log"], True, "superseded", None),
+        ("one", 2): ("load", None, ["a.log", "a.log"], None, "redone", 4),
+        ("one", 5): ("raw_search", "++天气", ["b.log"], None, "redone", 2),
+        ("one", 6): ("traffic_report", "|00:00:02", ["b.log", "a.log"], None, "redone", 6),
+        ("one", 7): ("rank_report", None, ["late.log"], None, "missing_input", None),
+        ("two", 1): ("load", None, ["a.log"], False, "superseded", None),
+        ("two", 2): ("load", None, ["b.log"], True, "redone", 5),
+        ("two", 3): ("user_report", None, [], None, "no_input", None),
+        ("two", 4): ("scan", "+900", None, None, "redone", 2),
+    }
+    written = [(*key, f"Task Started: {run[0]}") for key, run in runs.items()]
+    written += [("one", 3, "Task Started: load"), ("one", 4, "Task Ended: load")]
+    lines = table(spark, "journal_lines", [(*key, f"[2024-03-10 10:00:00] {entry}") for *key, entry in written])
+    arguments = table(spark, "task_arguments", [(*key, *run[1:4]) for key, run in runs.items()])
+
+    def outcomes():
+        rows = redo_unfinished(lines, targets, str(tmp_path / "out"), journal, arguments).collect()
+        return {(row.file_name, row.line_no): (row.outcome, row.total) for row in rows}
+
+    expected = {key: run[4:] for key, run in runs.items()}
+    assert outcomes() == expected
+    deliver(tmp_path, NINE_LINES[:2], "late.log")
+    assert outcomes() == expected | {("one", 7): ("redone", 2)}
+    stores = KeyedTable(spark, str(tmp_path / "out" / "console_stores")).read()
+    assert rows_of(stores.groupBy("console").count()) == [("one", 4), ("two", 5)]
+
+
+def test_failed_jobs_are_redone_with_all_that_they_journalled(spark, journal, redo, tmp_path):
     with pytest.raises(FileNotFoundError):
         traffic_report(spark, str(tmp_path / "in"), "12:00:00|", str(tmp_path / "out"), journal)
-    targets = RedoTargets(deliver(tmp_path, NINE_LINES), store)
-    lines = read_journal_files(spark, journal.folder)
-    ledger = redo_unfinished(lines, targets, str(tmp_path / "out"), Journal(spark, journal.folder))
-    assert rows_of(ledger, "task", "status", "outcome", "total") == [("traffic_report", "failed", "redone", 2)]
+    with pytest.raises(FileNotFoundError):
+        search_raw_files(spark, str(tmp_path / "in"), "++天气", journal, max_rank=2)
+    deliver(tmp_path, NINE_LINES)
+    assert redo() == [("raw_search", "redone", 3), ("traffic_report", "redone", 2)]
+
+
+def test_an_old_failed_replace_does_not_undo_later_loads(store, journal, redo, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        load_replace(str(tmp_path / "mistyped" / "in"), store, journal)
+    load_replace(deliver(tmp_path / "first", NINE_LINES[:5]), store, journal)
+    load_append(deliver(tmp_path / "second", NINE_LINES[5:8]), store, journal)
+    deliver(tmp_path / "mistyped", NINE_LINES[:2])
+    assert redo() == [("load", "superseded", None)] and store.clicks().count() == 8
+
+
+def test_loads_are_redone_in_order_once_their_input_is_there(store, journal, redo, tmp_path):
+    for load, name in ((load_validated, "a"), (load_resumably, "b"), (load_append, "c")):
+        with pytest.raises(FileNotFoundError):
+            load(str(tmp_path / name / "in"), store, journal)
+    deliver(tmp_path / "a", NINE_LINES[:2])
+    deliver(tmp_path / "b", NINE_LINES[2:5])
+    assert redo() == [("append", "failed_again", None), ("resume", "redone", 5), ("validate", "redone", 2)]
+    deliver(tmp_path / "c", NINE_LINES[6:])
+    assert {outcome for _, outcome, _ in redo()} == {"redone"} and store.clicks().count() == 8
+
+
+def test_a_redone_reload_spares_the_days_that_were_loaded_since(store, journal, redo, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        reload_days(str(tmp_path / "old" / "in"), store, journal)
+    reload_days(deliver(tmp_path / "new", NINE_LINES), store, journal)
+    for day in (DAY, NEXT_DAY):
+        deliver(tmp_path / "old", NINE_LINES[:2], day=day)
+    assert redo() == [("reload_days", "redone", 11)]

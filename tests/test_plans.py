@@ -26,6 +26,7 @@ SQL = {
     deliveries.resent_files: deliveries.RESENT_FILES_SQL,
     stored_log.log_quality_profile: stored_log.QUALITY_PROFILE_SQL,
     stored_log.double_load_audit: stored_log.DOUBLE_LOADS_SQL,
+    stored_log.daily_load_report: stored_log.DAILY_LOADS_SQL,
     stored_log.load_delay_profile: stored_log.LOAD_DELAYS_SQL,
     stored_log.export_report_json: stored_log.DAILY_QUERY_COUNTS_SQL,
     stored_log.merge_query_counts: stored_log.MERGED_QUERY_COUNTS_SQL,
@@ -74,6 +75,7 @@ SQL = {
     query_stats.trending_queries: query_stats.TRENDING_QUERIES_SQL,
     query_stats.query_term_counts: query_stats.TERM_COUNTS_SQL,
     query_stats.query_click_quality: query_stats.CLICK_QUALITY_SQL,
+    query_stats.suggest_query_completions: query_stats.COMPLETIONS_SQL,
     click_graph.related_queries: click_graph.RELATED_QUERIES_SQL,
     click_graph.site_authority: click_graph.SITE_AUTHORITY_SQL,
     click_graph.expand_search_keyword: click_graph.KEYWORD_WALK_SQL,

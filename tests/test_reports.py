@@ -5,6 +5,7 @@ import pytest
 
 from clickwake.jobs import reports
 from clickwake.operators import ranks, traffic
+from clickwake.sources.store import ClickStore
 from tests.samples import DAY, NINE_LINES, click_log, deliver, entries, rows_of, table
 
 NEXT_DAY = date(2024, 3, 11)
@@ -131,3 +132,22 @@ def test_publishing_again_replaces_the_delivered_days_only(spark, journal, tmp_p
         (DAY, "user", "900", 2),
         (NEXT_DAY, "rejected", None, 1),
     ]
+
+
+def test_a_day_published_again_shows_nothing_of_its_earlier_delivery(spark, journal, tmp_path):
+    output = str(tmp_path / "out")
+    reports.publish_daily_reports(spark, deliver(tmp_path, [*NINE_LINES, "torn"]), output, journal)
+    all_bad = reports.publish_daily_reports(spark, deliver(tmp_path, ["torn", "too"]), output, journal)
+    assert rows_of(all_bad) == [(DAY, "rejected", None, 2)]
+    reports.publish_daily_reports(spark, deliver(tmp_path, NINE_LINES), output, journal)
+    assert ClickStore(spark, f"{output}/store").quarantine().isEmpty()
+
+
+def test_completions_are_ranked_by_users_and_replace_the_earlier_table(spark, log, tmp_path):
+    reports.publish_completions(log, str(tmp_path))
+    searched = {"[Ab]": "12", "ab": "3", "[a😀]": "122", "[ac]": "12", "[aa": "12", "[alone]": "11", "[]": "12"}
+    clicks = click_log(spark, [{"query_word": query, "u_id": user} for query in searched for user in searched[query]])
+    assert rows_of(reports.publish_completions(clicks, str(tmp_path)), "typed_text", "pos", "completion") == [
+        *(("a", pos, completion) for pos, completion in enumerate(("ab", "a😀", "aa", "ac"), 1)),
+        *((completion, 1, completion) for completion in ("aa", "ab", "ac", "a😀")),
+    ]

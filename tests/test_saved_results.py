@@ -1,4 +1,5 @@
 import random
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,7 +7,9 @@ from pyspark.sql import functions as F
 from clickwake.jobs.saved_results import SavedResults
 from clickwake.jobs.search import search_raw_files, search_stored_log
 from clickwake.operators.recency import cache_hits, recent_searches
-from clickwake.operators.search import Criteria, search
+from clickwake.operators.search import Criteria, search, search_several
+from clickwake.sources.tables import read_clicks
+from clickwake.sources.versions import Versions
 from tests.samples import NINE_LINES, deliver, entries, rows_of, table
 
 
@@ -30,7 +33,8 @@ def test_a_repeat_moves_a_search_to_the_front(spark):
 
 
 @pytest.mark.parametrize("capacity", [1, 3, 8])
-def test_cache_hits_equal_a_replay_in_one_go(spark, capacity):
+def test_cache_hits_equal_a_replay_in_one_go(spark, monkeypatch, capacity):
+    monkeypatch.setattr("clickwake.operators.recency.CHUNK_BITS", 3)
     requested = ["z", *random.Random(capacity).choices("aaaaabbcdefg", k=300), "z"]
     held, expected = [], []
     for seq, search_id in enumerate(requested):
@@ -60,13 +64,31 @@ def test_a_failed_refresh_leaves_the_table_as_it_was(spark, log, searches, tmp_p
     assert rows_of(SavedResults(spark, str(tmp_path)).read(), "search_id", "row_id") == [("b", "4")]
 
 
-def test_results_of_an_earlier_run_leave_the_table_but_are_not_deleted(spark, log, searches, tmp_path):
-    SavedResults(spark, str(tmp_path), capacity=1).refresh(log, searches, history(spark, "b"))
-    earlier_files = set(tmp_path.rglob("*.parquet"))
-    later = SavedResults(spark, str(tmp_path), capacity=1)
-    later.refresh(log, searches, history(spark, "bd"))
-    assert rows_of(later.read(), "search_id") == [("d",)]
-    assert earlier_files < set(tmp_path.rglob("*.parquet"))
+def test_no_more_results_stay_on_disk_than_the_cache_holds(spark, tmp_path):
+    for number in range(25):
+        SavedResults(spark, str(tmp_path)).fetch(str(number), spark.range(1, numPartitions=1))
+    assert len(list(tmp_path.glob("data/*"))) == 20 and len(list(tmp_path.glob("manifests/[0-9]*"))) == 1
+
+
+def test_results_of_an_earlier_run_leave_the_table_and_are_listed_as_expired(spark, log, searches, tmp_path):
+    SavedResults(spark, str(tmp_path / "earlier"), capacity=2).refresh(log, searches, history(spark, "ab"))
+    # To this run, a copy is a table that another run wrote.
+    folder = shutil.copytree(tmp_path / "earlier", tmp_path / "cache")
+    earlier_files = set(folder.rglob("*.parquet"))
+    later = SavedResults(spark, str(folder), capacity=2)
+    later.refresh(log, searches, history(spark, "abd"))
+    assert rows_of(later.read(), "search_id") == [("b",), ("d",)]
+    assert earlier_files < set(folder.rglob("*.parquet"))
+    evicted, old_manifest = Versions(spark, str(folder)).expired()
+    assert rows_of(spark.read.parquet(evicted), "search_id") == [("a",), ("a",)] and old_manifest.endswith("01.json")
+
+
+def test_missing_searches_are_pushed_down_to_one_scan_without_python(spark, data_dirs, capsys):
+    searches = {"a": Criteria(keywords=["火车"]), "b": Criteria("23:00:00")}
+    search_several(read_clicks(spark, data_dirs["sf0.001"]), searches).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "PushedFilters: [Or(StringContains(query_word,火车),GreaterThanOrEqual(visit_time,23:00:00))]" in plan
+    assert "Python" not in plan
 
 
 def test_a_repeated_search_is_answered_without_the_log(spark, log, journal, tmp_path):

@@ -42,11 +42,11 @@ def test_all_six_constraints_reach_the_scan(spark, data_dirs, final_plan):
     assert "Exchange" not in tree
 
 
-def test_a_search_of_one_day_reads_only_that_day_of_the_store(store, log, final_plan):
-    store.append(log)
+def test_a_search_of_one_day_reads_only_that_day_of_the_store(spark, store, final_plan):
+    store.append(parse_lines(log_lines(spark, {DAY: [*NINE_LINES, "torn"]})))
     _, details = final_plan(search(store.clicks(), Criteria("12:00:00", first_day=DAY, last_day=DAY)))
     pruned = re.search("PartitionFilters: (.*)", details)[1]
-    assert "= clicks" in pruned and f"= {DAY}" in pruned
+    assert f"= {DAY}" in pruned and all("section=clicks" in file for file in store.clicks().inputFiles())
 
 
 @pytest.mark.parametrize("write", [ClickStore.append, ClickStore.replace_files])
@@ -57,13 +57,13 @@ def test_stored_files_are_sorted_by_time(spark, store, write):
     assert files and all(in_file == sorted(in_file) for in_file in times)
 
 
-def test_the_day_of_a_session_reaches_the_scans_of_its_table(spark, tmp_path, final_plan):
+def test_the_day_of_a_session_reaches_the_scan_of_its_table(spark, tmp_path, final_plan):
     rows = table(spark, "end_date date, u_id string", [(DAY, "1")])
-    sessions = KeyedTable.open_or_create(spark, str(tmp_path), rows.schema, rows.columns)
+    sessions = KeyedTable.open_or_create(spark, str(tmp_path), rows.schema)
     for batch in range(2):
-        sessions.upsert(batch, rows)
+        sessions.replace(batch, rows)
     _, details = final_plan(sessions.read().where(F.col("end_date") >= moment_timestamp(F.lit(0)).cast("date")))
-    assert details.count("GreaterThanOrEqual(end_date,1970-01-01)") == 2
+    assert details.count("GreaterThanOrEqual(end_date,1970-01-01)") == details.count("Scan parquet") == 1
 
 
 def test_a_line_is_split_once(spark, data_dirs, final_plan):

@@ -80,40 +80,34 @@ def test_a_late_visit_counts_in_its_own_hour(spark, tmp_path):
     assert feed.rows() == [(datetime(2020, 1, 1, 10), "a.com", 1), (at(2), "a.com", 2)]
 
 
-def test_running_totals_are_kept_on_disk_without_changing_the_session(spark, tmp_path):
-    feed = Feed(spark, tmp_path, track_user_totals)
-    feed.send([{}])
-    assert "RocksDBStateStoreProvider" in Path(feed.output, "checkpoint", "offsets", "0").read_text()
-    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
-
-
-def test_lateness_can_be_bounded(spark, tmp_path):
-    feed = Feed(spark, tmp_path, track_site_traffic, max_lateness="3 days")
+def test_a_stream_holds_no_state_and_leaves_other_days_alone(spark, tmp_path):
+    feed = Feed(spark, tmp_path, track_site_traffic)
+    feed.send([{"log_date": LONG_AGO}, {}])
+    old_day = set(Path(feed.output).glob(f"data/*/part={LONG_AGO}/*/*.parquet"))
     feed.send([{}])
-    feed.send([{}, {"log_date": LONG_AGO}])
-    assert feed.rows() == [(at(10), "a.com", 2)]
+    assert old_day and old_day == set(Path(feed.output).glob(f"data/*/part={LONG_AGO}/*/*.parquet"))
+    assert not Path(feed.output, "checkpoint", "state").exists()
 
 
-@pytest.mark.parametrize("max_lateness, old_windows", [(None, 4), ("1 day", 0)])
-def test_a_query_turns_hot_when_a_late_click_fills_its_window(spark, tmp_path, max_lateness, old_windows):
-    feed = Feed(spark, tmp_path, track_hot_queries, max_lateness=max_lateness)
+def test_a_query_turns_hot_when_a_late_click_fills_its_window(spark, tmp_path):
+    feed = Feed(spark, tmp_path, track_hot_queries)
     feed.send([{"visit_time": "00:29:59"}] * 4)
     assert feed.rows() == []
     feed.send([{"log_date": date(2024, 3, 9), "visit_time": "23:30:00"}])
     assert feed.rows() == [(datetime(2024, 3, 9, 23, 30), "[q]", 5)]
     feed.send([{"log_date": LONG_AGO}] * 5)
-    assert len(feed.rows()) == 1 + old_windows
+    assert len(feed.rows()) == 5
 
 
 def test_a_batch_that_is_replayed_after_a_crash_is_not_counted_twice(spark, tmp_path, monkeypatch):
-    feed, upsert = Feed(spark, tmp_path, track_user_totals), KeyedTable.upsert
+    feed, rewrite = Feed(spark, tmp_path, track_user_totals), KeyedTable.rewrite
 
-    def upsert_then_crash(*arguments):
-        upsert(*arguments)
+    def rewrite_then_crash(*arguments):
+        rewrite(*arguments)
         raise OSError("the machine went away")
 
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
-        patched.setattr(KeyedTable, "upsert", upsert_then_crash)
+        patched.setattr(KeyedTable, "rewrite", rewrite_then_crash)
         feed.send([{}, {}, {"u_id": ""}, {"u_id": None}])
     feed.run()
     feed.send([{"log_date": LONG_AGO}, {}])
@@ -129,6 +123,17 @@ def test_a_late_click_joins_two_sessions(spark, tmp_path):
     assert feed.rows() == [("1", at(2), at(3), 3, DAY), ("1", at(9), at(9), 2, DAY), ("2", at(10), at(10), 1, DAY)]
 
 
+def test_a_late_click_reads_only_the_days_that_it_can_reach(spark, tmp_path, monkeypatch):
+    feed, read_parts, parts_read = Feed(spark, tmp_path, track_sessions), KeyedTable.read_parts, set()
+    eve, between, today = date(2024, 3, 9), date(2024, 3, 15), date(2024, 3, 20)
+    feed.send([{"log_date": eve, "visit_time": "23:35:00"}, {"visit_time": "00:30:00"}, {"log_date": between}])
+    monkeypatch.setattr(KeyedTable, "read_parts", lambda own, parts: parts_read.update(parts) or read_parts(own, parts))
+    feed.send([{"visit_time": "00:05:00"}, {"log_date": today}])
+    assert parts_read == {f"{eve}_{eve}", f"{DAY}_{DAY}"}
+    feed.send([{"log_date": eve, "visit_time": "23:10:00"}])
+    assert feed.rows()[0] == ("1", datetime(2024, 3, 9, 23, 10), at(0, 30), 4, DAY) and len(feed.rows()) == 3
+
+
 def test_every_hit_is_recorded_once(spark, tmp_path):
     searches = table(spark, "saved_searches", [("all", *[None] * 5), ("rain", None, None, None, ["雨"], None)])
     feed = Feed(spark, tmp_path, record_alerts, searches=searches)
