@@ -70,8 +70,8 @@ def balance_sources(
     The targets may be given as a function of the table ``(source, source_size)``, which saves a pass over the texts.
 
     Adds ``size``, ``source_size``, ``target``, the tilted ``rate`` and ``copies``, replacing input columns of those
-    names. The copies are the rate rounded down or up. Rounding runs systematically from a source's longest document to
-    its shortest, so it moves the source's tokens by at most half its longest document. Reruns agree.
+    names. The copies are the rate rounded down or up. Rounding usually moves a source's tokens by less than a short
+    document, and never by more than half its longest. Reruns agree.
 
     Every row is returned once. Null is a source like any other. A source without a target gets nothing, and one with
     more than it can give is taken ``max_copies`` times. A null or negative size is zero; such a document has no bearing
@@ -94,19 +94,13 @@ def balance_sources(
         by_source = histogram.groupBy(F.col("origin.name").alias("source"))
         targets = targets(by_source.agg(F.sum(F.col("size") * F.col("documents")).alias("source_size")))
     goals = targets.groupBy(_origin("source").alias("origin")).agg(F.max("target").cast("double").alias("target"))
-    rates = _tilted_rates(histogram, goals, max_copies)
+    quotas = _with_quotas(_tilted_rates(histogram, goals, max_copies)).drop("documents")
 
-    # Fixed-point fractions add up alike in any order.
-    fraction = (F.col("rate") - F.floor("rate")).cast("decimal(13, 12)")
-    longer = Window.partitionBy("origin").orderBy(F.desc("size")).rowsBetween(Window.unboundedPreceding, -1)
-    rates = rates.withColumn("owed", F.zeroifnull(F.sum(fraction * F.col("documents")).over(longer))).drop("documents")
     earlier = Window.partitionBy("origin", "size").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
-    starts = runs.withColumn("earlier", F.zeroifnull(F.sum("documents").over(earlier))).join(rates, ["origin", "size"])
-
+    starts = runs.withColumn("earlier", F.zeroifnull(F.sum("documents").over(earlier))).join(quotas, ["origin", "size"])
     run = ["origin", "size", "run"]
     numbered = rows.withColumn("turn", F.row_number().over(Window.partitionBy(*run).orderBy("place")))
-    owed = F.col("owed").cast("decimal(34, 12)") + fraction * (F.col("earlier") + F.col("turn"))
-    copies = (F.floor("rate") + F.round(owed) - F.round(owed - fraction)).cast("int")
+    copies = F.floor("rate").cast("int") + (F.col("earlier") + F.col("turn") <= F.col("rounded_up")).cast("int")
     placed = numbered.join(materialize(starts), run)
     return unpacked(placed, "size", "source_size", "target", "rate", copies.alias("copies"))
 
@@ -164,6 +158,26 @@ def _first_tilts(histogram: DataFrame, goals: DataFrame, cap: int) -> DataFrame:
     return sources.withColumns(start).drop("squares", "shortest", "longest")
 
 
+def _with_quotas(rates: DataFrame) -> DataFrame:
+    """Add how many documents of each size have their rate ``rounded_up``.
+
+    Fractions are carried from a source's longest documents to its shortest. The tokens by which that misses are then
+    made good by rounding the shortest documents the other way. Fixed-point fractions add up alike in any order.
+    """
+    size, documents, up, missing = map(F.col, ("size", "documents", "rounded_up", "missing"))
+    source = Window.partitionBy("origin")
+    expected = (F.col("rate") - F.floor("rate")).cast("decimal(13, 12)") * documents
+    carried = F.sum(expected).over(source.orderBy(size.desc())).cast("decimal(34, 12)")
+    rounded = rates.withColumn("rounded_up", (F.round(carried) - F.round(carried - expected)).cast("long"))
+    rounded = rounded.withColumn("missing", F.sum((expected - up) * size).over(source).cast("double"))
+
+    reversible = F.when(expected == 0, 0).when(missing > 0, documents - up).otherwise(up)
+    made_good = F.sum(reversible * size).over(source.orderBy(size)) - reversible * size
+    needed = F.greatest(F.round(F.try_divide(F.abs(missing) - made_good, size)), F.lit(0))
+    correction = (F.signum(missing) * F.least(needed, reversible)).cast("long")
+    return rounded.select(*rates.columns, (up + correction).alias("rounded_up"))
+
+
 def _origin(source: str) -> Column:
     """The source inside a struct, where null joins with null."""
     return F.struct(F.col(source).alias("name"))

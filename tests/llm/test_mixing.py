@@ -45,6 +45,8 @@ def check_mix(mixed, docs) -> None:
 def test_sample_sources_reach_their_targets_without_python(spark, data_dirs):
     mixed = queries.source_mix(spark, data_dirs["sf0.01"])
     check_mix(mixed, corpus.sample_documents(data_dirs["sf0.01"]))
+    for rows in by_source(mixed).values():
+        assert sum(row.taken for row in rows) == pytest.approx(rows[0].target, rel=0.01)
     assert mixed.where("taken != copies * size").isEmpty() and not corpus.runs_python(mixed)
 
 
