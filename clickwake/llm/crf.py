@@ -5,6 +5,7 @@ Every chain is taken to have an outside token before its start and after its end
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import Self
 
 import numpy as np
@@ -65,28 +66,39 @@ class ChainModel:
     def decode(self, scores: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The Viterbi tags of consecutive chains of these lengths.
 
-        A token whose own scores favour outside by more than any two transitions can make up is outside on the best
-        path. Nearly all tokens are, and the short runs between them are decoded independently, all at once.
+        Best paths merge within a few tokens, so the recurrence is not stepped through from one end. Every token starts
+        as if it stood between outside tokens, and only the neighbours of those that change are computed again, all at
+        once, until nothing changes. That fixed point is exactly what the recurrence gives.
         """
-        moves = self.transitions
-        gains = (moves - moves[:, [OUTSIDE]]).max(axis=0) + (moves - moves[OUTSIDE]).max(axis=1)
-        undecided = (scores[:, BEGIN] + gains[BEGIN] >= 0) | (scores[:, INSIDE] + gains[INSIDE] >= 0)
-        joined = np.zeros(len(scores) + 1, bool)
-        joined[1:-1] = undecided[1:] & undecided[:-1]
-        joined[np.cumsum(lengths)] = False
-        starts = np.flatnonzero(undecided & ~joined[:-1])
-        layers = _layers(starts, np.flatnonzero(undecided & ~joined[1:]) + 1 - starts)
-
-        best: list[np.ndarray] = []
-        for tokens in layers:
-            arriving = (best[-1][: len(tokens), :, None] + moves).max(axis=1) if best else moves[OUTSIDE]
-            best.append(arriving + scores[tokens])
-        tags, following = np.full(len(scores), OUTSIDE), np.full(len(starts), OUTSIDE)
-        for tokens, totals in zip(reversed(layers), reversed(best), strict=True):
-            following[: len(tokens)] = tags[tokens] = (totals + moves.T[following[: len(tokens)]]).argmax(axis=1)
+        moves, scores = self.transitions, scores.T
+        continues = np.ones(scores.shape[1] + 1, bool)
+        continues[0] = continues[np.cumsum(lengths)] = False
+
+        best = _behind_best(scores + moves[OUTSIDE][:, None])
+        stale = np.flatnonzero(continues)
+        while stale.size:
+            before = best.take(stale - 1, axis=1)
+            arriving = reduce(np.maximum, (before[tag] + moves[tag][:, None] for tag in range(TAGS)))
+            fresh = _behind_best(scores.take(stale, axis=1) + arriving)
+            changed = np.flatnonzero((fresh != best.take(stale, axis=1)).any(axis=0))
+            best[:, stale[changed]] = fresh[:, changed]
+            stale = stale[changed] + 1
+            stale = stale[continues[stale]]
+
+        tags = (best + moves[:, [OUTSIDE]]).argmax(axis=0)
+        changed = np.flatnonzero(tags != OUTSIDE)
+        while changed.size:
+            stale = changed[continues[changed]] - 1
+            fresh = (best[:, stale] + moves[:, tags[stale + 1]]).argmax(axis=0)
+            changed = stale[fresh != tags[stale]]
+            tags[stale] = fresh
         return tags
 
 
+def _behind_best(totals: np.ndarray) -> np.ndarray:
+    return totals - totals.max(axis=0)
+
+
 def _layers(starts: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
     """The first tokens of all chains, then their second tokens, and so on, always with the longest chain first."""
     order = np.argsort(-lengths, kind="stable")
