@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -76,15 +77,20 @@ def redo_unfinished(
     done = runs.where("status = 'finished' OR outcome = 'redone'")
     pending = materialize(_with_call(runs.where("status != 'finished' AND outcome IS NULL"), events))
 
-    replayed = _replayed(pending.where("call IS NOT NULL"), Replay(spark, targets.clicks, results, journal))
-    consoles = ConsoleTasks(targets.source, targets.clicks(), targets.suffixes, output, results, journal)
-    others = pending.where("call IS NULL").select(*RUN_KEY, "task", "status")
-    in_bulk = consoles.redo(others, done, consoles.typed_arguments(others, events) if arguments is None else arguments)
-
-    outcomes = materialize(replayed.select(schema.names).union(in_bulk.select(schema.names)))
-    is_settled = F.col("outcome").isin(*_SETTLED)
-    outcomes.where(is_settled).write.parquet(ledger, "append")
-    return spark.read.schema(schema).parquet(ledger).union(outcomes.where(~is_settled))
+    def settle(outcomes: DataFrame) -> DataFrame:
+        outcomes = materialize(outcomes.select(schema.names))
+        outcomes.where(F.col("outcome").isin(*_SETTLED)).write.parquet(ledger, "append")
+        return outcomes
+
+    outcomes = [settled]
+    own, others = pending.where("call IS NOT NULL"), pending.where("call IS NULL").select(*RUN_KEY, "task", "status")
+    if not own.isEmpty():
+        outcomes.append(settle(_replayed(own, Replay(spark, targets.clicks, results, journal))))
+    if not others.isEmpty():
+        consoles = ConsoleTasks(targets.source, targets.clicks(), targets.suffixes, output, results, journal)
+        arguments = consoles.typed_arguments(others, events) if arguments is None else arguments
+        outcomes.append(settle(consoles.redo(others, done, arguments)))
+    return reduce(DataFrame.union, outcomes)
 
 
 def _with_call(runs: DataFrame, events: DataFrame) -> DataFrame:

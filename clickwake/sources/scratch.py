@@ -1,6 +1,9 @@
 """Working folders on the storage that all executors share."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +14,8 @@ from clickwake.sources import files
 # Nothing reads the shuffles behind a written table again, so they need not wait for the garbage collector.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_tables_of_block: ContextVar[list[str]] = ContextVar("tables_of_block")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session may do without the setting."""
@@ -30,7 +35,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a table that lasts until the application ends.
+    """Compute rows once into a table that lasts until the application or a :func:`short_lived_tables` block ends.
 
     This cuts lineage in a way that survives lost executors, and gives the planner the true size of the rows.
     """
@@ -40,4 +45,19 @@ def materialize(rows: DataFrame) -> DataFrame:
         rows.write.parquet(own_folder)
     file_system, location = files.locate(spark, own_folder)
     file_system.deleteOnExit(location)
+    _tables_of_block.get([]).append(own_folder)
     return spark.read.schema(rows.schema).parquet(own_folder)
+
+
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[None]:
+    """Free the tables that are materialized within the block when it ends. Results must be written out before that."""
+    own_folders: list[str] = []
+    token = _tables_of_block.set(own_folders)
+    try:
+        yield
+    finally:
+        _tables_of_block.reset(token)
+        for own_folder in own_folders:
+            file_system, location = files.locate(spark, own_folder)
+            file_system.delete(location, True)

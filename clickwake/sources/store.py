@@ -174,11 +174,12 @@ class ClickStore:
         if not versions.current and set(files.list_names(self.spark, self.path)) - {"data", "manifests", "checkpoint"}:
             raise ValueError(f"what {self.path} holds does not belong to a click store")
         written = Observation()
-        counts = [F.count_if(F.col("section") == name).alias(name) for name in (_CLICKS, _QUARANTINE, _REMOVED)]
+        sections = (_CLICKS, _QUARANTINE, _REMOVED)
+        counts = [F.count_if(F.col("section") == name).alias(name) for name in sections]
         placed = _stored_rows(rows, F.lit(part), F.lit(removed)).observe(written, *counts)
         new = versions.write(placed.sortWithinPartitions(*_LAYOUT, "visit_time"), _LAYOUT, **self._options)
         versions.publish(kept(versions.folders, new) + new, **notes)
-        sizes = written.get.values() if new else [0] * len(counts)
+        sizes = [written.get[name] if new else 0 for name in sections]
         return LoadSummary(*sizes, _days(new, _CLICKS), _days(new, _QUARANTINE))
 
 

@@ -51,6 +51,12 @@ def test_topics_come_from_text_or_clicks_and_never_from_held_out_labels(spark):
     assert {row.topic for row in classify_topics(log, labels.where("held_out")).collect()} == {None}
 
 
+def test_there_may_be_hundreds_of_topics(spark, monkeypatch):
+    monkeypatch.setattr("clickwake.models.topics.FEATURE_BUCKETS", 1 << 10)
+    labels = table(spark, "query_labels", [(no, chr(ord("一") + no), f"topic {no}", False) for no in range(600)])
+    assert classify_topics(click_log(spark, []), labels).where("topic IS NOT NULL").count() == 600
+
+
 def test_held_out_robots_outscore_held_out_humans(spark, data_dirs, tmp_path):
     scores = dict(rows_of(models.detect_robot_users(spark, data_dirs["sf0.1"], str(tmp_path)), "u_id", "robot_score"))
     labels = fetch(data_dirs["sf0.1"], "SELECT u_id, is_robot FROM user_labels WHERE held_out")
@@ -60,7 +66,7 @@ def test_held_out_robots_outscore_held_out_humans(spark, data_dirs, tmp_path):
     )
     auc = np.mean(np.sign(robots[:, None] - humans) + 1) / 2
     assert auc >= 0.9 and 0 <= min(scores.values()) <= max(scores.values()) <= 1
-    assert json.loads((tmp_path / "quality.json").read_text())["auc"] == pytest.approx(auc, abs=0.002)
+    assert json.loads((tmp_path / "quality.json").read_text())["auc"] == pytest.approx(auc, abs=1e-12)
 
 
 def test_robot_scores_ignore_held_out_labels_and_row_order(spark, data_dirs):
@@ -142,3 +148,10 @@ def test_relevance_and_position_bias_are_recovered_from_generated_clicks(spark):
     true_relevance = [truth[pair] for pair in zip(results.query_word, results.url)]
     assert np.corrcoef(results.relevance, true_relevance)[0, 1] > 0.9
     assert np.corrcoef(results.cnt, true_relevance)[0, 1] < 0.85
+
+
+@pytest.mark.parametrize("exponent", [-1, 5])
+def test_an_exponent_far_from_the_usual_ones_is_found(spark, exponent):
+    counts = [("q", "u", rank, round(2**20 / rank**exponent)) for rank in (1, 2)]
+    cells = table(spark, "query_word string, url string, result_rank int, cnt bigint", counts)
+    assert examination_exponent(cells) == exponent

@@ -14,8 +14,9 @@ from clickwake.operators.parsing import parse_lines
 from clickwake.operators.search import Criteria, search
 from clickwake.operators.skew import MAX_PIECES, Salting
 from clickwake.plans import deliveries, estimates, journals, query_stats, saved_searches, searches, traffic
+from clickwake.sources.files import exists
 from clickwake.sources.keyed_table import KeyedTable
-from clickwake.sources.scratch import materialize, shared_folder
+from clickwake.sources.scratch import materialize, shared_folder, short_lived_tables
 from clickwake.sources.store import ClickStore
 from tests.samples import DAY, NINE_LINES, log_lines, rows_of, table
 
@@ -125,6 +126,13 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(folder in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_block_frees_its_own_intermediate_tables_only(spark):
+    outside = materialize(spark.range(3)).inputFiles()[0]
+    with short_lived_tables(spark):
+        inside = materialize(spark.range(3)).inputFiles()[0]
+    assert exists(spark, outside) and not exists(spark, inside)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
