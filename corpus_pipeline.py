@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from clickwake.llm import mixing, quality, queries, secret_scan, simhash
 from clickwake.llm.rows import packed, word_count
-from clickwake.sources.scratch import materialize
+from clickwake.sources import files
+from clickwake.sources.scratch import new_folder, short_lived_tables
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,9 +52,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents in ``sf_dir``. Each result is written to the shared folder and read again."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the documents in ``sf_dir``, each reading what the last wrote below ``<output>/<stage>``.
+
+    The default output is a new folder on shared storage. Given that of an interrupted run, finished stages are kept.
+    """
+    output = output or new_folder(spark, "corpus")
     docs = queries.read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        pointer = f"{output}/{name}/finished.txt"
+        if not files.exists(spark, pointer):
+            attempt = files.new_run_name()
+            with short_lived_tables(spark):
+                stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}/{attempt}")
+            files.publish_text(spark, pointer, attempt)
+        docs = spark.read.parquet(f"{output}/{name}/{files.read_text(spark, pointer)}")
     return docs
