@@ -4,7 +4,6 @@ import pytest
 
 import corpus_pipeline
 from clickwake.llm import queries, simhash
-from clickwake.sources.scratch import materialize
 from tests.llm import corpus
 from tests.llm.test_secret_scan import plain_matches
 
@@ -16,15 +15,10 @@ def words_by_id(docs) -> Counter:
     return words
 
 
-def test_every_stage_takes_effect(spark, data_dirs, monkeypatch):
-    data_dir, results = data_dirs["sf0.01"], []
-
-    def remembered(rows):
-        results.append(materialize(rows))
-        return results[-1]
-
-    monkeypatch.setattr(corpus_pipeline, "materialize", remembered)
-    pieces = corpus_pipeline.run(spark, data_dir)
+def test_every_stage_takes_effect(spark, data_dirs, tmp_path):
+    data_dir = data_dirs["sf0.01"]
+    pieces = corpus_pipeline.run(spark, data_dir, str(tmp_path))
+    results = [spark.read.parquet(f"{tmp_path}/{name}/*/*.parquet") for name, _ in corpus_pipeline.STAGES]
     good, distinct, redacted, mixed, _ = results
     assert all(rows.dtypes == queries.read_corpus_table(spark, data_dir).dtypes for rows in results[:-1])
 
@@ -43,6 +37,20 @@ def test_every_stage_takes_effect(spark, data_dirs, monkeypatch):
     assert set(corpus.bag(pieces, "sequence_id", "doc_id").values()) == {1}
 
 
+def test_an_interrupted_run_goes_on_after_its_last_finished_stage(spark, data_dirs, tmp_path, monkeypatch):
+    def keep_german(spark, docs, sf_dir):
+        return docs.where("lang = 'de'")
+
+    def fail(spark, docs, sf_dir):
+        return docs.where("raise_error(concat('broken ', doc_id)) IS NULL")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", keep_german), ("second", fail)])
+    with pytest.raises(Exception, match="broken"):
+        corpus_pipeline.run(spark, data_dirs["sf0.001"], str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", fail), ("second", lambda spark, docs, sf_dir: docs)])
+    assert set(corpus.bag(corpus_pipeline.run(spark, data_dirs["sf0.001"], str(tmp_path)), "lang")) == {("de",)}
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_accepts_odd_rows(spark, data_dirs, name, stage):
     clashing = [*corpus.CLASHING_NAMES, "kept", "copies", "secrets", "size"]
