@@ -16,6 +16,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest, xxh32_intdigest
@@ -77,8 +78,11 @@ def _stretches_of(slab: Slab, keys: pa.Array, length: int) -> pa.RecordBatch:
     whole = ends - starts >= length
     starts, ends, rows = starts[whole], ends[whole], rows[whole]
     data = slab.data.tobytes()
+    pieces = (data[start:end] for start, end in zip(memoryview(starts), memoryview(ends), strict=True))
+    digests = pa.array(map(xxh3_128_digest, pieces), pa.binary())
+    needed = _thinned(digests, rows, starts // length)
+    starts, ends, rows = starts[needed], ends[needed], rows[needed]
     cores = [xxh3_64_intdigest(data[anchor : anchor + anchor_size]) for anchor in anchors[starts].tolist()]
-    digests = [xxh3_128_digest(data[start:end]) for start, end in zip(starts.tolist(), ends.tolist(), strict=True)]
     return pa.record_batch(
         {
             "key": keys.take(rows + slab.first_row),
@@ -86,11 +90,19 @@ def _stretches_of(slab: Slab, keys: pa.Array, length: int) -> pa.RecordBatch:
             "size": pa.array(ends - starts, pa.int32()),
             "anchor": pa.array(anchors[starts] - starts, pa.int32()),
             "core": np.array(cores, np.uint64).view(np.int64),
-            "digest": pa.array(digests, pa.binary()),
+            "digest": digests.filter(needed),
         }
     )
 
 
+def _thinned(digests: pa.Array, rows: np.ndarray, regions: np.ndarray) -> np.ndarray:
+    """Periodic text has an equal stretch every few bytes. The first, the last and one per region cover them all."""
+    continues = pc.equal(digests[1:], digests[:-1]).to_numpy(False) & (rows[1:] == rows[:-1])
+    needed = np.ones(len(rows), bool)
+    needed[1:-1] = ~(continues[:-1] & continues[1:]) | (regions[1:-1] != regions[:-2])
+    return needed
+
+
 def _anchor_of_each_window(data: np.ndarray, length: int, anchor_size: int) -> np.ndarray:
     """The position of each window's leftmost least hash. Both the hashes and their minima double their reach."""
     hashes, reach = _BYTE_HASHES.take(data), 1

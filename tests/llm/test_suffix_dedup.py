@@ -73,6 +73,13 @@ def test_crowded_anchors_are_narrowed_without_losing_a_repeat(spark, tiny_pieces
     check_against_brute_force(remove_repeated_strings(corpus.documents(spark, rows), 100), rows, 100)
 
 
+def test_periodic_texts(spark):
+    random = Random(3)
+    units = ["".join(random.choices("abcdefghijklmnopqrstuvwxyz", k=period)) for period in range(1, 60)]
+    rows = corpus.numbered(f"<{(unit * 300)[: random.randrange(30, 300)]}>" for unit in units)
+    check_against_brute_force(remove_repeated_strings(corpus.documents(spark, rows), 40), rows, 40)
+
+
 def test_odd_rows(spark):
     periodic = ["a" * 400, "b" * 401, "xyz" * 500, corpus.prose(90, 4) * 2, "é" + corpus.prose(120, 1009)]
     rows = [*corpus.odd_documents(), *corpus.numbered(periodic)]
