@@ -8,9 +8,11 @@ within the whole distance are at most one step apart in at least one of them. In
 cell and visits the cells one step below. Whoever meets there is tested by the full Manhattan distance and then exactly.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import reduce
-from itertools import accumulate, pairwise
+from itertools import accumulate, combinations, pairwise
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from clickwake.llm.rows import document_key, packed
+from clickwake.llm.rows import constant, document_key, packed
 from clickwake.llm.slabs import Slab, per_text, ranges, whole_groups
 from clickwake.operators.components import connected_components
 from clickwake.operators.skew import Salting
@@ -29,10 +31,27 @@ HASH_SEED = 42
 # A cell with more points is divided into blocks of about this size, and each pair of blocks is searched on its own.
 POINTS_PER_BLOCK = 1024
 
+# Shuffling and sorting a row takes about as long as this many comparisons. No point is put in more grids than this.
+COMPARISONS_PER_ROW = 500
+MAX_GRIDS = 2000
+
 _POINTS_PER_SWEEP = 1 << 16
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(float)
 
 
+@dataclass(frozen=True)
+class Grid:
+    """Unit cells along some of the axes, and whether points also visit the cells one step below their own."""
+
+    axes: Sequence[int]
+    has_visits: bool
+
+    @property
+    def cells_per_point(self) -> int:
+        """The most cells that one point is put in."""
+        return 1 + self.has_visits * len(self.axes)
+
+
 def fingerprint(text: str = "text", shingle_words: int = 4) -> Column:
     """The 64-bit SimHash of a whole text: a bit is set if it is in over half of the shingles' XXH64 hashes.
 
@@ -87,10 +106,38 @@ def spanning_links(prints: DataFrame, max_distance: int = 4, segment_bits: int =
             yield _forest_of_tiles(batch, max_distance)
 
     points = materialize(prints.select("fingerprint", _embedding(F.col("fingerprint"), segment_bits).alias("point")))
-    tiles = _in_tiles(_in_cells(points, max_distance, segment_bits))
+    tiles = _in_tiles(_in_cells(points, choose_grids(points.count(), max_distance, segment_bits), segment_bits))
     return tiles.repartition("tile").sortWithinPartitions("tile", "visits").mapInArrow(search, "a long, b long")
 
 
+def choose_grids(points: int, max_distance: int, segment_bits: int) -> list[Grid]:
+    """Grids such that any two points within the distance meet in one, at the least expected cost for so many points.
+
+    Missing each other takes two steps in a grid with visits and one in a grid without, so a few disjoint grids can
+    take one step more than the distance allows. Where their cells would be crowded, more rows buy finer cells: the
+    axes form many groups, and there is a grid for every way to leave out as many groups as there are steps.
+    """
+    axes = 64 // segment_bits
+
+    def groups(shares: Sequence[int]) -> list[range]:
+        return [range(*ends) for ends in pairwise(round(axes * end / sum(shares)) for end in [0, *accumulate(shares)])]
+
+    def cost(grids: Sequence[Grid]) -> float:
+        chance_of_equal_counts = comb(2 * segment_bits, segment_bits) / 4**segment_bits
+        return sum(
+            grid.cells_per_point * (COMPARISONS_PER_ROW + points * chance_of_equal_counts ** len(grid.axes))
+            for grid in grids
+        )
+
+    with_visits, without = divmod(max_distance + 1, 2)
+    plans = [[Grid(own, number < with_visits) for number, own in enumerate(groups([3] * with_visits + [2] * without))]]
+    for count in range(max_distance + 1, axes + 1):
+        if sum(grid.cells_per_point for grid in plans[0]) < comb(count, max_distance) <= MAX_GRIDS:
+            kept = combinations(groups([1] * count), count - max_distance)
+            plans.append([Grid([axis for group in own for axis in group], False) for own in kept])
+    return min(plans, key=cost)
+
+
 def _fingerprints(slab: Slab, shingle_words: int) -> pa.Array:
     in_word = slab.in_word()
     starts, ends = slab.runs(in_word)
@@ -145,21 +192,19 @@ def _embedding(prints: Column, segment_bits: int) -> Column:
     return reduce(lambda point, axis: point.bitwiseOR(axis), map(coordinate, range(0, 64, segment_bits)))
 
 
-def _in_cells(points: DataFrame, max_distance: int, segment_bits: int) -> DataFrame:
-    """Each point in its own ``cell`` of every grid, and as one that ``visits`` in the cells a step below.
+def _in_cells(points: DataFrame, grids: Sequence[Grid], segment_bits: int) -> DataFrame:
+    """Each point in its own ``cell`` of every grid, and as one that ``visits`` in the cells a step below."""
 
-    Missing each other takes two steps in a grid with visits, and one in a grid without. The grids together take one
-    step more than the distance allows. A grid without visits is as selective with fewer axes.
-    """
-    with_visits, without = divmod(max_distance + 1, 2)
-    shares = [0, *accumulate([3] * with_visits + [2] * without)]
-    borders = [round(64 // segment_bits * share / shares[-1]) * segment_bits for share in shares]
-    moves = []
-    for grid, (low, high) in enumerate(pairwise(borders)):
-        steps = [(2**segment_bits - 1) << shift for shift in range(low, high, segment_bits) if grid < with_visits]
-        moves += [F.struct(F.lit(grid), _mask(2**high - 2**low), _mask(axis)) for axis in (0, *steps)]
-
-    moved = points.select("*", F.inline(F.array(*moves)).alias("grid", "axes", "axis"))
+    def mask(axes: Sequence[int]) -> int:
+        bits = sum((2**segment_bits - 1) << axis * segment_bits for axis in axes)
+        return bits - (bits >> 63 << 64)
+
+    moves = [
+        {"grid": number, "axes": mask(grid.axes), "axis": step}
+        for number, grid in enumerate(grids)
+        for step in (0, *(mask([axis]) for axis in grid.axes if grid.has_visits))
+    ]
+    moved = points.select("*", F.inline(constant(moves, "array<struct<grid: int, axes: long, axis: long>>")))
     count = F.col("point").bitwiseAND(F.col("axis"))
     top_bit = count.bitwiseAND(F.bitwise_not(F.shiftrightunsigned(count, 1)))
     cell = F.xxhash64("grid", F.col("point").bitwiseXOR(top_bit).bitwiseAND(F.col("axes")))
@@ -168,10 +213,6 @@ def _in_cells(points: DataFrame, max_distance: int, segment_bits: int) -> DataFr
     return on_grid.select("fingerprint", "point", cell.alias("cell"), visits.alias("visits"))
 
 
-def _mask(bits: int) -> Column:
-    return F.lit(bits - (bits >> 63 << 64)).cast("long")
-
-
 def _in_tiles(cells: DataFrame) -> DataFrame:
     """Give any two points of a cell a common ``tile`` of bounded size."""
     sizes = cells.groupBy("cell").agg(F.count("*").alias("members"))

@@ -35,8 +35,19 @@ def groups_by_brute_force(docs) -> list[tuple]:
     return [(*row, min((other for other, value in named if value in groups[row[1]]), default=None)) for row in rows]
 
 
-@pytest.mark.parametrize(("distance", "segment_bits"), [(0, 2), (1, 8), (3, 4), (4, 2), (7, 2)])
-def test_the_grid_join_loses_no_link(spark, tiny_pieces, monkeypatch, distance, segment_bits):
+def test_a_larger_corpus_gets_more_and_finer_grids():
+    plans = [simhash.choose_grids(points, 4, 2) for points in (10**5, 10**8, 10**11)]
+    assert [len(plan) for plan in plans] == sorted({len(plan) for plan in plans})
+    assert len(plans[0]) == 3 and min(len(grid.axes) for grid in plans[-1]) >= 18
+
+
+@pytest.mark.parametrize(
+    ("distance", "segment_bits", "planned_for"),
+    [(0, 2, 0), (1, 8, 0), (3, 4, 0), (4, 2, 0), (7, 2, 0), (2, 4, 10**9), (4, 2, 10**8)],
+)
+def test_the_grid_join_loses_no_link(spark, tiny_pieces, monkeypatch, distance, segment_bits, planned_for):
+    grids = simhash.choose_grids(planned_for, distance, segment_bits)
+    monkeypatch.setattr("clickwake.llm.simhash.choose_grids", lambda *_: grids)
     monkeypatch.setattr("clickwake.llm.simhash.POINTS_PER_BLOCK", 16)
     monkeypatch.setattr("clickwake.llm.simhash._POINTS_PER_SWEEP", 500)
     random = Random(distance)
