@@ -4,6 +4,7 @@ The forest learns what the statistics of a usual document look like, so no limit
 documents decide how unusual a document may be.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -42,6 +43,15 @@ class QualityModel:
         scored = measured.withColumn("anomaly_score", _anomaly_score(self.forest))
         return scored.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly_score") <= self.threshold))
 
+    def keeps(self, text: str = "text") -> Column:
+        """The same verdict straight from a text column, in one pass through one Python worker."""
+
+        def verdicts(slab: Slab) -> pa.Array:
+            counts = _statistics(slab)
+            return pa.array(~counts["base_failed"] & (self.forest.anomaly_scores(_features(counts)) <= self.threshold))
+
+        return per_text(verdicts, "boolean", text)
+
 
 def with_rule_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add the :data:`STATISTICS` of each whole text and ``base_failed``, replacing input columns of those names.
@@ -53,11 +63,9 @@ def with_rule_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
 
     A null or empty text has all counts zero and so fails. Each row is measured on its own, however long or repeated.
     """
-    fields = ", ".join(f"{name} long" for name in STATISTICS)
-    rows = packed(docs, counts=per_text(_statistics, fields, text))
-    words, repeats = F.col("counts.n_words"), F.col("counts.n_repeat_words")
-    failed = (words < MIN_WORDS) | (100 * repeats > MAX_REPEAT_PERCENT * words)
-    return unpacked(rows, "counts.*", failed.alias("base_failed"))
+    fields = ", ".join([*(f"{name} long" for name in STATISTICS), "base_failed boolean"])
+    counts = per_text(lambda slab: pa.record_batch(_statistics(slab)).to_struct_array(), fields, text)
+    return unpacked(packed(docs, counts=counts), "counts.*")
 
 
 def fit_quality_model(
@@ -106,12 +114,11 @@ def judge_documents(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows that :func:`judge_documents` keeps, unchanged. Texts are measured twice rather than shuffled."""
-    measured = with_rule_statistics(packed(docs, id=F.col(id_column), text=F.col(text)))
-    model = fit_quality_model(measured, labels.select(F.col(id_column).alias("id"), "quality"), "id")
-    return model.judge(measured).where("kept").select("row.*")
+    model = fit_quality_model(with_rule_statistics(docs.select(id_column, text), text), labels, id_column)
+    return docs.where(model.keeps(text))
 
 
-def _features() -> list[Column]:
+def _features(counts: Mapping[str, np.ndarray]) -> np.ndarray:
     """Rates rather than counts, so that a document is not unusual for being long.
 
     Repetition is left to the fixed rule: most good documents have none, so the few with some would be isolated at once.
@@ -123,21 +130,20 @@ def _features() -> list[Column]:
         ("n_marks", "word_chars"),
         ("n_marked_words", "n_words"),
     ]
-    return [(F.col(part) / F.greatest(whole, F.lit(1))).alias(f"{part}_rate") for part, whole in rates]
+    return np.column_stack([counts[part] / np.maximum(counts[whole], 1) for part, whole in rates])
 
 
 def _sample(examples: DataFrame, rows: int, seed: int) -> np.ndarray:
-    features = _features()
-    chosen = training_sample(examples.select("id", *features), examples.count(), rows, seed)
-    return np.array([row[1:] for row in chosen], float).reshape(-1, len(features))
+    chosen = training_sample(examples.select("id", *STATISTICS), examples.count(), rows, seed)
+    return _features({name: np.array([row[name] for row in chosen]) for name in STATISTICS})
 
 
 def _anomaly_score(forest: IsolationForest) -> Column:
     @F.arrow_udf("double")
-    def score(*features: pa.Array) -> pa.Array:
-        return pa.array(forest.anomaly_scores(np.column_stack([feature.to_numpy(False) for feature in features])))
+    def score(counts: pa.Array) -> pa.Array:
+        return pa.array(forest.anomaly_scores(_features({name: counts.field(name).to_numpy() for name in STATISTICS})))
 
-    return score(*_features())
+    return score(F.struct(*STATISTICS))
 
 
 def _calibrate(forest: IsolationForest, examples: DataFrame, false_rejection_cost: float) -> float:
@@ -151,7 +157,7 @@ def _calibrate(forest: IsolationForest, examples: DataFrame, false_rejection_cos
     return int(best[len(best) // 2]) / THRESHOLD_STEPS
 
 
-def _statistics(slab: Slab) -> pa.Array:
+def _statistics(slab: Slab) -> dict[str, np.ndarray]:
     in_word = slab.in_word()
     starts, ends = slab.runs(in_word)
     capitals = slab.between("A", "Z")
@@ -170,7 +176,8 @@ def _statistics(slab: Slab) -> pa.Array:
         "n_marks": slab.count(marks),
         "n_marked_words": slab.count(starts[is_mark[ends - 1]]),
     }
-    return pa.StructArray.from_arrays([counts[name] for name in STATISTICS], STATISTICS)
+    too_repetitive = 100 * counts["n_repeat_words"] > MAX_REPEAT_PERCENT * counts["n_words"]
+    return counts | {"base_failed": (counts["n_words"] < MIN_WORDS) | too_repetitive}
 
 
 def _numbered(pieces: pa.Array) -> np.ndarray:
