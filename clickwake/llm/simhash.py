@@ -89,7 +89,8 @@ def drop_near_duplicates(
     chosen = leaders.where("leads").select(F.col("leader").alias("key"))
     rows = packed(docs, key=document_key(id_column, text))
     turn = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string"))))
-    return rows.withColumn("turn", turn).where("turn = 1").join(chosen, "key", "left_semi").select("row.*")
+    # A semi join would be pushed below the window, and the texts would be shuffled for each of the two.
+    return rows.withColumn("turn", turn).where("turn = 1").join(chosen, "key").select("row.*")
 
 
 def spanning_links(prints: DataFrame, max_distance: int = 4, segment_bits: int = 2) -> DataFrame:
