@@ -18,10 +18,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from clickwake.llm.rows import constant, document_key, packed
 from clickwake.llm.slabs import Slab, per_text, ranges, whole_groups
+from clickwake.llm.xxh64 import hash_ranges
 from clickwake.operators.components import connected_components
 from clickwake.operators.skew import Salting
 from clickwake.sources.scratch import materialize
@@ -144,15 +144,14 @@ def _fingerprints(slab: Slab, shingle_words: int) -> pa.Array:
     starts, ends = slab.runs(in_word)
     lowered = slab.data | slab.between("A", "Z").view(np.uint8) << 5
     lengths = ends - starts
-    spaced = np.insert(lowered[in_word], np.cumsum(lengths), ord(" ")).tobytes()
+    spaced = np.insert(lowered[in_word], np.cumsum(lengths), ord(" "))
     borders = np.concatenate(([0], np.cumsum(lengths + 1)))
 
     words = slab.count(starts)
     shingles = np.where(words > 0, np.maximum(words - shingle_words + 1, 1), 0)
     first = ranges(np.cumsum(words) - words, shingles)
     after = first + np.repeat(np.minimum(words, shingle_words), shingles)
-    extents = zip(borders[first].tolist(), (borders[after] - 1).tolist(), strict=True)
-    hashes = np.array([xxh64_intdigest(spaced[start:end], HASH_SEED) for start, end in extents], "<u8")
+    hashes = hash_ranges(spaced, borders[first], borders[after] - 1, HASH_SEED).astype("<u8", copy=False)
 
     bins = np.repeat(np.arange(len(slab)) * 256, shingles)
     votes = [

@@ -1,10 +1,12 @@
 from collections import Counter
 from random import Random
 
+import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
 from clickwake.llm import queries, simhash
+from clickwake.llm.xxh64 import hash_ranges
 from tests.llm import corpus
 
 
@@ -35,6 +37,14 @@ def groups_by_brute_force(docs) -> list[tuple]:
     return [(*row, min((other for other, value in named if value in groups[row[1]]), default=None)) for row in rows]
 
 
+@pytest.mark.parametrize("seed", [0, 42, 2**64 - 1])
+def test_hashes_of_every_length_equal_those_of_the_library(seed):
+    data = Random(seed).randbytes(80)
+    starts, ends = np.triu_indices(len(data) + 1)
+    expected = [xxh64_intdigest(data[start:end], seed) for start, end in zip(starts, ends, strict=True)]
+    assert hash_ranges(np.frombuffer(data, np.uint8), starts, ends, seed).tolist() == expected
+
+
 def test_a_larger_corpus_gets_more_and_finer_grids():
     plans = [simhash.choose_grids(points, 4, 2) for points in (10**5, 10**8, 10**11)]
     assert [len(plan) for plan in plans] == sorted({len(plan) for plan in plans})
