@@ -28,9 +28,12 @@ from clickwake.llm.spans import remove_spans
 from clickwake.operators.skew import Salting
 from clickwake.sources.scratch import materialize
 
-# One suffix array covers about this many stretches. A larger group that must stay together is cut into narrower ones.
+# One suffix array covers about this many stretches.
 STRETCHES_PER_ARRAY = 1024
 
+# If more stretches than this must be sorted together, they are cut into narrower ones.
+MAX_GROUP = 128
+
 # The windows per stretch after each such cut. With one window each, only equal stretches meet, and those are merged.
 NARROWER_WIDTHS = (16, 1)
 
@@ -147,7 +150,7 @@ def _distinct_stretches(keyed: DataFrame, places: DataFrame) -> DataFrame:
 def _repeats(stretches: DataFrame, length: int, widths: Sequence[int]) -> DataFrame:
     """The ranges ``(digest, start, end)`` that repeated windows cover in the given distinct stretches."""
     sizes = stretches.groupBy("core").agg(F.count("*").alias("members"))
-    crowded = materialize(sizes.where(F.col("members") > STRETCHES_PER_ARRAY)) if widths else None
+    crowded = materialize(sizes.where(F.col("members") > MAX_GROUP)) if widths else None
     if crowded is None or crowded.isEmpty():
         return materialize(_sort_and_compare(stretches, length))
 

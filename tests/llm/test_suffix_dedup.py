@@ -63,6 +63,7 @@ def test_texts_of_two_letters(spark, length):
 
 def test_crowded_anchors_are_narrowed_without_losing_a_repeat(spark, tiny_pieces, monkeypatch):
     monkeypatch.setattr("clickwake.llm.suffix_dedup.STRETCHES_PER_ARRAY", 3)
+    monkeypatch.setattr("clickwake.llm.suffix_dedup.MAX_GROUP", 3)
     random = Random(7)
 
     def noise() -> str:
