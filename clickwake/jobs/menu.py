@@ -13,6 +13,7 @@ from clickwake.functions.journal_entries import INFO, PERIOD_INPUT, SEARCH_INPUT
 from clickwake.jobs import tasks
 from clickwake.operators.batch_search import count_hits_per_search
 from clickwake.operators.ranks import count_by_query_rank
+from clickwake.operators.search import Criteria
 from clickwake.operators.traffic import period_totals
 from clickwake.operators.users import count_by_user
 from clickwake.sources.journal import Journal
@@ -26,7 +27,7 @@ COMMANDS_PER_WAVE = 4096
 class MenuItem:
     """A menu number's journal name, the message that records its input, and the job that answers it.
 
-    A job takes the log and all of its commands, and returns a ``total`` per ``command_id``.
+    A job takes the log and its commands of one wave, and returns a ``total`` per ``command_id``.
     """
 
     task: str
@@ -40,7 +41,8 @@ def _matching_clicks(log: DataFrame, commands: DataFrame) -> DataFrame:
 
 
 def _clicks_in_periods(log: DataFrame, commands: DataFrame) -> DataFrame:
-    periods = commands.select(F.col("command_id").alias("period_id"), "criteria.start_time", "criteria.end_time")
+    typed = commands.select("command_id", "typed_input").collect()
+    periods = {command_id: Criteria.from_period(period or "") for command_id, period in typed}
     return period_totals(log, periods).withColumnRenamed("period_id", "command_id")
 
 

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from clickwake.operators.columns import where_present
 from clickwake.operators.ordering import first_rows
+from clickwake.sources.scratch import materialize
 
 # How many searches keep their results.
 CACHE_SIZE = 20
 
-# A chunk of the history spans two to the power of this many sequence numbers, or as many smaller chunks.
-CHUNK_BITS = 8
+# A chunk of the history holds two to the power of this many requests, or as many smaller chunks.
+CHUNK_BITS = 5
 
 
 def recent_searches(history: DataFrame, n: int = CACHE_SIZE, among: DataFrame | None = None) -> DataFrame:
@@ -49,10 +50,15 @@ def hit_rate_by_cache_size(requests: DataFrame, max_size: int = 100) -> DataFram
 
 def recency_places(requests: DataFrame, capacity: int) -> DataFrame:
     """For each request, its search's ``place`` among the ``capacity`` most recently used ones, or 0 if none."""
-    first, last = requests.agg(F.zeroifnull(F.min("seq")), F.zeroifnull(F.max("seq"))).first()
-    steps = requests.select("seq", "search_id", F.col("seq").alias("position"), F.array("search_id").alias("used"))
-    place = F.array_position("before", F.col("search_id")).cast("int")
-    return _with_recent_before(steps, capacity, last - first).select("seq", "search_id", place.alias("place"))
+    # Sequence numbers may have gaps of any size, so the requests are numbered anew within sorted ranges.
+    ordered = requests.select("seq", "search_id").orderBy("seq")
+    row_in_range = F.monotonically_increasing_id() % 2**33
+    ranges = materialize(ordered.withColumns({"range": F.spark_partition_id(), "row": row_in_range}))
+    last_range, last_row = ranges.agg(F.zeroifnull(F.max("range")), F.zeroifnull(F.max("row"))).first()
+    position = F.col("range").cast("bigint") * (last_row + 1) + F.col("row")
+    steps = ranges.select("seq", "search_id", position.alias("position"), F.array("search_id").alias("used"))
+    steps = _with_recent_before(steps, capacity, (last_range + 1) * (last_row + 1))
+    return steps.select("seq", "search_id", F.array_position("before", F.col("search_id")).cast("int").alias("place"))
 
 
 def _with_recent_before(steps: DataFrame, capacity: int, span: int) -> DataFrame:

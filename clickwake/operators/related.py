@@ -74,8 +74,8 @@ def candidate_pairs(links: DataFrame, min_similarity: float, min_shared: int) ->
     on_two_urls = _url_pairs(links.where(is_short), similarity)
     # Whoever is similar to a long query shares several URLs with it, so its last few propose nothing.
     may_meet_long = on_one_url.where(F.col("left") > similarity * SHORT_QUERY)
-    with_long = _meetings(may_meet_long, on_one_url.where(~is_short), similarity, min_shared)
-    return _meetings(on_two_urls, on_two_urls, similarity, min_shared).union(with_long).distinct()
+    smaller, larger = on_two_urls.unionByName(may_meet_long), on_two_urls.unionByName(on_one_url.where(~is_short))
+    return _meetings(smaller, larger, similarity, min_shared).distinct()
 
 
 def _url_pairs(links: DataFrame, similarity: float) -> DataFrame:

@@ -117,8 +117,9 @@ def search_lines(lines: DataFrame, criteria: Criteria) -> DataFrame:
 def search_several(log: DataFrame, searches: Mapping[str, Criteria]) -> DataFrame:
     """One row per search and matching click, with its ``search_id``, for a few searches and in one filtered scan."""
     predicates = {search_id: criteria.predicate() for search_id, criteria in searches.items()}
-    matching = F.array_compact(F.array(*(F.when(predicate, search_id) for search_id, predicate in predicates.items())))
-    return log.where(_any(list(predicates.values()))).select(F.explode(matching).alias("search_id"), "*")
+    labels = F.explode(F.array(*(F.when(predicate, search_id) for search_id, predicate in predicates.items())))
+    labelled = log.where(_any(list(predicates.values()))).select(labels.alias("search_id"), "*")
+    return labelled.where(F.col("search_id").isNotNull())
 
 
 def with_rendering(clicks: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Traffic by query, site and time. A search count is a count of clicks, repeats included."""
 
+import json
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from itertools import batched
@@ -9,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from clickwake.functions.clock import DAY, MINUTE, hour_of_day, minute_of_day
-from clickwake.functions.conditions import within_bounds
 from clickwake.functions.urls import DEFAULT_SUFFIXES, first_match_site_of
 from clickwake.operators.columns import row_count, where_present, with_column_once, with_site
 from clickwake.operators.ordering import first_rows_per_key, top_with_share
@@ -85,15 +85,13 @@ def distinct_counts(log: DataFrame, suffixes: Sequence[str] = DEFAULT_SUFFIXES)
     )
 
 
-def period_totals(log: DataFrame, periods: DataFrame) -> DataFrame:
-    """The ``total`` of searches in each of up to some thousand ``(period_id, start_time, end_time)``; null is open.
-
-    The log is first counted by time of day, so the periods cost the same however large it is.
-    """
-    listed = periods.agg(F.collect_list(F.struct("period_id", "start_time", "end_time"))).scalar()
-    times = log.groupBy("visit_time").agg(row_count()).select("*", F.inline(listed))
-    counts = times.where(within_bounds()).select("period_id", "cnt").union(periods.select("period_id", F.lit(0)))
-    return counts.groupBy("period_id").agg(F.sum("cnt").alias("total"))
+def period_totals(log: DataFrame, periods: Mapping[int, Criteria]) -> DataFrame:
+    """The ``total`` of searches for each ``period_id``, from one scan of the times. Equal periods are counted once."""
+    places = {period: place for place, period in enumerate(dict.fromkeys(periods.values()))}
+    totals = log.agg(F.array(*(F.count_if(period.predicate()) for period in places)).alias("totals"))
+    listed = json.dumps([{"period_id": period_id, "place": places[period]} for period_id, period in periods.items()])
+    each = totals.select("totals", F.inline(F.from_json(F.lit(listed), "array<struct<period_id: bigint, place: int>>")))
+    return each.select("period_id", F.get("totals", "place").alias("total"))
 
 
 def period_summaries(log: DataFrame, periods: DataFrame, suffixes: Sequence[str] = DEFAULT_SUFFIXES) -> DataFrame:
