@@ -107,8 +107,7 @@ def pack_documents(
     pools = max(1, ceil(filled.count() / pieces_per_pool))
 
     def pack(pool: pa.Table) -> pa.Table:
-        order = [("n_tokens", "descending"), *((name, "ascending") for name in ("cluster", "source", "shuffled"))]
-        pool = pool.sort_by(order)
+        pool = _hardest_first(pool)
         sizes = pool["n_tokens"].to_pylist()
         places = packer.place(zip(sizes, _numbers(pool["source"]), _numbers(pool["cluster"]), strict=True))
         bins, offsets = np.array(list(places), np.int64).T
@@ -158,6 +157,14 @@ def _cut(rows: DataFrame, capacity: int) -> DataFrame:
     return rows.withColumn("start", F.explode(starts)).select("key", "copy", "source", "cluster", "start", length)
 
 
+def _hardest_first(pool: pa.Table) -> pa.Table:
+    """By decreasing size times cluster members. Each member needs a bin of its own, which later pieces then fill."""
+    clusters = _numbers(pool["cluster"])
+    demand = pool["n_tokens"].to_numpy() * np.bincount(clusters)[clusters]
+    order = [(name, "descending") for name in ("demand", "cluster", "source", "shuffled")]
+    return pool.append_column("demand", [demand]).sort_by(order).drop(["demand"])
+
+
 def _numbers(values: pa.ChunkedArray) -> list[int]:
     """Small numbers that are equal exactly where the values are, nulls included."""
     return values.combine_chunks().dictionary_encode("encode").indices.to_pylist()

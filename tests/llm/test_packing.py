@@ -59,6 +59,12 @@ def test_a_hot_cluster_is_kept_apart_across_pools_and_reruns_agree(spark):
     assert corpus.bag(first) == corpus.bag(second) and first.count() == 600
 
 
+def test_other_documents_fill_the_sequences_that_many_short_copies_need(spark):
+    texts = ["a short copy"] * 150 + [corpus.prose(10 + seed % 40, seed) for seed in range(600)]
+    pieces = pack_documents(corpus.documents(spark, corpus.numbered(texts)), Packer(100))
+    assert sum(len(corpus.words_of(text)) for text in texts) >= 0.95 * 100 * check_sequences(pieces, Packer(100))
+
+
 def test_odd_rows_can_be_read_back_from_their_sequences(spark, monkeypatch):
     monkeypatch.setattr("clickwake.llm.packing._COPIES_PER_RUN", 2)
     rows = corpus.odd_documents() + [(7, "same row again", "s0")] * 5 + [(8, corpus.prose(200, 8), "s0")]
