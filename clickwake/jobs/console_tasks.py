@@ -15,6 +15,7 @@ from clickwake.functions.conditions import meets_criteria, parse_condition, pars
 from clickwake.functions.journal_entries import PERIOD_INPUT, SEARCH_INPUT
 from clickwake.functions.text import query_rank_key
 from clickwake.jobs import tasks
+from clickwake.jobs.reports import export_query_counts
 from clickwake.operators.batch_search import count_hits_per_search, first_hits_per_search
 from clickwake.operators.columns import row_count
 from clickwake.operators.journal import with_typed_input
@@ -38,7 +39,7 @@ _ON_FILES = [tasks.LOAD, tasks.RAW_SEARCH, tasks.TRAFFIC_REPORT, tasks.USER_REPO
 
 @dataclass(frozen=True)
 class ConsoleTasks:
-    """Stored searches read ``log``, and the other tasks read files of the delivery ``source``.
+    """Stored searches and exports read ``log``, and the other tasks read files of the delivery ``source``.
 
     Every console has a store of its own: its rows in the :class:`KeyedTable` at ``<output>/console_stores``. The
     results of searches and reports go to ``<results>/<task>``, with the ``work`` that each row belongs to.
@@ -73,6 +74,7 @@ class ConsoleTasks:
             tasks.TRAFFIC_REPORT: self._traffic_reports,
             tasks.USER_REPORT: self._user_reports,
             tasks.RANK_REPORT: self._rank_reports,
+            tasks.EXPORT: self._export,
         }
         counts = [work.select("work", F.lit(0).alias("cnt"))]
         for name in sorted(work.agg(F.collect_set("job")).first()[0]):
@@ -96,7 +98,7 @@ class ConsoleTasks:
         wanted = given.select(*RUN_KEY, F.explode(input_files).alias("input_file"))
         lacking = wanted.join(delivered, "input_file", "left_anti").groupBy(RUN_KEY).agg(F.count("*").alias("lacking"))
         outcome = (
-            F.when(~job.isin(*_ON_FILES, tasks.STORED_SEARCH), "unknown_task")
+            F.when(~job.isin(*_ON_FILES, tasks.STORED_SEARCH, tasks.EXPORT), "unknown_task")
             .when(job.isin(_SEARCHES) & typed.isNull(), "no_input")
             .when(job.isin(_ON_FILES) & (F.zeroifnull(F.array_size(input_files)) == 0), "no_input")
             .when(job.isin(_SEARCHES) & ~parse_condition(typed)["valid"], "invalid_input")
@@ -143,6 +145,9 @@ class ConsoleTasks:
     def _rank_reports(self, work: DataFrame) -> DataFrame:
         return self._counts(work, query_rank_key(F.col("query_word"), F.col("result_rank")), tasks.RANK_REPORT)
 
+    def _export(self, work: DataFrame) -> DataFrame:
+        return work.select("work", F.lit(export_query_counts(self.log, self.results, self.journal).count()))
+
     def _counts(self, work: DataFrame, key: Column, task: str) -> DataFrame:
         counts = _per_work(self._raw_clicks(), work).groupBy("work", key.alias("report_key")).agg(row_count())
         return self._save(counts, task).groupBy("work").agg(row_count())

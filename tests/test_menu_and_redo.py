@@ -110,6 +110,7 @@ def test_console_tasks_are_redone_with_their_recorded_arguments(spark, log, stor
         ("two", 2): ("load", None, ["b.log"], True, "redone", 5),
         ("two", 3): ("user_report", None, [], None, "no_input", None),
         ("two", 4): ("scan", "+900", None, None, "redone", 2),
+        ("two", 5): ("export json", None, None, None, "redone", 6),
     }
     written = [(*key, f"Task Started: {run[0]}") for key, run in runs.items()]
     written += [("one", 3, "Task Started: load"), ("one", 4, "Task Ended: load")]
