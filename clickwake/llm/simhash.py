@@ -87,9 +87,9 @@ def drop_near_duplicates(
     """
     _, leaders = _leaders(docs, shingle_words, max_distance, id_column, text)
     chosen = leaders.where("leads").select(F.col("leader").alias("key"))
-    rows = packed(docs, key=document_key(id_column, text))
+    # With keys of exactly one type, and an inner join, the join reuses the window's shuffle of the texts.
+    rows = packed(docs, key=document_key(id_column, text).cast(chosen.schema["key"].dataType))
     turn = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string"))))
-    # A semi join would be pushed below the window, and the texts would be shuffled for each of the two.
     return rows.withColumn("turn", turn).where("turn = 1").join(chosen, "key").select("row.*")
 
 
