@@ -23,6 +23,7 @@ from clickwake.sources.keyed_table import KeyedTable
 from clickwake.sources.raw_logs import read_lines
 from clickwake.sources.scratch import materialize
 from clickwake.sources.store import ClickStore
+from clickwake.sources.versions import Versions, partition_value
 
 
 def traffic_report(
@@ -139,7 +140,11 @@ def _show_first(counts: DataFrame, key: str, path: str, journal: Journal, n: int
     return counts.withColumn("shown", F.col(key) <= max(shown) if shown else F.lit(False))
 
 
-def _replace_days(rows: DataFrame, folder: str) -> DataFrame:
-    writer = rows.hint("rebalance", "log_date").write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(folder, mode="overwrite", partitionBy="log_date")
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+def _replace_days(rows: DataFrame, path: str) -> DataFrame:
+    """Put the rows in the place of their days, all at once, and return the whole table."""
+    versions = Versions(rows.sparkSession, path)
+    written = versions.write(rows.hint("rebalance", "log_date"), ["log_date"])
+    days = {partition_value(folder, "log_date") for folder in written}
+    kept = [folder for folder in versions.folders if partition_value(folder, "log_date") not in days]
+    versions.publish(kept + written)
+    return versions.read(versions.folders, rows.schema)

@@ -5,21 +5,22 @@ import json
 from pyspark.sql import DataFrame
 
 from clickwake.sources import files
+from clickwake.sources.versions import Versions
 
 
 def export_json(report: DataFrame, output: str, name: str, *partition_by: str) -> DataFrame:
     """Export a report of any size to ``<output>/<name>`` and return the files read back.
 
-    The files are UTF-8 with one object per line, and they replace an earlier export of the same name.
+    The files are UTF-8 with one object per line. They take the place of an earlier export of the same name only once
+    they are complete: the last file in ``manifests`` lists the folders below ``data`` that are the export.
     """
     folder = f"{output}/{name}"
-    own_names = ("part-", *(f"{column}=" for column in partition_by))
-    if not all(entry.startswith(own_names) for entry in files.list_names(report.sparkSession, folder)):
+    if set(files.list_names(report.sparkSession, folder)) - {"data", "manifests"}:
         raise ValueError(f"{folder} holds something other than an earlier export")
+    versions = Versions(report.sparkSession, folder)
     in_few_files = report.hint("rebalance", *partition_by) if partition_by else report
-    writer = in_few_files.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
-    writer.json(folder, mode="overwrite", ignoreNullFields=False)
-    return report.sparkSession.read.json(folder, report.schema, mode="FAILFAST").select(*report.columns)
+    versions.publish(versions.write(in_few_files, partition_by, format="json", ignoreNullFields="false"))
+    return versions.read(versions.folders, report.schema, format="json", mode="FAILFAST")
 
 
 def export_first_counts(counts: DataFrame, key: str, path: str, n: int) -> dict[str, int]:

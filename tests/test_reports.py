@@ -1,11 +1,14 @@
 import json
+from collections import defaultdict
 from datetime import date
 
 import pytest
 
 from clickwake.jobs import reports
 from clickwake.operators import ranks, traffic
+from clickwake.sources.json_reports import export_json
 from clickwake.sources.store import ClickStore
+from clickwake.sources.versions import Versions
 from tests.samples import DAY, NINE_LINES, click_log, deliver, entries, rows_of, table
 
 NEXT_DAY = date(2024, 3, 11)
@@ -106,10 +109,27 @@ def test_an_export_survives_odd_text_and_replaces_the_one_before(spark, journal,
     odd = click_log(spark, [{"log_date": NEXT_DAY, "query_word": query} for query in [*queries, None]])
     exported = reports.export_query_counts(odd, str(tmp_path), journal)
     assert rows_of(exported) == [(NEXT_DAY, query, 1) for query in sorted(queries)]
-    day_folder = tmp_path / "query_counts" / f"log_date={NEXT_DAY}"
+    (day_folder,) = (tmp_path / "query_counts").rglob("log_date=*")
+    assert day_folder.name == f"log_date={NEXT_DAY}"
     assert sorted(entry["query_word"] for entry in json_lines(day_folder)) == sorted(queries)
 
 
+def test_a_failed_export_leaves_the_one_before(spark, tmp_path):
+    export_json(spark.range(2), str(tmp_path), "numbers")
+    with pytest.raises(Exception, match="broken"):
+        export_json(spark.range(2).where("raise_error(concat('broken ', id)) IS NULL"), str(tmp_path), "numbers")
+    (folder,) = Versions(spark, f"{tmp_path}/numbers").folders
+    assert sorted(entry["id"] for entry in json_lines(tmp_path / "numbers" / "data" / folder)) == [0, 1]
+
+
+def test_the_export_of_an_earlier_process_expires_instead_of_being_deleted(spark, tmp_path, monkeypatch):
+    export_json(spark.range(2), str(tmp_path), "numbers")
+    (earlier,) = (tmp_path / "numbers" / "data").iterdir()
+    monkeypatch.setattr("clickwake.sources.versions._written_in_this_run", defaultdict(set))
+    assert rows_of(export_json(spark.range(5, 6), str(tmp_path), "numbers")) == [(5,)]
+    assert len(json_lines(earlier)) == 2 and str(earlier) in Versions(spark, f"{tmp_path}/numbers").expired()
+
+
 def test_an_export_never_replaces_other_files(journal, log, tmp_path):
     foreign = tmp_path / "query_counts" / "notes.txt"
     foreign.parent.mkdir()
