@@ -130,6 +130,7 @@ def _parser() -> argparse.ArgumentParser:
         ("unfinished", _unfinished, "output --journal"),
         ("redo", _redo, "input store output --arguments --suffix --journal"),
         ("repair", _repair, "store --journal"),
+        ("compact", _compact, "store"),
         ("expired", _expired, "table"),
         ("analyse", _analyse, "analysis data_dir --save"),
     ):
@@ -247,6 +248,11 @@ def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"clicks removed by repairs: {store.removed().count()}")
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small files that frequent loads leave in a store. No load may run meanwhile."""
+    print(f"folders merged: {_existing_store(spark, args.store).compact()}")
+
+
 def _expired(spark: SparkSession, args: argparse.Namespace) -> None:
     """List what earlier runs wrote for a table and it no longer uses, for the storage's own tools to delete."""
     for path in Versions(spark, args.table).expired():

@@ -9,6 +9,7 @@ A load therefore reads its input once, needs no shuffle, and takes effect wholly
 ``visit_time``, so that a search for a period skips most of their content.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
@@ -98,8 +99,9 @@ class ClickStore:
     def changes_since(self, revision: str) -> StoreChanges:
         """What has happened to the store since it had that revision."""
         versions, then = self._versions(), int(revision.partition("-")[0])
-        days = frozenset(_day(folder) for folder in versions.folders if version_of(folder) > then)
-        return StoreChanges(versions.number - then, versions.current.get("replaced_in", 0) > then, days)
+        days = frozenset(_day(folder) for folder in versions.folders if _loaded_in(versions, folder) > then)
+        compactions = sum(number > then for number in versions.current.get("compactions", ()))
+        return StoreChanges(versions.number - then - compactions, versions.current.get("replaced_in", 0) > then, days)
 
     def days(self) -> frozenset[date]:
         """The days that have clicks, taken from the manifest alone."""
@@ -153,6 +155,26 @@ class ClickStore:
 
         return self._write(clicks, kept, removed=removed)
 
+    def compact(self) -> int:
+        """Merge the folders that several loads have written for one day, and return how many were merged.
+
+        No row changes, days in one folder are not read, and :meth:`changes_since` does not take this for a load.
+        """
+        versions, by_place = self._versions(), defaultdict(list)
+        for folder in versions.folders:
+            by_place[_place(folder)].append(folder)
+        scattered = [folder for folders in by_place.values() if len(folders) > 1 for folder in folders]
+        if not scattered:
+            return 0
+        rows = versions.read(scattered, StructType.fromDDL(f"{_SCHEMA}, section string, part string"), **self._options)
+        gathered = rows.hint("rebalance", *_LAYOUT).sortWithinPartitions(*_LAYOUT, "visit_time")
+        folders = [own[0] for own in by_place.values() if len(own) == 1]
+        folders += versions.write(gathered, _LAYOUT, **self._options)
+        loaded_in = {folder: max(_loaded_in(versions, old) for old in by_place[_place(folder)]) for folder in folders}
+        compactions = [*versions.current.get("compactions", ()), versions.number + 1]
+        versions.publish(folders, spare_readers=True, loaded_in=loaded_in, compactions=compactions)
+        return len(scattered)
+
     def _versions(self) -> Versions:
         return Versions(self.spark, self.path)
 
@@ -183,6 +205,15 @@ class ClickStore:
         return LoadSummary(*sizes, _days(new, _CLICKS), _days(new, _QUARANTINE))
 
 
+def _place(folder: str) -> tuple[str, ...]:
+    return tuple(partition_value(folder, column) for column in _LAYOUT)
+
+
+def _loaded_in(versions: Versions, folder: str) -> int:
+    """The version that brought the latest rows of a folder."""
+    return versions.current.get("loaded_in", {}).get(folder, version_of(folder))
+
+
 def _section(folder: str) -> str:
     return partition_value(folder, "section")
 
