@@ -52,11 +52,11 @@ class Salting:
         """The columns on which scattered and replicated rows meet."""
         return [key, "salt"] if self.hot else [key]
 
-    def scatter(self, rows: DataFrame, key: str) -> DataFrame:
-        """Give each row of a hot key one piece. The choice depends on the row alone, so retries agree."""
+    def scatter(self, rows: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:
+        """Give each row of a hot key one piece. The columns ``by``, or else all, decide it, so retries agree."""
         if not self.hot:
             return rows
-        return rows.withColumn("salt", F.pmod(F.hash(*rows.columns), self._pieces_of(key)))
+        return rows.withColumn("salt", F.pmod(F.hash(*by or rows.columns), self._pieces_of(key)))
 
     def replicate(self, lookup: DataFrame, key: str) -> DataFrame:
         """Repeat the row of a hot key for every piece."""
@@ -64,9 +64,9 @@ class Salting:
             return lookup
         return lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), self._pieces_of(key) - 1)))
 
-    def join(self, rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-        """An inner or left join of distinct rows to a lookup table."""
-        scattered, replicated = self.scatter(rows, key), self.replicate(lookup, key)
+    def join(self, rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", by: Sequence[str] = ()) -> DataFrame:
+        """An inner or left join to a lookup table, of rows that differ in the columns ``by`` or else in any."""
+        scattered, replicated = self.scatter(rows, key, by), self.replicate(lookup, key)
         return scattered.join(replicated, self.join_keys(key), how).drop("salt")
 
     def _pieces_of(self, key: str) -> Column:
