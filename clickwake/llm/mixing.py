@@ -5,12 +5,14 @@ source its target number of tokens, those nearest in relative entropy to taking
 ``min(cap, exp(tilt * size))``, where a source's tilt is the multiplier of its constraint. The tilts minimise a convex
 dual. Each document has one source, so its Hessian is diagonal and a Newton step is one aggregation.
 
-Sources, tilts and the histogram of sizes all stay in tables, so there may be any number of sources.
+Rates become copies by Pareto order sampling (Rosén, 1997), cut off where a source's tokens are used up. The whole mix
+is thus one small rule per source, and applying it shuffles no text while the rules are few enough for Spark to
+broadcast. Sources, rules and the histogram of sizes all stay in tables, so there may be any number of sources.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickwake.llm.rows import packed, unpacked
@@ -22,8 +24,11 @@ from clickwake.sources.scratch import materialize
 TOLERANCE = 1e-6
 MAX_NEWTON_STEPS = 100
 
-# Documents of one source and size are numbered in this many separate runs, so no task gets all copies of a text.
-RUNS_PER_SIZE = 1024
+# A source's documents of like size or like odds are summed up in this many separate runs.
+RUNS = 256
+
+# Documents alike in these columns are one lot: they stand side by side in every queue.
+_LOT = ("origin", "size", "ticket")
 
 
 def with_cycled_weights(sources: DataFrame, weights: Sequence[float]) -> DataFrame:
@@ -80,29 +85,27 @@ def balance_sources(
     """
     if max_copies < 1:
         raise ValueError("max_copies must be at least 1")
-    shuffled = F.xxhash64(F.lit("mix"), id_column)
-    rows = packed(
-        docs,
-        origin=_origin(source),
-        size=_tokens(size),
-        run=F.pmod(shuffled, F.lit(RUNS_PER_SIZE)),
-        place=F.struct(shuffled, id_column),
-    )
-    runs = materialize(rows.groupBy("origin", "size", "run").agg(F.count("*").alias("documents")))
-    histogram = materialize(runs.groupBy("origin", "size").agg(F.sum("documents").alias("documents")))
+    rows = packed(docs, origin=_origin(source), size=_tokens(size), ticket=F.xxhash64(F.lit("mix"), id_column))
+    lots = materialize(rows.groupBy(*_LOT).agg(F.count("*").alias("documents")))
+    histogram = materialize(lots.groupBy("origin", "size").agg(F.sum("documents").alias("documents")))
     if callable(targets):
         by_source = histogram.groupBy(F.col("origin.name").alias("source"))
         targets = targets(by_source.agg(F.sum(F.col("size") * F.col("documents")).alias("source_size")))
     goals = targets.groupBy(_origin("source").alias("origin")).agg(F.max("target").cast("double").alias("target"))
-    quotas = _with_quotas(_tilted_rates(histogram, goals, max_copies)).drop("documents")
+    rules = _balanced_tilts(histogram, goals, max_copies)
+    salting = Salting.from_sizes(rules, "origin", "members")
+
+    def ruled(members: DataFrame, own_rules: DataFrame) -> DataFrame:
+        return _with_queues(salting.join(members, own_rules, "origin", by=_LOT).withColumn("rate", _rate(max_copies)))
 
-    earlier = Window.partitionBy("origin", "size").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
-    starts = runs.withColumn("earlier", F.zeroifnull(F.sum("documents").over(earlier))).join(quotas, ["origin", "size"])
-    run = ["origin", "size", "run"]
-    numbered = rows.withColumn("turn", F.row_number().over(Window.partitionBy(*run).orderBy("place")))
-    copies = F.floor("rate").cast("int") + (F.col("earlier") + F.col("turn") <= F.col("rounded_up")).cast("int")
-    placed = numbered.join(materialize(starts), run)
-    return unpacked(placed, "size", "source_size", "target", "rate", copies.alias("copies"))
+    # Rates are rounded towards one copy. A lottery moves documents the other way until just short of the target, and
+    # the shortest of the rest, whose rates are nearest to one, make good what is left.
+    rules = _with_cut(rules, ruled(lots, rules), "lottery", F.col("documents"), F.floor)
+    rules = _with_cut(rules, ruled(lots, rules), "shortest", F.col("documents") - _admitted("lottery"), F.round)
+    numbered = _with_turns(ruled(rows, rules), rules)
+    is_moved = F.col("turn") <= _admitted("lottery") + _admitted("shortest")
+    copies = (_towards_one(F.col("rate")) + F.signum("tilt") * is_moved.cast("int")).cast("int")
+    return unpacked(numbered, "size", "source_size", "target", "rate", copies.alias("copies"))
 
 
 def repeat_rows(rows: DataFrame, copies: str = "copies") -> DataFrame:
@@ -111,18 +114,23 @@ def repeat_rows(rows: DataFrame, copies: str = "copies") -> DataFrame:
     return repeated.select("row.*")
 
 
-def _tilted_rates(histogram: DataFrame, goals: DataFrame, cap: int) -> DataFrame:
-    """Add each size's ``rate`` to the histogram, by Newton steps that stay inside a shrinking bracket."""
+def _balanced_tilts(histogram: DataFrame, goals: DataFrame, cap: int) -> DataFrame:
+    """Each source's ``tilt``, by Newton steps that stay inside a shrinking bracket.
+
+    ``missing`` is the tokens by which the source misses its target if every rate is rounded towards one.
+    """
     size, tilt, target = F.col("size"), F.col("tilt"), F.col("target")
-    tokens = size * F.col("documents")
-    rate = F.when(target <= 0, 0.0).otherwise(F.least(F.exp(tilt * size), F.lit(float(cap))))
+    tokens, rate = size * F.col("documents"), _rate(cap)
     sources = materialize(_first_tilts(histogram, goals, cap))
     salting = Salting.from_sizes(sources, "origin", "sizes")
 
     for _ in range(MAX_NEWTON_STEPS):
         tilted = salting.join(histogram, sources, "origin")
         if sources.where("NOT balanced").isEmpty():
-            return tilted.select(*histogram.columns, "source_size", "target", rate.alias("rate"))
+            gap = F.signum(tilt) * (target - F.sum(tokens * _towards_one(rate)))
+            missing = F.greatest(gap, F.lit(0.0)).alias("missing")
+            by_source = tilted.groupBy("origin", "source_size", "target", "tilt")
+            return materialize(by_source.agg(missing, F.sum("documents").alias("members")))
         dual = tilted.groupBy(*sources.columns).agg(
             (_exact_sum(tokens * rate) - target).alias("gradient"),
             _exact_sum(F.when(rate < cap, tokens * rate * size)).alias("curvature"),
@@ -158,24 +166,66 @@ def _first_tilts(histogram: DataFrame, goals: DataFrame, cap: int) -> DataFrame:
     return sources.withColumns(start).drop("squares", "shortest", "longest")
 
 
-def _with_quotas(rates: DataFrame) -> DataFrame:
-    """Add how many documents of each size have their rate ``rounded_up``.
+def _rate(cap: int) -> Column:
+    return F.when(F.col("target") <= 0, 0.0).otherwise(F.least(F.exp(F.col("tilt") * F.col("size")), F.lit(float(cap))))
+
+
+def _towards_one(rate: Column) -> Column:
+    return F.when(rate < 1, F.ceil(rate)).otherwise(F.floor(rate))
+
+
+def _with_queues(rated: DataFrame) -> DataFrame:
+    """Add a lot's places in the two queues for being rounded away from one. A lot with a whole rate is in neither.
+
+    The ``lottery`` weighs a random number against the fraction that rounding took, which thus is the chance to win.
+    """
+    size, ticket, rate = F.col("size"), F.col("ticket"), F.col("rate")
+    # The fraction of a vanishing rate would round to 1, which has no odds.
+    fraction = F.least(F.abs(rate - _towards_one(rate)), F.lit(1 - 2**-53))
+    uniform = (F.shiftrightunsigned(F.xxhash64(ticket, size), 12) + 0.5) / 2**52
+    log_odds = F.log(uniform / (1 - uniform)) - F.log(fraction / (1 - fraction))
+    runs = {"lottery": F.floor(log_odds * RUNS), "shortest": F.floor(2 * F.log2(size)) * RUNS + F.pmod(ticket, RUNS)}
+    places = {queue: F.struct(run.alias("run"), size, ticket) for queue, run in runs.items()}
+    return rated.withColumns({queue: F.when(fraction > 0, place) for queue, place in places.items()})
+
+
+def _with_cut(
+    rules: DataFrame, lots: DataFrame, queue: str, waiting: Column, rounded: Callable[[Column], Column]
+) -> DataFrame:
+    """Admit the ``waiting`` documents of each lot in a queue's order, until a source's missing tokens are used up.
 
-    Fractions are carried from a source's longest documents to its shortest. The tokens by which that misses are then
-    made good by rounding the shortest documents the other way. Fixed-point fractions add up alike in any order.
+    Adds ``<queue>_cut``: the ``place`` of the last lot reached, its ``documents``, and how many are ``admitted``.
     """
-    size, documents, up, missing = map(F.col, ("size", "documents", "rounded_up", "missing"))
-    source = Window.partitionBy("origin")
-    expected = (F.col("rate") - F.floor("rate")).cast("decimal(13, 12)") * documents
-    carried = F.sum(expected).over(source.orderBy(size.desc())).cast("decimal(34, 12)")
-    rounded = rates.withColumn("rounded_up", (F.round(carried) - F.round(carried - expected)).cast("long"))
-    rounded = rounded.withColumn("missing", F.sum((expected - up) * size).over(source).cast("double"))
-
-    reversible = F.when(expected == 0, 0).when(missing > 0, documents - up).otherwise(up)
-    made_good = F.sum(reversible * size).over(source.orderBy(size)) - reversible * size
-    needed = F.greatest(F.round(F.try_divide(F.abs(missing) - made_good, size)), F.lit(0))
-    correction = (F.signum(missing) * F.least(needed, reversible)).cast("long")
-    return rounded.select(*rates.columns, (up + correction).alias("rounded_up"))
+    size, missing = F.col("size"), F.col("missing")
+    queued = lots.select("origin", "size", "documents", "missing", queue, f"{queue}.run", waiting.alias("waiting"))
+    tokens = size * F.col("waiting")
+    summed = with_running_sum(queued.where("run IS NOT NULL AND waiting > 0"), "sum", tokens, ["origin"], "run", queue)
+    left = missing - (F.col("sum") - tokens)
+    admitted = F.least(rounded(left / size).cast("long"), "waiting").alias("admitted")
+    last = F.max(F.struct(F.col(queue).alias("place"), "documents", admitted))
+    cuts = summed.where(left >= 0).groupBy("origin").agg(last.alias("cut"), F.min(left).alias("left"))
+    still_missing = F.col("left") - F.col("cut.admitted") * F.col("cut.place.size")
+    cut_rules = rules.join(cuts, "origin", "left").withColumn("missing", still_missing)
+    return materialize(cut_rules.select(*rules.columns, F.col("cut").alias(f"{queue}_cut")))
+
+
+def _admitted(queue: str) -> Column:
+    """The most documents of a lot that a queue's cut lets through."""
+    place, cut = F.col(queue), F.col(f"{queue}_cut")
+    return F.when(place < cut["place"], F.col("members")).when(place == cut["place"], cut["admitted"]).otherwise(0)
+
+
+def _with_turns(rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add a ``turn`` from 1 to the rows of a lot that a cut may divide. Any other lot moves as one, with turn 1."""
+    cuts = {queue: F.col(f"{queue}_cut") for queue in ("lottery", "shortest")}
+    if rules.where(F.greatest(*(cut["documents"] for cut in cuts.values())) > 1).isEmpty():
+        return rows.withColumn("turn", F.lit(1))
+    at_cuts = [(F.col(queue) == cut["place"]) & (cut["documents"] > 1) for queue, cut in cuts.items()]
+    is_divided = F.greatest(F.lit(False), *at_cuts)
+    # Nothing tells these rows apart but the tasks that read them, so they are written down with that.
+    divided = materialize(rows.where(is_divided).withColumn("part", F.spark_partition_id()))
+    numbered = with_running_sum(divided, "turn", F.lit(1), _LOT, "part", "part")
+    return rows.where(~is_divided).withColumn("turn", F.lit(1)).unionByName(numbered.drop("part"))
 
 
 def _origin(source: str) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from clickwake.llm import mixing, queries
 from clickwake.llm.rows import word_count
+from clickwake.session import defaults
 from tests.llm import corpus
 
 
@@ -86,6 +87,29 @@ def test_rates_are_tilted_exponentially_and_reruns_agree(spark):
         assert all(row.rate == pytest.approx(math.exp(min(math.log(2), tilt * row.size))) for row in own)
 
 
+@pytest.mark.parametrize("doc_id", ["7", "NULL"])
+def test_a_source_of_one_repeated_row_is_divided_exactly(spark, tiny_pieces, doc_id):
+    docs = spark.range(900, numPartitions=7).selectExpr(
+        f"if(id < 300, {doc_id}, id) AS doc_id", "if(id < 300, 'repeated', 'plain') AS source", "map('id', id) AS extra"
+    )
+    targets = spark.createDataFrame([("repeated", 4130.0), ("plain", 2470.0)], ["source", "target"])
+    with defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        groups = by_source(mixing.balance_sources(docs, targets, F.lit(10)))
+    assert Counter(row.copies for row in groups["repeated"]) == {1: 187, 2: 113}
+    assert Counter(row.copies for row in groups["plain"]) == {0: 353, 1: 247}
+    assert sorted(row.extra["id"] for rows in groups.values() for row in rows) == list(range(900))
+
+
+def test_rounding_follows_the_rates_and_shuffles_no_document(spark):
+    docs = spark.range(30_000).selectExpr("id AS doc_id", "'only' AS source", "array(10, 100, 400)[id % 3] AS tokens")
+    targets = spark.createDataFrame([("only", 2_000_000.0)], ["source", "target"])
+    mixed = mixing.balance_sources(docs, targets, F.col("tokens"))
+    assert "Exchange hashpartitioning" not in mixed._jdf.queryExecution().executedPlan().toString()
+    sizes = mixed.groupBy("size", "rate").avg("copies").collect()
+    assert all(copies == pytest.approx(rate, abs=0.02) for _, rate, copies in sizes)
+    assert sum(size * copies * 10_000 for size, _, copies in sizes) == pytest.approx(2_000_000, abs=5)
+
+
 def test_rows_are_repeated_as_often_as_decided(spark):
     rows = spark.createDataFrame([("a", 0), ("b", 2), ("c", None), ("d", 1)], "row string, copies int")
     assert corpus.bag(mixing.repeat_rows(rows)) == {("b", 2): 2, ("d", 1): 1}
