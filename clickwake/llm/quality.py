@@ -27,6 +27,9 @@ MAX_REPEAT_PERCENT = 50
 # The threshold is chosen among this many even steps from 0 to 1.
 THRESHOLD_STEPS = 10_000
 
+# The ids of up to this many labels are broadcast, to spare measuring the texts that have none.
+MAX_BROADCAST_LABELS = 1_000_000
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -113,8 +116,14 @@ def judge_documents(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows that :func:`judge_documents` keeps, unchanged. Texts are measured twice rather than shuffled."""
-    model = fit_quality_model(with_rule_statistics(docs.select(id_column, text), text), labels, id_column)
+    """The rows that :func:`judge_documents` keeps, unchanged. No text is shuffled.
+
+    Fitting measures only the labelled texts. With too many labels to broadcast it measures all, to the same result.
+    """
+    examples = docs.select(id_column, text)
+    if labels.count() <= MAX_BROADCAST_LABELS:
+        examples = examples.join(F.broadcast(labels.select(id_column)), id_column, "left_semi")
+    model = fit_quality_model(with_rule_statistics(examples, text), labels, id_column)
     return docs.where(model.keeps(text))
 
 

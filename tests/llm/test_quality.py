@@ -1,6 +1,7 @@
 from collections import Counter
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -86,3 +87,11 @@ def test_held_out_sample_labels_are_met(spark, data_dirs):
 def test_sample_statistics_equal_plain_counting(spark, data_dirs):
     expected = [(doc_id, *base_statistics(text)) for doc_id, text, _ in corpus.sample_documents(data_dirs["sf0.01"])]
     assert corpus.bag(queries.document_quality(spark, data_dirs["sf0.01"]), "doc_id", *BASE) == Counter(expected)
+
+
+@pytest.mark.parametrize("broadcast_labels", [0, quality.MAX_BROADCAST_LABELS])
+def test_filtering_agrees_with_judging_however_many_labels_there_are(spark, data_dirs, monkeypatch, broadcast_labels):
+    monkeypatch.setattr(quality, "MAX_BROADCAST_LABELS", broadcast_labels)
+    docs, labels = (queries.read_corpus_table(spark, data_dirs["sf0.01"], name) for name in ("documents", "labels"))
+    judged = quality.judge_documents(docs, labels).where("kept")
+    assert corpus.bag(quality.keep_good_documents(docs, labels), "doc_id") == corpus.bag(judged, "doc_id")
