@@ -56,7 +56,8 @@ class Salting:
         """Give each row of a hot key one piece. The columns ``by``, or else all, decide it, so retries agree."""
         if not self.hot:
             return rows
-        return rows.withColumn("salt", F.pmod(F.hash(*by or rows.columns), self._pieces_of(key)))
+        # A salt that might be null would make a join filter on it, and so compute its columns a second time.
+        return rows.withColumn("salt", F.zeroifnull(F.pmod(F.hash(*by or rows.columns), self._pieces_of(key))))
 
     def replicate(self, lookup: DataFrame, key: str) -> DataFrame:
         """Repeat the row of a hot key for every piece."""
