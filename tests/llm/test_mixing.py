@@ -110,6 +110,12 @@ def test_rounding_follows_the_rates_and_shuffles_no_document(spark):
     assert sum(size * copies * 10_000 for size, _, copies in sizes) == pytest.approx(2_000_000, abs=5)
 
 
+def test_applying_the_mix_to_hot_sources_counts_words_once(spark, data_dirs, tiny_pieces):
+    mixed = queries.mix_by_words(queries.read_corpus_table(spark, data_dirs["sf0.001"]), word_count("text"))
+    plan = mixed._jdf.queryExecution().optimizedPlan().toString()
+    assert "salt" in plan and plan.count("regexp_extract_all") == 1
+
+
 def test_rows_are_repeated_as_often_as_decided(spark):
     rows = spark.createDataFrame([("a", 0), ("b", 2), ("c", None), ("d", 1)], "row string, copies int")
     assert corpus.bag(mixing.repeat_rows(rows)) == {("b", 2): 2, ("d", 1): 1}
