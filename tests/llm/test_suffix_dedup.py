@@ -3,6 +3,7 @@ from collections import Counter
 from hashlib import sha256
 from itertools import compress
 from random import Random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from hypothesis import strategies as st
 from clickwake.llm import queries
 from clickwake.llm.difference_cover import COVER, PERIOD, SuffixSorter
 from clickwake.llm.suffix_dedup import remove_repeated_strings
+from clickwake.sources.scratch import materialize
 from tests.llm import corpus
 
 
@@ -35,6 +37,12 @@ def check_against_brute_force(cut, rows, length: int) -> None:
     assert found == Counter((doc_id, runs, kept) for doc_id, _, runs, kept in cut_by_brute_force(rows, length))
 
 
+def near_copies() -> list[str]:
+    """A made-up passage five times as it is, and 40 times with one character changed."""
+    passage = corpus.prose(80, 5)[:200]
+    return [passage] * 5 + [f"{passage[:place]}#{passage[place + 1 :]}" for place in range(0, 200, 5)]
+
+
 def test_the_cover_has_every_difference():
     assert {(a - b) % PERIOD for a in COVER for b in COVER} == set(range(PERIOD))
 
@@ -74,6 +82,22 @@ def test_crowded_anchors_are_narrowed_without_losing_a_repeat(spark, tiny_pieces
     check_against_brute_force(remove_repeated_strings(corpus.documents(spark, rows), 100), rows, 100)
 
 
+def test_stretches_of_all_widths_share_one_sorting_stage(spark, monkeypatch, capsys):
+    monkeypatch.setattr("clickwake.llm.suffix_dedup.MAX_GROUP", 3)
+    monkeypatch.setattr("clickwake.llm.suffix_dedup.materialize", steps := Mock(wraps=materialize))
+    remove_repeated_strings(corpus.documents(spark, corpus.numbered(near_copies())), 100)
+    for step in steps.call_args_list:
+        step.args[0].explain()
+    assert capsys.readouterr().out.count("MapInArrow compare") == 1
+
+
+def test_odd_rows_around_crowded_anchors(spark, tiny_pieces, monkeypatch):
+    monkeypatch.setattr("clickwake.llm.suffix_dedup.MAX_GROUP", 3)
+    rows = corpus.numbered([*near_copies(), None, "", "short"])
+    rows += [rows[7], rows[7], (None, *rows[20][1:]), (None, *rows[30][1:]), (rows[9][0], *rows[40][1:])]
+    check_against_brute_force(remove_repeated_strings(corpus.documents(spark, rows), 100), rows, 100)
+
+
 def test_periodic_texts(spark):
     random = Random(3)
     units = ["".join(random.choices("abcdefghijklmnopqrstuvwxyz", k=period)) for period in range(1, 60)]
