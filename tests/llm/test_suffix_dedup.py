@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 
 from clickwake.llm import queries
 from clickwake.llm.difference_cover import COVER, PERIOD, SuffixSorter
+from clickwake.llm.spans import remove_spans
 from clickwake.llm.suffix_dedup import remove_repeated_strings
 from clickwake.sources.scratch import materialize
 from tests.llm import corpus
@@ -91,6 +92,16 @@ def test_stretches_of_all_widths_share_one_sorting_stage(spark, monkeypatch, cap
     assert capsys.readouterr().out.count("MapInArrow compare") == 1
 
 
+def test_narrowing_sends_no_more_ranges_to_exact_copies(spark, monkeypatch):
+    docs = corpus.documents(spark, corpus.numbered(near_copies()))
+    monkeypatch.setattr("clickwake.llm.suffix_dedup.remove_spans", removal := Mock(wraps=remove_spans))
+    remove_repeated_strings(docs, 100)
+    monkeypatch.setattr("clickwake.llm.suffix_dedup.MAX_GROUP", 3)
+    remove_repeated_strings(docs, 100)
+    whole, narrowed = (call.args[1].where("key.id < 5").count() for call in removal.call_args_list)
+    assert 0 < narrowed <= whole
+
+
 def test_odd_rows_around_crowded_anchors(spark, tiny_pieces, monkeypatch):
     monkeypatch.setattr("clickwake.llm.suffix_dedup.MAX_GROUP", 3)
     rows = corpus.numbered([*near_copies(), None, "", "short"])
