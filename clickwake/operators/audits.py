double_load_audit: shuffle the records once

Symptom: The audit shuffled almost four times what it read: 237 MB for a log of 62 MB.
Evidence: Whole records were shuffled to count their copies per load (115 MB) and again to find their first load (121 MB). Counting removed only 1% of the rows.
Fix: Find the first load in one window over the records, still compared exactly. Copies are counted beforehand only in crowded seconds, found from day and time alone, so that a hot record does not fill one task. daily_load_report shares this code.
Effect: at 1 GB of input CPU 245 -> 223 s, shuffle 2.54 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.39 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 336 -> 202 MB; at 6 GB of input CPU 958 -> 633 s, shuffle 15.31 -> 7.51 GB, spill 0.00 -> 0.00 GB, read 2.14 -> 2.34 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 470 -> 151 MB; with hot keys, at 1 GB of input CPU 265 -> 229 s, shuffle 2.49 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.39 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 336 -> 202 MB.

@@ -41,7 +41,7 @@ def double_loads(log: DataFrame) -> DataFrame:
 
     Copies within a record's first load are genuine repeated clicks.
     """
-    is_new = F.col("already_stored") == 0
+    is_new = F.col("first_in_load") & (F.col("already_stored") == 0)
     loads = _copies_per_load(log).groupBy("loaded_at")
     return loads.agg(
         F.sum("cnt").alias("cnt"),
@@ -100,10 +100,32 @@ def split_rule_outcomes(lines: DataFrame) -> DataFrame:
 
 
 def _copies_per_load(log: DataFrame) -> DataFrame:
-    """A row per record and load. Copies are counted first, so the window sees no more rows than there are loads."""
-    copies = log.groupBy(*RECORD_COLUMNS, "loaded_at").agg(row_count())
-    first_load = F.min("loaded_at").over(Window.partitionBy(*RECORD_COLUMNS))
-    return copies.withColumn("already_stored", F.when(F.col("loaded_at") > first_load, F.col("cnt")).otherwise(0))
+    """Rows that each stand for ``cnt`` copies of a record in a load. One per record and load is ``first_in_load``."""
+    by_load = Window.partitionBy(*RECORD_COLUMNS).orderBy("loaded_at")
+    first_load = F.min("loaded_at").over(by_load.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return _count_crowded_seconds(log).withColumns(
+        {
+            "already_stored": F.when(F.col("loaded_at") > first_load, F.col("cnt")).otherwise(0),
+            "first_in_load": F.row_number().over(by_load) == F.rank().over(by_load),
+        }
+    )
+
+
+def _count_crowded_seconds(log: DataFrame) -> DataFrame:
+    """The records with their load and a ``cnt``, such that no record has too many rows for one task.
+
+    Counting copies takes a shuffle and saves next to nothing on ordinary clicks. Only the crowded seconds are counted:
+    a record with very many copies must lie in one, and two short columns are enough to find them.
+    """
+    second = F.struct("log_date", "visit_time")
+    sizes = log.groupBy("log_date", "visit_time").agg(row_count()).withColumn("second", second)
+    crowded = Salting.from_sizes(sizes, "second", "cnt")
+    clicks = log.select(*RECORD_COLUMNS, "loaded_at", F.lit(1).alias("cnt"))
+    if not crowded.hot:
+        return clicks
+    timed, is_crowded = clicks.withColumn("second", second), crowded.is_hot("second")
+    counted = timed.where(is_crowded).groupBy(*RECORD_COLUMNS, "loaded_at").agg(row_count())
+    return timed.where(~is_crowded).drop("second").unionByName(counted)
 
 
 def _field_formats() -> dict[str, Column]:
